@@ -1,0 +1,67 @@
+"""A stored table of daily shop turnover that takes in new loads without recomputing its history."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.calendar import event_date, month_label
+from tillwise.functions.measures import turnover
+from tillwise.operators.events import dated, listed
+from tillwise.plans.stages import cached
+from tillwise.sources.stores import FolderStore
+from tillwise.sources.versioned import Delivery
+
+_SENDER = "loads"
+_DAY = ["shop_id", "pay_date"]
+_PAYER = [*_DAY, "user_id"]
+
+
+class TurnoverLedger:
+    """The table `daily_turnover`, and beside it `daily_payers`, by which a payer in several loads counts once."""
+
+    def __init__(self, store: FolderStore, shops: DataFrame):
+        self._days = store.table("daily_turnover", month_label("pay_date"))
+        self._payers = store.table("daily_payers", month_label("pay_date"))
+        self._shops = shops
+
+    def read(self) -> DataFrame:
+        """Per listed shop and `pay_date`: `payments`, `payers`, `turnover` and the `last_load` that added to it."""
+        return self._days.read()
+
+    def applied_through(self) -> date | None:
+        """The last load date that both tables hold."""
+        number = self._payers.last_applied(_SENDER)
+        return None if number is None else date.fromordinal(number)
+
+    def apply_loads(self, payments: DataFrame, last_load: date) -> None:
+        """Merge those of `payments` that were loaded after the last applied load, up to `last_load`."""
+        begun = self._days.last_applied(_SENDER)
+        if begun is not None:
+            # A delivery that stopped between its two tables is finished first, with its own bounds.
+            self._apply(payments, date.fromordinal(begun))
+        self._apply(payments, last_load)
+
+    def _apply(self, payments: DataFrame, last_load: date) -> None:
+        done = self.applied_through()
+        if done is not None and done >= last_load:
+            return
+        loaded = F.col("load_date")
+        is_due = loaded <= last_load if done is None else (loaded > done) & (loaded <= last_load)
+        per_payer = (
+            dated(payments.where(is_due))
+            .groupBy("shop_id", event_date().alias("pay_date"), "user_id")
+            .agg(F.count("*").alias("payments"), F.max(loaded).alias("last_load"))
+        )
+        known = self._payers.read_around(per_payer.select(_PAYER)).withColumn("known", F.lit(True))
+        is_new = F.expr("user_id IS NOT NULL AND shop_id IS NOT NULL AND known IS NULL")
+        latest = F.max("last_load").alias("last_load")
+        delivery = Delivery(_SENDER, last_load.toordinal())
+
+        with cached(per_payer.join(known, _PAYER, "left")) as marked:
+            per_day = marked.groupBy(_DAY).agg(F.sum("payments").alias("payments"), F.count_if(is_new).alias("payers"), latest)
+            added = listed(per_day, self._shops, "per_pay").select(*per_day.columns, turnover().alias("turnover"))
+            sums = [F.sum(name).alias(name) for name in ("payments", "payers", "turnover")]
+            # The payers go last: until they are stored, a repeat of this delivery finds the same ones new.
+            self._days.merge(added, _DAY, [*sums, latest], delivery)
+            self._payers.append(marked.where(is_new).select(_PAYER), delivery)

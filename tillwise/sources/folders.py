@@ -1,0 +1,82 @@
+"""Folders on any file system that Spark can reach, and the shared workspace for a run's own files."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path with the few file operations that DataFrame readers and writers do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def fresh(self, prefix: str) -> Folder:
+        """Name a subfolder that nothing else uses."""
+        return self / f"{prefix}-{uuid.uuid4().hex}"
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def names(self) -> list[str]:
+        """Sorted names of the entries, without hidden ones and markers; none if the folder is absent."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        names = (entry.getPath().getName() for entry in file_system.listStatus(path))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def read_note(self, name: str) -> str:
+        file_system, path = (self / name)._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, text: str = "") -> None:
+        """Create a small text file that appears whole or not at all. An existing file is never replaced."""
+        file_system, path = (self / name)._resolve()
+        _, draft = self.fresh("_draft")._resolve()
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if file_system.exists(path) or not file_system.rename(draft, path):
+            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+    def fresh_until_exit(self, prefix: str) -> Folder:
+        """Create a new subfolder that is removed when the Spark application ends."""
+        folder = self.fresh(prefix)
+        file_system, path = folder._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return folder
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def workspace(spark: SparkSession) -> Folder:
+    """The folder that all executors share, as named by `spark.checkpoint.dir`.
+
+    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+        shared = context.getCheckpointDir()
+    return Folder(spark, shared) / "tillwise"
