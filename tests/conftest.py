@@ -6,6 +6,7 @@ import pytest
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
 from tillwise.session import build_session
+from tillwise.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +62,20 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make the next change to a versioned table fail after its files are written, just before it shows."""
+    write_note = Folder.write_note
+
+    def arm(table: str) -> None:
+        def fail_once(folder: Folder, name: str, text: str = "") -> None:
+            if folder.path.endswith(f"/{table}/_commits"):
+                monkeypatch.setattr(Folder, "write_note", write_note)
+                raise ConnectionError("stopped for the test")
+            write_note(folder, name, text)
+
+        monkeypatch.setattr(Folder, "write_note", fail_once)
+
+    return arm

@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_start
-from tillwise.models.fitting import fit_probability
+from tillwise.models.fitting import feature_columns, fit_probability
 from tillwise.operators.events import both_kinds, dated
 from tillwise.plans.stages import materialize
 
 # What is known about a payer at the end of a month. All of it counts dates, so resent rows change nothing.
 _FEATURES = {
-    "x_pay_days": "ln(pay_days)",
-    "x_one_day": "IF(pay_days = 1, 1, 0)",
-    "x_quiet_days": "month_days - last_paid",
-    "x_missed_visits": "sqrt((month_days - last_paid) * (pay_days + days_month_before) / (last_paid + 30))",
-    "x_unseen_days": "month_days - greatest(last_paid, last_viewed)",
-    "x_view_days": "ln(1 + view_days)",
-    "x_days_month_before": "ln(1 + days_month_before)",
-    "x_days_ever": "ln(days_ever)",
-    "x_newcomer": "IF(days_ever = pay_days, 1, 0)",
-    "x_once_ever": "IF(days_ever = 1, 1, 0)",
+    "pay_days": "ln(pay_days)",
+    "one_day": "IF(pay_days = 1, 1, 0)",
+    "quiet_days": "month_days - last_paid",
+    "missed_visits": "sqrt((month_days - last_paid) * (pay_days + days_month_before) / (last_paid + 30))",
+    "unseen_days": "month_days - greatest(last_paid, last_viewed)",
+    "view_days": "ln(1 + view_days)",
+    "days_month_before": "ln(1 + days_month_before)",
+    "days_ever": "ln(days_ever)",
+    "newcomer": "IF(days_ever = pay_days, 1, 0)",
+    "once_ever": "IF(days_ever = 1, 1, 0)",
 }
 
 
@@ -50,13 +50,12 @@ def payer_months(payments: DataFrame, views: DataFrame) -> DataFrame:
             "churned": F.count("*").over(own.rangeBetween(1, 1)) == 0,
         }
     )
-    features = [f"CAST({formula} AS double) AS {name}" for name, formula in _FEATURES.items()]
-    return described.selectExpr("user_id", "month", "pay_days", "churned", *features)
+    return described.selectExpr("user_id", "month", "pay_days", "churned", *feature_columns(_FEATURES))
 
 
 def predict_churn(payments: DataFrame, views: DataFrame, month: date) -> DataFrame:
     """The `churn_probability` of each payer of `month`, learned from the earlier months, whose outcome is known by its end."""
     month = month.replace(day=1)
     rows = materialize(payer_months(payments, views).where(F.col("month") <= month))
-    probability = fit_probability(rows.where(F.col("month") < month), list(_FEATURES), "churned")
+    probability = fit_probability(rows.where(F.col("month") < month), "churned")
     return rows.where(F.col("month") == month).select("user_id", "pay_days", "churned", probability.alias("churn_probability"))

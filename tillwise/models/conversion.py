@@ -1,78 +1,116 @@
 """Whether a user who opens a shop's page will pay there within a day."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import event_date
-from tillwise.models.fitting import fit_probability
-from tillwise.operators.events import both_kinds, identifiable
-from tillwise.plans.joins import lookup
+from tillwise.models.fitting import feature_columns, fit_probability
+from tillwise.operators.events import distinct_events, identifiable, listed
 from tillwise.plans.stages import materialize
+from tillwise.plans.timeline import in_slices
 
-# What is known when the page opens: the user's past at this shop (here_) and at all shops (all_).
+# A view this soon after the user's last one is part of looking around, and leads to fewer payments.
+_BROWSING = timedelta(minutes=30)
+
+# Counts of earlier days, taken for the user at the shop (pair_), for the user (user_) and for the shop (shop_).
+_TALLIES = {
+    "paid": "count(first_pay)",
+    "viewed": "count(view_time)",
+    "both": "count_if(last_pay >= view_time)",
+}
+
+# What is known when the page opens.
 _FEATURES = {
-    "x_paid_here": "IF(here_paid > 0, 1, 0)",
-    "x_here_paid": "ln(1 + here_paid)",
-    "x_here_viewed": "ln(1 + here_viewed)",
-    "x_here_both": "ln(1 + here_both)",
-    "x_days_away": "coalesce(ln(datediff(day, last_paid_here)), 0)",
-    "x_paid_today": "IF(first_pay < view_time, 1, 0)",
-    "x_paid_anywhere": "IF(all_paid > 0, 1, 0)",
-    "x_all_paid": "ln(1 + all_paid)",
-    "x_all_viewed": "ln(1 + all_viewed)",
-    "x_all_both": "ln(1 + all_both)",
-    "x_only_looks": "IF(all_paid = 0, ln(1 + all_viewed), 0)",
-    "x_stranger": "IF(here_paid = 0, ln(1 + all_paid), 0)",
+    "is_customer": "IF(pair_paid > 0, 1, 0)",
+    "pair_paid": "log1p(pair_paid)",
+    "pair_viewed": "log1p(pair_viewed)",
+    "pair_both": "log1p(pair_both)",
+    "days_away": "coalesce(ln(datediff(day, last_paid_here)), 0)",
+    "paid_today": "IF(first_pay < view_time, 1, 0)",
+    "is_payer": "IF(user_paid > 0, 1, 0)",
+    "user_paid": "log1p(user_paid)",
+    "user_viewed": "log1p(user_viewed)",
+    "user_both": "log1p(user_both)",
+    "only_looks": "IF(user_paid = 0, log1p(user_viewed), 0)",
+    "pays_elsewhere": "IF(pair_paid = 0, log1p(user_paid), 0)",
+    "browsing": "IF(browsing, 1, 0)",
+    "customer_browsing": "IF(browsing AND pair_paid > 0, 1, 0)",
+    "shop_rate": "ln((shop_both + 2) / (shop_viewed + 6))",
 }
 
 
-def viewing_days(payments: DataFrame, views: DataFrame) -> DataFrame:
-    """A row per user, shop and `day` with views: the first `view_time`, features from before it, and `converted`.
+def viewing_days(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
+    """Per user, listed shop and `day` with views: the first `view_time`, features, and `converted`.
 
     The label needs no single events: it follows from the day's last payment and the next day's first.
     """
-    days = materialize(
-        identifiable(both_kinds(payments, views))
-        .groupBy("user_id", "shop_id", event_date().alias("day"))
-        .agg(
-            F.expr("min(time_stamp) FILTER (WHERE views = 1)").alias("view_time"),
-            F.expr("min(time_stamp) FILTER (WHERE payments = 1)").alias("first_pay"),
-            F.expr("max(time_stamp) FILTER (WHERE payments = 1)").alias("last_pay"),
-        )
-    )
-    tallies = {"paid": F.count("first_pay"), "viewed": F.count("view_time"), "both": F.expr("count_if(last_pay >= view_time)")}
-    earlier = (Window.unboundedPreceding, -1)
-
+    days = materialize(_pair_days(payments, views))
     at_shop = Window.partitionBy("user_id", "shop_id").orderBy("day")
-    here = days.withColumns(
-        {f"here_{name}": tally.over(at_shop.rowsBetween(*earlier)) for name, tally in tallies.items()}
-        | {"last_paid_here": F.max("last_pay").over(at_shop.rowsBetween(*earlier)), "next_pay": F.lead("first_pay").over(at_shop)}
+    earlier = at_shop.rowsBetween(Window.unboundedPreceding, -1)
+    described = days.select(
+        "*",
+        *(F.expr(tally).over(earlier).alias(f"pair_{name}") for name, tally in _TALLIES.items()),
+        F.max("last_pay").over(earlier).alias("last_paid_here"),
+        F.lead("first_pay").over(at_shop).alias("next_pay"),
     )
-    of_user = Window.partitionBy("user_id").orderBy("day")
-    anywhere = (
-        days.groupBy("user_id", "day")
-        .agg(*(tally.alias(name) for name, tally in tallies.items()))
-        .select("user_id", "day", *((F.sum(name).over(of_user) - F.col(name)).alias(f"all_{name}") for name in tallies))
-    )
-    return here.where("view_time IS NOT NULL").join(anywhere, ["user_id", "day"]).selectExpr(
-        "user_id",
-        "shop_id",
-        "day",
-        "view_time",
-        "coalesce(last_pay >= view_time OR next_pay <= view_time + INTERVAL 24 HOURS, false) AS converted",
-        *(f"CAST({formula} AS double) AS {name}" for name, formula in _FEATURES.items()),
+    return (
+        described.where("view_time IS NOT NULL")
+        .join(_earlier_days(days, "user"), ["user_id", "day"])
+        .join(listed(_earlier_days(days, "shop"), shops), ["shop_id", "day"])
+        .selectExpr(
+            "user_id",
+            "shop_id",
+            "day",
+            "view_time",
+            "coalesce(last_pay >= view_time OR next_pay <= view_time + INTERVAL 24 HOURS, false) AS converted",
+            *feature_columns(_FEATURES),
+        )
     )
 
 
-def predict_conversion(payments: DataFrame, views: DataFrame, shops: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def predict_conversion(
+    payments: DataFrame, views: DataFrame, shops: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """The `probability` of a payment for each user's first view of a listed shop on each date of the range.
 
     The model learns from the views whose following day ended before `first_day`.
     """
-    rows = materialize(lookup(viewing_days(payments, views), shops.select("shop_id"), "shop_id", traffic=views))
-    probability = fit_probability(rows.where(F.date_add("day", 1) < first_day), list(_FEATURES), "converted")
+    rows = materialize(viewing_days(payments, views, shops))
+    probability = fit_probability(rows.where(F.date_add("day", 1) < first_day), "converted")
     return rows.where(F.col("day").between(first_day, last_day)).select(
         "user_id", "shop_id", "view_time", "converted", probability.alias("probability")
     )
+
+
+def _pair_days(payments: DataFrame, views: DataFrame) -> DataFrame:
+    """Per user, shop and day: the first view, whether it came while `browsing`, and first and last payment."""
+    just_before = "PARTITION BY user_id, slice ORDER BY time_stamp"
+    just_before += " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+    seen = (
+        in_slices(distinct_events(views), _BROWSING)
+        .withColumn("follows", F.expr(f"time_stamp - max(time_stamp) OVER ({just_before})") <= _BROWSING)
+        .where("is_own")
+        .selectExpr("*", "time_stamp AS view_time", "IF(follows, time_stamp, NULL) AS browse_time")
+    )
+    paid = identifiable(payments).selectExpr("*", "time_stamp AS pay_time")
+    return (
+        seen.unionByName(paid, allowMissingColumns=True)
+        .groupBy("user_id", "shop_id", event_date().alias("day"))
+        .agg(
+            F.min("view_time").alias("view_time"),
+            (F.min("browse_time") == F.min("view_time")).alias("browsing"),
+            F.min("pay_time").alias("first_pay"),
+            F.max("pay_time").alias("last_pay"),
+        )
+    )
+
+
+def _earlier_days(days: DataFrame, whose: str) -> DataFrame:
+    """The tallies of a user or a shop over all days before each `day`."""
+    key = f"{whose}_id"
+    daily = days.groupBy(key, "day").agg(*(F.expr(tally).alias(name) for name, tally in _TALLIES.items()))
+    so_far = Window.partitionBy(key).orderBy("day")
+    sums = [(F.sum(name).over(so_far) - F.col(name)).alias(f"{whose}_{name}") for name in _TALLIES]
+    return daily.select(key, "day", *sums)

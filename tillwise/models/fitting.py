@@ -1,15 +1,23 @@
 """Fitting linear models with Spark ML, and turning them back into column expressions for scoring."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FEATURE_PREFIX = "x_"
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
-    """The probability that the boolean `label` is true, by logistic regression on the columns `features`.
+
+def feature_columns(formulas: Mapping[str, str]) -> list[str]:
+    """SQL for the columns that the functions below take as features."""
+    return [f"CAST({formula} AS double) AS {_FEATURE_PREFIX}{name}" for name, formula in formulas.items()]
+
+
+def fit_probability(examples: DataFrame, label: str) -> Column:
+    """The probability that the boolean `label` is true, by logistic regression on the feature columns.
 
     Unless both outcomes occur there is nothing to tell apart, and it is their smoothed overall rate.
     """
@@ -17,22 +25,19 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
     # Reweighted least squares needs only a handful of passes. The penalty is as strong as one example.
-    model = GeneralizedLinearRegression(family="binomial", regParam=1 / count, tol=1e-3, maxIter=25)
-    return 1 / (1 + F.exp(-_linear_term(model.fit(_assembled(examples, features, label)), features)))
-
-
-def fit_amount(examples: DataFrame, features: Sequence[str], label: str, penalty: float) -> Column:
-    """The expected `label`, by ridge regression on the columns `features`, in one pass over the examples."""
-    model = LinearRegression(solver="normal", regParam=penalty)
-    return _linear_term(model.fit(_assembled(examples, features, label)), features)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1 / count, tol=1e-3)
+    return 1 / (1 + F.exp(-_linear_term(regression, examples, label)))
 
 
-def _assembled(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    return vectors.select("features", F.col(label).cast("double").alias("label"))
+def fit_amount(examples: DataFrame, label: str, penalty: float) -> Column:
+    """The expected `label`, by ridge regression on the feature columns."""
+    return _linear_term(LinearRegression(solver="normal", regParam=penalty), examples, label)
 
 
-def _linear_term(model, features: Sequence[str]) -> Column:
-    """Weights are cut to eight digits, so that the order in which tasks finished does not show in the scores."""
+def _linear_term(regression: Estimator, examples: DataFrame, label: str) -> Column:
+    features = [name for name in examples.columns if name.startswith(_FEATURE_PREFIX)]
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    model = regression.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
+    # Weights are cut to eight digits, so that the order in which tasks finished does not show in the scores.
     terms = [f"{weight:.7e} * {name}" for name, weight in zip(features, model.coefficients)]
     return F.expr(" + ".join([f"{model.intercept:.7e}", *terms]))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import event_date
 from tillwise.functions.measures import TOP_SCORE
-from tillwise.models.fitting import fit_amount
+from tillwise.models.fitting import feature_columns, fit_amount
 from tillwise.operators.events import both_kinds
 from tillwise.plans.stages import materialize_measured, side_by_side
 
@@ -15,17 +15,17 @@ _PENALTY_SHOPS = 20
 
 # Mostly measures of loyalty: well-rated shops keep their payers for longer and see them more often.
 _FEATURES = {
-    "x_has_payers": "IF(payers > 0, 1, 0)",
-    "x_payers": "ln(1 + payers)",
-    "x_payments_per_payer": "ln((1 + payments) / (1 + payers))",
-    "x_typical_payments": "log_payments / (payers + 1)",
-    "x_typical_stay": "log_stay / (payers + 1)",
-    "x_mean_stay": "ln(1 + stay / (payers + 1))",
-    "x_repeat_share": "repeaters / (payers + 1)",
-    "x_few_payers": "1 / (payers + 1)",
-    "x_payers_per_visitor": "ln((1 + payers) / (1 + visitors))",
-    "x_payments_per_view": "ln((1 + payments) / (1 + views))",
-    "x_price": "ln(1 + greatest(per_pay, 0))",
+    "has_payers": "IF(payers > 0, 1, 0)",
+    "payers": "ln(1 + payers)",
+    "payments_per_payer": "ln((1 + payments) / (1 + payers))",
+    "typical_payments": "log_payments / (payers + 1)",
+    "typical_stay": "log_stay / (payers + 1)",
+    "mean_stay": "ln(1 + stay / (payers + 1))",
+    "repeat_share": "repeaters / (payers + 1)",
+    "few_payers": "1 / (payers + 1)",
+    "payers_per_visitor": "ln((1 + payers) / (1 + visitors))",
+    "payments_per_view": "ln((1 + payments) / (1 + views))",
+    "price": "log1p(greatest(per_pay, 0))",
 }
 
 
@@ -52,7 +52,7 @@ def shop_behaviour(payments: DataFrame, views: DataFrame, shops: DataFrame) -> D
     return shops.join(per_shop, "shop_id", "left").fillna(0, list(measures)).selectExpr(
         "shop_id",
         f"IF(score BETWEEN 0 AND {TOP_SCORE}, score, NULL) AS known_score",
-        *(f"CAST({formula} AS double) AS {name}" for name, formula in _FEATURES.items()),
+        *feature_columns(_FEATURES),
     )
 
 
@@ -71,7 +71,7 @@ def estimate_scores(payments: DataFrame, views: DataFrame, shops: DataFrame) ->
         count = examples[f"fold_{held_out}"]
         if not count:
             return F.lit(TOP_SCORE / 2)
-        return fit_amount(rows.where(is_example[held_out]), list(_FEATURES), "known_score", _PENALTY_SHOPS / count)
+        return fit_amount(rows.where(is_example[held_out]), "known_score", _PENALTY_SHOPS / count)
 
     estimate = F.array(side_by_side(rows.sparkSession, estimate_of, range(_FOLDS)))[fold.cast("int")]
     return rows.withColumn("estimate", F.least(F.greatest(estimate, F.lit(0)), F.lit(TOP_SCORE))).selectExpr(

@@ -1,6 +1,6 @@
 """A stored table of daily shop turnover that takes in new loads without recomputing its history."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ class TurnoverLedger:
         if done is not None and done >= last_load:
             return
         loaded = F.col("load_date")
-        is_due = loaded <= last_load if done is None else (loaded > done) & (loaded <= last_load)
+        first_load = date.min if done is None else done + timedelta(1)
+        is_due = loaded.between(first_load.isoformat(), last_load.isoformat())
         per_payer = (
             dated(payments.where(is_due))
             .groupBy("shop_id", event_date().alias("pay_date"), "user_id")

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Salts land in partitions at random, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -30,9 +33,9 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` with `table` (inner, left, semi or anti) without piling a hot key onto one task.
 
-    A table within the broadcast threshold is left to Spark to broadcast. Beyond it, every key gets as many
-    salts as its share of the rows would fill shuffle partitions, and its table rows are repeated once per
-    salt. The shares are counted in `traffic`, if that is cheaper to scan than `rows` is to compute.
+    A table within the broadcast threshold is left to Spark to broadcast. Beyond it, the busiest keys get
+    salts in proportion to their share of the rows, and their table rows are repeated once per salt. The
+    shares are counted in `traffic`, if that is cheaper to scan than `rows` is to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -55,4 +58,5 @@ def _hot_keys(traffic: DataFrame, keys: list[str], partitions: int) -> DataFrame
     counts = traffic.groupBy(*keys).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
     busiest = counts.orderBy(F.desc("_rows"), *keys).limit(partitions)
-    return busiest.select(*keys, F.ceil(F.col("_rows") / total * partitions).alias("_salts"))
+    salts = F.ceil(F.col("_rows") / total * (partitions * _SALTS_PER_PARTITION))
+    return busiest.select(*keys, salts.alias("_salts"))

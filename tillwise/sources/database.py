@@ -35,7 +35,7 @@ class DatabaseStore(Store):
         **options: str,
     ):
         super().__init__(spark)
-        self._url = url
+        self.url = url
         self._connections = connections
         credentials = {"user": user, "password": password}
         self._options = {key: value for key, value in credentials.items() if value is not None} | options
@@ -104,11 +104,11 @@ class DatabaseStore(Store):
         return self._load(dbtable=name).dtypes
 
     def _load(self, **what) -> DataFrame:
-        return self.spark.read.format("jdbc").options(url=self._url, **(self._options | what)).load()
+        return self.spark.read.format("jdbc").options(url=self.url, **(self._options | what)).load()
 
     def _save(self, rows: DataFrame, name: str, mode: str) -> None:
         options = {"numPartitions": self._connections} | self._options
-        rows.write.format("jdbc").mode(mode).options(url=self._url, dbtable=name, **options).save()
+        rows.write.format("jdbc").mode(mode).options(url=self.url, dbtable=name, **options).save()
 
     def _quoted(self, columns: list[str]) -> list[str]:
         with self._connection() as connection:
@@ -132,7 +132,7 @@ class DatabaseStore(Store):
         properties = java.util.Properties()
         for key, value in self._options.items():
             properties.setProperty(key, str(value))
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             yield connection
         finally:

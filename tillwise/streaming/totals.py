@@ -44,7 +44,8 @@ def daily_views(views: DataFrame, shops: DataFrame, runner: StreamRunner, late_a
             F.count_if(~is_late).alias("views"), F.count_if(is_late).alias("late_views")
         )
         counts.merge(listed(added, shops), ["shop_id", "view_date"], _sums("views", "late_views"), delivery)
-        late_rows.append(lookup(batch.where(is_late), shops.select("shop_id"), "shop_id"), delivery)
+        late = lookup(batch.where(is_late), shops.select("shop_id"), "shop_id")
+        late_rows.append(late.select(batch.columns), delivery)
 
     runner.run("daily_views", dated(views), step)
     return counts.read()
