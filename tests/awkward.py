@@ -39,7 +39,10 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> Path:
     changes = [_change(chance, change_id) for change_id in range(-20, 300)]
     return write_tables(
         folder,
-        shop_info=[(HOT_SHOP, "010", "城", 23, 4, 1, "茶"), *((shop_id, *_attributes(chance)) for shop_id in SHOP_IDS[1:])],
+        shop_info=[
+            (HOT_SHOP, "010", "城", 23, 4, 1, "茶"),
+            *((shop_id, *_attributes(chance)) for shop_id in SHOP_IDS[1:]),
+        ],
         shop_changes=chance.sample(changes + changes[:30], len(changes) + 30),
         user_pay=_events(chance, 4000, SHOP_IDS[:-4]),
         user_view=_events(chance, 3000, SHOP_IDS[:-8] + SHOP_IDS[-2:]),
@@ -55,7 +58,9 @@ def _time(chance: random.Random) -> datetime:
 
 def _attributes(chance: random.Random) -> tuple:
     return (
-        chance.choice(["010", "10", " 010 ", "020", "021", "0755", "0100", "0", "", "n/a", "０１０", "010\n", "0" * 8 + "10", None]),
+        chance.choice(
+            ["010", "10", " 010 ", "020", "021", "0755", "0100", "0", "", "n/a", "０１０", "010\n", "0" * 8 + "10", None]
+        ),
         chance.choice(["澜京", " 汐浦 ", "", "  ", "\t", None]),
         chance.choice([1, 10, 10, 23, 41, 2**31 - 1, 0, -1, -23, None]),
         chance.choice([0, 1, 3, 5, 5, -1, 9, None]),
@@ -68,15 +73,22 @@ def _events(chance: random.Random, count: int, shop_ids: list[int]) -> list[tupl
     """A third of the rows are at one shop, and a fifth are by three users who go everywhere."""
     rows = []
     for _ in range(count):
-        user_id = chance.choice([HOT_USER, HOT_USER, -3, 2**50]) if chance.random() < 0.25 else chance.randrange(10, 150)
+        user_id = chance.choice([HOT_USER, HOT_USER, -3, 2**50]) if chance.random() < 0.25 else chance.randrange(
+            10, 150
+        )
         district = shop_ids[user_id % 9 * 9 :][: 4 + user_id % 7] if 10 <= user_id < 150 else shop_ids + UNLISTED
         shop_id = HOT_SHOP if chance.random() < 0.33 else chance.choice(district)
         time = _time(chance)
         load_date = max(time, _ANCHORS[0]).date() + timedelta(chance.choice([0, 0, 0, 0, -1, 1, 3, 4, 40]))
         row = [None if chance.random() < 0.04 else value for value in (user_id, shop_id, time)]
-        rows += [(*row, load_date + timedelta(chance.choice([0, 0, 2]))) for _ in range(chance.choice([1] * 8 + [2, 3]))]
+        rows += [
+            (*row, load_date + timedelta(chance.choice([0, 0, 2]))) for _ in range(chance.choice([1] * 8 + [2, 3]))
+        ]
     only_anonymous, only_undated = SHOP_IDS[-4], SHOP_IDS[-3]
-    rows += [(None, only_anonymous, _ANCHORS[8], _ANCHORS[8].date()), (HOT_USER, only_undated, None, _ANCHORS[8].date())]
+    rows += [
+        (None, only_anonymous, _ANCHORS[8], _ANCHORS[8].date()),
+        (HOT_USER, only_undated, None, _ANCHORS[8].date()),
+    ]
     chance.shuffle(rows)
     return rows
 
@@ -93,4 +105,6 @@ def _line(chance: random.Random, line_id: int) -> tuple:
 
     line = ",".join([pick(_ID_TEXTS), pick(_ID_TEXTS), pick(_TIME_TEXTS)])
     line = chance.choice([line] * 20 + [None, "", line + ",", line.replace(",", "\t"), line * 500, ",,"])
-    return line_id, chance.choice(["pay", "view"] * 8 + ["Pay", " view"]), chance.choice(["a.csv", "A.csv", "b.csv"]), line
+    return line_id, chance.choice(["pay", "view"] * 8 + ["Pay", " view"]), chance.choice(
+        ["a.csv", "A.csv", "b.csv"]
+    ), line

@@ -31,7 +31,10 @@ def exact(source, query: str) -> list[tuple]:
 
 def test_payers_per_shop(spark, source):
     found = rows_of(estimates.approx_spend_per_payer(spark, source))
-    truth = exact(source, "SELECT shop_id, count(*), count(DISTINCT user_id), per_pay FROM user_pay JOIN shop_info USING (shop_id) GROUP BY ALL")
+    truth = exact(
+        source,
+        "SELECT shop_id, count(*), count(DISTINCT user_id), per_pay FROM user_pay JOIN shop_info USING (shop_id) GROUP BY ALL",
+    )
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert_near([(row[2] - true[2], true[2]) for row, true in zip(found, truth)])
     for (_, payments, payers, spend), (_, _, true_payers, price) in zip(found, truth):
@@ -53,7 +56,10 @@ def test_viewer_reach_from_daily_sketches(spark, source, tmp_path):
 
 def test_monthly_retention_from_sketches(spark, source):
     found = rows_of(estimates.approx_monthly_retention(spark, source))
-    months = exact(source, f"SELECT shop_id, year(time_stamp) * 12 + month(time_stamp), list(DISTINCT user_id) FROM {KNOWN_VIEWS} GROUP BY ALL")
+    months = exact(
+        source,
+        f"SELECT shop_id, year(time_stamp) * 12 + month(time_stamp), list(DISTINCT user_id) FROM {KNOWN_VIEWS} GROUP BY ALL",
+    )
     viewers = {(shop_id, month): set(users) for shop_id, month, users in months}
     assert [(row[0], row[1].year * 12 + row[1].month) for row in found] == list(viewers)
     errors = []
@@ -65,10 +71,14 @@ def test_monthly_retention_from_sketches(spark, source):
 
 
 def test_spend_quantiles(spark, source):
-    pairs = "SELECT cate_3_code, per_pay * count(*) AS spend FROM user_pay JOIN shop_info USING (shop_id) WHERE user_id IS NOT NULL AND per_pay IS NOT NULL GROUP BY cate_3_code, per_pay, shop_id, user_id"
+    pairs = (
+        "SELECT cate_3_code, per_pay * count(*) AS spend FROM user_pay JOIN shop_info USING (shop_id) WHERE user_id IS NOT NULL AND per_pay IS NOT NULL GROUP BY cate_3_code, per_pay, shop_id, user_id"
+    )
     spends = dict(exact(source, f"SELECT cate_3_code, list(spend) FROM ({pairs}) GROUP BY ALL"))
     found = rows_of(estimates.approx_spend_quantiles(spark, source))
-    assert [row[:3] for row in found] == [(category, pct, len(values)) for category, values in spends.items() for pct in (25, 50, 75, 90, 99)]
+    assert [row[:3] for row in found] == [
+        (category, pct, len(values)) for category, values in spends.items() for pct in (25, 50, 75, 90, 99)
+    ]
     for category, pct, count, estimate in found:
         assert estimate in spends[category]
         assert sum(spend < estimate for spend in spends[category]) / count <= pct / 100 + 0.005
@@ -87,7 +97,9 @@ def test_heavy_hitters(spark, source):
         if reported is None:
             assert views < 0.005 * month_views
         else:
-            assert views >= 0.004 * month_views and reported == (month_views, pytest.approx(views, abs=0.001 * month_views))
+            assert views >= 0.004 * month_views and reported == (
+                month_views, pytest.approx(views, abs=0.001 * month_views)
+            )
     assert not found
 
 

@@ -44,10 +44,17 @@ def test_empty_tables_give_an_empty_result(spark, tables, job):
 def test_forecast_beats_repeating_the_last_week(spark, source, sample):
     found = rows_of(predictions.forecast_shop_payments(spark, source))
     listed = {row[0] for row in read_rows(source, "shop_info")}
-    daily = Counter((shop_id, time.date()) for _, shop_id, time, _ in read_rows(source, "user_pay") if time and shop_id in listed)
+    daily = Counter(
+        (shop_id, time.date()) for _, shop_id, time, _ in read_rows(source, "user_pay") if time and shop_id in listed
+    )
     start = date(2016, 11, 17)
     assert [row[:4] for row in found] == [
-        (shop_id, start + timedelta(day), daily[shop_id, start + timedelta(day)], daily[shop_id, start + timedelta(day % 7 - 7)])
+        (
+            shop_id,
+            start + timedelta(day),
+            daily[shop_id, start + timedelta(day)],
+            daily[shop_id, start + timedelta(day % 7 - 7)],
+        )
         for shop_id in sorted({shop_id for shop_id, day in daily if day < start})
         for day in range(14)
     ]
@@ -59,7 +66,10 @@ def test_forecast_beats_repeating_the_last_week(spark, source, sample):
 
 
 def test_forecast_ignores_the_days_it_is_about(spark, awkward, altered):
-    whole, cut = (predictions.forecast_shop_payments(spark, source) for source in (awkward, altered(user_pay=before("2016-11-17"))))
+    whole, cut = (
+        predictions.forecast_shop_payments(spark, source)
+        for source in (awkward, altered(user_pay=before("2016-11-17")))
+    )
     assert rows_of(whole.drop("actual")) == rows_of(cut.drop("actual"))
 
 
@@ -77,7 +87,9 @@ def test_churn_beats_the_overall_rate(spark, source, sample):
 
 def test_churn_ignores_november(spark, awkward, altered):
     cut = altered(user_pay=before("2016-11-01"), user_view=before("2016-11-01"))
-    assert_same_rows(*(rows_of(predictions.predict_payer_churn(spark, source).drop("churned")) for source in (awkward, cut)))
+    assert_same_rows(
+        *(rows_of(predictions.predict_payer_churn(spark, source).drop("churned")) for source in (awkward, cut))
+    )
 
 
 def test_conversion_beats_the_overall_rate(spark, source, sample):
@@ -96,7 +108,9 @@ def test_conversion_beats_the_overall_rate(spark, source, sample):
 
 def test_conversion_ignores_everything_from_the_view_on(spark, awkward, altered):
     cut = altered(user_pay=before("2016-11-06 01:00"), user_view=before("2016-11-06 01:00:00.000001"))
-    whole, early = (rows_of(predictions.predict_view_conversion(spark, source).drop("converted")) for source in (awkward, cut))
+    whole, early = (
+        rows_of(predictions.predict_view_conversion(spark, source).drop("converted")) for source in (awkward, cut)
+    )
     assert early
     assert_same_rows(early, [row for row in whole if row[2] <= at("2016-11-06 01:00")])
 
@@ -111,24 +125,40 @@ def test_recommendations_are_new_and_beat_the_most_frequented_shops(spark, sourc
             later.add((user_id, shop_id))
     reach = Counter(shop_id for shops in tried.values() for shop_id in shops)
     by_reach = sorted(reach, key=lambda shop_id: (-reach[shop_id], shop_id))
-    plain = [(user_id, shop_id) for user_id, own in tried.items() for shop_id in [other for other in by_reach if other not in own][:5]]
+    plain = [
+        (user_id, shop_id)
+        for user_id, own in tried.items()
+        for shop_id in [other for other in by_reach if other not in own][:5]
+    ]
 
     found = rows_of(predictions.recommend_shops(spark, source))
-    assert [row[:2] for row in found] == [(user_id, place + 1) for user_id in sorted(tried) for place in range(min(5, len(reach) - len(tried[user_id])))]
+    assert [row[:2] for row in found] == [
+        (user_id, place + 1) for user_id in sorted(tried) for place in range(min(5, len(reach) - len(tried[user_id])))
+    ]
     assert len({(row[0], row[2]) for row in found}) == len(found)
-    assert all(shop_id in reach and shop_id not in tried[user_id] and hit == ((user_id, shop_id) in later) for user_id, _, shop_id, hit in found)
+    assert all(
+        shop_id in reach and shop_id not in tried[user_id] and hit == ((user_id, shop_id) in later)
+        for user_id, _, shop_id, hit in found
+    )
     assert source != sample or sum(row[3] for row in found) >= 1.2 * len(later.intersection(plain))
 
 
 def test_a_user_who_has_tried_nearly_everything_gets_what_is_left(spark, tables):
-    payments = [event(1, shop_id, "2016-01-01") for shop_id in range(98)] + [event(2, shop_id, "2016-01-01") for shop_id in (98, 99)]
-    found = predictions.recommend_shops(spark, tables(shop_info=[shop(shop_id) for shop_id in range(101)], user_pay=payments))
+    payments = [event(1, shop_id, "2016-01-01") for shop_id in range(98)] + [
+        event(2, shop_id, "2016-01-01") for shop_id in (98, 99)
+    ]
+    found = predictions.recommend_shops(
+        spark, tables(shop_info=[shop(shop_id) for shop_id in range(101)], user_pay=payments)
+    )
     assert rows_of(found, "user_id", "shop_id") == [(1, 98), (1, 99), *((2, shop_id) for shop_id in range(5))]
 
 
 def test_rhythm_clusters_are_settled_and_tighter_than_quarters_of_the_day(spark, source):
     found = rows_of(predictions.cluster_shop_rhythms(spark, source))
-    hours = exact(source, "SELECT shop_id, list(hour(time_stamp)) FROM user_pay JOIN shop_info USING (shop_id) WHERE time_stamp IS NOT NULL GROUP BY ALL")
+    hours = exact(
+        source,
+        "SELECT shop_id, list(hour(time_stamp)) FROM user_pay JOIN shop_info USING (shop_id) WHERE time_stamp IS NOT NULL GROUP BY ALL",
+    )
     assert [row[:2] for row in found] == [(shop_id, len(own)) for shop_id, own in hours]
     counts = np.array([np.bincount(own, minlength=24) for _, own in hours])
     profiles = counts / counts.sum(axis=1, keepdims=True)
@@ -148,15 +178,22 @@ def test_rhythm_clusters_are_settled_and_tighter_than_quarters_of_the_day(spark,
 
 def test_rating_estimates_beat_the_mean_rating(spark, source, sample):
     found = rows_of(predictions.estimate_missing_scores(spark, source))
-    assert [row[:2] for row in found] == exact(source, "SELECT shop_id, IF(score BETWEEN 0 AND 5, score, NULL) FROM shop_info")
-    assert all(0 <= estimate <= 5 and filled == (estimate if known is None else known) for _, known, estimate, filled in found)
+    assert [row[:2] for row in found] == exact(
+        source, "SELECT shop_id, IF(score BETWEEN 0 AND 5, score, NULL) FROM shop_info"
+    )
+    assert all(
+        0 <= estimate <= 5 and filled == (estimate if known is None else known) for _, known, estimate, filled in found
+    )
     known, estimate = np.array([row[1:3] for row in found if row[1] is not None]).T
     assert source != sample or np.mean((known - estimate) ** 2) <= 0.9 * np.var(known)
 
 
 def test_a_shops_own_rating_does_not_reach_its_estimate(spark, awkward, altered):
     rerated = altered(shop_info=lambda rows: [(*rows[0][:4], 0, *rows[0][5:]), *rows[1:]])
-    one, other = (dict(rows_of(predictions.estimate_missing_scores(spark, source), "shop_id", "estimate")) for source in (awkward, rerated))
+    one, other = (
+        dict(rows_of(predictions.estimate_missing_scores(spark, source), "shop_id", "estimate"))
+        for source in (awkward, rerated)
+    )
     changed_shop = read_rows(awkward, "shop_info")[0][0]
     assert one[changed_shop] == other[changed_shop] and one != other
 
@@ -172,7 +209,11 @@ def test_planted_rings_are_found_among_honest_crowds(spark, tables):
         ]
 
     regulars = [
-        event(user_id, chance.choice([1, 1, 1, 2]), start + timedelta(days=chance.randrange(60), minutes=chance.randrange(480)))
+        event(
+            user_id,
+            chance.choice([1, 1, 1, 2]),
+            start + timedelta(days=chance.randrange(60), minutes=chance.randrange(480)),
+        )
         for user_id in [*range(300), 1000, 1001, 2000] for _ in range(10)
     ]
     one_outing, couple = burst(range(3000, 3010), [2, 3], [7]), burst([4000, 4001], [2], range(20))
@@ -188,4 +229,6 @@ def test_planted_rings_are_found_among_honest_crowds(spark, tables):
         *((2000, account, 5, 3, 1) for account in range(2000, 2003)),
     ]
     evidence = found.where("user_id = 1000 AND shop_id = 4")
-    assert rows_of(evidence, "payments", "views", "turnover_added", "turnover_place", "turnover_fair_place") == [(6, 1, 60, 3, 4)]
+    assert rows_of(evidence, "payments", "views", "turnover_added", "turnover_place", "turnover_fair_place") == [
+        (6, 1, 60, 3, 4)
+    ]

@@ -19,7 +19,12 @@ from tillwise.sources.marketplace import Marketplace
 def roaming(tables):
     """Twelve users who pay nearly everywhere are most of the payers, so that they decide most overlaps."""
     chance = random.Random(3)
-    ties = [(user_id, shop_id) for user_id in range(12) for shop_id in range(70) if shop_id < 11 or chance.random() < 2 / (1 + user_id)]
+    ties = [
+        (user_id, shop_id)
+        for user_id in range(12)
+        for shop_id in range(70)
+        if shop_id < 11 or chance.random() < 2 / (1 + user_id)
+    ]
     ties += [(user_id, chance.randrange(50)) for user_id in range(100, 160) for _ in range(user_id % 4)]
     return tables(shop_info=[shop(shop_id) for shop_id in range(72)], user_pay=[event(*tie, None) for tie in ties])
 
@@ -27,12 +32,16 @@ def roaming(tables):
 @pytest.mark.parametrize("narrow_shops", [0, 25])
 def test_neighbours_do_not_depend_on_who_is_wide(spark, roaming, narrow_shops):
     data = Marketplace.open(spark, roaming)
-    assert_matches_definition(network.neighbours(data.payments, data.shops, 5, narrow_shops), "shared_payer_neighbours", roaming)
+    assert_matches_definition(
+        network.neighbours(data.payments, data.shops, 5, narrow_shops), "shared_payer_neighbours", roaming
+    )
 
 
 def test_wide_users_alone_can_link_shops(spark, roaming):
     data = Marketplace.open(spark, roaming)
-    assert_matches_definition(network.trade_areas(data.payments, data.shops, 3, Fraction(1, 10), narrow_shops=2), "shop_trade_areas", roaming)
+    assert_matches_definition(
+        network.trade_areas(data.payments, data.shops, 3, Fraction(1, 10), narrow_shops=2), "shop_trade_areas", roaming
+    )
 
 
 def test_wide_users_alone_can_make_large_frequent_sets(spark, roaming):
@@ -44,7 +53,13 @@ def test_wide_users_alone_can_make_large_frequent_sets(spark, roaming):
 
 def test_browse_rank_is_within_a_thousandth_of_the_exact_solution(spark, sample):
     shops = [row[0] for row in read_rows(sample, "shop_info")]
-    seen = sorted({(user, time, shop_id) for user, shop_id, time, _ in read_rows(sample, "user_view") if user and time and shop_id in shops})
+    seen = sorted(
+        {
+            (user, time, shop_id)
+            for user, shop_id, time, _ in read_rows(sample, "user_view")
+            if user and time and shop_id in shops
+        }
+    )
     moves = [
         (one[2], following[2], 1)
         for one, following in pairwise(seen)
@@ -53,5 +68,6 @@ def test_browse_rank_is_within_a_thousandth_of_the_exact_solution(spark, sample)
     exact = exact_page_rank(shops, moves, 0.85)
     arriving, leaving = Counter(move[1] for move in moves), Counter(move[0] for move in moves)
     assert rows_of(audience.shop_browse_rank(spark, sample)) == [
-        (shop_id, arriving[shop_id], leaving[shop_id], pytest.approx(exact[shop_id], rel=0.001)) for shop_id in sorted(shops)
+        (shop_id, arriving[shop_id], leaving[shop_id], pytest.approx(exact[shop_id], rel=0.001))
+        for shop_id in sorted(shops)
     ]

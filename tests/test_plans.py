@@ -50,7 +50,9 @@ def test_running_totals_over_many_ranges_equal_one_window(spark, settings, skewe
     rows, order = skewed.withColumn("team", F.expr("IF(id % 10 = 0, 'few', 'many')")), best_first("key", "id")
     found = with_running_totals(rows, order, groups, place=F.lit(1), amount=F.col("id"))
     whole = Window.partitionBy(*groups)
-    expected = rows.select("id", F.count("*").over(whole.orderBy(order)), F.sum("id").over(whole.orderBy(order)), F.sum("id").over(whole))
+    expected = rows.select(
+        "id", F.count("*").over(whole.orderBy(order)), F.sum("id").over(whole.orderBy(order)), F.sum("id").over(whole)
+    )
     assert rows_of(found, "id", "place", "amount", "amount_total") == rows_of(expected)
     assert largest_task_share(found) < 0.5
 
@@ -58,11 +60,15 @@ def test_running_totals_over_many_ranges_equal_one_window(spark, settings, skewe
 def test_the_previous_event_is_found_across_slices(spark, settings):
     settings(MANY_TASKS)
     events = spark.range(4000).selectExpr(
-        "id", "0 AS key", "TIMESTAMP_NTZ '1969-12-31 00:00:00' + make_dt_interval(0, 0, 0, pmod(hash(id), 16000) * 15) AS time_stamp"
+        "id",
+        "0 AS key",
+        "TIMESTAMP_NTZ '1969-12-31 00:00:00' + make_dt_interval(0, 0, 0, pmod(hash(id), 16000) * 15) AS time_stamp",
     )
     found = with_previous(events, ["key"], ["id"], timedelta(minutes=1))
     before = F.lag(F.struct("time_stamp", "id")).over(Window.partitionBy("key").orderBy("time_stamp", "id"))
-    expected = events.withColumn("before", before).selectExpr("id", "IF(time_stamp - before.time_stamp <= INTERVAL 1 MINUTE, before.id, NULL)")
+    expected = events.withColumn("before", before).selectExpr(
+        "id", "IF(time_stamp - before.time_stamp <= INTERVAL 1 MINUTE, before.id, NULL)"
+    )
     assert rows_of(found, "id", "previous.id") == rows_of(expected)
     assert largest_task_share(found) < 0.3
 
@@ -76,9 +82,20 @@ def test_a_large_count_is_repeated_by_many_tasks(spark):
 
 def test_components_of_long_chains_and_a_hub(spark):
     shuffled = random.Random(0).sample(range(-100, 200), 300)
-    edges = [*zip(shuffled, shuffled[1:]), *((node, node + 1) for node in range(1000, 1200)), *((2500, node) for node in range(2000, 2400)), (7, 7), (9000, 9000)]
-    expected = [(node, lowest) for lowest, end in ((-100, 200), (1000, 1201), (2000, 2400)) for node in range(lowest + 1, end)]
-    assert rows_of(graphs.connected_components(spark.createDataFrame(edges, "a long, b long"))) == [*expected, (2500, 2000)]
+    edges = [
+        *zip(shuffled, shuffled[1:]),
+        *((node, node + 1) for node in range(1000, 1200)),
+        *((2500, node) for node in range(2000, 2400)),
+        (7, 7),
+        (9000, 9000),
+    ]
+    expected = [
+        (node, lowest) for lowest, end in ((-100, 200), (1000, 1201), (2000, 2400)) for node in range(lowest + 1, end)
+    ]
+    assert rows_of(graphs.connected_components(spark.createDataFrame(edges, "a long, b long"))) == [
+        *expected,
+        (2500, 2000),
+    ]
 
 
 def test_peeling_follows_a_long_cascade_to_the_core(spark):
@@ -101,6 +118,16 @@ def exact_page_rank(nodes: list[int], edges: list[tuple], damping: float) -> dic
 @pytest.mark.parametrize("changed, damping", [({}, 0.85), (NO_BROADCAST, 0.3)])
 def test_page_rank_with_a_hub_a_trap_and_dead_ends(spark, settings, changed, damping):
     settings(changed)
-    edges = [*((node, 0, node) for node in range(1, 30)), *((0, node, 1) for node in range(20, 41)), (40, 41, 1), (41, 40, 5)]
-    ranks = graphs.page_rank(spark.range(50).toDF("node"), spark.createDataFrame(edges, "source long, target long, weight long"), damping, 0.001)
+    edges = [
+        *((node, 0, node) for node in range(1, 30)),
+        *((0, node, 1) for node in range(20, 41)),
+        (40, 41, 1),
+        (41, 40, 5),
+    ]
+    ranks = graphs.page_rank(
+        spark.range(50).toDF("node"),
+        spark.createDataFrame(edges, "source long, target long, weight long"),
+        damping,
+        0.001,
+    )
     assert dict(rows_of(ranks)) == pytest.approx(exact_page_rank(list(range(50)), edges, damping), rel=0.001)

@@ -60,7 +60,10 @@ def test_popularity_with_anonymous_payers_and_odd_prices(spark, tables):
 def test_popularity_takes_cities_and_category_as_parameters(spark, tables):
     codes = ["010", "10", " 0755 ", "0100", "abc", "０１０", None]
     source = tables(
-        shop_info=[*(shop(shop_id, city_code=code) for shop_id, code in enumerate(codes)), shop(7, city_code="0100", category=2)],
+        shop_info=[
+            *(shop(shop_id, city_code=code) for shop_id, code in enumerate(codes)),
+            shop(7, city_code="0100", category=2),
+        ],
         user_pay=[event(1, shop_id, None) for shop_id in range(8)],
     )
     assert rows_of(reports.popular_shops_top_five(spark, source)) == [(shop_id, "城", "茶", 0.72) for shop_id in range(3)]
@@ -87,7 +90,10 @@ def test_viewer_retention_follows_the_same_users_and_fills_empty_days(spark, tab
     source = tables(
         shop_info=[shop(1), shop(2)],
         user_pay=[event(1, 1, first), event(1, 2, first)],
-        user_view=[event(user_id, 1, first) for user_id in (1, 1, 2, 3, 4, None)] + [event(1, 1, second), event(9, 1, second)],
+        user_view=[event(user_id, 1, first) for user_id in (1, 1, 2, 3, 4, None)] + [
+            event(1, 1, second),
+            event(9, 1, second),
+        ],
     )
     assert rows_of(audience.viewer_retention_top_three(spark, source, last_day=date(2016, 10, 3))) == [
         (1, date(2016, 10, 1), 4, 4, 100.0, 0.0),
@@ -99,7 +105,9 @@ def test_viewer_retention_follows_the_same_users_and_fills_empty_days(spark, tab
 
 def test_view_calendar_publishes_three_tables_of_short_labels(spark, tables, tmp_path):
     times = ["2015-12-31", "2016-01-01", "2015-10-03", "2016-10-03", None]
-    source = tables(shop_info=[shop(1), shop(2)], user_view=[event(1, shop_id, time) for time in times for shop_id in (1, 2, 3)])
+    source = tables(
+        shop_info=[shop(1), shop(2)], user_view=[event(1, shop_id, time) for time in times for shop_id in (1, 2, 3)]
+    )
     reports.shop_view_calendar(spark, source, tmp_path, shop_id=1)
 
     def published(table: str) -> dict:
@@ -145,7 +153,9 @@ def test_a_rerun_replaces_the_published_table(spark, tables, awkward, tmp_path):
 def test_each_category_gets_its_own_table(spark, awkward, tmp_path):
     popularity.popular_shops_per_category(spark, awkward, tmp_path)
     for category in (1, 2):
-        assert set(rows_of(FolderStore(spark, tmp_path).read(f"popular_shops_{category}"), "cate_3_code")) == {(category,)}
+        assert set(rows_of(FolderStore(spark, tmp_path).read(f"popular_shops_{category}"), "cate_3_code")) == {
+            (category,)
+        }
 
 
 @pytest.mark.parametrize(

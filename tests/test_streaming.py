@@ -39,7 +39,9 @@ def deliver(landing: Path, table: str, rows: list[tuple]) -> None:
 
 
 @pytest.mark.parametrize("job, last_written", LAST_WRITTEN.items())
-def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward, tmp_path, stop_at_commit, job, last_written):
+def test_shuffled_batches_with_a_stop_give_the_batch_result(
+    spark, awkward, tmp_path, stop_at_commit, job, last_written
+):
     landing, target = tmp_path / "landing", tmp_path / "target"
 
     def deliver_third(third: int) -> None:
@@ -61,9 +63,13 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward, tmp_
 
     store = FolderStore(spark, target)
     if last_written in SIDE_TABLES:
-        assert rows_of(store.read(last_written)) == in_order(connect(awkward).execute(SIDE_TABLES[last_written]).fetchall())
+        assert rows_of(store.read(last_written)) == in_order(
+            connect(awkward).execute(SIDE_TABLES[last_written]).fetchall()
+        )
     if job == "stream_ingest_lines":
-        stored = [row for name in ("pay_events", "view_events", last_written) for row in rows_of(store.read(name), "line_id")]
+        stored = [
+            row for name in ("pay_events", "view_events", last_written) for row in rows_of(store.read(name), "line_id")
+        ]
         assert sorted(stored) == [row[:1] for row in read_rows(awkward, "event_lines")]
 
 
@@ -76,7 +82,11 @@ def test_sending_everything_again_adds_no_payment(spark, tmp_path):
 
 
 def test_a_late_view_joins_sessions_across_the_turn_of_a_month(spark, tmp_path):
-    deliver(tmp_path, "user_view", [event(1, 1, "2016-09-30 23:15"), event(1, 1, "2016-10-01 00:15"), event(1, 2, "2016-10-01 00:45")])
+    deliver(
+        tmp_path,
+        "user_view",
+        [event(1, 1, "2016-09-30 23:15"), event(1, 1, "2016-10-01 00:15"), event(1, 2, "2016-10-01 00:45")],
+    )
     assert streams.stream_browsing_sessions(spark, tmp_path, tmp_path / "target").count() == 2
     deliver(tmp_path, "user_view", [event(1, None, "2016-09-30 23:45")])
     sessions = streams.stream_browsing_sessions(spark, tmp_path, tmp_path / "target")
@@ -97,7 +107,9 @@ def test_late_payments_cancel_and_close_silences(spark, tmp_path):
         return at("2016-10-01") + timedelta(number)
 
     deliver(tmp_path, "shop_info", [shop(1), shop(2)])
-    deliver(tmp_path, "user_pay", [event(1, 1, day(0)), event(1, 1, day(14)), event(1, 2, day(0)), event(1, 9, day(99))])
+    deliver(
+        tmp_path, "user_pay", [event(1, 1, day(0)), event(1, 1, day(14)), event(1, 2, day(0)), event(1, 9, day(99))]
+    )
     assert rows_of(streams.stream_shop_silences(spark, tmp_path, tmp_path / "target")) == [
         (1, day(0), day(14), 336),
         (2, day(0), None, 336),

@@ -32,7 +32,9 @@ from tillwise.sources.marketplace import Marketplace, open_store
 from tillwise.sources.schemas import InputError
 from tillwise.sources.stores import SAVE_MODES, FolderStore, Store, TableExistsError
 
-_MODULES = (reports, loading, upkeep, quality, turnover, popularity, audience, payers, network, estimates, streams, predictions)
+_MODULES = (
+    reports, loading, upkeep, quality, turnover, popularity, audience, payers, network, estimates, streams, predictions
+)
 
 JOBS: dict[str, Callable] = {
     name: job
@@ -79,7 +81,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     addresses = (arguments.source, arguments.shops, arguments.target)
-    spark = build_session(f"tillwise {arguments.job}", hive=any(str(address).startswith("catalog:") for address in addresses))
+    spark = build_session(
+        f"tillwise {arguments.job}", hive=any(str(address).startswith("catalog:") for address in addresses)
+    )
     try:
         run(spark, arguments)
     except (InputError, TableExistsError) as refusal:
@@ -95,7 +99,11 @@ def _stores_tables(job: Callable) -> bool:
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:
-    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.kind is parameter.KEYWORD_ONLY]
+    return [
+        parameter
+        for parameter in inspect.signature(job).parameters.values()
+        if parameter.kind is parameter.KEYWORD_ONLY
+    ]
 
 
 def _add_store_options(command: argparse.ArgumentParser, stores_tables: bool) -> None:
@@ -104,15 +112,21 @@ def _add_store_options(command: argparse.ArgumentParser, stores_tables: bool) ->
     group.add_argument("--shops", metavar="ADDRESS", help="where the shop list lies, if not in the source")
     group.add_argument("--target", required=stores_tables, metavar="ADDRESS", help="where to store the results")
     if not stores_tables:
-        group.add_argument("--mode", choices=SAVE_MODES, default="overwrite", help="what to do if the result table exists")
+        group.add_argument(
+            "--mode", choices=SAVE_MODES, default="overwrite", help="what to do if the result table exists"
+        )
     group.add_argument("--format", default="parquet", help="format of delivered files: parquet, orc, csv or json")
-    group.add_argument("--file-option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark's file reader")
+    group.add_argument(
+        "--file-option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark's file reader"
+    )
     group.add_argument("--parse-text", action="store_true", help="accept text columns; what does not parse is null")
     group.add_argument("--db-user", help="user for JDBC addresses")
     group.add_argument("--db-password", help="password for JDBC addresses")
     group.add_argument("--target-db-user", help="user for a JDBC target, if different")
     group.add_argument("--target-db-password", help="password for a JDBC target, if different")
-    group.add_argument("--db-option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark's JDBC source")
+    group.add_argument(
+        "--db-option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark's JDBC source"
+    )
     group.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
 
 

@@ -40,7 +40,9 @@ def viewer_retention_top_three(
     """Daily retention and churn of the very users who viewed the turnover leaders on the base day."""
     data = Marketplace.open(spark, source)
     leaders = turnover.top_daily_turnover(data.payments, data.shops, n)
-    return retention.user_retention(data.views, leaders, base_day, last_day).withColumnRenamed("event_date", "view_date")
+    return retention.user_retention(data.views, leaders, base_day, last_day).withColumnRenamed(
+        "event_date", "view_date"
+    )
 
 
 def viewer_return_rates(spark: SparkSession, source: Source, *, after_days: Sequence[int] = (1, 7, 30)) -> DataFrame:

@@ -39,7 +39,9 @@ def approx_spend_quantiles(
     return sketches.spend_quantiles(data.payments, data.shops, percentiles)
 
 
-def approx_most_viewed(spark: SparkSession, source: Source, *, min_share: float = 0.005, max_error: float = 0.001) -> DataFrame:
+def approx_most_viewed(
+    spark: SparkSession, source: Source, *, min_share: float = 0.005, max_error: float = 0.001
+) -> DataFrame:
     """The shops that draw a large share of a month's views, found without counting all the others."""
     return sketches.heavy_hitters(Marketplace.open(spark, source).views, min_share, max_error)
 
@@ -50,5 +52,9 @@ def user_panel_sample(
     """Publish `panel_payments` and `panel_views`: the whole histories of a repeatable sample of users."""
     data, store = Marketplace.open(spark, source), open_store(spark, target)
     tables = {"panel_payments": data.loaded_payments, "panel_views": data.loaded_views}
-    stored = side_by_side(spark, lambda name: store.publish(name, sketches.panel_events(tables[name], share, seed)), tables)
-    return both_kinds(*stored).groupBy("user_id").agg(F.sum("payments").alias("payments"), F.sum("views").alias("views"))
+    stored = side_by_side(
+        spark, lambda name: store.publish(name, sketches.panel_events(tables[name], share, seed)), tables
+    )
+    return (
+        both_kinds(*stored).groupBy("user_id").agg(F.sum("payments").alias("payments"), F.sum("views").alias("views"))
+    )

@@ -55,7 +55,9 @@ def popular_shops_per_city(spark: SparkSession, source: Source, *, n: int = 5) -
     data = Marketplace.open(spark, source)
     groups = ["city_number", "cate_3_code"]
     placed = data.shops.withColumn("city_number", city_number()).dropna(subset=groups)
-    return popularity.most_popular(data.payments, placed, n, within=groups).select(*groups, "place", "shop_id", "popularity")
+    return popularity.most_popular(data.payments, placed, n, within=groups).select(
+        *groups, "place", "shop_id", "popularity"
+    )
 
 
 def popularity_weight_sweep(spark: SparkSession, source: Source, *, n: int = 5, steps: int = 10) -> DataFrame:

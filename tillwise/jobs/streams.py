@@ -17,7 +17,9 @@ from tillwise.streaming import ingest, journeys, silences, totals
 from tillwise.streaming.runner import StreamRunner
 
 
-def _open(spark: SparkSession, source: Source, target: Address | None, poll_seconds: int | None) -> tuple[Marketplace, StreamRunner]:
+def _open(
+    spark: SparkSession, source: Source, target: Address | None, poll_seconds: int | None
+) -> tuple[Marketplace, StreamRunner]:
     return Marketplace.open(spark, source), StreamRunner(open_store(spark, target, FolderStore), poll_seconds)
 
 

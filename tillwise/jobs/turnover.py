@@ -16,10 +16,14 @@ def turnover_per_view_day_leaders(spark: SparkSession, source: Source, *, n: int
     """The shops with the most turnover per day with views, which are those that the retention report follows."""
     data = Marketplace.open(spark, source)
     leaders = turnover.top_daily_turnover(data.payments, data.shops, n, days_from=data.views)
-    return leaders.selectExpr("place", "shop_id", "turnover", "active_days AS view_days", "daily_turnover AS per_view_day")
+    return leaders.selectExpr(
+        "place", "shop_id", "turnover", "active_days AS view_days", "daily_turnover AS per_view_day"
+    )
 
 
-def turnover_concentration(spark: SparkSession, source: Source, *, tier_a_pct: int = 80, tier_b_pct: int = 95) -> DataFrame:
+def turnover_concentration(
+    spark: SparkSession, source: Source, *, tier_a_pct: int = 80, tier_b_pct: int = 95
+) -> DataFrame:
     """How few shops make most of the turnover, with every earning shop put into tier A, B or C."""
     data = Marketplace.open(spark, source)
     return turnover.concentration(data.payments, data.shops, tier_a_pct, tier_b_pct)
@@ -54,7 +58,9 @@ def daily_payment_spikes(
 def shop_daily_activity(spark: SparkSession, source: Source, target: Address | None = None) -> DataFrame:
     """Publish `shop_days`: payments, views, their users and turnover per shop and date, for other reports to read."""
     data = Marketplace.open(spark, source)
-    return open_store(spark, target).publish("shop_days", activity.shop_days(data.payments, data.views, data.checked_shops))
+    return open_store(spark, target).publish(
+        "shop_days", activity.shop_days(data.payments, data.views, data.checked_shops)
+    )
 
 
 def city_category_totals(spark: SparkSession, source: Source) -> DataFrame:

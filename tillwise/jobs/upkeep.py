@@ -49,7 +49,9 @@ def merge_shop_changes(spark: SparkSession, source: Source, target: Address | No
 def shop_price_history(spark: SparkSession, source: Source, target: Address | None = None) -> DataFrame:
     """Publish `price_history`: the periods during which each shop had one price."""
     data = Marketplace.open(spark, source)
-    return open_store(spark, target).publish("price_history", prices.price_history(data.checked_shops, data.shop_changes))
+    return open_store(spark, target).publish(
+        "price_history", prices.price_history(data.checked_shops, data.shop_changes)
+    )
 
 
 def turnover_at_price_in_force(spark: SparkSession, source: Source) -> DataFrame:

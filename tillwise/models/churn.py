@@ -58,4 +58,6 @@ def predict_churn(payments: DataFrame, views: DataFrame, month: date) -> DataFra
     month = month.replace(day=1)
     rows = materialize(payer_months(payments, views).where(F.col("month") <= month))
     probability = fit_probability(rows.where(F.col("month") < month), "churned")
-    return rows.where(F.col("month") == month).select("user_id", "pay_days", "churned", probability.alias("churn_probability"))
+    return rows.where(F.col("month") == month).select(
+        "user_id", "pay_days", "churned", probability.alias("churn_probability")
+    )

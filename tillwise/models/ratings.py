@@ -36,7 +36,11 @@ def shop_behaviour(payments: DataFrame, views: DataFrame, shops: DataFrame) -> D
         both_kinds(payments, views)
         .where("user_id IS NOT NULL")
         .groupBy("shop_id", "user_id")
-        .agg(F.sum("payments").alias("paid"), F.sum("views").alias("viewed"), F.datediff(F.max(paid_on), F.min(paid_on)).alias("days"))
+        .agg(
+            F.sum("payments").alias("paid"),
+            F.sum("views").alias("viewed"),
+            F.datediff(F.max(paid_on), F.min(paid_on)).alias("days"),
+        )
     )
     measures = {
         "visitors": "count(*)",
@@ -65,7 +69,9 @@ def estimate_scores(payments: DataFrame, views: DataFrame, shops: DataFrame) ->
     fold = F.col("fold")
     described = shop_behaviour(payments, views, shops).withColumn("fold", F.pmod(F.xxhash64("shop_id"), F.lit(_FOLDS)))
     is_example = [F.col("known_score").isNotNull() & (fold != held_out) for held_out in range(_FOLDS)]
-    rows, examples = materialize_measured(described, **{f"fold_{at}": F.count_if(is_example[at]) for at in range(_FOLDS)})
+    rows, examples = materialize_measured(
+        described, **{f"fold_{at}": F.count_if(is_example[at]) for at in range(_FOLDS)}
+    )
 
     def estimate_of(held_out: int) -> Column:
         count = examples[f"fold_{held_out}"]

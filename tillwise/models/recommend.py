@@ -23,8 +23,12 @@ def recommend(history: DataFrame, shops: DataFrame, n: int, neighbours: int = 15
     overlap = PayerOverlap(payer_ties(history, shops))
     ties = overlap.ties
     # A vote is the share of the shop's payers who also pay at the neighbour, damped for small shops.
-    votes = materialize(overlap.nearest(neighbours).selectExpr("shop_id", "other_shop_id", "shared_payers / (payers + 5) AS vote"))
-    voted = lookup(ties, votes, "shop_id").selectExpr("user_id", "other_shop_id AS shop_id", "CAST(vote AS decimal(8,8)) AS vote")
+    votes = materialize(
+        overlap.nearest(neighbours).selectExpr("shop_id", "other_shop_id", "shared_payers / (payers + 5) AS vote")
+    )
+    voted = lookup(ties, votes, "shop_id").selectExpr(
+        "user_id", "other_shop_id AS shop_id", "CAST(vote AS decimal(8,8)) AS vote"
+    )
 
     # Among the first d + n shops of any order, a user with d shops finds n new ones.
     by_reach = materialize(with_places(shop_counts(ties, "payers"), best_first("payers"), name="reach").drop("payers"))
@@ -34,7 +38,9 @@ def recommend(history: DataFrame, shops: DataFrame, n: int, neighbours: int = 15
     offers = voted.unionByName(fillers, allowMissingColumns=True).unionByName(
         ties.withColumn("tried", F.lit(True)), allowMissingColumns=True
     )
-    merged = offers.groupBy(_OFFER).agg(F.sum("vote").alias("votes"), F.min("reach").alias("reach"), F.max("tried").alias("tried"))
+    merged = offers.groupBy(_OFFER).agg(
+        F.sum("vote").alias("votes"), F.min("reach").alias("reach"), F.max("tried").alias("tried")
+    )
     order = [F.desc_nulls_last("votes"), F.asc_nulls_last("reach"), "shop_id"]
     return top_per_group(merged.where("tried IS NULL"), ["user_id"], order, n).select("user_id", "place", "shop_id")
 

@@ -35,7 +35,9 @@ def cluster_rhythms(payments: DataFrame, shops: DataFrame, clusters: int) -> Dat
         raise ValueError(f"{clusters} clusters do not cut the day into whole hours")
     profiles = materialize(hour_profiles(payments, shops))
     hours = _HOURS // clusters
-    parts = f"transform(sequence(1, {_HOURS}, {hours}), at -> aggregate(slice(counts, at, {hours}), 0L, (a, b) -> a + b))"
+    parts = (
+        f"transform(sequence(1, {_HOURS}, {hours}), at -> aggregate(slice(counts, at, {hours}), 0L, (a, b) -> a + b))"
+    )
     assignment = F.expr(f"CAST(array_position({parts}, array_max({parts})) - 1 AS int)")
     centres, _ = _means(profiles, assignment, assignment)
     while centres:
@@ -55,7 +57,11 @@ def _means(profiles: DataFrame, assignment: Column, previous: Column) -> tuple[C
     mean = F.expr("array(" + ", ".join(f"avg(profile[{hour}])" for hour in range(_HOURS)) + ")")
     assigned = profiles.select("profile", assignment.alias("cluster"), previous.alias("previous"))
     moved = F.count_if(F.col("cluster") != F.col("previous"))
-    rows = assigned.groupBy("cluster").agg(mean.alias("centre"), F.count("*").alias("shops"), moved.alias("moved")).collect()
+    rows = (
+        assigned.groupBy("cluster")
+        .agg(mean.alias("centre"), F.count("*").alias("shops"), moved.alias("moved"))
+        .collect()
+    )
     shops = sum(row.shops for row in rows)
     return {row.cluster: row.centre for row in rows}, sum(row.moved for row in rows) / max(shops, 1)
 
@@ -76,5 +82,7 @@ def _distance(centre: list[float]) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    options = [F.struct(_distance(centre).alias("distance"), F.lit(at).alias("cluster")) for at, centre in centres.items()]
+    options = [
+        F.struct(_distance(centre).alias("distance"), F.lit(at).alias("cluster")) for at, centre in centres.items()
+    ]
     return F.array_min(F.array(options))["cluster"]

@@ -34,9 +34,15 @@ def lockstep_visits(payments: DataFrame, min_accounts: int) -> DataFrame:
     burst across a slot's end is seen as well.
     """
     own = Window.partitionBy("shop_id", "user_id").orderBy("slot")
-    slots = identifiable(payments).select("shop_id", "user_id", time_slot(F.col("time_stamp"), _SLOT).alias("slot")).distinct()
+    slots = (
+        identifiable(payments)
+        .select("shop_id", "user_id", time_slot(F.col("time_stamp"), _SLOT).alias("slot"))
+        .distinct()
+    )
     visits = slots.withColumn("before", F.lag("slot").over(own)).where("before IS NULL OR slot > before + 1")
-    visits = materialize(visits.select("shop_id", "user_id", *(F.lead("slot", at).over(own).alias(f"hour_{at}") for at in range(_RUN))))
+    visits = materialize(
+        visits.select("shop_id", "user_id", *(F.lead("slot", at).over(own).alias(f"hour_{at}") for at in range(_RUN)))
+    )
 
     run = ["shop_id", *(f"hour_{at}" for at in range(_RUN))]
     runs = visits.dropna()
@@ -71,18 +77,35 @@ def ring_report(payments: DataFrame, views: DataFrame, shops: DataFrame, min_acc
     paid = materialize(user_payments(payments).join(rings, pair, "left"))
     scores = [
         profile_of_pairs(pairs, shops).select(
-            "shop_id", F.lit(scenario).alias("scenario"), turnover().cast("double").alias("turnover"), popularity().alias("popularity")
+            "shop_id",
+            F.lit(scenario).alias("scenario"),
+            turnover().cast("double").alias("turnover"),
+            popularity().alias("popularity"),
         )
         for scenario, pairs in {"place": paid, "fair_place": paid.where("ring_id IS NULL")}.items()
     ]
     rankings = scores[0].union(scores[1]).unpivot(["shop_id", "scenario"], None, "measure", "value")
     rankings = rankings.selectExpr("shop_id", "concat(measure, '_', scenario) AS ranking", "value")
     names = ["turnover_place", "turnover_fair_place", "popularity_place", "popularity_fair_place"]
-    places = with_places(rankings, best_first("value"), ["ranking"]).groupBy("shop_id").pivot("ranking", names).min("place")
+    places = (
+        with_places(rankings, best_first("value"), ["ranking"]).groupBy("shop_id").pivot("ranking", names).min("place")
+    )
 
-    sizes = rings.groupBy("ring_id").agg(F.count_distinct("user_id").alias("ring_accounts"), F.count_distinct("shop_id").alias("ring_shops"))
+    sizes = rings.groupBy("ring_id").agg(
+        F.count_distinct("user_id").alias("ring_accounts"), F.count_distinct("shop_id").alias("ring_shops")
+    )
     viewed = lookup(views, rings, pair).groupBy(pair).agg(F.count("*").alias("views"))
-    evidence = lookup(paid.where("ring_id IS NOT NULL"), sizes, "ring_id").join(viewed, pair, "left").fillna(0, ["views"])
+    evidence = (
+        lookup(paid.where("ring_id IS NOT NULL"), sizes, "ring_id").join(viewed, pair, "left").fillna(0, ["views"])
+    )
     return lookup(evidence, materialize(places.join(shops.select("shop_id", "per_pay"), "shop_id")), "shop_id", traffic=rings).select(
-        "ring_id", "user_id", "shop_id", "ring_accounts", "ring_shops", "payments", "views", turnover().alias("turnover_added"), *names
+        "ring_id",
+        "user_id",
+        "shop_id",
+        "ring_accounts",
+        "ring_shops",
+        "payments",
+        "views",
+        turnover().alias("turnover_added"),
+        *names,
     )

@@ -60,7 +60,9 @@ class TurnoverLedger:
         delivery = Delivery(_SENDER, last_load.toordinal())
 
         with cached(per_payer.join(known, _PAYER, "left")) as marked:
-            per_day = marked.groupBy(_DAY).agg(F.sum("payments").alias("payments"), F.count_if(is_new).alias("payers"), latest)
+            per_day = marked.groupBy(_DAY).agg(
+                F.sum("payments").alias("payments"), F.count_if(is_new).alias("payers"), latest
+            )
             added = listed(per_day, self._shops, "per_pay").select(*per_day.columns, turnover().alias("turnover"))
             sums = [F.sum(name).alias(name) for name in ("payments", "payers", "turnover")]
             # The payers go last: until they are stored, a repeat of this delivery finds the same ones new.

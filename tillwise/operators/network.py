@@ -87,7 +87,9 @@ def frequent_sets(payments: DataFrame, shops: DataFrame, min_users: int, narrow_
 
 def _first_branches(overlap: PayerOverlap, min_users: int) -> DataFrame:
     """Branches of single shops. A `rest` holds only frequent partners, so no basket can make it long."""
-    ends = "named_struct('payers', payers, 'shop_id', shop_id), named_struct('payers', other_payers, 'shop_id', other_shop_id)"
+    ends = (
+        "named_struct('payers', payers, 'shop_id', shop_id), named_struct('payers', other_payers, 'shop_id', other_shop_id)"
+    )
     partners = overlap.pairs_sharing(min_users).selectExpr(f"least({ends}) AS quieter", f"greatest({ends}) AS busier")
     offered = lookup(overlap.ties, materialize(partners.selectExpr("quieter.shop_id", "*")), "shop_id")
     taken = lookup(offered.withColumn("shop_id", F.col("busier.shop_id")), overlap.ties, ["user_id", "shop_id"])

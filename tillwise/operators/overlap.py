@@ -40,7 +40,9 @@ class PayerOverlap:
             self._wide_ties = materialize(marked.where("count IS NOT NULL").drop("count"))
             # Shops with the same signature, a 128-bit hash, have the same wide payers.
             signature = F.array([F.bit_xor(F.xxhash64("user_id", F.lit(half))) for half in range(2)])
-            wide_shops = self._wide_ties.groupBy("shop_id").agg(F.count("*").alias("wide"), signature.alias("signature"))
+            wide_shops = self._wide_ties.groupBy("shop_id").agg(
+                F.count("*").alias("wide"), signature.alias("signature")
+            )
             self._wide_shops = materialize(wide_shops.join(self._sizes, "shop_id"))
 
     def pairs_sharing(self, min_shared: int, min_similarity: Fraction = Fraction(0)) -> DataFrame:

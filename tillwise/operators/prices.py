@@ -91,4 +91,6 @@ def turnover_at_price_in_force(payments: DataFrame, shops: DataFrame, changes: D
         (F.sum("paid") - priced).alias("unpriced"),
         (sum_or_zero("earned_later") + sum_or_zero(F.expr("at_opening * opening"))).alias("turnover"),
     )
-    return months.select("shop_id", "month_start", "payments", "unpriced", "turnover", turnover().alias("list_turnover"))
+    return months.select(
+        "shop_id", "month_start", "payments", "unpriced", "turnover", turnover().alias("list_turnover")
+    )

@@ -18,9 +18,13 @@ def ingest_lines(lines: DataFrame, runner: StreamRunner) -> DataFrame:
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         with cached(parse_lines(batch)) as parsed:
-            tally.merge(file_tally(parsed), ["file_name"], [*totals, F.max("latest_time").alias("latest_time")], delivery)
+            tally.merge(
+                file_tally(parsed), ["file_name"], [*totals, F.max("latest_time").alias("latest_time")], delivery
+            )
             routed = route_lines(parsed)
-            side_by_side(batch.sparkSession, lambda name: runner.store.table(name).append(routed[name], delivery), routed)
+            side_by_side(
+                batch.sparkSession, lambda name: runner.store.table(name).append(routed[name], delivery), routed
+            )
 
     runner.run("ingest_lines", lines, step)
     return tally.read()

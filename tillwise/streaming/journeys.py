@@ -56,8 +56,12 @@ def browsing_sessions(views: DataFrame, runner: StreamRunner, gap: timedelta) ->
         stored, users = parts.read(touched, arrived.schema), batch.select("user_id").distinct()
         rejoined = _join_sessions(arrived.unionByName(lookup(stored, users, "user_id")), gap)
         parts.replace(rejoined.unionByName(lookup(stored, users, "user_id", "left_anti")), touched, delivery)
-        summed = parts.read(touched).groupBy("user_id", F.col("first").alias("session_start"), F.col("last").alias("session_end"))
-        sessions.replace(summed.agg(F.sum("views").alias("views"), F.count("shop_id").alias("shops")), touched, delivery)
+        summed = parts.read(touched).groupBy(
+            "user_id", F.col("first").alias("session_start"), F.col("last").alias("session_end")
+        )
+        sessions.replace(
+            summed.agg(F.sum("views").alias("views"), F.count("shop_id").alias("shops")), touched, delivery
+        )
 
     runner.run("browsing_sessions", dated(views).where("user_id IS NOT NULL"), step)
     return sessions.read()
@@ -80,7 +84,9 @@ def _join_sessions(parts: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def viewer_retention(views: DataFrame, shops: DataFrame, runner: StreamRunner, base_day: date, last_day: date) -> DataFrame:
+def viewer_retention(
+    views: DataFrame, shops: DataFrame, runner: StreamRunner, base_day: date, last_day: date
+) -> DataFrame:
     """Keep the retention of every listed shop's viewers of the base day, up to `last_day`.
 
     The stream passes on each (shop, user, date) of the period once. Shops with such a new visit are recounted

@@ -21,7 +21,9 @@ class StreamRunner:
 
     def __init__(self, store: FolderStore, poll_seconds: int | None = None):
         self.store = store
-        self._trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+        self._trigger = {"availableNow": True} if poll_seconds is None else {
+            "processingTime": f"{poll_seconds} seconds"
+        }
 
     def run(self, name: str, stream: DataFrame, step: BatchStep, output_mode: str = "append") -> None:
         query = (

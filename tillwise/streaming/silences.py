@@ -24,7 +24,9 @@ def shop_silences(payments: DataFrame, shops: DataFrame, runner: StreamRunner, l
     def step(batch: DataFrame, delivery: Delivery) -> None:
         arrived = batch.selectExpr("shop_id", "time_stamp AS first", "time_stamp AS last")
         spans = joined_spans(arrived.unionByName(spells.read(schema=arrived.schema)), "shop_id", longer_than)
-        spells.replace(spans.selectExpr("shop_id", "span_start AS first", "span_end AS last").distinct(), delivery=delivery)
+        spells.replace(
+            spans.selectExpr("shop_id", "span_start AS first", "span_end AS last").distinct(), delivery=delivery
+        )
         alerts.replace(silences_between(listed(spells.read(), shops), longer_than), delivery=delivery)
 
     runner.run("shop_silences", dated(payments).where("shop_id IS NOT NULL"), step)
@@ -40,4 +42,6 @@ def silences_between(spells: DataFrame, longer_than: timedelta) -> DataFrame:
         F.lead("first").over(Window.partitionBy("shop_id").orderBy("first")).alias("resumed_at"),
     )
     seconds = seconds_between(F.col("silent_from"), F.coalesce("resumed_at", now))
-    return gaps.where(seconds > longer_than.total_seconds()).withColumn("silent_hours", F.floor(seconds / 3600).cast("bigint"))
+    return gaps.where(seconds > longer_than.total_seconds()).withColumn(
+        "silent_hours", F.floor(seconds / 3600).cast("bigint")
+    )

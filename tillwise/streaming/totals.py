@@ -51,7 +51,9 @@ def daily_views(views: DataFrame, shops: DataFrame, runner: StreamRunner, late_a
     return counts.read()
 
 
-def city_windows(payments: DataFrame, shops: DataFrame, runner: StreamRunner, length: timedelta, slide: timedelta) -> DataFrame:
+def city_windows(
+    payments: DataFrame, shops: DataFrame, runner: StreamRunner, length: timedelta, slide: timedelta
+) -> DataFrame:
     """Keep payments and turnover per `city_number` of `shops` in sliding windows of time.
 
     Payments are added up per shop and then per city for each slide, and only those sums are repeated for the
