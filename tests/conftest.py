@@ -6,7 +6,7 @@ import pytest
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
 from tillwise.session import build_session
-from tillwise.sources.folders import Folder
+from tillwise.folders import Folder
 
 
 @pytest.fixture(scope="session")

@@ -18,9 +18,13 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def fresh(self, prefix: str) -> Folder:
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
+    def fresh(self, prefix: str) -> OwnPath:
         """Name a subfolder that nothing else uses."""
-        return self / f"{prefix}-{uuid.uuid4().hex}"
+        return OwnPath(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
     def exists(self) -> bool:
         file_system, path = self._resolve()
@@ -42,9 +46,10 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str = "") -> None:
+    def write_note(self, name: str, text: str = "") -> OwnPath:
         """Create a small text file that appears whole or not at all. An existing file is never replaced."""
-        file_system, path = (self / name)._resolve()
+        note = OwnPath(self.spark, f"{self.path}/{name}")
+        file_system, path = note._resolve()
         _, draft = self.fresh("_draft")._resolve()
         stream = file_system.create(draft, False)
         try:
@@ -52,21 +57,27 @@ class Folder:
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
-
-    def fresh_until_exit(self, prefix: str) -> Folder:
-        """Create a new subfolder that is removed when the Spark application ends."""
-        folder = self.fresh(prefix)
-        file_system, path = folder._resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return folder
+            raise FileExistsError(f"{note.path} was written by someone else")
+        return note
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class OwnPath(Folder):
+    """A folder or note that this run has made itself, and the only kind of path that it can remove."""
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the existing path when the Spark application ends."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
+
 def workspace(spark: SparkSession) -> Folder:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 

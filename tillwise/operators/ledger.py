@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import event_date, month_label
-from tillwise.functions.measures import turnover
+from tillwise.functions.measures import sums, turnover
 from tillwise.operators.events import dated, listed
 from tillwise.plans.stages import cached
 from tillwise.sources.stores import FolderStore
 from tillwise.sources.versioned import Delivery
 
+# Deliveries are numbered by the date of their last load.
 _SENDER = "loads"
 _DAY = ["shop_id", "pay_date"]
 _PAYER = [*_DAY, "user_id"]
 
 
 class TurnoverLedger:
-    """The table `daily_turnover`, and beside it `daily_payers`, by which a payer in several loads counts once."""
+    """The table `daily_turnover`, and beside it `daily_payers`, by which a payer in several loads counts once.
+
+    Both are partitioned by month, and a delivery reads and rewrites only the months that its rows belong to.
+    """
 
     def __init__(self, store: FolderStore, shops: DataFrame):
         self._days = store.table("daily_turnover", month_label("pay_date"))
@@ -39,32 +43,31 @@ class TurnoverLedger:
         begun = self._days.last_applied(_SENDER)
         if begun is not None:
             # A delivery that stopped between its two tables is finished first, with its own bounds.
-            self._apply(payments, date.fromordinal(begun))
-        self._apply(payments, last_load)
+            self._deliver(payments, date.fromordinal(begun))
+        self._deliver(payments, last_load)
 
-    def _apply(self, payments: DataFrame, last_load: date) -> None:
+    def _deliver(self, payments: DataFrame, last_load: date) -> None:
         done = self.applied_through()
         if done is not None and done >= last_load:
             return
-        loaded = F.col("load_date")
         first_load = date.min if done is None else done + timedelta(1)
-        is_due = loaded.between(first_load.isoformat(), last_load.isoformat())
-        per_payer = (
-            dated(payments.where(is_due))
-            .groupBy("shop_id", event_date().alias("pay_date"), "user_id")
-            .agg(F.count("*").alias("payments"), F.max(loaded).alias("last_load"))
-        )
-        known = self._payers.read_around(per_payer.select(_PAYER)).withColumn("known", F.lit(True))
-        is_new = F.expr("user_id IS NOT NULL AND shop_id IS NOT NULL AND known IS NULL")
-        latest = F.max("last_load").alias("last_load")
-        delivery = Delivery(_SENDER, last_load.toordinal())
+        is_due = F.col("load_date").between(first_load.isoformat(), last_load.isoformat())
+        due = dated(payments.where(is_due)).withColumn("pay_date", event_date())
+        months, delivery = self._days.touched_by(due), Delivery(_SENDER, last_load.toordinal())
 
-        with cached(per_payer.join(known, _PAYER, "left")) as marked:
-            per_day = marked.groupBy(_DAY).agg(
-                F.sum("payments").alias("payments"), F.count_if(is_new).alias("payers"), latest
+        latest = F.max("last_load").alias("last_load")
+        with cached(self._per_payer(due, months)) as per_payer:
+            per_day = per_payer.groupBy(_DAY).agg(*sums("payments"), F.count_if("is_new").alias("payers"), latest)
+            added = listed(per_day, self._shops, "per_pay").select(
+                *_DAY, "payments", "payers", turnover().alias("turnover"), "last_load"
             )
-            added = listed(per_day, self._shops, "per_pay").select(*per_day.columns, turnover().alias("turnover"))
-            sums = [F.sum(name).alias(name) for name in ("payments", "payers", "turnover")]
+            self._days.merge(added, _DAY, [*sums("payments", "payers", "turnover"), latest], delivery, months)
             # The payers go last: until they are stored, a repeat of this delivery finds the same ones new.
-            self._days.merge(added, _DAY, [*sums, latest], delivery)
-            self._payers.append(marked.where(is_new).select(_PAYER), delivery)
+            self._payers.append(per_payer.where("is_new").select(_PAYER), delivery)
+
+    def _per_payer(self, due: DataFrame, months: list[str]) -> DataFrame:
+        """A delivery's payments per shop, date and user, with whether that payer `is_new` to the stored day."""
+        counts = due.groupBy(_PAYER).agg(F.count("*").alias("payments"), F.max("load_date").alias("last_load"))
+        known = self._payers.read(months, due.select(_PAYER).schema).withColumn("known", F.lit(True))
+        is_new = F.expr("user_id IS NOT NULL AND shop_id IS NOT NULL AND known IS NULL")
+        return counts.join(known, _PAYER, "left").select(*counts.columns, is_new.alias("is_new"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Keys = str | Sequence[str]
+
 # Salts land in partitions at random, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
@@ -15,29 +17,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def prune_early(rows: DataFrame, table: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
-    """Drop rows ahead of an aggregation that a later join with `table` will drop anyway.
+def prune_early(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left_semi") -> DataFrame:
+    """Drop rows ahead of a shuffle that a later join with `table` will drop anyway.
 
-    That pays only if it needs no shuffle, so rows pass unchanged when `table` is too large to broadcast.
+    That pays only if it needs no shuffle itself, so rows pass unchanged when `table` is too large to broadcast.
     """
-    keys = table.select(key)
-    return rows.join(keys, key, how) if fits_broadcast(keys) else rows
+    keys = table.select(_names(on))
+    return rows.join(keys, _names(on), how) if fits_broadcast(keys) else rows
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    traffic: DataFrame | None = None,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", traffic: DataFrame | None = None) -> DataFrame:
     """Join `rows` with `table` (inner, left, semi or anti) without piling a hot key onto one task.
 
     A table within the broadcast threshold is left to Spark to broadcast. Beyond it, the busiest keys get
     salts in proportion to their share of the rows, and their table rows are repeated once per salt. The
     shares are counted in `traffic`, if that is cheaper to scan than `rows` is to compute.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
 
@@ -60,3 +56,7 @@ def _hot_keys(traffic: DataFrame, keys: list[str], partitions: int) -> DataFrame
     busiest = counts.orderBy(F.desc("_rows"), *keys).limit(partitions)
     salts = F.ceil(F.col("_rows") / total * (partitions * _SALTS_PER_PARTITION))
     return busiest.select(*keys, salts.alias("_salts"))
+
+
+def _names(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillwise.sources.folders import workspace
+from tillwise.folders import workspace
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -21,9 +21,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     follow. The files last until the application ends.
     """
     spark = rows.sparkSession
-    path = (workspace(spark).fresh_until_exit("stage") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = workspace(spark).fresh("stage")
+    rows.write.parquet(stage.path)
+    stage.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(stage.path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

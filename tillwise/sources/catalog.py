@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.sources.folders import Folder
+from tillwise.folders import Folder
 from tillwise.sources.schemas import InputError
 from tillwise.sources.stores import Store
 

@@ -8,13 +8,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from tillwise.plans.stages import materialize_measured
 from tillwise.sources.schemas import InputError
 from tillwise.sources.stores import Store
 
 # Ids of one range read; a table with fewer is not worth a second connection.
 _IDS_PER_CONNECTION = 1000
+_STAGING_ATTEMPTS = 3
 
 
 class DatabaseStore(Store):
@@ -22,7 +25,8 @@ class DatabaseStore(Store):
 
     `options` go to Spark's JDBC source unchanged. Tables with an integer `shop_id` are read in parallel
     ranges of it. Executors write to a staging table, and one transaction then moves the rows to their
-    table, so its definition and grants survive and nobody sees it half filled.
+    table, so its definition and grants survive and nobody sees it half filled. A table that is new, or whose
+    columns change, is created just before that transaction and is empty until it ends.
     """
 
     def __init__(
@@ -83,32 +87,40 @@ class DatabaseStore(Store):
     def _write(self, name: str, rows: DataFrame, keep_old: bool) -> None:
         staging = f"{_plain(name)}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(self._quoted(rows.columns))
-        rows = rows.select("*").persist()
         try:
-            expected = rows.count()
-            self._save(rows, staging, "error")
-            # A task that is lost just after its commit runs again and inserts its rows a second time.
-            (staged,) = self._load(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()
-            if staged != expected:
-                raise RuntimeError(f"{name} is unchanged: {staged} rows were staged instead of {expected}")
+            self._stage(rows, staging)
             if not keep_old and not (self.exists(name) and self._columns(name) == self._columns(staging)):
-                self._save(rows.limit(0), name, "overwrite")
+                self._save(rows.limit(0), name)
             clear = [] if keep_old else [f"DELETE FROM {name}"]
             self._transact(*clear, f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
         finally:
-            rows.unpersist()
             if self.exists(staging):
                 self._transact(f"DROP TABLE {staging}")
 
+    def _stage(self, rows: DataFrame, staging: str) -> None:
+        """Fill the staging table with each row exactly once.
+
+        A task that is lost just after its commit runs again and inserts its rows twice. The count shows that,
+        and the table is then filled anew.
+        """
+        # Computing the rows first also keeps the few connections from limiting the tasks that compute them.
+        finished, counted = materialize_measured(rows, rows_written=F.count("*"))
+        for _ in range(_STAGING_ATTEMPTS):
+            self._save(finished, staging)
+            (staged,) = self._load(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()
+            if staged == counted["rows_written"]:
+                return
+        raise RuntimeError(f"{staged} rows reached the database instead of {counted['rows_written']}")
+
     def _columns(self, name: str) -> list[tuple[str, str]]:
         return self._load(dbtable=name).dtypes
 
     def _load(self, **what) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, **(self._options | what)).load()
 
-    def _save(self, rows: DataFrame, name: str, mode: str) -> None:
+    def _save(self, rows: DataFrame, name: str) -> None:
         options = {"numPartitions": self._connections} | self._options
-        rows.write.format("jdbc").mode(mode).options(url=self.url, dbtable=name, **options).save()
+        rows.write.format("jdbc").mode("overwrite").options(url=self.url, dbtable=name, **options).save()
 
     def _quoted(self, columns: list[str]) -> list[str]:
         with self._connection() as connection:

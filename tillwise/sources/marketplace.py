@@ -8,10 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwise.plans.stages import materialize
 from tillwise.sources import schemas
 from tillwise.sources.catalog import CatalogStore
 from tillwise.sources.database import DatabaseStore
-from tillwise.sources.folders import workspace
+from tillwise.folders import workspace
 from tillwise.sources.stores import FolderStore, Store
 
 Address = str | os.PathLike | Store
@@ -91,9 +92,14 @@ class Marketplace:
     def event_lines(self) -> DataFrame:
         return self._read(self._event_store, "event_lines", schemas.EVENT_LINES)
 
-    def check_report_inputs(self) -> list[DataFrame]:
-        """Make now all the checks that the standard reports would make one after the other."""
-        return [self.payments, self.views, self.checked_shops]
+    def report_inputs(self) -> dict[str, DataFrame]:
+        """The three tables that the standard reports read, by name, after all their checks."""
+        return {"user_pay": self.payments, "user_view": self.views, "shop_info": self.checked_shops}
+
+    def create_views(self) -> None:
+        """Make the `report_inputs` available to `spark.sql` as temporary views."""
+        for name, rows in self.report_inputs().items():
+            rows.createOrReplaceTempView(name)
 
     def stream(self, table: str, schema: StructType) -> DataFrame:
         """An event table as a stream of its files, with the same checks as a batch read."""
@@ -103,7 +109,9 @@ class Marketplace:
         return schemas.conform(rows, schema, table, self._parse_text)
 
     def _read(self, store: Store, table: str, schema: StructType) -> DataFrame:
-        return schemas.conform(store.read(table, schema), schema, table, self._parse_text)
+        rows = schemas.conform(store.read(table, schema), schema, table, self._parse_text)
+        # A copy spares the database repeated reads, cannot change between them, and has a size that Spark knows.
+        return materialize(rows) if isinstance(store, DatabaseStore) else rows
 
 
 Source = Address | Marketplace

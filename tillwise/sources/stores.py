@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwise.sources.folders import Folder
+from tillwise.folders import Folder
 from tillwise.sources.schemas import InputError
 from tillwise.sources.versioned import VersionedTable
 
@@ -83,10 +83,18 @@ class FolderStore(Store):
         return reader.load((self.folder / self._require_delivered(name)).path)
 
     def stream(self, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
-        """The delivered files of a table as a stream: those already there, then new ones as they land."""
+        """The delivered files of a table as a stream: those already there, then new ones as they land.
+
+        Files that are already there say which types they hold, so that the caller can check them. An empty
+        folder is expected to receive files with the declared `schema`.
+        """
+        if (self.folder / name).exists() and not self.exists(name):
+            entry = name
+        else:
+            entry, schema = self._require_delivered(name), self.read(name, schema).schema
+        reader = self.spark.readStream.format(self._format).schema(schema)
         # The braces make the path a pattern, which lets a stream start from a single file as well.
-        pattern = f"{self.folder.path}/{{{self._require_delivered(name)}}}"
-        reader = self.spark.readStream.format(self._format).schema(self.read(name, schema).schema)
+        pattern = f"{self.folder.path}/{{{entry}}}"
         return reader.options(maxFilesPerTrigger=files_per_batch, **self._options).load(pattern)
 
     def _write(self, name: str, rows: DataFrame, keep_old: bool) -> None:

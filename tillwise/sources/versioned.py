@@ -6,16 +6,17 @@ note in `_commits` then says which subfolders make up the table. Nothing is modi
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.folders import Folder, OwnPath
 from tillwise.plans.stages import cached
-from tillwise.sources.folders import Folder
 
+# The only partition of a table that is not partitioned.
 _WHOLE = "whole"
 
 
@@ -26,99 +27,132 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """One version of a table: the subfolders of each partition, and each sender's latest delivery."""
+
+    version: int = 0
+    schema: dict | None = None
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    applied: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def note(self) -> str:
+        return f"{self.version:012d}.json"
+
+    def holds(self, delivery: Delivery | None) -> bool:
+        return delivery is not None and self.applied.get(delivery.sender, -1) >= delivery.number
+
+    def subfolders(self, labels: Collection[str] | None = None) -> list[str]:
+        chosen = (label for label in sorted(self.partitions) if labels is None or label in labels)
+        return [subfolder for label in chosen for subfolder in self.partitions[label]]
+
+
 class VersionedTable:
     """A table with one writer at a time and any number of readers.
 
     `partition` gives each row a label of letters, digits and dashes, never null. A change then reads and
     rewrites only the partitions that it touches. A change whose `delivery` is already applied is skipped.
+
+    A writer that makes many changes, such as a stream, removes its own files once two newer versions exist.
+    It leaves those of earlier runs alone.
     """
 
     def __init__(self, folder: Folder, partition: Column | None = None):
         self._folder = folder
         self._commits = folder / "_commits"
         self._partition = partition
+        self._written: list[OwnPath] = []
 
     def exists(self) -> bool:
         return bool(self._commits.names())
 
     def last_applied(self, sender: str) -> int | None:
         """The number of the sender's latest delivery in the table."""
-        return self._latest()["applied"].get(sender)
+        return self._latest().applied.get(sender)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """Labels of the partitions that `rows` fall into."""
-        if self._partition is None:
-            return [_WHOLE]
-        return [label for (label,) in rows.select(self._partition).distinct().collect()]
+    def paths(self) -> list[str]:
+        """The folders of plain Parquet files that make up the table now, for other tools to read."""
+        return [(self._folder / subfolder).path for subfolder in self._latest().subfolders()]
+
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        """Labels of the stored partitions that `rows` fall into."""
+        stored = list(self._latest().partitions)
+        if self._partition is None or not stored:
+            return stored
+        labels = rows.where(self._partition.isin(stored)).select(self._partition).distinct()
+        return [label for (label,) in labels.collect()]
 
-    def read(self, partitions: Iterable[str] | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """The current rows, of some partitions or all. Given a `schema`, an absent table reads as empty."""
-        commit = self._latest()
-        if commit["schema"] is not None:
-            schema = StructType.fromJson(commit["schema"])
+        commit, spark = self._latest(), self._folder.spark
+        if commit.schema is not None:
+            schema = StructType.fromJson(commit.schema)
         elif schema is None:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        stored = commit["partitions"]
-        labels = stored.keys() if partitions is None else stored.keys() & set(partitions)
-        paths = [(self._folder / name).path for label in sorted(labels) for name in stored[label]]
-        if not paths:
-            return self._folder.spark.createDataFrame([], schema).limit(0)
-        return self._folder.spark.read.schema(schema).parquet(*paths)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows`, which have the table's columns, fall into."""
-        return self.read(self.partitions_of(rows) if self.exists() else [], rows.schema)
+        paths = [(self._folder / subfolder).path for subfolder in commit.subfolders(partitions)]
+        # The limit tells Spark that there are no rows, so that it drops the joins with them.
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, delivery: Delivery | None = None
+        self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: Delivery | None = None
     ) -> None:
         """Put `rows` in place of the named partitions, or of the whole table."""
-        commit = self._latest()
-        if _is_applied(commit, delivery):
+        old = self._latest()
+        if old.holds(delivery):
             return
-        replaced = set(commit["partitions"] if partitions is None else partitions)
-        kept = {label: names for label, names in commit["partitions"].items() if label not in replaced}
-        if kept and StructType.fromJson(commit["schema"]).simpleString() != rows.schema.simpleString():
+        replaced = old.partitions if partitions is None else partitions
+        kept = {label: subfolders for label, subfolders in old.partitions.items() if label not in replaced}
+        if kept and StructType.fromJson(old.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"the new rows do not have the columns of {self._folder.path}")
-        for label, name in self._write(rows).items():
-            kept.setdefault(label, []).append(name)
-        if delivery is not None:
-            commit["applied"][delivery.sender] = delivery.number
-        commit.update(version=commit["version"] + 1, schema=rows.schema.jsonValue(), partitions=kept)
-        self._commits.write_note(f"{commit['version']:012d}.json", json.dumps(commit))
+        added = {label: [*kept.get(label, []), subfolder] for label, subfolder in self._write(rows).items()}
+        applied = old.applied if delivery is None else old.applied | {delivery.sender: delivery.number}
+        new = _Commit(old.version + 1, rows.schema.jsonValue(), kept | added, applied)
+        self._written.append(self._commits.write_note(new.note, json.dumps(asdict(new))))
+        self._remove_unused(old, new)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         self.replace(rows, [], delivery)
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], delivery: Delivery | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        measures: Sequence[Column],
+        delivery: Delivery | None = None,
+        touched: Collection[str] | None = None,
     ) -> None:
-        """Fold `rows` into the stored rows with the same `keys`, by the aggregates in `measures`."""
-        if _is_applied(self._latest(), delivery):
-            return
-        if not self.exists():
-            self.replace(rows.groupBy(*keys).agg(*measures), delivery=delivery)
+        """Fold `rows` into the stored rows with the same `keys`, by the aggregates in `measures`.
+
+        `rows` has one row per key. A caller that knows the partitions `touched` saves a pass to find them.
+        """
+        if self._latest().holds(delivery):
             return
-        with cached(rows):
-            touched = self.partitions_of(rows)
+        if touched is None and self.exists():
+            with cached(rows):
+                self.merge(rows, keys, measures, delivery, self.touched_by(rows))
+        elif touched:
             self.replace(rows.unionByName(self.read(touched)).groupBy(*keys).agg(*measures), touched, delivery)
+        else:
+            self.append(rows, delivery)
 
-    def _latest(self) -> dict:
+    def _latest(self) -> _Commit:
         notes = self._commits.names()
-        if not notes:
-            return {"version": 0, "schema": None, "partitions": {}, "applied": {}}
-        return json.loads(self._commits.read_note(notes[-1]))
+        return _Commit(**json.loads(self._commits.read_note(notes[-1]))) if notes else _Commit()
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new subfolder and return each partition's path below the table's folder."""
         output = self._folder.fresh("rows")
-        name = output.path.rsplit("/", 1)[1]
+        self._written.append(output)
         if self._partition is None:
             rows.write.parquet(output.path)
-            return {_WHOLE: name}
+            return {_WHOLE: output.name}
         rows.withColumn("partition", self._partition).write.partitionBy("partition").parquet(output.path)
-        return {part.removeprefix("partition="): f"{name}/{part}" for part in output.names()}
-
-
-def _is_applied(commit: dict, delivery: Delivery | None) -> bool:
-    return delivery is not None and commit["applied"].get(delivery.sender, -1) >= delivery.number
+        return {part.removeprefix("partition="): f"{output.name}/{part}" for part in output.names()}
+
+    def _remove_unused(self, *in_use: _Commit) -> None:
+        needed = {commit.note for commit in in_use}
+        needed |= {subfolder.split("/")[0] for commit in in_use for subfolder in commit.subfolders()}
+        for path in [path for path in self._written if path.name not in needed]:
+            path.remove()
+            self._written.remove(path)
