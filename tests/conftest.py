@@ -70,11 +70,11 @@ def stop_at_commit(monkeypatch):
     write_note = Folder.write_note
 
     def arm(table: str) -> None:
-        def fail_once(folder: Folder, name: str, text: str = "") -> None:
+        def fail_once(folder: Folder, name: str, text: str = ""):
             if folder.path.endswith(f"/{table}/_commits"):
                 monkeypatch.setattr(Folder, "write_note", write_note)
                 raise ConnectionError("stopped for the test")
-            write_note(folder, name, text)
+            return write_note(folder, name, text)
 
         monkeypatch.setattr(Folder, "write_note", fail_once)
 

@@ -14,6 +14,11 @@ def turnover(payments: Column | str = "payments") -> Column:
     return F.col("per_pay") * (F.col(payments) if isinstance(payments, str) else payments)
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each named column, under the same name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def sum_or_zero(amount: Column | str) -> Column:
     """A sum that skips nulls and is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0))

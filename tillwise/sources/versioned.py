@@ -94,6 +94,10 @@ class VersionedTable:
         # The limit tells Spark that there are no rows, so that it drops the joins with them.
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows`, which have the table's columns, fall into."""
+        return self.read(self.touched_by(rows), rows.schema)
+
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: Delivery | None = None
     ) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import event_date, month_label
-from tillwise.functions.measures import sum_or_zero, turnover
+from tillwise.functions.measures import sum_or_zero, sums, turnover
 from tillwise.operators.events import dated, listed
 from tillwise.operators.turnover import activity_blocks, block_totals, daily_turnover_of_totals
 from tillwise.plans.joins import lookup
@@ -43,7 +43,7 @@ def daily_views(views: DataFrame, shops: DataFrame, runner: StreamRunner, late_a
         added = batch.groupBy("shop_id", event_date().alias("view_date")).agg(
             F.count_if(~is_late).alias("views"), F.count_if(is_late).alias("late_views")
         )
-        counts.merge(listed(added, shops), ["shop_id", "view_date"], _sums("views", "late_views"), delivery)
+        counts.merge(listed(added, shops), ["shop_id", "view_date"], sums("views", "late_views"), delivery)
         late = lookup(batch.where(is_late), shops.select("shop_id"), "shop_id")
         late_rows.append(late.select(batch.columns), delivery)
 
@@ -71,14 +71,11 @@ def city_windows(
             .groupBy("city_number", "slide")
             .agg(F.sum("count").alias("payments"), sum_or_zero(turnover("count")).alias("turnover"))
         )
-        added = per_city.withColumn("window", F.window("slide", length_text, slide_text)).selectExpr(
+        covering = per_city.withColumn("window", F.window("slide", length_text, slide_text)).selectExpr(
             "city_number", "window.start AS window_start", "window.end AS window_end", "payments", "turnover"
         )
-        windows.merge(added, ["city_number", "window_start", "window_end"], _sums("payments", "turnover"), delivery)
+        keys, totals = ["city_number", "window_start", "window_end"], sums("payments", "turnover")
+        windows.merge(covering.groupBy(keys).agg(*totals), keys, totals, delivery)
 
     runner.run("city_windows", dated(payments), step)
     return windows.read()
-
-
-def _sums(*names: str) -> list:
-    return [F.sum(name).alias(name) for name in names]
