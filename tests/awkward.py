@@ -25,6 +25,7 @@ _ANCHORS = [
 _STEPS = [timedelta(minutes=minutes) for minutes in (0, 1, 15, 30, 60, 24 * 60, 168 * 60)]
 _NUDGES = [timedelta(microseconds=micros) for micros in (0, 0, 0, 0, 1, -1, 1_000_000, -1_000_000)]
 
+_CITY_CODES = ["010", "10", " 010 ", "020", "021", "0755", "0100", "0", "", "n/a", "０１０", "010\n", "0000000010", None]
 _ID_TEXTS = ["7", "007", " 12 ", "", "\\N", "9" * 18, "9" * 19, "-1", "+1", "1.0", "１２", "guest", "\t3", "3\n", "\\n"]
 _TIME_TEXTS = [
     "2016-11-24 10:00:00", " 2016-03-13 02:30:00\r", "2016-02-29 23:59:59", "1900-01-01 00:00:00",
@@ -58,9 +59,7 @@ def _time(chance: random.Random) -> datetime:
 
 def _attributes(chance: random.Random) -> tuple:
     return (
-        chance.choice(
-            ["010", "10", " 010 ", "020", "021", "0755", "0100", "0", "", "n/a", "０１０", "010\n", "0" * 8 + "10", None]
-        ),
+        chance.choice(_CITY_CODES),
         chance.choice(["澜京", " 汐浦 ", "", "  ", "\t", None]),
         chance.choice([1, 10, 10, 23, 41, 2**31 - 1, 0, -1, -23, None]),
         chance.choice([0, 1, 3, 5, 5, -1, 9, None]),
@@ -70,20 +69,18 @@ def _attributes(chance: random.Random) -> tuple:
 
 
 def _events(chance: random.Random, count: int, shop_ids: list[int]) -> list[tuple]:
-    """A third of the rows are at one shop, and a fifth are by three users who go everywhere."""
+    """A third of the rows are at one shop, and a quarter are by three users who go everywhere."""
     rows = []
     for _ in range(count):
-        user_id = chance.choice([HOT_USER, HOT_USER, -3, 2**50]) if chance.random() < 0.25 else chance.randrange(
-            10, 150
-        )
+        roams = chance.random() < 0.25
+        user_id = chance.choice([HOT_USER, HOT_USER, -3, 2**50]) if roams else chance.randrange(10, 150)
         district = shop_ids[user_id % 9 * 9 :][: 4 + user_id % 7] if 10 <= user_id < 150 else shop_ids + UNLISTED
         shop_id = HOT_SHOP if chance.random() < 0.33 else chance.choice(district)
         time = _time(chance)
         load_date = max(time, _ANCHORS[0]).date() + timedelta(chance.choice([0, 0, 0, 0, -1, 1, 3, 4, 40]))
         row = [None if chance.random() < 0.04 else value for value in (user_id, shop_id, time)]
-        rows += [
-            (*row, load_date + timedelta(chance.choice([0, 0, 2]))) for _ in range(chance.choice([1] * 8 + [2, 3]))
-        ]
+        copies = chance.choice([1] * 8 + [2, 3])
+        rows += [(*row, load_date + timedelta(chance.choice([0, 0, 2]))) for _ in range(copies)]
     only_anonymous, only_undated = SHOP_IDS[-4], SHOP_IDS[-3]
     rows += [
         (None, only_anonymous, _ANCHORS[8], _ANCHORS[8].date()),
@@ -105,6 +102,5 @@ def _line(chance: random.Random, line_id: int) -> tuple:
 
     line = ",".join([pick(_ID_TEXTS), pick(_ID_TEXTS), pick(_TIME_TEXTS)])
     line = chance.choice([line] * 20 + [None, "", line + ",", line.replace(",", "\t"), line * 500, ",,"])
-    return line_id, chance.choice(["pay", "view"] * 8 + ["Pay", " view"]), chance.choice(
-        ["a.csv", "A.csv", "b.csv"]
-    ), line
+    feed = chance.choice(["pay", "view"] * 8 + ["Pay", " view"])
+    return line_id, feed, chance.choice(["a.csv", "A.csv", "b.csv"]), line

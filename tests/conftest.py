@@ -5,8 +5,8 @@ import pytest
 
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
-from tillwise.session import build_session
 from tillwise.folders import Folder
+from tillwise.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -14,11 +14,13 @@ def spark(tmp_path_factory):
     session = build_session(
         "tillwise tests",
         **{
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -43,6 +45,11 @@ def awkward(tmp_path_factory) -> Path:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Write rows as a source folder: `tables(shop_info=[...], user_pay=[...])`. Other tables are empty."""

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -67,6 +68,11 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(folder: Path, query: str) -> list[tuple]:
+    """What DuckDB answers over the folder's tables, in the order of `rows_of`."""
+    return in_order(connect(folder).execute(query).fetchall())
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
     return in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())
@@ -95,3 +101,14 @@ def assert_matches_definition(result: DataFrame, job: str, folder: Path) -> None
     expected = connect(folder).execute(sql_definition(job))
     assert result.columns == [column[0] for column in expected.description]
     assert_same_rows(rows_of(result), expected.fetchall())
+
+
+def exact_page_rank(nodes: list[int], edges: list[tuple], damping: float) -> dict[int, float]:
+    """PageRank by solving its linear system."""
+    index, size = {node: place for place, node in enumerate(nodes)}, len(nodes)
+    weights = np.zeros((size, size))
+    for source, target, weight in edges:
+        weights[index[source], index[target]] += weight
+    weights[weights.sum(axis=1) == 0] = 1
+    steps = weights / weights.sum(axis=1, keepdims=True)
+    return dict(zip(nodes, np.linalg.solve(np.eye(size) - damping * steps.T, np.full(size, (1 - damping) / size))))

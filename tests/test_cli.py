@@ -16,10 +16,7 @@ def parse(*words):
 
 
 def test_options_take_their_types_from_the_job():
-    assert parse("popular_shops_top_five", "--source", "a", "--target", "b", "--cities", "010", "755").cities == [
-        10,
-        755,
-    ]
+    assert parse("segment_spend_per_payer", "--source", "a", "--cities", "010", "755").cities == [10, 755]
     assert parse("october_restatement", "--source", "a", "--last-day", "2016-10-15").last_day == date(2016, 10, 15)
     assert parse("shop_trade_areas", "--source", "a", "--min-similarity", "0.2").min_similarity == Fraction(1, 5)
     assert parse("stream_daily_views", "--source", "a", "--target", "b").poll_seconds is None
@@ -57,9 +54,7 @@ def test_credentials_reach_the_database(spark, awkward, tmp_path):
     url = DatabaseStore.in_process(spark).url
     own = DatabaseStore(spark, url, "analyst", "made-up")
     own.publish("shop_info", FolderStore(spark, awkward).read("shop_info"))
-    cli.run(
-        spark,
-        parse("popular_shops_top_five", "--source", awkward, "--shops", url, "--target", url, f"@{tmp_path / 'login'}"),
-    )
+    stores = ("--source", awkward, "--shops", url, "--target", url)
+    cli.run(spark, parse("popular_shops_top_five", *stores, f"@{tmp_path / 'login'}"))
     assert_matches_definition(own.read("topPopFood"), "popular_shops_top_five", awkward)
     assert not DatabaseStore(spark, url).exists("topPopFood")

@@ -1,23 +1,39 @@
 """Every job whose result SQL can state returns exactly what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import NO_BROADCAST, assert_matches_definition
-from tillwise.cli import JOBS
 from tillwise.jobs import sql_definition
+from tillwise.jobs.registry import JOBS
 
-pytestmark = pytest.mark.parametrize("job", [name for name in JOBS if sql_definition(name)])
+# The fixture of each set of tables, and the session settings that it is read under.
+SOURCES = {
+    "sample": {},
+    "awkward": NO_BROADCAST | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
 
 
-def test_on_the_sample_tables(spark, sample, job):
-    assert_matches_definition(JOBS[job](spark, sample), job, sample)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The comparisons of the selected tests, run a few at a time, since one small job leaves most cores idle."""
 
+    def compare(job: str, source: str) -> None:
+        session = spark.newSession()
+        for key, value in SOURCES[source].items():
+            session.conf.set(key, value)
+        assert_matches_definition(JOBS[job](session, folders[source]), job, folders[source])
 
-def test_on_awkward_tables_without_broadcasts_in_a_zone_with_daylight_saving(spark, awkward, settings, job):
-    settings(NO_BROADCAST | {"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_definition(JOBS[job](spark, awkward), job, awkward)
+    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["source"]: request.getfixturevalue(case["source"]) for case in chosen}
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["job"], case["source"]): pool.submit(compare, **case) for case in chosen}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, tables, job):
-    empty = tables()
-    assert_matches_definition(JOBS[job](spark, empty), job, empty)
+@pytest.mark.parametrize("source", SOURCES)
+@pytest.mark.parametrize("job", [name for name in JOBS if sql_definition(name)])
+def test_job_matches_its_definition(comparisons, job, source):
+    comparisons[job, source].result()

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.support import NO_BROADCAST, connect, in_order, read_rows, rows_of
+from tests.support import NO_BROADCAST, exact, in_order, read_rows, rows_of
 from tillwise.jobs import estimates
 from tillwise.sources.stores import FolderStore
 
@@ -25,15 +25,12 @@ def assert_near(errors_and_sizes: list[tuple[int, int]]) -> None:
     assert sum(abs(error) <= max(2, 0.05 * size) for error, size in errors_and_sizes) >= 0.95 * len(errors_and_sizes)
 
 
-def exact(source, query: str) -> list[tuple]:
-    return in_order(connect(source).execute(query).fetchall())
-
-
 def test_payers_per_shop(spark, source):
     found = rows_of(estimates.approx_spend_per_payer(spark, source))
     truth = exact(
         source,
-        "SELECT shop_id, count(*), count(DISTINCT user_id), per_pay FROM user_pay JOIN shop_info USING (shop_id) GROUP BY ALL",
+        """SELECT shop_id, count(*), count(DISTINCT user_id), per_pay
+        FROM user_pay JOIN shop_info USING (shop_id) GROUP BY ALL""",
     )
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert_near([(row[2] - true[2], true[2]) for row, true in zip(found, truth)])
@@ -46,7 +43,8 @@ def test_viewer_reach_from_daily_sketches(spark, source, tmp_path):
     found = rows_of(estimates.approx_viewer_rollup(spark, source, tmp_path))
     truth = exact(
         source,
-        f"""SELECT cate_3_code, grain, date_trunc(nullif(grain, 'all'), time_stamp)::DATE, count(*), count(DISTINCT user_id)
+        f"""SELECT cate_3_code, grain, date_trunc(nullif(grain, 'all'), time_stamp)::DATE,
+          count(*), count(DISTINCT user_id)
         FROM unnest(['day', 'week', 'month', 'all']) AS grains(grain), {KNOWN_VIEWS} GROUP BY ALL""",
     )
     assert [row[:4] for row in found] == [row[:4] for row in truth]
@@ -58,7 +56,8 @@ def test_monthly_retention_from_sketches(spark, source):
     found = rows_of(estimates.approx_monthly_retention(spark, source))
     months = exact(
         source,
-        f"SELECT shop_id, year(time_stamp) * 12 + month(time_stamp), list(DISTINCT user_id) FROM {KNOWN_VIEWS} GROUP BY ALL",
+        f"""SELECT shop_id, year(time_stamp) * 12 + month(time_stamp), list(DISTINCT user_id)
+        FROM {KNOWN_VIEWS} GROUP BY ALL""",
     )
     viewers = {(shop_id, month): set(users) for shop_id, month, users in months}
     assert [(row[0], row[1].year * 12 + row[1].month) for row in found] == list(viewers)
@@ -71,9 +70,8 @@ def test_monthly_retention_from_sketches(spark, source):
 
 
 def test_spend_quantiles(spark, source):
-    pairs = (
-        "SELECT cate_3_code, per_pay * count(*) AS spend FROM user_pay JOIN shop_info USING (shop_id) WHERE user_id IS NOT NULL AND per_pay IS NOT NULL GROUP BY cate_3_code, per_pay, shop_id, user_id"
-    )
+    pairs = """SELECT cate_3_code, per_pay * count(*) AS spend FROM user_pay JOIN shop_info USING (shop_id)
+        WHERE user_id IS NOT NULL AND per_pay IS NOT NULL GROUP BY cate_3_code, per_pay, shop_id, user_id"""
     spends = dict(exact(source, f"SELECT cate_3_code, list(spend) FROM ({pairs}) GROUP BY ALL"))
     found = rows_of(estimates.approx_spend_quantiles(spark, source))
     assert [row[:3] for row in found] == [
@@ -89,7 +87,8 @@ def test_heavy_hitters(spark, source):
     found = {row[:2]: row[2:] for row in rows_of(estimates.approx_most_viewed(spark, source))}
     truth = exact(
         source,
-        """SELECT date_trunc('month', time_stamp)::DATE AS start, shop_id, sum(count(*)) OVER (PARTITION BY start), count(*)
+        """SELECT date_trunc('month', time_stamp)::DATE AS start, shop_id,
+          sum(count(*)) OVER (PARTITION BY start), count(*)
         FROM user_view WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY start, shop_id""",
     )
     for start, shop_id, month_views, views in truth:
@@ -97,9 +96,8 @@ def test_heavy_hitters(spark, source):
         if reported is None:
             assert views < 0.005 * month_views
         else:
-            assert views >= 0.004 * month_views and reported == (
-                month_views, pytest.approx(views, abs=0.001 * month_views)
-            )
+            assert views >= 0.004 * month_views
+            assert reported == (month_views, pytest.approx(views, abs=0.001 * month_views))
     assert not found
 
 

@@ -7,9 +7,9 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.support import SCHEMAS, assert_same_rows, at, connect, event, in_order, read_rows, rows_of, shop
-from tillwise.cli import JOBS
+from tests.support import SCHEMAS, assert_same_rows, at, event, exact, read_rows, rows_of, shop
 from tillwise.jobs import predictions, sql_definition
+from tillwise.jobs.registry import JOBS
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -27,18 +27,14 @@ def before(time: str):
     return lambda rows: [row for row in rows if row[2] and row[2] < at(time)]
 
 
-def exact(source, query: str) -> list[tuple]:
-    return in_order(connect(source).execute(query).fetchall())
-
-
 def brier_ratio(outcomes: list[bool], probabilities: list[float]) -> float:
     """The squared error of the probabilities, as a share of that of the best constant."""
     return np.mean((np.array(probabilities) - outcomes) ** 2) / np.var(outcomes)
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if not sql_definition(name)])
-def test_empty_tables_give_an_empty_result(spark, tables, job):
-    assert JOBS[job](spark, tables()).collect() == []
+def test_empty_tables_give_an_empty_result(spark, empty, job):
+    assert JOBS[job](spark, empty).collect() == []
 
 
 def test_forecast_beats_repeating_the_last_week(spark, source, sample):
@@ -66,10 +62,8 @@ def test_forecast_beats_repeating_the_last_week(spark, source, sample):
 
 
 def test_forecast_ignores_the_days_it_is_about(spark, awkward, altered):
-    whole, cut = (
-        predictions.forecast_shop_payments(spark, source)
-        for source in (awkward, altered(user_pay=before("2016-11-17")))
-    )
+    whole = predictions.forecast_shop_payments(spark, awkward)
+    cut = predictions.forecast_shop_payments(spark, altered(user_pay=before("2016-11-17")))
     assert rows_of(whole.drop("actual")) == rows_of(cut.drop("actual"))
 
 
@@ -144,12 +138,9 @@ def test_recommendations_are_new_and_beat_the_most_frequented_shops(spark, sourc
 
 
 def test_a_user_who_has_tried_nearly_everything_gets_what_is_left(spark, tables):
-    payments = [event(1, shop_id, "2016-01-01") for shop_id in range(98)] + [
-        event(2, shop_id, "2016-01-01") for shop_id in (98, 99)
-    ]
-    found = predictions.recommend_shops(
-        spark, tables(shop_info=[shop(shop_id) for shop_id in range(101)], user_pay=payments)
-    )
+    payments = [event(1 if shop_id < 98 else 2, shop_id, "2016-01-01") for shop_id in range(100)]
+    source = tables(shop_info=[shop(shop_id) for shop_id in range(101)], user_pay=payments)
+    found = predictions.recommend_shops(spark, source)
     assert rows_of(found, "user_id", "shop_id") == [(1, 98), (1, 99), *((2, shop_id) for shop_id in range(5))]
 
 
@@ -157,7 +148,8 @@ def test_rhythm_clusters_are_settled_and_tighter_than_quarters_of_the_day(spark,
     found = rows_of(predictions.cluster_shop_rhythms(spark, source))
     hours = exact(
         source,
-        "SELECT shop_id, list(hour(time_stamp)) FROM user_pay JOIN shop_info USING (shop_id) WHERE time_stamp IS NOT NULL GROUP BY ALL",
+        """SELECT shop_id, list(hour(time_stamp))
+        FROM user_pay JOIN shop_info USING (shop_id) WHERE time_stamp IS NOT NULL GROUP BY ALL""",
     )
     assert [row[:2] for row in found] == [(shop_id, len(own)) for shop_id, own in hours]
     counts = np.array([np.bincount(own, minlength=24) for _, own in hours])
@@ -198,6 +190,17 @@ def test_a_shops_own_rating_does_not_reach_its_estimate(spark, awkward, altered)
     assert one[changed_shop] == other[changed_shop] and one != other
 
 
+def test_estimated_ratings_complete_the_popularity_index_and_leave_the_rest(spark, awkward):
+    found = rows_of(predictions.popularity_with_estimated_scores(spark, awkward))
+    plain = exact(awkward, sql_definition("shop_popularity_all"))
+    valid = dict(exact(awkward, "SELECT shop_id, score FROM shop_info WHERE score BETWEEN 0 AND 5"))
+    assert [row[0] for row in found] == [row[0] for row in plain]
+    for (shop_id, score, is_estimated, index), (*_, average, highest, _) in zip(found, plain):
+        assert is_estimated == (shop_id not in valid) and 0 <= score == valid.get(shop_id, score) <= 5
+        is_defined = average is not None and highest
+        assert index == (pytest.approx(0.7 * score / 5 + 0.3 * average / highest) if is_defined else None)
+
+
 def test_planted_rings_are_found_among_honest_crowds(spark, tables):
     """All accounts and their behaviour are made up for the test."""
     chance, start = random.Random(5), at("2016-06-01 11:50")
@@ -205,7 +208,9 @@ def test_planted_rings_are_found_among_honest_crowds(spark, tables):
     def burst(accounts, shop_ids, days) -> list[tuple]:
         return [
             event(account, shop_id, start + timedelta(days=day, hours=day % 5, minutes=chance.randrange(20)))
-            for account in accounts for shop_id in shop_ids for day in days
+            for account in accounts
+            for shop_id in shop_ids
+            for day in days
         ]
 
     regulars = [
@@ -214,7 +219,8 @@ def test_planted_rings_are_found_among_honest_crowds(spark, tables):
             chance.choice([1, 1, 1, 2]),
             start + timedelta(days=chance.randrange(60), minutes=chance.randrange(480)),
         )
-        for user_id in [*range(300), 1000, 1001, 2000] for _ in range(10)
+        for user_id in [*range(300), 1000, 1001, 2000]
+        for _ in range(10)
     ]
     one_outing, couple = burst(range(3000, 3010), [2, 3], [7]), burst([4000, 4001], [2], range(20))
     rings = burst(range(1000, 1005), [1, 4], [3, 9, 10, 22, 31, 40]) + burst(range(2000, 2003), [5], [1, 2, 4, 8])

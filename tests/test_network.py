@@ -8,8 +8,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import assert_matches_definition, event, read_rows, rows_of, shop
-from tests.test_plans import exact_page_rank
+from tests.support import assert_matches_definition, event, exact_page_rank, read_rows, rows_of, shop
 from tillwise.jobs import audience
 from tillwise.operators import network
 from tillwise.sources.marketplace import Marketplace
@@ -32,16 +31,14 @@ def roaming(tables):
 @pytest.mark.parametrize("narrow_shops", [0, 25])
 def test_neighbours_do_not_depend_on_who_is_wide(spark, roaming, narrow_shops):
     data = Marketplace.open(spark, roaming)
-    assert_matches_definition(
-        network.neighbours(data.payments, data.shops, 5, narrow_shops), "shared_payer_neighbours", roaming
-    )
+    found = network.neighbours(data.payments, data.shops, 5, narrow_shops)
+    assert_matches_definition(found, "shared_payer_neighbours", roaming)
 
 
 def test_wide_users_alone_can_link_shops(spark, roaming):
     data = Marketplace.open(spark, roaming)
-    assert_matches_definition(
-        network.trade_areas(data.payments, data.shops, 3, Fraction(1, 10), narrow_shops=2), "shop_trade_areas", roaming
-    )
+    found = network.trade_areas(data.payments, data.shops, 3, Fraction(1, 10), narrow_shops=2)
+    assert_matches_definition(found, "shop_trade_areas", roaming)
 
 
 def test_wide_users_alone_can_make_large_frequent_sets(spark, roaming):
@@ -53,13 +50,8 @@ def test_wide_users_alone_can_make_large_frequent_sets(spark, roaming):
 
 def test_browse_rank_is_within_a_thousandth_of_the_exact_solution(spark, sample):
     shops = [row[0] for row in read_rows(sample, "shop_info")]
-    seen = sorted(
-        {
-            (user, time, shop_id)
-            for user, shop_id, time, _ in read_rows(sample, "user_view")
-            if user and time and shop_id in shops
-        }
-    )
+    views = read_rows(sample, "user_view")
+    seen = sorted({(user, time, shop_id) for user, shop_id, time, _ in views if user and time and shop_id in shops})
     moves = [
         (one[2], following[2], 1)
         for one, following in pairwise(seen)

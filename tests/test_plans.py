@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, rows_of
+from tests.support import NO_BROADCAST, exact_page_rank, rows_of
 from tillwise.plans import graphs
 from tillwise.plans.joins import fits_broadcast, lookup, prune_early
 from tillwise.plans.ranking import best_first, with_running_totals
@@ -89,13 +89,9 @@ def test_components_of_long_chains_and_a_hub(spark):
         (7, 7),
         (9000, 9000),
     ]
-    expected = [
-        (node, lowest) for lowest, end in ((-100, 200), (1000, 1201), (2000, 2400)) for node in range(lowest + 1, end)
-    ]
-    assert rows_of(graphs.connected_components(spark.createDataFrame(edges, "a long, b long"))) == [
-        *expected,
-        (2500, 2000),
-    ]
+    spans = ((-100, 200), (1000, 1201), (2000, 2400))
+    expected = [(node, lowest) for lowest, end in spans for node in range(lowest + 1, end)] + [(2500, 2000)]
+    assert rows_of(graphs.connected_components(spark.createDataFrame(edges, "a long, b long"))) == expected
 
 
 def test_peeling_follows_a_long_cascade_to_the_core(spark):
@@ -105,16 +101,6 @@ def test_peeling_follows_a_long_cascade_to_the_core(spark):
     assert rows_of(graphs.bipartite_core(ties, {"user_id": 2, "shop_id": 2}), "user_id", "shop_id") == sorted(core)
 
 
-def exact_page_rank(nodes: list[int], edges: list[tuple], damping: float) -> dict[int, float]:
-    index, size = {node: at for at, node in enumerate(nodes)}, len(nodes)
-    weights = np.zeros((size, size))
-    for source, target, weight in edges:
-        weights[index[source], index[target]] += weight
-    weights[weights.sum(axis=1) == 0] = 1
-    steps = weights / weights.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(size) - damping * steps.T, np.full(size, (1 - damping) / size))))
-
-
 @pytest.mark.parametrize("changed, damping", [({}, 0.85), (NO_BROADCAST, 0.3)])
 def test_page_rank_with_a_hub_a_trap_and_dead_ends(spark, settings, changed, damping):
     settings(changed)
@@ -124,10 +110,6 @@ def test_page_rank_with_a_hub_a_trap_and_dead_ends(spark, settings, changed, dam
         (40, 41, 1),
         (41, 40, 5),
     ]
-    ranks = graphs.page_rank(
-        spark.range(50).toDF("node"),
-        spark.createDataFrame(edges, "source long, target long, weight long"),
-        damping,
-        0.001,
-    )
+    weighted = spark.createDataFrame(edges, "source long, target long, weight long")
+    ranks = graphs.page_rank(spark.range(50).toDF("node"), weighted, damping, 0.001)
     assert dict(rows_of(ranks)) == pytest.approx(exact_page_rank(list(range(50)), edges, damping), rel=0.001)

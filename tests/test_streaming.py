@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_definition, at, connect, event, in_order, read_rows, rows_of, shop
+from tests.support import arrow_table, assert_matches_definition, at, event, exact, read_rows, rows_of, shop
 from tillwise.jobs import streams
 from tillwise.sources.marketplace import Marketplace
 from tillwise.sources.stores import FolderStore
@@ -22,7 +22,7 @@ LAST_WRITTEN = {
     "stream_city_turnover_windows": "city_turnover_windows",
     "stream_payment_attribution": "attribution_events",
     "stream_browsing_sessions": "browsing_sessions",
-    "stream_viewer_retention": "viewer_retention",
+    "stream_viewer_retention": "retention_visits",
     "stream_shop_silences": "shop_silences",
 }
 
@@ -63,13 +63,10 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(
 
     store = FolderStore(spark, target)
     if last_written in SIDE_TABLES:
-        assert rows_of(store.read(last_written)) == in_order(
-            connect(awkward).execute(SIDE_TABLES[last_written]).fetchall()
-        )
+        assert rows_of(store.read(last_written)) == exact(awkward, SIDE_TABLES[last_written])
     if job == "stream_ingest_lines":
-        stored = [
-            row for name in ("pay_events", "view_events", last_written) for row in rows_of(store.read(name), "line_id")
-        ]
+        outputs = ("pay_events", "view_events", last_written)
+        stored = [row for name in outputs for row in rows_of(store.read(name), "line_id")]
         assert sorted(stored) == [row[:1] for row in read_rows(awkward, "event_lines")]
 
 
@@ -81,12 +78,15 @@ def test_sending_everything_again_adds_no_payment(spark, tmp_path):
         assert rows_of(unique) == [(1, 1, at("2010-01-01")), (1, 1, at("2016-10-01"))]
 
 
+def test_a_stream_takes_the_load_date_from_partition_folders(spark, awkward, tmp_path):
+    FolderStore(spark, awkward).read("user_view").write.partitionBy("load_date").parquet(str(tmp_path / "user_view"))
+    shutil.copy(awkward / "shop_info.parquet", tmp_path)
+    assert_matches_definition(streams.stream_daily_views(spark, tmp_path), "stream_daily_views", awkward)
+
+
 def test_a_late_view_joins_sessions_across_the_turn_of_a_month(spark, tmp_path):
-    deliver(
-        tmp_path,
-        "user_view",
-        [event(1, 1, "2016-09-30 23:15"), event(1, 1, "2016-10-01 00:15"), event(1, 2, "2016-10-01 00:45")],
-    )
+    views = [event(1, 1, "2016-09-30 23:15"), event(1, 1, "2016-10-01 00:15"), event(1, 2, "2016-10-01 00:45")]
+    deliver(tmp_path, "user_view", views)
     assert streams.stream_browsing_sessions(spark, tmp_path, tmp_path / "target").count() == 2
     deliver(tmp_path, "user_view", [event(1, None, "2016-09-30 23:45")])
     sessions = streams.stream_browsing_sessions(spark, tmp_path, tmp_path / "target")
@@ -107,9 +107,8 @@ def test_late_payments_cancel_and_close_silences(spark, tmp_path):
         return at("2016-10-01") + timedelta(number)
 
     deliver(tmp_path, "shop_info", [shop(1), shop(2)])
-    deliver(
-        tmp_path, "user_pay", [event(1, 1, day(0)), event(1, 1, day(14)), event(1, 2, day(0)), event(1, 9, day(99))]
-    )
+    payments = [event(1, 1, day(0)), event(1, 1, day(14)), event(1, 2, day(0)), event(1, 9, day(99))]
+    deliver(tmp_path, "user_pay", payments)
     assert rows_of(streams.stream_shop_silences(spark, tmp_path, tmp_path / "target")) == [
         (1, day(0), day(14), 336),
         (2, day(0), None, 336),

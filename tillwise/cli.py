@@ -5,6 +5,7 @@ Every job is a subcommand, and its keyword parameters are the subcommand's optio
 
 import argparse
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
@@ -12,37 +13,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tillwise.jobs import (
-    audience,
-    estimates,
-    loading,
-    network,
-    payers,
-    popularity,
-    predictions,
-    quality,
-    reports,
-    streams,
-    turnover,
-    upkeep,
-)
+from tillwise.jobs.registry import JOBS
 from tillwise.session import build_session
 from tillwise.sources.database import DatabaseStore
-from tillwise.sources.marketplace import Marketplace, open_store
+from tillwise.sources.marketplace import FILES_PER_BATCH, Marketplace, open_store
 from tillwise.sources.schemas import InputError
 from tillwise.sources.stores import SAVE_MODES, FolderStore, Store, TableExistsError
 
-_MODULES = (
-    reports, loading, upkeep, quality, turnover, popularity, audience, payers, network, estimates, streams, predictions
-)
-
-JOBS: dict[str, Callable] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
@@ -66,7 +43,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     events = _open(spark, arguments.source, arguments, delivered=True)
     shops = _open(spark, arguments.shops, arguments, delivered=True) if arguments.shops else None
-    data = Marketplace(events, shops, arguments.parse_text)
+    data = Marketplace(events, shops, arguments.parse_text, arguments.files_per_batch)
     target = _open(spark, arguments.target, arguments) if arguments.target else None
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _options(job)}
     if _stores_tables(job):
@@ -80,10 +57,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillwise").setLevel(logging.INFO)
     addresses = (arguments.source, arguments.shops, arguments.target)
-    spark = build_session(
-        f"tillwise {arguments.job}", hive=any(str(address).startswith("catalog:") for address in addresses)
-    )
+    uses_catalog = any(address.startswith("catalog:") for address in addresses if address)
+    spark = build_session(f"tillwise {arguments.job}", hive=uses_catalog)
     try:
         run(spark, arguments)
     except (InputError, TableExistsError) as refusal:
@@ -99,11 +77,8 @@ def _stores_tables(job: Callable) -> bool:
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:
-    return [
-        parameter
-        for parameter in inspect.signature(job).parameters.values()
-        if parameter.kind is parameter.KEYWORD_ONLY
-    ]
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
 def _add_store_options(command: argparse.ArgumentParser, stores_tables: bool) -> None:
@@ -112,13 +87,12 @@ def _add_store_options(command: argparse.ArgumentParser, stores_tables: bool) ->
     group.add_argument("--shops", metavar="ADDRESS", help="where the shop list lies, if not in the source")
     group.add_argument("--target", required=stores_tables, metavar="ADDRESS", help="where to store the results")
     if not stores_tables:
-        group.add_argument(
-            "--mode", choices=SAVE_MODES, default="overwrite", help="what to do if the result table exists"
-        )
+        group.add_argument("--mode", choices=SAVE_MODES, default="overwrite", help="what to do if the table exists")
     group.add_argument("--format", default="parquet", help="format of delivered files: parquet, orc, csv or json")
     group.add_argument(
         "--file-option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark's file reader"
     )
+    group.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in a stream's batch")
     group.add_argument("--parse-text", action="store_true", help="accept text columns; what does not parse is null")
     group.add_argument("--db-user", help="user for JDBC addresses")
     group.add_argument("--db-password", help="password for JDBC addresses")

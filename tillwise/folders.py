@@ -30,6 +30,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
     def names(self) -> list[str]:
         """Sorted names of the entries, without hidden ones and markers; none if the folder is absent."""
         file_system, path = self._resolve()

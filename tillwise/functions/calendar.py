@@ -17,15 +17,30 @@ def dated_between(first_day: date, last_day: date) -> Column:
     return event_date().between(first_day, last_day)
 
 
+def date_block() -> Column:
+    """Number of the block of 64 dates that holds `time_stamp`."""
+    return F.shiftright(F.unix_date(event_date()), 6)
+
+
+def date_bit() -> Column:
+    """The bit that stands for the date of `time_stamp` within its `date_block`."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.unix_date(event_date()).bitwiseAND(63))
+
+
 def month_start(day: Column | str = "time_stamp") -> Column:
     return F.trunc(day, "month")
 
 
 def month_label(day: Column | str = "time_stamp") -> Column:
-    """'yyyy-MM', or 'undated' for null: the name of the monthly partition that a row belongs to."""
+    """'yyyy-MM', or 'undated' for null: the warehouse partition that a row belongs to."""
     return F.coalesce(F.substring_index(F.to_date(day).cast("string"), "-", 2), F.lit("undated"))
 
 
+def month_number(day: Column | str = "time_stamp") -> Column:
+    """The month as a number such as 201610, or 0 for null. It is cheaper to make and to sort by than a label."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def period_starts(day: Column | str) -> dict[str, Column]:
     """First date of the day, the week (from Monday) and the month that hold `day`."""
     return {"day": F.to_date(day), "week": F.trunc(day, "week"), "month": month_start(day)}

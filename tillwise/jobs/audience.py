@@ -40,8 +40,18 @@ def viewer_retention_top_three(
     """Daily retention and churn of the very users who viewed the turnover leaders on the base day."""
     data = Marketplace.open(spark, source)
     leaders = turnover.top_daily_turnover(data.payments, data.shops, n)
-    return retention.user_retention(data.views, leaders, base_day, last_day).withColumnRenamed(
-        "event_date", "view_date"
+    followed = retention.user_retention(data.during(base_day, last_day).views, leaders, base_day, last_day)
+    return followed.withColumnRenamed("event_date", "view_date")
+
+
+def view_volume_retention(
+    spark: SparkSession, source: Source, *, base_day: date = OCTOBER_FIRST, last_day: date = OCTOBER_LAST
+) -> DataFrame:
+    """Every shop's daily views in percent of those on the base day: the retention report's measure, for browsing."""
+    data = Marketplace.open(spark, source).during(base_day, last_day)
+    daily = retention.daily_activity(data.views, data.shops, base_day, last_day)
+    return retention.against_base_day(daily, base_day).selectExpr(
+        "shop_id", "event_date AS view_date", "events AS views", "retention_pct"
     )
 
 

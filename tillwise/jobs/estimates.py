@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillwise.functions.measures import sums
 from tillwise.operators import sketches
 from tillwise.operators.events import both_kinds
 from tillwise.plans.stages import side_by_side
@@ -52,9 +52,8 @@ def user_panel_sample(
     """Publish `panel_payments` and `panel_views`: the whole histories of a repeatable sample of users."""
     data, store = Marketplace.open(spark, source), open_store(spark, target)
     tables = {"panel_payments": data.loaded_payments, "panel_views": data.loaded_views}
-    stored = side_by_side(
-        spark, lambda name: store.publish(name, sketches.panel_events(tables[name], share, seed)), tables
-    )
-    return (
-        both_kinds(*stored).groupBy("user_id").agg(F.sum("payments").alias("payments"), F.sum("views").alias("views"))
-    )
+
+    def publish(name: str) -> DataFrame:
+        return store.publish(name, sketches.panel_events(tables[name], share, seed))
+
+    return both_kinds(*side_by_side(spark, publish, tables)).groupBy("user_id").agg(*sums("payments", "views"))

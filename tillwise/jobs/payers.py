@@ -30,6 +30,18 @@ def repeat_payment_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return payers.repeat_gaps(data.payments, data.shops)
 
 
+def payer_survival(spark: SparkSession, source: Source, *, quiet_days: int = 60) -> DataFrame:
+    """How long the payers of each food category stay with a shop, allowing for those who have not left yet."""
+    data = Marketplace.open(spark, source)
+    return payers.survival(data.payments, data.shops, quiet_days)
+
+
+def favourite_shop_switches(spark: SparkSession, source: Source) -> DataFrame:
+    """How well each shop holds the users whose favourite it is, and to which rival it loses most of them."""
+    data = Marketplace.open(spark, source)
+    return payers.favourite_switches(data.payments, data.shops)
+
+
 def payer_value_segments(spark: SparkSession, source: Source, *, grades: int = 5) -> DataFrame:
     """Every payer graded on recency, frequency and spend, for choosing whom to address."""
     data = Marketplace.open(spark, source)

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.parsing import city_number
 from tillwise.jobs.defaults import FAST_FOOD, LARGE_CITIES, MILK_TEA
 from tillwise.operators import popularity, shop_list, spend
 from tillwise.plans.stages import cached, side_by_side
@@ -53,11 +52,8 @@ def popular_shops_per_category(
 def popular_shops_per_city(spark: SparkSession, source: Source, *, n: int = 5) -> DataFrame:
     """The most popular shops of every city and category, ready for whichever a reader picks."""
     data = Marketplace.open(spark, source)
-    groups = ["city_number", "cate_3_code"]
-    placed = data.shops.withColumn("city_number", city_number()).dropna(subset=groups)
-    return popularity.most_popular(data.payments, placed, n, within=groups).select(
-        *groups, "place", "shop_id", "popularity"
-    )
+    best = popularity.most_popular(data.payments, shop_list.in_local_markets(data.shops), n, shop_list.LOCAL_MARKET)
+    return best.select(*shop_list.LOCAL_MARKET, "place", "shop_id", "popularity")
 
 
 def popularity_weight_sweep(spark: SparkSession, source: Source, *, n: int = 5, steps: int = 10) -> DataFrame:

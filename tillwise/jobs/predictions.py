@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.calendar import dated_between, event_date
 from tillwise.jobs.defaults import NOVEMBER_FIRST, NOVEMBER_LAST, OCTOBER_FIRST
 from tillwise.models import churn, conversion, forecast, ratings, recommend, rhythms, rings
+from tillwise.operators.events import listed
+from tillwise.operators.popularity import popularity_index
 from tillwise.sources.marketplace import Marketplace, Source
 
 
@@ -54,6 +56,16 @@ def estimate_missing_scores(spark: SparkSession, source: Source) -> DataFrame:
     return ratings.estimate_scores(data.payments, data.views, data.shops)
 
 
+def popularity_with_estimated_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Every paid shop's popularity index, with an estimated rating standing in where it has no valid one."""
+    data = Marketplace.open(spark, source)
+    scores = ratings.estimate_scores(data.payments, data.views, data.shops)
+    rated = listed(scores, data.shops, "per_pay").selectExpr(
+        "shop_id", "per_pay", "filled_score AS score", "known_score IS NULL AS is_estimated"
+    )
+    return popularity_index(data.payments, rated).select("shop_id", "score", "is_estimated", "popularity")
+
+
 def detect_rank_gaming(spark: SparkSession, source: Source, *, min_accounts: int = 3) -> DataFrame:
     """Rings of accounts that pay in lockstep, and how far they have lifted their shops in the rankings."""
     data = Marketplace.open(spark, source)

@@ -32,7 +32,7 @@ def october_restatement(
     spark: SparkSession, source: Source, *, first_day: date = OCTOBER_FIRST, last_day: date = OCTOBER_LAST
 ) -> DataFrame:
     """The daily figures of a closed period that late rows have changed since."""
-    data = Marketplace.open(spark, source)
+    data = Marketplace.open(spark, source).during(first_day, last_day)
     return quality.restatement(data.loaded_payments, data.loaded_views, data.shops, first_day, last_day)
 
 

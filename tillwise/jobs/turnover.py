@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import activity, trends, turnover
+from tillwise.operators import activity, shop_list, trends, turnover
 from tillwise.sources.marketplace import Address, Marketplace, Source, open_store
 
 
@@ -29,6 +29,12 @@ def turnover_concentration(
     return turnover.concentration(data.payments, data.shops, tier_a_pct, tier_b_pct)
 
 
+def local_market_shares(spark: SparkSession, source: Source) -> DataFrame:
+    """Every earning shop's place and share of turnover among the shops of its own city and category."""
+    data = Marketplace.open(spark, source)
+    return turnover.market_shares(data.payments, shop_list.in_local_markets(data.shops), shop_list.LOCAL_MARKET)
+
+
 def monthly_turnover_leaderboard(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
     """Each month's leaders in turnover per trading day, and where they stood the month before."""
     data = Marketplace.open(spark, source)
@@ -58,9 +64,8 @@ def daily_payment_spikes(
 def shop_daily_activity(spark: SparkSession, source: Source, target: Address | None = None) -> DataFrame:
     """Publish `shop_days`: payments, views, their users and turnover per shop and date, for other reports to read."""
     data = Marketplace.open(spark, source)
-    return open_store(spark, target).publish(
-        "shop_days", activity.shop_days(data.payments, data.views, data.checked_shops)
-    )
+    days = activity.shop_days(data.payments, data.views, data.checked_shops)
+    return open_store(spark, target).publish("shop_days", days)
 
 
 def city_category_totals(spark: SparkSession, source: Source) -> DataFrame:

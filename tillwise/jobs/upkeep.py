@@ -49,12 +49,17 @@ def merge_shop_changes(spark: SparkSession, source: Source, target: Address | No
 def shop_price_history(spark: SparkSession, source: Source, target: Address | None = None) -> DataFrame:
     """Publish `price_history`: the periods during which each shop had one price."""
     data = Marketplace.open(spark, source)
-    return open_store(spark, target).publish(
-        "price_history", prices.price_history(data.checked_shops, data.shop_changes)
-    )
+    periods = prices.price_history(data.checked_shops, data.shop_changes)
+    return open_store(spark, target).publish("price_history", periods)
 
 
 def turnover_at_price_in_force(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly turnover at the price of each payment's moment, to show how far the listed price misleads."""
     data = Marketplace.open(spark, source)
     return prices.turnover_at_price_in_force(data.payments, data.shops, data.shop_changes)
+
+
+def price_change_response(spark: SparkSession, source: Source, *, span_days: int = 14) -> DataFrame:
+    """How a shop's payments moved after each change of its price, as a guide to the next one."""
+    data = Marketplace.open(spark, source)
+    return prices.price_response(data.payments, data.shops, data.shop_changes, span_days)

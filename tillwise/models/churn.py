@@ -54,7 +54,7 @@ def payer_months(payments: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def predict_churn(payments: DataFrame, views: DataFrame, month: date) -> DataFrame:
-    """The `churn_probability` of each payer of `month`, learned from the earlier months, whose outcome is known by its end."""
+    """The `churn_probability` of each payer of `month`, learned from the outcomes known by its end."""
     month = month.replace(day=1)
     rows = materialize(payer_months(payments, views).where(F.col("month") <= month))
     probability = fit_probability(rows.where(F.col("month") < month), "churned")

@@ -6,16 +6,17 @@ pairwise, which no busy shop would allow.
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import time_slot
 from tillwise.functions.measures import popularity, turnover
-from tillwise.operators.events import identifiable
+from tillwise.operators.events import identifiable, listed
 from tillwise.operators.spend import profile_of_pairs, user_payments
 from tillwise.plans.graphs import connected_components
-from tillwise.plans.joins import lookup
+from tillwise.plans.joins import lookup, prune_early
 from tillwise.plans.ranking import best_first, with_places
 from tillwise.plans.stages import materialize
 
@@ -26,6 +27,8 @@ _RUN = 3
 # They must also be this share of all who came at the first of these visits, since any large crowd has chance runs.
 _CROWD_SHARE = 0.1
 
+_PLACES = ["turnover_place", "turnover_fair_place", "popularity_place", "popularity_fair_place"]
+
 
 def lockstep_visits(payments: DataFrame, min_accounts: int) -> DataFrame:
     """The accounts that share a run of visits to a shop with enough others, each with the `leader` of that run.
@@ -33,7 +36,7 @@ def lockstep_visits(payments: DataFrame, min_accounts: int) -> DataFrame:
     A run is named by the hours of its visits. An hour is two slots and every slot lies in two hours, so a
     burst across a slot's end is seen as well.
     """
-    own = Window.partitionBy("shop_id", "user_id").orderBy("slot")
+    own = Window.partitionBy("user_id", "shop_id").orderBy("slot")
     slots = (
         identifiable(payments)
         .select("shop_id", "user_id", time_slot(F.col("time_stamp"), _SLOT).alias("slot"))
@@ -44,15 +47,20 @@ def lockstep_visits(payments: DataFrame, min_accounts: int) -> DataFrame:
         visits.select("shop_id", "user_id", *(F.lead("slot", at).over(own).alias(f"hour_{at}") for at in range(_RUN)))
     )
 
-    run = ["shop_id", *(f"hour_{at}" for at in range(_RUN))]
-    runs = visits.dropna()
-    for hour in run[1:]:
-        runs = runs.withColumn(hour, F.expr(f"explode(array({hour} - 1, {hour}))"))
-    shared = runs.groupBy(run).agg(F.count("*").alias("accounts"), F.min("user_id").alias("leader"))
-    crowds = visits.selectExpr("shop_id", "explode(array(hour_0 - 1, hour_0)) AS hour_0").groupBy(run[:2]).count()
-    suspect = shared.where(F.col("accounts") >= min_accounts).join(crowds, run[:2])
-    suspect = materialize(suspect.where(F.col("accounts") >= F.col("count") * _CROWD_SHARE))
-    return lookup(runs, suspect, run).select("shop_id", "user_id", "leader").distinct()
+    hours = [f"hour_{at}" for at in range(_RUN)]
+    start, run = ["shop_id", hours[0]], ["shop_id", *hours]
+    # Few hours see enough accounts at all, so only runs that start in one are spelled out further.
+    starts = _in_both_hours(visits, hours[0])
+    crowds = materialize(starts.groupBy(start).agg(F.count("*").alias("crowd")).where(F.col("crowd") >= min_accounts))
+    runs = reduce(_in_both_hours, hours[1:], materialize(lookup(starts.dropna(), crowds, start)))
+    shared = runs.groupBy(*run, "crowd").agg(F.count("*").alias("accounts"), F.min("user_id").alias("leader"))
+    suspect = shared.where(F.col("accounts") >= F.greatest(F.lit(min_accounts), F.col("crowd") * _CROWD_SHARE))
+    members = lookup(runs, materialize(suspect.select(*run, "leader")), run)
+    return members.select("shop_id", "user_id", "leader").distinct()
+
+
+def _in_both_hours(visits: DataFrame, slot: str) -> DataFrame:
+    return visits.withColumn(slot, F.explode(F.array(F.col(slot) - 1, F.col(slot))))
 
 
 def find_rings(payments: DataFrame, min_accounts: int) -> DataFrame:
@@ -72,40 +80,31 @@ def ring_report(payments: DataFrame, views: DataFrame, shops: DataFrame, min_acc
     `payments` and `views` are the account's at the shop; steered accounts seldom look at its page. The shop's
     places by turnover and by popularity are given as they are, and as they would be without any ring.
     """
-    pair = ["shop_id", "user_id"]
+    pair = ["user_id", "shop_id"]
     rings = materialize(find_rings(payments, min_accounts))
     paid = materialize(user_payments(payments).join(rings, pair, "left"))
-    scores = [
-        profile_of_pairs(pairs, shops).select(
-            "shop_id",
-            F.lit(scenario).alias("scenario"),
-            turnover().cast("double").alias("turnover"),
-            popularity().alias("popularity"),
-        )
-        for scenario, pairs in {"place": paid, "fair_place": paid.where("ring_id IS NULL")}.items()
-    ]
-    rankings = scores[0].union(scores[1]).unpivot(["shop_id", "scenario"], None, "measure", "value")
-    rankings = rankings.selectExpr("shop_id", "concat(measure, '_', scenario) AS ranking", "value")
-    names = ["turnover_place", "turnover_fair_place", "popularity_place", "popularity_fair_place"]
-    places = (
-        with_places(rankings, best_first("value"), ["ranking"]).groupBy("shop_id").pivot("ranking", names).min("place")
-    )
-
+    viewed = prune_early(views, rings, pair).groupBy(pair).agg(F.count("*").alias("views"))
     sizes = rings.groupBy("ring_id").agg(
         F.count_distinct("user_id").alias("ring_accounts"), F.count_distinct("shop_id").alias("ring_shops")
     )
-    viewed = lookup(views, rings, pair).groupBy(pair).agg(F.count("*").alias("views"))
-    evidence = (
-        lookup(paid.where("ring_id IS NOT NULL"), sizes, "ring_id").join(viewed, pair, "left").fillna(0, ["views"])
-    )
-    return lookup(evidence, materialize(places.join(shops.select("shop_id", "per_pay"), "shop_id")), "shop_id", traffic=rings).select(
-        "ring_id",
-        "user_id",
-        "shop_id",
-        "ring_accounts",
-        "ring_shops",
-        "payments",
-        "views",
-        turnover().alias("turnover_added"),
-        *names,
+    evidence = lookup(paid.where("ring_id IS NOT NULL"), sizes, "ring_id").join(viewed, pair, "left")
+    standings = materialize(listed(_places(paid, shops), shops, "per_pay"))
+    return (
+        lookup(evidence.fillna(0, ["views"]), standings, "shop_id", traffic=rings)
+        .withColumn("turnover_added", turnover())
+        .select("ring_id", *pair, "ring_accounts", "ring_shops", "payments", "views", "turnover_added", *_PLACES)
     )
+
+
+def _places(paid: DataFrame, shops: DataFrame) -> DataFrame:
+    """Each shop's places in both rankings, from its payments per user with and without those of rings."""
+
+    def measures(pairs: DataFrame, suffix: str) -> DataFrame:
+        profile = profile_of_pairs(pairs, shops).select(
+            "shop_id", turnover().cast("double").alias(f"turnover_{suffix}"), popularity().alias(f"popularity_{suffix}")
+        )
+        return profile.unpivot("shop_id", None, "ranking", "value")
+
+    rankings = measures(paid, "place").union(measures(paid.where("ring_id IS NULL"), "fair_place"))
+    ranked = with_places(rankings, best_first("value"), ["ranking"])
+    return ranked.groupBy("shop_id").pivot("ranking", _PLACES).min("place")

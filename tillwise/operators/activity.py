@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import event_date
-from tillwise.functions.measures import sum_or_zero, turnover
+from tillwise.functions.measures import sum_or_zero, sums, turnover
 from tillwise.functions.parsing import city_number
 from tillwise.operators.events import both_kinds, dated, listed, shop_counts
 from tillwise.operators.spend import user_payments
 from tillwise.plans.joins import lookup
 
 
-def _event_sums() -> list:
-    return [F.sum("payments").alias("payments"), F.sum("views").alias("views")]
-
-
 def shop_days(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
     """Per listed shop and date with events: payments, views, their distinct users, and turnover."""
     per_user = (
@@ -63,10 +59,10 @@ def city_category_totals(payments: DataFrame, views: DataFrame, shops: DataFrame
 def weekday_hour_profile(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
     """Per category and hour of the week (Monday is 1): payments, views, and their shares of the category's."""
     hour_of_week = [(F.weekday("time_stamp") + 1).alias("day_of_week"), F.hour("time_stamp").alias("hour_of_day")]
-    per_shop = dated(both_kinds(payments, views)).groupBy("shop_id", *hour_of_week).agg(*_event_sums())
-    per_category = (
-        listed(per_shop, shops, "cate_3_code").groupBy("cate_3_code", "day_of_week", "hour_of_day").agg(*_event_sums())
-    )
+    counts = sums("payments", "views")
+    per_shop = dated(both_kinds(payments, views)).groupBy("shop_id", *hour_of_week).agg(*counts)
+    placed = listed(per_shop, shops, "cate_3_code")
+    per_category = placed.groupBy("cate_3_code", "day_of_week", "hour_of_day").agg(*counts)
     week = Window.partitionBy("cate_3_code")
     return per_category.select(
         "*",

@@ -11,7 +11,7 @@ from tillwise.plans.graphs import page_rank
 from tillwise.plans.joins import lookup
 from tillwise.plans.ranking import best_first, top_per_group
 from tillwise.plans.stages import materialize
-from tillwise.plans.timeline import in_slices, with_previous
+from tillwise.plans.timeline import in_slices, over_earlier, with_previous
 
 
 def shop_moves(views: DataFrame, shops: DataFrame, within: timedelta) -> DataFrame:
@@ -91,29 +91,22 @@ def conversion(payments: DataFrame, views: DataFrame, shops: DataFrame, within:
 def attribute_payments(events: DataFrame, within: timedelta) -> DataFrame:
     """From `both_kinds`: each distinct payment with the user's views of that shop in the time `within` before.
 
-    A view adds one to a running count when it happens and takes it off when it has become too old, so the
-    work stays linear however densely one user views.
+    Their number is the views so far less those that are too old, so no payment is paired with single views.
     """
-    timeline = in_slices(moments(events), within).where("is_own OR viewed")
-    # At equal times a view is still counted for the payment and only then expires.
-    steps = timeline.withColumn("expires", F.explode(F.expr("IF(viewed, array(false, true), array(false))")))
-    at = F.when(F.col("expires"), F.col("time_stamp") + within).otherwise(F.col("time_stamp"))
-    so_far = (
-        Window.partitionBy("user_id", "shop_id", "slice")
-        .orderBy("at", "expires")
-        .rowsBetween(Window.unboundedPreceding, 0)
+    pair = ["user_id", "shop_id"]
+    too_old = over_earlier("count_if(viewed)", pair, within + timedelta.resolution)
+    counted = (
+        in_slices(moments(events), within)
+        .where("is_own OR viewed")
+        .withColumns(
+            {
+                "views_before": over_earlier("count_if(viewed)", pair) - too_old,
+                "last_view": over_earlier("max(IF(viewed, time_stamp, NULL))", pair),
+            }
+        )
     )
-    counted = steps.withColumn("at", at).select(
-        "*",
-        F.sum(F.expr("CASE WHEN expires THEN -1 WHEN viewed THEN 1 ELSE 0 END")).over(so_far).alias("views_before"),
-        F.max(F.when(F.col("viewed"), F.col("time_stamp"))).over(so_far).alias("last_view"),
-    )
-    return counted.where("is_own AND paid AND NOT expires").selectExpr(
-        "user_id",
-        "shop_id",
-        "time_stamp AS pay_time",
-        "views_before",
-        "IF(views_before > 0, last_view, NULL) AS last_view_time",
+    return counted.where("is_own AND paid").selectExpr(
+        *pair, "time_stamp AS pay_time", "views_before", "IF(views_before > 0, last_view, NULL) AS last_view_time"
     )
 
 

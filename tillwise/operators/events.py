@@ -37,9 +37,7 @@ def both_kinds(payments: DataFrame, views: DataFrame) -> DataFrame:
 
 def by_source(payments: DataFrame, views: DataFrame) -> DataFrame:
     """Both tables as one, with the table's name in `source`."""
-    return payments.selectExpr("'user_pay' AS source", "*").unionByName(
-        views.selectExpr("'user_view' AS source", "*")
-    )
+    return payments.selectExpr("'user_pay' AS source", "*").unionByName(views.selectExpr("'user_view' AS source", "*"))
 
 
 def moments(events: DataFrame) -> DataFrame:

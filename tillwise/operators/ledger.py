@@ -1,73 +1,68 @@
 """A stored table of daily shop turnover that takes in new loads without recomputing its history."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import event_date, month_label
+from tillwise.functions.calendar import event_date, month_number
 from tillwise.functions.measures import sums, turnover
 from tillwise.operators.events import dated, listed
-from tillwise.plans.stages import cached
 from tillwise.sources.stores import FolderStore
 from tillwise.sources.versioned import Delivery
 
 # Deliveries are numbered by the date of their last load.
 _SENDER = "loads"
 _DAY = ["shop_id", "pay_date"]
-_PAYER = [*_DAY, "user_id"]
+_PAYER = ["user_id", *_DAY]
 
 
 class TurnoverLedger:
     """The table `daily_turnover`, and beside it `daily_payers`, by which a payer in several loads counts once.
 
-    Both are partitioned by month, and a delivery reads and rewrites only the months that its rows belong to.
+    A delivery is first added to the payers, and the turnover then catches up with them. Each table records how
+    far it has come, so a stop between the two needs no repair. Both are partitioned by month, and a delivery
+    searches and rewrites only the months that its rows belong to.
     """
 
     def __init__(self, store: FolderStore, shops: DataFrame):
-        self._days = store.table("daily_turnover", month_label("pay_date"))
-        self._payers = store.table("daily_payers", month_label("pay_date"))
+        self._payers = store.table("daily_payers", month_number("pay_date"))
+        self._days = store.table("daily_turnover", month_number("pay_date"))
         self._shops = shops
 
     def read(self) -> DataFrame:
         """Per listed shop and `pay_date`: `payments`, `payers`, `turnover` and the `last_load` that added to it."""
         return self._days.read()
 
-    def applied_through(self) -> date | None:
-        """The last load date that both tables hold."""
-        number = self._payers.last_applied(_SENDER)
-        return None if number is None else date.fromordinal(number)
-
     def apply_loads(self, payments: DataFrame, last_load: date) -> None:
         """Merge those of `payments` that were loaded after the last applied load, up to `last_load`."""
-        begun = self._days.last_applied(_SENDER)
-        if begun is not None:
-            # A delivery that stopped between its two tables is finished first, with its own bounds.
-            self._deliver(payments, date.fromordinal(begun))
-        self._deliver(payments, last_load)
+        noted = self._payers.last_applied(_SENDER)
+        if noted is None or noted < last_load.toordinal():
+            due = payments.where(_after("load_date", noted) & (F.col("load_date") <= last_load.isoformat()))
+            noted = last_load.toordinal()
+            self._add_payers(due, Delivery(_SENDER, noted))
+        merged = self._days.last_applied(_SENDER)
+        if merged != noted:
+            self._merge_days(self._payers.read().where(_after("last_load", merged)), Delivery(_SENDER, noted))
 
-    def _deliver(self, payments: DataFrame, last_load: date) -> None:
-        done = self.applied_through()
-        if done is not None and done >= last_load:
-            return
-        first_load = date.min if done is None else done + timedelta(1)
-        is_due = F.col("load_date").between(first_load.isoformat(), last_load.isoformat())
-        due = dated(payments.where(is_due)).withColumn("pay_date", event_date())
-        months, delivery = self._days.touched_by(due), Delivery(_SENDER, last_load.toordinal())
+    def _add_payers(self, payments: DataFrame, delivery: Delivery) -> None:
+        """Store a delivery's payments per user, shop and date, with whether that payer `is_new` to the day."""
+        paid = dated(payments).where("shop_id IS NOT NULL").withColumn("pay_date", event_date())
+        counts = paid.groupBy(_PAYER).agg(F.count("*").alias("payments"), F.max("load_date").alias("last_load"))
+        is_new = F.col("user_id").isNotNull()
+        if self._payers.exists():
+            known = self._payers.read_around(paid).where("is_new").select(*_PAYER, F.lit(True).alias("known"))
+            counts, is_new = counts.join(known, _PAYER, "left"), is_new & F.col("known").isNull()
+        self._payers.append(counts.select(*_PAYER, "payments", "last_load", is_new.alias("is_new")), delivery)
 
+    def _merge_days(self, payers: DataFrame, delivery: Delivery) -> None:
         latest = F.max("last_load").alias("last_load")
-        with cached(self._per_payer(due, months)) as per_payer:
-            per_day = per_payer.groupBy(_DAY).agg(*sums("payments"), F.count_if("is_new").alias("payers"), latest)
-            added = listed(per_day, self._shops, "per_pay").select(
-                *_DAY, "payments", "payers", turnover().alias("turnover"), "last_load"
-            )
-            self._days.merge(added, _DAY, [*sums("payments", "payers", "turnover"), latest], delivery, months)
-            # The payers go last: until they are stored, a repeat of this delivery finds the same ones new.
-            self._payers.append(per_payer.where("is_new").select(_PAYER), delivery)
+        per_day = payers.groupBy(_DAY).agg(*sums("payments"), F.count_if("is_new").alias("payers"), latest)
+        added = listed(per_day, self._shops, "per_pay").select(
+            *_DAY, "payments", "payers", turnover().alias("turnover"), "last_load"
+        )
+        self._days.merge(added, _DAY, [*sums("payments", "payers", "turnover"), latest], delivery)
+
 
-    def _per_payer(self, due: DataFrame, months: list[str]) -> DataFrame:
-        """A delivery's payments per shop, date and user, with whether that payer `is_new` to the stored day."""
-        counts = due.groupBy(_PAYER).agg(F.count("*").alias("payments"), F.max("load_date").alias("last_load"))
-        known = self._payers.read(months, due.select(_PAYER).schema).withColumn("known", F.lit(True))
-        is_new = F.expr("user_id IS NOT NULL AND shop_id IS NOT NULL AND known IS NULL")
-        return counts.join(known, _PAYER, "left").select(*counts.columns, is_new.alias("is_new"))
+def _after(load_date: str, delivery_number: int | None) -> Column:
+    return F.lit(True) if delivery_number is None else F.col(load_date) > date.fromordinal(delivery_number).isoformat()

@@ -10,7 +10,7 @@ from tillwise.operators.events import payer_ties
 from tillwise.operators.overlap import NARROW_SHOPS, PayerOverlap
 from tillwise.plans.graphs import bipartite_core, connected_components
 from tillwise.plans.joins import lookup
-from tillwise.plans.stages import materialize, materialize_measured
+from tillwise.plans.stages import Stage, materialize
 
 # When no basket has more shops left to add than this, all their subsets are counted in one last pass.
 _SUBSETS_AT_ONCE = 8
@@ -46,7 +46,7 @@ def trade_areas(
 
 
 def loyal_core(payments: DataFrame, shops: DataFrame, min_shops: int, min_users: int) -> DataFrame:
-    """The largest set in which each user pays at `min_shops` of its shops and each shop has `min_users` of its users."""
+    """The largest set whose users each pay at `min_shops` of its shops, which each have `min_users` of them."""
     ties = materialize(payer_ties(payments, shops))
     core = bipartite_core(ties, {"user_id": min_shops, "shop_id": min_users})
     marked = core.withColumn("in_core", F.lit(True)).unionByName(ties.withColumn("in_core", F.lit(False)))
@@ -66,9 +66,9 @@ def frequent_sets(payments: DataFrame, shops: DataFrame, min_users: int, narrow_
     could still add (`rest`), and the number of those users; users with equal branches are counted as one row.
     """
     overlap = PayerOverlap(payer_ties(payments, shops), narrow_shops)
-    branches, found = _first_branches(overlap, min_users), []
+    stage, branches, found = Stage(), _first_branches(overlap, min_users), []
     while True:
-        branches, state = materialize_measured(branches, longest=F.max(F.size("rest")))
+        branches, state = stage.keep_measured(branches, longest=F.max(F.size("rest")))
         finishing = (state["longest"] or 0) <= _SUBSETS_AT_ONCE
         grown = _add_every_subset(branches) if finishing else _add_one_shop(branches)
         frequent = grown.groupBy("members").agg(F.sum("users").alias("users")).where(F.col("users") >= min_users)
@@ -87,10 +87,13 @@ def frequent_sets(payments: DataFrame, shops: DataFrame, min_users: int, narrow_
 
 def _first_branches(overlap: PayerOverlap, min_users: int) -> DataFrame:
     """Branches of single shops. A `rest` holds only frequent partners, so no basket can make it long."""
-    ends = (
-        "named_struct('payers', payers, 'shop_id', shop_id), named_struct('payers', other_payers, 'shop_id', other_shop_id)"
-    )
-    partners = overlap.pairs_sharing(min_users).selectExpr(f"least({ends}) AS quieter", f"greatest({ends}) AS busier")
+    # Shops compare by their payers, and then by id.
+    ends = [
+        F.struct("payers", "shop_id"),
+        F.struct(F.col("other_payers").alias("payers"), F.col("other_shop_id").alias("shop_id")),
+    ]
+    quieter, busier = F.least(*ends).alias("quieter"), F.greatest(*ends).alias("busier")
+    partners = overlap.pairs_sharing(min_users).select(quieter, busier)
     offered = lookup(overlap.ties, materialize(partners.selectExpr("quieter.shop_id", "*")), "shop_id")
     taken = lookup(offered.withColumn("shop_id", F.col("busier.shop_id")), overlap.ties, ["user_id", "shop_id"])
     baskets = taken.groupBy("user_id", "quieter").agg(F.sort_array(F.collect_list("busier")).alias("rest"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import event_date, month_start
-from tillwise.functions.measures import sum_or_zero, turnover
+from tillwise.functions.measures import sum_or_zero, sums, turnover
 from tillwise.operators.events import identifiable, latest_date, listed, user_days
 from tillwise.plans.joins import lookup
 from tillwise.plans.ranking import with_running_totals
@@ -13,17 +13,12 @@ from tillwise.plans.stages import materialize_measured
 
 def cohort_matrix(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """Follow the users who first paid in a category in one month through that category's later months."""
-    shop_months = (
-        identifiable(payments)
-        .groupBy("shop_id", "user_id", month_start().alias("month"))
-        .agg(F.count("*").alias("payments"))
-    )
     categories = shops.where("cate_3_code IS NOT NULL").select("shop_id", "cate_3_code", "per_pay")
     user_months = (
-        lookup(shop_months, categories, "shop_id", traffic=payments)
+        lookup(_payer_months(payments), categories, "shop_id", traffic=payments)
         .groupBy("cate_3_code", "user_id", "month")
         .agg(F.sum(turnover()).alias("spend"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("cate_3_code", "user_id")))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id", "cate_3_code")))
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cells = user_months.groupBy("cate_3_code", "cohort_month", months_since).agg(
@@ -46,7 +41,7 @@ def payer_flows(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """Per shop and month: its payers as new, retained from the month before or returned, and those it lost."""
     known = identifiable(payments)
     months = known.select("shop_id", "user_id", month_start().alias("month")).distinct()
-    before = F.lag("month").over(Window.partitionBy("shop_id", "user_id").orderBy("month"))
+    before = F.lag("month").over(Window.partitionBy("user_id", "shop_id").orderBy("month"))
     present = (
         months.withColumn("before", before)
         .groupBy("shop_id", "month")
@@ -62,9 +57,7 @@ def payer_flows(payments: DataFrame, shops: DataFrame) -> DataFrame:
         "stack(2, month, payers, new_payers, retained, 0L, add_months(month, 1), 0L, 0L, 0L, payers)"
         " AS (month_start, payers, new_payers, retained, had)",
     )
-    flows = reports.groupBy("shop_id", "month_start").agg(
-        *(F.sum(name).alias(name) for name in ("payers", "new_payers", "retained", "had"))
-    )
+    flows = reports.groupBy("shop_id", "month_start").agg(*sums("payers", "new_payers", "retained", "had"))
     return listed(flows.where(F.col("month_start") <= latest_date(known, shops)), shops).selectExpr(
         "shop_id",
         "month_start",
@@ -81,7 +74,7 @@ def repeat_gaps(payments: DataFrame, shops: DataFrame) -> DataFrame:
 
     The percentiles are exact. They are read off each shop's histogram of gaps, which the calendar bounds.
     """
-    own_days = Window.partitionBy("shop_id", "user_id").orderBy("event_date")
+    own_days = Window.partitionBy("user_id", "shop_id").orderBy("event_date")
     visits = user_days(payments).select(
         "shop_id",
         F.row_number().over(own_days).alias("visit"),
@@ -111,6 +104,59 @@ def repeat_gaps(payments: DataFrame, shops: DataFrame) -> DataFrame:
     return listed(per_shop, shops)
 
 
+def survival(payments: DataFrame, shops: DataFrame, quiet_days: int) -> DataFrame:
+    """Per category: the share of a shop's payers who stay with it beyond each number of `weeks`, by Kaplan-Meier.
+
+    A payer stays from their first payment at the shop to their last, and is `lost` once that lies more than
+    `quiet_days` back. The others count as `at_risk` for as long as they are known to have stayed.
+    """
+    known = identifiable(payments)
+    stays = known.groupBy("user_id", "shop_id").agg(
+        F.min(event_date()).alias("first_paid"), F.max(event_date()).alias("last_paid")
+    )
+    judged = stays.select(
+        "shop_id",
+        F.floor(F.datediff("last_paid", "first_paid") / 7).alias("weeks"),
+        (F.datediff(latest_date(known, shops), "last_paid") > quiet_days).alias("is_lost"),
+    )
+    per_shop = judged.groupBy("shop_id", "weeks").agg(F.count("*").alias("ended"), F.count_if("is_lost").alias("lost"))
+    weeks = listed(per_shop, shops, "cate_3_code").groupBy("cate_3_code", "weeks").agg(*sums("ended", "lost"))
+    category = Window.partitionBy("cate_3_code")
+    staying = F.product(1 - F.col("lost") / F.col("at_risk")).over(category.orderBy("weeks"))
+    return weeks.withColumn("at_risk", F.sum("ended").over(category.orderBy(F.desc("weeks")))).select(
+        "cate_3_code", "weeks", "at_risk", "lost", staying.alias("survival")
+    )
+
+
+def favourite_switches(payments: DataFrame, shops: DataFrame) -> DataFrame:
+    """Per shop: how often it `kept` or `lost` its place as a user's favourite from one month to the next.
+
+    A user's favourite of a month is the listed shop that they paid most often, the smaller id among equals. The
+    shop that took that place most often is the `main_rival_id`.
+    """
+    favourites = (
+        lookup(_payer_months(payments), shops.select("shop_id"), "shop_id", traffic=payments)
+        .groupBy("user_id", "month")
+        .agg(F.min(F.struct(-F.col("payments"), "shop_id")).shop_id.alias("shop_id"))
+    )
+    following = F.lead(F.struct("month", "shop_id")).over(Window.partitionBy("user_id").orderBy("month"))
+    moves = (
+        favourites.withColumn("following", following)
+        .where("following.month = add_months(month, 1)")
+        .groupBy("shop_id", F.col("following.shop_id").alias("next_id"))
+        .count()
+    )
+    is_kept = F.col("next_id") == F.col("shop_id")
+    per_shop = moves.groupBy("shop_id").agg(
+        sum_or_zero(F.when(is_kept, F.col("count"))).alias("kept"),
+        sum_or_zero(F.when(~is_kept, F.col("count"))).alias("lost"),
+        F.min(F.when(~is_kept, F.struct(-F.col("count"), "next_id", "count"))).alias("rival"),
+    )
+    return per_shop.selectExpr(
+        "shop_id", "kept", "lost", "rival.next_id AS main_rival_id", "coalesce(rival.count, 0) AS lost_to_rival"
+    )
+
+
 def value_segments(payments: DataFrame, shops: DataFrame, grades: int) -> DataFrame:
     """Grade every payer from 1 to `grades` on recency, frequency and spend, by the share of worse payers."""
     pairs = (
@@ -144,6 +190,11 @@ def value_segments(payments: DataFrame, shops: DataFrame, grades: int) -> DataFr
     )
 
 
+def _payer_months(payments: DataFrame) -> DataFrame:
+    months = identifiable(payments).groupBy("shop_id", "user_id", month_start().alias("month"))
+    return months.agg(F.count("*").alias("payments"))
+
+
 def _grade_steps(users: DataFrame, measures: list[str], grades: int) -> list:
     """The lowest value that earns each grade, best grade first: at most `grades` rows per measure.
 

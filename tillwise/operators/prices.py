@@ -4,12 +4,12 @@ One shop may have a large part of all edits and payments. Its timeline is theref
 separate tasks, and only one summary row per day is ordered across the whole shop.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import event_date, month_start
 from tillwise.functions.measures import sum_or_zero, turnover
-from tillwise.operators.events import dated
+from tillwise.operators.events import daily_counts, dated
 from tillwise.operators.shop_list import unedited_state
 from tillwise.plans.stages import materialize
 
@@ -94,3 +94,38 @@ def turnover_at_price_in_force(payments: DataFrame, shops: DataFrame, changes: D
     return months.select(
         "shop_id", "month_start", "payments", "unpriced", "turnover", turnover().alias("list_turnover")
     )
+
+
+def price_response(payments: DataFrame, shops: DataFrame, changes: DataFrame, span_days: int) -> DataFrame:
+    """Each date that a shop ended at another positive price than it began, with its payments around that date.
+
+    They are counted in the `span_days` before and after it; changes too recent for that are left out. The
+    `elasticity` is the change in payments over the change in price, each relative to its mean of before and after.
+    """
+    closing = (
+        price_edits(unedited_state(shops).unionByName(changes))
+        .groupBy("shop_id", event_date().alias("day"))
+        .agg(F.max(F.struct("time_stamp", "price")).price.alias("new_price"))
+    )
+    over_days = Window.partitionBy("shop_id").orderBy(F.unix_date("day"))
+    moves = closing.withColumn("old_price", F.lag("new_price").over(over_days)).where(
+        "old_price > 0 AND new_price > 0 AND old_price <> new_price"
+    )
+    daily = daily_counts(dated(payments), "paid", "day")
+
+    def paid(first: int, last: int) -> Column:
+        return F.coalesce(F.sum("paid").over(over_days.rangeBetween(first, last)), F.lit(0))
+
+    compared = (
+        moves.unionByName(daily, allowMissingColumns=True)
+        .withColumns({"payments_before": paid(-span_days, -1), "payments_after": paid(1, span_days)})
+        .where(F.col("new_price").isNotNull() & (F.date_add("day", span_days) <= daily.agg(F.max("day")).scalar()))
+    )
+    elasticity = F.try_divide(_change("payments_before", "payments_after"), _change("old_price", "new_price"))
+    return compared.withColumn("elasticity", elasticity).selectExpr(
+        "shop_id", "day AS change_date", "old_price", "new_price", "payments_before", "payments_after", "elasticity"
+    )
+
+
+def _change(before: str, after: str) -> Column:
+    return F.try_divide(F.col(after) - F.col(before), F.col(after) / 2 + F.col(before) / 2)

@@ -65,7 +65,7 @@ def rolling_turnover(payments: DataFrame, shops: DataFrame, span_days: int) -> D
     a date of payment and leaves it at their next one, or when the span has passed.
     """
     user_days = dated(payments).groupBy("shop_id", "user_id", event_date().alias("paid_on")).count()
-    next_paid = F.lead("paid_on").over(Window.partitionBy("shop_id", "user_id").orderBy("paid_on"))
+    next_paid = F.lead("paid_on").over(Window.partitionBy("user_id", "shop_id").orderBy("paid_on"))
     steps = user_days.select(
         "*",
         F.least(next_paid, F.date_add("paid_on", span_days)).alias("leaves_on"),

@@ -4,61 +4,94 @@ Each runs until its own test of convergence holds, and keeps its progress in the
 neighbours are ever gathered in one place, so hubs of any degree are fine.
 """
 
+import logging
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.plans.joins import fits_broadcast, lookup
-from tillwise.plans.stages import materialize, materialize_measured
+from tillwise.plans.joins import fits_broadcast, hot_keys, lookup, salted_join
+from tillwise.plans.stages import Stage, materialize, materialize_measured
+
+log = logging.getLogger(__name__)
 
 # Steps of PageRank, and of peeling, that run as one plan between two written tables.
-_RANK_STEPS = 10
+_RANK_STEPS = 5
 _PEEL_STEPS = 3
 
 
+class _RepeatedJoin:
+    """Joins the same stored `rows` with one table after another, which each have a row per value of `key`."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows, self._key = rows, key
+        self._hot = None if fits_broadcast(rows) else materialize(hot_keys(rows, key))
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        if self._hot is not None:
+            return salted_join(self._rows, table, self._key, self._hot)
+        # So few rows need no salt, and the table is already partitioned by its key.
+        return self._rows.join(table.hint("shuffle_hash"), self._key)
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The `rank` of each `node` along weighted edges (`source`, `target`, `weight`). The ranks sum to 1.
 
     What reaches a node without outgoing edges is shared among all nodes. The ranks are then proportional to
-    the solution of `score = 1 + damping * inflow(score)`, which needs no total over all nodes in a step. If a
-    step moves no score by more than r, each is within the share r of its solution; this bounds the relative
-    error of every single rank by `tolerance`.
+    the solution of `score = 1 + damping * inflow(score)`, which needs no total over all nodes in a step.
+
+    If a step moves no score by more than `r * (1 + score / walk)`, where `walk` bounds the mean length of the
+    walks that end at a node, each score is within the share 2r of its solution. The loop runs until this
+    bounds the relative error of every single rank by `tolerance`.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie in [0, 1) and tolerance above 0")
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    share = (F.col("weight") / F.col("leaving") * damping).alias("share")
-    flows = materialize(lookup(edges, leaving, "source").select(F.col("source").alias("node"), "target", share))
-    base = materialize(
-        nodes.join(leaving.withColumnRenamed("source", "node"), "node", "left").selectExpr(
-            "node", "1D AS score", "leaving IS NOT NULL AS passes_on"
-        )
-    )
-    # Few nodes mean few edges per node, so the joins need no salt and can all reuse one shuffle of the flows.
-    few_nodes = fits_broadcast(base)
-    total = F.sum("score").alias("score")
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
+    leaving = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("leaving"))
+    nodes, size = materialize_measured(nodes.join(leaving, "node", "left"), nodes=F.count("*"))
+    if not size["nodes"]:
+        return nodes.selectExpr("node", "0D AS rank")
+    walk = math.log(size["nodes"] / (1 - damping), 1 / damping) + 1 / (1 - damping)
+    send = _RepeatedJoin(materialize(_flows(nodes, edges, damping)), "node")
 
     def step(scores: DataFrame) -> DataFrame:
-        sent = flows.join(scores.hint("shuffle_hash"), "node") if few_nodes else lookup(flows, scores, "node")
-        inflow = sent.selectExpr("target AS node", "score * share AS score")
-        return inflow.union(base.select("node", "score")).groupBy("node").agg(total)
+        inflow = send(scores.select("node", "score")).groupBy(F.col("target").alias("node"))
+        return inflow.agg(
+            F.expr("1 + sum(score * share) AS score"),
+            F.expr("sum(IF(share = 0, score, 0)) AS before"),
+            F.expr("bool_or(passes_on) AS passes_on"),
+        )
 
-    scores = base.select("node", "score")
+    stage, scores = Stage(), nodes.selectExpr("node", "1D AS score")
+    moved, is_levelling = math.inf, True
     while True:
-        for _ in range(_RANK_STEPS - 1):
+        for _ in range(_RANK_STEPS):
             scores = step(scores)
-        compared = step(scores).join(scores.toDF("node", "before"), "node").join(base.drop("score"), "node")
-        scores, state = materialize_measured(
-            compared,
-            nodes=F.count("*"),
-            moved=F.expr("max(abs(score - before))"),
+        scores, state = stage.keep_measured(
+            scores,
+            moved=F.max(F.abs(F.col("score") - F.col("before")) / (1 + F.col("before") / walk)),
             total=F.sum("score"),
             passed_on=F.expr("sum(IF(passes_on, score, 0))"),
         )
-        if not state["nodes"] or state["moved"] <= tolerance / (2 + tolerance):
-            return scores.select("node", (F.col("score") / F.lit(state["total"])).alias("rank"))
-        # The scores' common level settles slowest, so set it to where what enters equals what is lost.
-        level = state["nodes"] / (state["total"] - damping * state["passed_on"])
-        scores = scores.select("node", (F.col("score") * level).alias("score"))
+        log.info("PageRank scores moved by at most %.2g", state["moved"])
+        if 2 * state["moved"] <= tolerance / (2 + 2 * tolerance):
+            return scores.select("node", (F.col("score") / state["total"]).alias("rank"))
+        # The scores' common level settles slowest. For as long as that helps, it is set to where what enters
+        # equals what is lost.
+        is_levelling, moved = is_levelling and state["moved"] < moved * damping, state["moved"]
+        if is_levelling:
+            level = size["nodes"] / (state["total"] - damping * state["passed_on"])
+            scores = scores.withColumn("score", F.col("score") * level)
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that a `node` sends to each `target`.
+
+    Each node also sends a share of 0 to itself, which keeps it, and its last score, in the result of a step.
+    """
+    weighted = lookup(edges.withColumnRenamed("source", "node"), nodes, "node")
+    along_edges = weighted.select("node", "target", (F.col("weight") / F.col("leaving") * damping).alias("share"))
+    to_itself = nodes.selectExpr("node", "node AS target", "0D AS share", "leaving IS NOT NULL AS passes_on")
+    return along_edges.unionByName(to_itself, allowMissingColumns=True)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,14 +102,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     fingerprint = {"edges": F.count("*"), "mix": F.bit_xor(F.xxhash64("node", "other"))}
     downward = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    state = None
+    stage, state = Stage(), None
     while True:
         both_ways = downward.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         large = _with_smallest(both_ways).where("other > node").selectExpr("other AS node", "smallest AS other")
-        large = materialize(large.distinct())
+        large = stage.keep(large.distinct())
         small = _with_smallest(large).selectExpr("IF(other = smallest, node, other) AS node", "smallest AS other")
         previous = state
-        downward, state = materialize_measured(small.distinct(), **fingerprint)
+        downward, state = stage.keep_measured(small.distinct(), **fingerprint)
         if state == previous or not state["edges"]:
             return downward.withColumnRenamed("other", "component")
 
@@ -87,24 +120,24 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
 
 
 def bipartite_core(ties: DataFrame, min_ties: dict[str, int]) -> DataFrame:
-    """The largest subset of the distinct `ties` in which each id of either column keeps its `min_ties`."""
-    first, second = min_ties
-    size = None
-    while True:
-        small = fits_broadcast(ties)
+    """The largest subset of the stored, distinct `ties` in which each id of either column keeps its `min_ties`.
 
-        def within(ids: DataFrame, column: str, rows: DataFrame = ties) -> DataFrame:
-            return rows.join(ids.hint("shuffle_hash"), column) if small else lookup(rows, ids, column, traffic=ties)
+    Ids with too few ties are peeled off, from the two sides in turn, until a pass finds none.
+    """
 
-        def strong(rows: DataFrame, column: str) -> DataFrame:
-            return rows.groupBy(column).count().where(F.col("count") >= min_ties[column]).select(column)
+    def strong(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy(column).count().where(F.col("count") >= min_ties[column]).select(column)
 
+    first, second = min_ties
+    stage, size = Stage(), None
+    while True:
+        ties_of_first, ties_of_second = _RepeatedJoin(ties, first), _RepeatedJoin(ties, second)
         remaining = ties
         for _ in range(_PEEL_STEPS):
-            of_strong_first = within(strong(remaining, first), first)
-            strong_second = strong(of_strong_first, second)
-            remaining = within(strong_second, second)
+            of_strong_first = ties_of_first(strong(remaining, first))
+            remaining = ties_of_second(strong(of_strong_first, second))
         previous = size
-        ties, size = materialize_measured(within(strong_second, second, of_strong_first), ties=F.count("*"))
+        ties, size = stage.keep_measured(remaining.join(of_strong_first, [first, second]), ties=F.count("*"))
+        log.info("%d ties are left after peeling", size["ties"])
         if size == previous or not size["ties"]:
             return ties

@@ -26,37 +26,49 @@ def prune_early(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left_se
     return rows.join(keys, _names(on), how) if fits_broadcast(keys) else rows
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", traffic: DataFrame | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", traffic: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` with `table` (inner, left, semi or anti) without piling a hot key onto one task.
 
-    A table within the broadcast threshold is left to Spark to broadcast. Beyond it, the busiest keys get
-    salts in proportion to their share of the rows, and their table rows are repeated once per salt. The
-    shares are counted in `traffic`, if that is cheaper to scan than `rows` is to compute.
+    A table within the broadcast threshold is left to Spark to broadcast, and a larger one is joined with
+    salts. The hot keys are counted in `traffic`, if that is cheaper to scan than `rows` is to compute. Rows
+    that are equal in all columns get the same salt, so copies should have been merged or counted before.
     """
-    keys = _names(on)
     if fits_broadcast(table):
-        return rows.join(table, keys, how)
+        return rows.join(table, _names(on), how)
+    return salted_join(rows, table, on, hot_keys(rows if traffic is None else traffic, on), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(_hot_keys(rows if traffic is None else traffic, keys, partitions))
-    salts = F.coalesce("_salts", F.lit(1))
-    # Rows with a null key match nothing, so they can go anywhere.
-    unmatched = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    # The task's number spreads equal rows too, and like the hash it is the same when the task is retried.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.when(unmatched, partitions).otherwise(salts))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
+def hot_keys(rows: DataFrame, on: Keys) -> DataFrame:
+    """The busiest keys, each with a number of `_salts` in proportion to its share of the rows.
 
-def _hot_keys(traffic: DataFrame, keys: list[str], partitions: int) -> DataFrame:
-    """The keys that would overfill a shuffle partition. There cannot be more of them than partitions."""
-    counts = traffic.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    There are as many as there are shuffle partitions, so any other key has less than a partition's fair share.
+    """
+    keys, partitions = _names(on), shuffle_partitions(rows)
+    counts = rows.groupBy(keys).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
     busiest = counts.orderBy(F.desc("_rows"), *keys).limit(partitions)
     salts = F.ceil(F.col("_rows") / total * (partitions * _SALTS_PER_PARTITION))
     return busiest.select(*keys, salts.alias("_salts"))
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: Keys, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """Join with the `rows` of each of the `hot_keys` dealt out over its salts, and its `table` rows repeated."""
+    keys, hot = _names(on), F.broadcast(hot)
+    salts = F.coalesce("_salts", F.lit(1))
+    # Rows with a null key match nothing, so they can go anywhere.
+    unmatched = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    spread = F.when(unmatched, shuffle_partitions(rows) * _SALTS_PER_PARTITION).otherwise(salts)
+    # The salt depends on the row alone, so a retried task sends every row where it went before.
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), spread))
+    repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)

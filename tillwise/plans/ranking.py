@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.plans.joins import shuffle_partitions
 from tillwise.plans.stages import materialize
 
 Order = Sequence[Column | str]
@@ -51,6 +52,8 @@ def with_running_totals(rows: DataFrame, order: Order, groups: Sequence[str] = (
         *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
     )
     running = {name: F.col(name) + F.sum(amount).over(within) for name, amount in amounts.items()}
+    # Each range gets a task of its own, where hashing would put several into one.
+    ranged, offsets = (side.repartitionById(shuffle_partitions(rows), "_range") for side in (ranged, offsets))
     return ranged.join(offsets, [*groups, "_range"]).withColumns(running).drop("_range", "_all")
 
 

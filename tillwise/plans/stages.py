@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillwise.folders import workspace
+from tillwise.folders import OwnPath, workspace
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,18 +20,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of any executor and tells Spark the true size for the joins that
     follow. The files last until the application ends.
     """
-    spark = rows.sparkSession
-    stage = workspace(spark).fresh("stage")
-    rows.write.parquet(stage.path)
-    stage.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(stage.path)
+    return Stage().keep(rows)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and take the aggregates in `measures` during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    return Stage().keep_measured(rows, **measures)
+
+
+class Stage:
+    """Materializes the successive results of a loop. Each takes the place of the one before, whose files go."""
+
+    def __init__(self) -> None:
+        self._files: OwnPath | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        files = workspace(rows.sparkSession).fresh("stage")
+        rows.write.parquet(files.path)
+        files.remove_at_exit()
+        if self._files is not None:
+            self._files.remove()
+        self._files = files
+        return rows.sparkSession.read.schema(rows.schema).parquet(files.path)
+
+    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        observation = Observation()
+        kept = self.keep(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+        return kept, observation.get
 
 
 @contextmanager

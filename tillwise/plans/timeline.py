@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import time_slot
+from tillwise.plans.joins import shuffle_partitions
 
 # Length of a slice in reaches. One event in this many is copied into a second slice.
 _REACHES_PER_SLICE = 8
@@ -35,6 +36,15 @@ def with_previous(events: DataFrame, keys: Sequence[str], ties: Sequence[str], r
     return linked.select(*events.columns, F.when(near, F.col("previous")).alias("previous"))
 
 
+def over_earlier(aggregate: str, keys: Sequence[str], at_least: timedelta = timedelta(0)) -> Column:
+    """For events `in_slices`: an SQL `aggregate` of the key's events in the slice that are `at_least` this old.
+
+    The frame only ever grows, so unlike a sliding one it costs the same however dense the events are.
+    """
+    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {at_least // timedelta.resolution} MICROSECONDS PRECEDING"
+    return F.expr(f"{aggregate} OVER (PARTITION BY {', '.join(keys)}, slice ORDER BY time_stamp {frame})")
+
+
 def joined_spans(pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Join each key's pieces of time (`first`, `last`) into spans wherever they are at most `gap` apart.
 
@@ -58,7 +68,6 @@ def repeated(rows: DataFrame, times: Column, name: str, chunk: int = 10_000) ->
     starts = F.sequence(F.lit(1), F.col("_times"), F.lit(chunk))
     chunks = rows.withColumn("_times", times).where("_times > 0").withColumn("_start", F.explode(starts))
     # A set number of partitions keeps Spark from merging the chunks again because they look small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(shuffle_partitions(rows), *rows.columns, "_start")
     numbers = F.sequence("_start", F.least(F.col("_start") + (chunk - 1), F.col("_times")))
-    spread = chunks.repartition(partitions, *rows.columns, "_start")
     return spread.select(*rows.columns, F.explode(numbers).alias(name))

@@ -2,17 +2,25 @@
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    # Recording the Python call site of every column expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, and a class loader per session slows down compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Streams keep their state on disk, where it can outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The jobs run unattended; the event log serves for looking into a run.
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(name: str = "tillwise", hive: bool = False, **settings: str) -> SparkSession:
     """Master, memory and `spark.checkpoint.dir` come from spark-submit, unless `settings` name them.
 
     With `hive`, catalog tables are those of the metastore that the installation is configured for.
     """
-    builder = SparkSession.builder.appName(name).config(
-        map={
-            # Recording the Python call site of every column expression makes building plans several times slower.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **settings,
-        }
-    )
+    builder = SparkSession.builder.appName(name).config(map=_SETTINGS | settings)
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()

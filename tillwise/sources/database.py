@@ -144,7 +144,12 @@ class DatabaseStore(Store):
         properties = java.util.Properties()
         for key, value in self._options.items():
             properties.setProperty(key, str(value))
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        if "driver" in self._options:
+            # A class that came with `--jars` is known to Spark's class loader only.
+            loader = java.lang.Thread.currentThread().getContextClassLoader()
+            connection = loader.loadClass(self._options["driver"]).newInstance().connect(self.url, properties)
+        else:
+            connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             yield connection
         finally:

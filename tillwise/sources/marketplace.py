@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.folders import workspace
+from tillwise.functions.calendar import dated_between
 from tillwise.plans.stages import materialize
 from tillwise.sources import schemas
 from tillwise.sources.catalog import CatalogStore
 from tillwise.sources.database import DatabaseStore
-from tillwise.folders import workspace
 from tillwise.sources.stores import FolderStore, Store
 
 Address = str | os.PathLike | Store
 
+FILES_PER_BATCH = 10_000
+
 
 def open_store(spark: SparkSession, address: Address | None, kind: type[Store] = Store) -> Store:
     """Open `jdbc:...`, `catalog:<database>` or a folder. No address means a new folder in the workspace.
@@ -38,6 +44,7 @@ def open_store(spark: SparkSession, address: Address | None, kind: type[Store] =
     return store
 
 
+@dataclass(frozen=True)
 class Marketplace:
     """The input tables, each checked against its declared schema when it is first used.
 
@@ -45,21 +52,23 @@ class Marketplace:
     `parse_text` see `schemas.conform`. A stream takes at most `files_per_batch` files at a time.
     """
 
-    def __init__(
-        self, events: Store, shops: Store | None = None, parse_text: bool = False, files_per_batch: int = 10_000
-    ):
-        self._event_store = events
-        self._shop_store = shops or events
-        self._parse_text = parse_text
-        self._files_per_batch = files_per_batch
+    event_store: Store
+    shop_store: Store | None = None
+    parse_text: bool = False
+    files_per_batch: int = FILES_PER_BATCH
+    period: tuple[date, date] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Marketplace:
         return source if isinstance(source, cls) else cls(open_store(spark, source))
 
+    def during(self, first_day: date, last_day: date) -> Marketplace:
+        """The same tables with only the events of these dates. Warehouse tables are read only in those months."""
+        return replace(self, period=(first_day, last_day))
+
     @cached_property
     def shops(self) -> DataFrame:
-        return self._read(self._shop_store, "shop_info", schemas.SHOPS)
+        return self._read(self.shop_store or self.event_store, "shop_info", schemas.SHOPS)
 
     @cached_property
     def checked_shops(self) -> DataFrame:
@@ -68,29 +77,29 @@ class Marketplace:
 
     @cached_property
     def shop_changes(self) -> DataFrame:
-        return self._read(self._shop_store, "shop_changes", schemas.SHOP_CHANGES)
+        return self._read(self.shop_store or self.event_store, "shop_changes", schemas.SHOP_CHANGES)
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._read(self._event_store, "user_pay", schemas.EVENTS)
+        return self._read(self.event_store, "user_pay", schemas.EVENTS)
 
     @cached_property
     def views(self) -> DataFrame:
-        return self._read(self._event_store, "user_view", schemas.EVENTS)
+        return self._read(self.event_store, "user_view", schemas.EVENTS)
 
     @cached_property
     def loaded_payments(self) -> DataFrame:
         """Payments with their `load_date`, which most jobs do not need a warehouse to have."""
-        return self._read(self._event_store, "user_pay", schemas.LOADED_EVENTS)
+        return self._read(self.event_store, "user_pay", schemas.LOADED_EVENTS)
 
     @cached_property
     def loaded_views(self) -> DataFrame:
         """Views with their `load_date`."""
-        return self._read(self._event_store, "user_view", schemas.LOADED_EVENTS)
+        return self._read(self.event_store, "user_view", schemas.LOADED_EVENTS)
 
     @cached_property
     def event_lines(self) -> DataFrame:
-        return self._read(self._event_store, "event_lines", schemas.EVENT_LINES)
+        return self._read(self.event_store, "event_lines", schemas.EVENT_LINES)
 
     def report_inputs(self) -> dict[str, DataFrame]:
         """The three tables that the standard reports read, by name, after all their checks."""
@@ -103,13 +112,19 @@ class Marketplace:
 
     def stream(self, table: str, schema: StructType) -> DataFrame:
         """An event table as a stream of its files, with the same checks as a batch read."""
-        if not isinstance(self._event_store, FolderStore):
+        if not isinstance(self.event_store, FolderStore):
             raise ValueError("streams are read from a folder of files")
-        rows = self._event_store.stream(table, schema, self._files_per_batch)
-        return schemas.conform(rows, schema, table, self._parse_text)
+        rows = self.event_store.stream(table, schema, self.files_per_batch)
+        return schemas.conform(rows, schema, table, self.parse_text)
 
     def _read(self, store: Store, table: str, schema: StructType) -> DataFrame:
-        rows = schemas.conform(store.read(table, schema), schema, table, self._parse_text)
+        stored = store.read(table, schema)
+        period = self.period if "time_stamp" in schema.names else None
+        if period and schemas.EVENT_MONTH in stored.columns:
+            stored = stored.where(F.col(schemas.EVENT_MONTH).between(*(f"{day:%Y-%m}" for day in period)))
+        rows = schemas.conform(stored, schema, table, self.parse_text)
+        if period:
+            rows = rows.where(dated_between(*period))
         # A copy spares the database repeated reads, cannot change between them, and has a size that Spark knows.
         return materialize(rows) if isinstance(store, DatabaseStore) else rows
 

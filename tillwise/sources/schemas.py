@@ -44,9 +44,10 @@ SHOP_CHANGES = StructType(
 )
 EVENTS = StructType(_fields(user_id=LongType(), shop_id=LongType(), time_stamp=TimestampNTZType()))
 LOADED_EVENTS = StructType(EVENTS.fields + _fields(load_date=DateType()))
-EVENT_LINES = StructType(
-    _fields(line_id=LongType(), feed=StringType(), file_name=StringType(), line=StringType())
-)
+EVENT_LINES = StructType(_fields(line_id=LongType(), feed=StringType(), file_name=StringType(), line=StringType()))
+
+# The partition column of the warehouse's event tables: the 'yyyy-MM' of `time_stamp`, or 'undated'.
+EVENT_MONTH = "event_month"
 
 # For each declared type, the stored types that convert to it without losing anything.
 # A zoned timestamp becomes the wall-clock time of the session's time zone.
@@ -85,9 +86,7 @@ def conform(rows: DataFrame, schema: StructType, table: str, parse_text: bool =
 
 def _convert(found: StructField, wanted: StructField, parse_text: bool) -> Column | str | None:
     stored_type = found.dataType
-    if stored_type == wanted.dataType or (
-        wanted.name in _MAY_BE_DECIMAL and isinstance(stored_type, DecimalType)
-    ):
+    if stored_type == wanted.dataType or (wanted.name in _MAY_BE_DECIMAL and isinstance(stored_type, DecimalType)):
         return wanted.name if found.name == wanted.name else F.col(found.name).alias(wanted.name)
     if isinstance(stored_type, _CONVERTIBLE.get(type(wanted.dataType), ())) or (
         wanted.name in _MAY_BE_INTEGER and isinstance(stored_type, (ShortType, IntegerType, LongType))

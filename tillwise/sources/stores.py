@@ -1,5 +1,6 @@
 """Stores of named tables: what they have in common, and the store that is a folder of files."""
 
+import logging
 import re
 from abc import ABC, abstractmethod
 
@@ -10,6 +11,8 @@ from tillwise.folders import Folder
 from tillwise.sources.schemas import InputError
 from tillwise.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
 # Formats whose files do not say which types their columns have.
@@ -46,6 +49,7 @@ class Store(ABC):
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
+        log.info("publishing %s in mode %s", name, mode)
         if mode == "overwrite" or not self.exists(name):
             self._write(name, rows, keep_old=False)
         elif mode == "append":
@@ -93,9 +97,9 @@ class FolderStore(Store):
         else:
             entry, schema = self._require_delivered(name), self.read(name, schema).schema
         reader = self.spark.readStream.format(self._format).schema(schema)
-        # The braces make the path a pattern, which lets a stream start from a single file as well.
-        pattern = f"{self.folder.path}/{{{entry}}}"
-        return reader.options(maxFilesPerTrigger=files_per_batch, **self._options).load(pattern)
+        # Spark streams from folders and patterns only, so a single file is named as a pattern, in braces.
+        files = self.folder / (f"{{{entry}}}" if (self.folder / entry).is_file() else entry)
+        return reader.options(maxFilesPerTrigger=files_per_batch, **self._options).load(files.path)
 
     def _write(self, name: str, rows: DataFrame, keep_old: bool) -> None:
         table = self.table(name)

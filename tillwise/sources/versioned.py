@@ -6,6 +6,7 @@ note in `_commits` then says which subfolders make up the table. Nothing is modi
 """
 
 import json
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -16,8 +17,12 @@ from pyspark.sql.types import StructType
 from tillwise.folders import Folder, OwnPath
 from tillwise.plans.stages import cached
 
+log = logging.getLogger(__name__)
+
 # The only partition of a table that is not partitioned.
 _WHOLE = "whole"
+# A partition that appends have split into this many subfolders is written anew as one.
+MAX_SUBFOLDERS = 200
 
 
 class Delivery(NamedTuple):
@@ -80,8 +85,8 @@ class VersionedTable:
         stored = list(self._latest().partitions)
         if self._partition is None or not stored:
             return stored
-        labels = rows.where(self._partition.isin(stored)).select(self._partition).distinct()
-        return [label for (label,) in labels.collect()]
+        labels = rows.select(self._partition.cast("string").alias("label")).distinct()
+        return [label for (label,) in labels.where(labels.label.isin(stored)).collect()]
 
     def read(self, partitions: Collection[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """The current rows, of some partitions or all. Given a `schema`, an absent table reads as empty."""
@@ -95,7 +100,7 @@ class VersionedTable:
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows`, which have the table's columns, fall into."""
+        """The stored rows of the partitions that `rows` fall into. An absent table reads as none of `rows`."""
         return self.read(self.touched_by(rows), rows.schema)
 
     def replace(
@@ -113,32 +118,24 @@ class VersionedTable:
         applied = old.applied if delivery is None else old.applied | {delivery.sender: delivery.number}
         new = _Commit(old.version + 1, rows.schema.jsonValue(), kept | added, applied)
         self._written.append(self._commits.write_note(new.note, json.dumps(asdict(new))))
+        log.info("%s is at version %d", self._folder.path, new.version)
         self._remove_unused(old, new)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        self.replace(rows, [], delivery)
+        """Add `rows` to those that the table holds."""
+        crowded = [label for label, names in self._latest().partitions.items() if len(names) >= MAX_SUBFOLDERS]
+        self.replace(rows.unionByName(self.read(crowded)) if crowded else rows, crowded, delivery)
 
     def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        measures: Sequence[Column],
-        delivery: Delivery | None = None,
-        touched: Collection[str] | None = None,
+        self, rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], delivery: Delivery | None = None
     ) -> None:
-        """Fold `rows` into the stored rows with the same `keys`, by the aggregates in `measures`.
-
-        `rows` has one row per key. A caller that knows the partitions `touched` saves a pass to find them.
-        """
-        if self._latest().holds(delivery):
-            return
-        if touched is None and self.exists():
+        """Fold `rows`, one per key, into the stored rows with the same `keys`, by the aggregates in `measures`."""
+        if not self.exists():
+            self.replace(rows, delivery=delivery)
+        elif not self._latest().holds(delivery):
             with cached(rows):
-                self.merge(rows, keys, measures, delivery, self.touched_by(rows))
-        elif touched:
-            self.replace(rows.unionByName(self.read(touched)).groupBy(*keys).agg(*measures), touched, delivery)
-        else:
-            self.append(rows, delivery)
+                touched = self.touched_by(rows)
+                self.replace(rows.unionByName(self.read(touched)).groupBy(*keys).agg(*measures), touched, delivery)
 
     def _latest(self) -> _Commit:
         notes = self._commits.names()

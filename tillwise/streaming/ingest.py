@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import month_label
+from tillwise.functions.calendar import month_number
+from tillwise.functions.measures import sums
 from tillwise.operators.events import EVENT_KEY, IDENTIFIABLE, distinct_events
-from tillwise.operators.lines import file_tally, parse_lines, route_lines
+from tillwise.operators.lines import FEED_TABLES, QUARANTINE, file_tally, parse_lines, route_lines
 from tillwise.plans.stages import cached, side_by_side
 from tillwise.sources.versioned import Delivery
 from tillwise.streaming.runner import StreamRunner
@@ -14,17 +15,15 @@ from tillwise.streaming.runner import StreamRunner
 def ingest_lines(lines: DataFrame, runner: StreamRunner) -> DataFrame:
     """Append each line to its typed table or to the quarantine, and keep and return a tally per file."""
     tally = runner.store.table("file_tally")
-    totals = [F.sum(name).alias(name) for name in ("line_count", "payments", "views", "rejected")]
+    totals = [*sums("line_count", "payments", "views", "rejected"), F.max("latest_time").alias("latest_time")]
+    tables = {name: runner.store.table(name, month_number()) for name in FEED_TABLES.values()}
+    tables[QUARANTINE] = runner.store.table(QUARANTINE)
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         with cached(parse_lines(batch)) as parsed:
-            tally.merge(
-                file_tally(parsed), ["file_name"], [*totals, F.max("latest_time").alias("latest_time")], delivery
-            )
+            tally.merge(file_tally(parsed), ["file_name"], totals, delivery)
             routed = route_lines(parsed)
-            side_by_side(
-                batch.sparkSession, lambda name: runner.store.table(name).append(routed[name], delivery), routed
-            )
+            side_by_side(batch.sparkSession, lambda name: tables[name].append(routed[name], delivery), tables)
 
     runner.run("ingest_lines", lines, step)
     return tally.read()
@@ -32,8 +31,8 @@ def ingest_lines(lines: DataFrame, runner: StreamRunner) -> DataFrame:
 
 def unique_payments(payments: DataFrame, runner: StreamRunner) -> DataFrame:
     """Append each identifiable payment once, however late its copies come, and quarantine the other rows."""
-    unique = runner.store.table("unique_payments", month_label())
-    quarantine = runner.store.table("unidentified_payments")
+    unique = runner.store.table("unique_payments", month_number())
+    quarantine = runner.store.table("unidentified_payments", month_number("load_date"))
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         # A copy has the time of its original, so only the months of this batch need to be searched.

@@ -5,17 +5,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import dated_between, month_label, time_slot
+from tillwise.functions.calendar import dated_between, month_number, time_slot
+from tillwise.functions.measures import sums
 from tillwise.operators.browsing import attribute_payments
 from tillwise.operators.events import both_kinds, dated, identifiable, listed, user_days
-from tillwise.operators.retention import cohort_retention
+from tillwise.operators.retention import with_retention_rates
 from tillwise.plans.joins import lookup
 from tillwise.plans.timeline import joined_spans
 from tillwise.sources.versioned import Delivery
 from tillwise.streaming.runner import StreamRunner
 
 # The partition of the few sessions that come near the turn of a month.
-_MONTH_TURN = "turn"
+_MONTH_TURN = 0
 
 
 def attributed_payments(payments: DataFrame, views: DataFrame, runner: StreamRunner, within: timedelta) -> DataFrame:
@@ -24,8 +25,8 @@ def attributed_payments(payments: DataFrame, views: DataFrame, runner: StreamRun
     A batch is attributed together with the stored events close to its own. Seeing more views can only raise a
     payment's figures, so merging by maximum keeps those from the pass that saw them all.
     """
-    seen = runner.store.table("attribution_events", month_label())
-    attributed = runner.store.table("attributed_payments", month_label("pay_time"))
+    seen = runner.store.table("attribution_events", month_number())
+    attributed = runner.store.table("attributed_payments", month_number("pay_time"))
     time = F.col("time_stamp")
     figures = [F.max(name).alias(name) for name in ("views_before", "last_view_time")]
 
@@ -33,10 +34,10 @@ def attributed_payments(payments: DataFrame, views: DataFrame, runner: StreamRun
         around = batch.withColumn("time_stamp", F.explode(F.array(time - within * 2, time, time + within * 2)))
         slot = time_slot(time, within)
         slots = batch.select("user_id", "shop_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        nearby = lookup(seen.read_around(around).withColumn("slot", slot), slots, slots.columns).drop("slot")
-        found = attribute_payments(batch.unionByName(nearby), within)
+        nearby = seen.read_around(around).withColumn("slot", slot).join(slots, slots.columns, "left_semi")
+        found = attribute_payments(batch.unionByName(nearby.drop("slot")), within)
         attributed.merge(found, ["user_id", "shop_id", "pay_time"], figures, delivery)
-        seen.append(batch, delivery)
+        seen.append(batch.distinct(), delivery)
 
     runner.run("attributed_payments", identifiable(both_kinds(payments, views)), step)
     return attributed.read()
@@ -52,16 +53,13 @@ def browsing_sessions(views: DataFrame, runner: StreamRunner, gap: timedelta) ->
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         arrived = batch.selectExpr("user_id", "time_stamp AS first", "time_stamp AS last", "shop_id", "1L AS views")
-        touched = [_MONTH_TURN, *(month for (month,) in batch.select(month_label()).distinct().collect())]
+        months = batch.select(month_number()).distinct().collect()
+        touched = [str(_MONTH_TURN), *(str(month) for (month,) in months)]
         stored, users = parts.read(touched, arrived.schema), batch.select("user_id").distinct()
         rejoined = _join_sessions(arrived.unionByName(lookup(stored, users, "user_id")), gap)
         parts.replace(rejoined.unionByName(lookup(stored, users, "user_id", "left_anti")), touched, delivery)
-        summed = parts.read(touched).groupBy(
-            "user_id", F.col("first").alias("session_start"), F.col("last").alias("session_end")
-        )
-        sessions.replace(
-            summed.agg(F.sum("views").alias("views"), F.count("shop_id").alias("shops")), touched, delivery
-        )
+        summed = parts.read(touched).groupBy("user_id", "first", "last").agg(F.sum("views"), F.count("shop_id"))
+        sessions.replace(summed.toDF("user_id", "session_start", "session_end", "views", "shops"), touched, delivery)
 
     runner.run("browsing_sessions", dated(views).where("user_id IS NOT NULL"), step)
     return sessions.read()
@@ -69,7 +67,7 @@ def browsing_sessions(views: DataFrame, runner: StreamRunner, gap: timedelta) ->
 
 def _session_partition(start: str, end: str, gap: timedelta) -> Column:
     """A session's month, provided that no view of another month could extend it."""
-    earliest, latest = month_label(F.col(start) - gap), month_label(F.col(end) + gap)
+    earliest, latest = month_number(F.col(start) - gap), month_number(F.col(end) + gap)
     return F.when(earliest == latest, earliest).otherwise(_MONTH_TURN)
 
 
@@ -89,20 +87,26 @@ def viewer_retention(
 ) -> DataFrame:
     """Keep the retention of every listed shop's viewers of the base day, up to `last_day`.
 
-    The stream passes on each (shop, user, date) of the period once. Shops with such a new visit are recounted
-    from their stored visits, because a late view of the base day makes that user's other visits count.
+    The stream passes on each (shop, user, date) of the period once. Such a visit counts from the batch that
+    brings the later of itself and its user's visit on the base day, so nothing is ever counted a second time.
     """
-    visits = runner.store.table("retention_visits")
+    on_base_day = F.col("event_date") == base_day
+    visits = runner.store.table("retention_visits", F.when(on_base_day, "base").otherwise("later"))
     retention = runner.store.table("viewer_retention")
+    pair = ["user_id", "shop_id"]
 
     def step(new_visits: DataFrame, delivery: Delivery) -> None:
+        joiners = new_visits.where(on_base_day)
+        cohort = visits.read(["base"], new_visits.schema).unionByName(joiners)
+        waiting = visits.read(["later"], new_visits.schema).join(joiners, pair, "left_semi")
+        counted = new_visits.join(cohort, pair, "left_semi").unionByName(waiting)
+        counts = counted.selectExpr("shop_id", "event_date", "1L AS retained_users")
+        if retention.exists():
+            counts = counts.union(retention.read().select("shop_id", "view_date", "retained_users"))
+        totals = listed(counts.groupBy("shop_id", "event_date").agg(*sums("retained_users")), shops)
+        rates = with_retention_rates(totals, base_day).withColumnRenamed("event_date", "view_date")
+        retention.replace(rates, delivery=delivery)
         visits.append(new_visits, delivery)
-        touched = listed(new_visits.select("shop_id").distinct(), shops)
-        recounted = cohort_retention(lookup(visits.read(), touched, "shop_id"), base_day).withColumnRenamed(
-            "event_date", "view_date"
-        )
-        others = retention.read(schema=recounted.schema).join(touched, "shop_id", "left_anti")
-        retention.replace(recounted.unionByName(others), delivery=delivery)
 
     runner.run_stateful("viewer_retention", user_days(views.where(dated_between(base_day, last_day))), step, "append")
     return retention.read()

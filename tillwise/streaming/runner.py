@@ -21,11 +21,13 @@ class StreamRunner:
 
     def __init__(self, store: FolderStore, poll_seconds: int | None = None):
         self.store = store
-        self._trigger = {"availableNow": True} if poll_seconds is None else {
-            "processingTime": f"{poll_seconds} seconds"
-        }
+        if poll_seconds is None:
+            self._trigger = {"availableNow": True}
+        else:
+            self._trigger = {"processingTime": f"{poll_seconds} seconds"}
 
     def run(self, name: str, stream: DataFrame, step: BatchStep, output_mode: str = "append") -> None:
+        """Hand each batch of `stream` to `step`, with the delivery under which its changes are to be stored."""
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", (self.store.folder / "_checkpoints" / name).path)

@@ -24,9 +24,8 @@ def shop_silences(payments: DataFrame, shops: DataFrame, runner: StreamRunner, l
     def step(batch: DataFrame, delivery: Delivery) -> None:
         arrived = batch.selectExpr("shop_id", "time_stamp AS first", "time_stamp AS last")
         spans = joined_spans(arrived.unionByName(spells.read(schema=arrived.schema)), "shop_id", longer_than)
-        spells.replace(
-            spans.selectExpr("shop_id", "span_start AS first", "span_end AS last").distinct(), delivery=delivery
-        )
+        joined = spans.selectExpr("shop_id", "span_start AS first", "span_end AS last").distinct()
+        spells.replace(joined, delivery=delivery)
         alerts.replace(silences_between(listed(spells.read(), shops), longer_than), delivery=delivery)
 
     runner.run("shop_silences", dated(payments).where("shop_id IS NOT NULL"), step)

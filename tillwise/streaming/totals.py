@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import event_date, month_label
+from tillwise.functions.calendar import event_date, month_number
 from tillwise.functions.measures import sum_or_zero, sums, turnover
 from tillwise.operators.events import dated, listed
 from tillwise.operators.turnover import activity_blocks, block_totals, daily_turnover_of_totals
@@ -35,8 +35,8 @@ def turnover_leaders(payments: DataFrame, shops: DataFrame, runner: StreamRunner
 
 def daily_views(views: DataFrame, shops: DataFrame, runner: StreamRunner, late_after_days: int) -> DataFrame:
     """Keep views per listed shop and date. Rows loaded too long after their date are counted and stored apart."""
-    counts = runner.store.table("daily_views", month_label("view_date"))
-    late_rows = runner.store.table("late_views")
+    counts = runner.store.table("daily_views", month_number("view_date"))
+    late_rows = runner.store.table("late_views", month_number("load_date"))
     is_late = F.datediff("load_date", event_date()) > late_after_days
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
@@ -44,8 +44,9 @@ def daily_views(views: DataFrame, shops: DataFrame, runner: StreamRunner, late_a
             F.count_if(~is_late).alias("views"), F.count_if(is_late).alias("late_views")
         )
         counts.merge(listed(added, shops), ["shop_id", "view_date"], sums("views", "late_views"), delivery)
-        late = lookup(batch.where(is_late), shops.select("shop_id"), "shop_id")
-        late_rows.append(late.select(batch.columns), delivery)
+        # With the number of the task that read it, copies of one row do not all get the same salt.
+        late = batch.where(is_late).withColumn("read_by", F.spark_partition_id())
+        late_rows.append(lookup(late, shops.select("shop_id"), "shop_id").select(batch.columns), delivery)
 
     runner.run("daily_views", dated(views), step)
     return counts.read()
@@ -61,7 +62,7 @@ def city_windows(
     """
     if length % slide:
         raise ValueError("a window must be a whole number of slides long")
-    windows = runner.store.table("city_turnover_windows", month_label("window_start"))
+    windows = runner.store.table("city_turnover_windows", month_number("window_start"))
     length_text, slide_text = (f"{int(span.total_seconds())} seconds" for span in (length, slide))
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
