@@ -168,6 +168,20 @@ def test_rhythm_clusters_are_settled_and_tighter_than_quarters_of_the_day(spark,
     assert own.sum() <= distances(counts.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1))[0].sum()
 
 
+def test_four_kinds_of_shop_get_a_cluster_each_despite_an_outlier(spark, tables):
+    peaks = {shop_id: (7, 13, 16, 21)[shop_id % 4] for shop_id in range(40)}
+    payments = [
+        event(1, shop_id, at("2016-10-01") + timedelta(hours=peak + offset))
+        for shop_id, peak in peaks.items()
+        for offset in (0, 0, 0, 1, -1, shop_id % 3 - 1)
+    ]
+    source = tables(
+        shop_info=[shop(shop_id) for shop_id in range(41)], user_pay=[*payments, event(None, 40, "2016-10-01 03:00")]
+    )
+    clusters = dict(rows_of(predictions.cluster_shop_rhythms(spark, source), "shop_id", "cluster_id"))
+    assert {(peak, clusters[shop_id]) for shop_id, peak in peaks.items()} == {(7, 0), (13, 1), (16, 2), (21, 3)}
+
+
 def test_rating_estimates_beat_the_mean_rating(spark, source, sample):
     found = rows_of(predictions.estimate_missing_scores(spark, source))
     assert [row[:2] for row in found] == exact(
@@ -223,10 +237,12 @@ def test_planted_rings_are_found_among_honest_crowds(spark, tables):
         for _ in range(10)
     ]
     one_outing, couple = burst(range(3000, 3010), [2, 3], [7]), burst([4000, 4001], [2], range(20))
+    colleagues = burst(range(5000, 5003), [3], [20, 21, 22])
+    colleagues += [row for day in range(30, 60) for row in burst([5000 + day % 3], [3], [day])]
     rings = burst(range(1000, 1005), [1, 4], [3, 9, 10, 22, 31, 40]) + burst(range(2000, 2003), [5], [1, 2, 4, 8])
     source = tables(
         shop_info=[shop(shop_id) for shop_id in range(1, 6)],
-        user_pay=[*regulars, *one_outing, *couple, *rings, event(7, 4, start), event(None, 4, None)],
+        user_pay=[*regulars, *one_outing, *couple, *colleagues, *rings, event(7, 4, start), event(None, 4, None)],
         user_view=[event(1000, 4, start)],
     )
     found = predictions.detect_rank_gaming(spark, source)

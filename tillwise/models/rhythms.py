@@ -1,4 +1,10 @@
-"""Groups of shops that take their payments at the same hours of the day."""
+"""Groups of shops that take their payments at the same hours of the day.
+
+This is k-means with one aggregation per step. Spark ML's version cannot be given its start, and its random
+ones tend to spend clusters on the extreme profiles of shops with a payment or two.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,67 +19,87 @@ _SETTLED = 0.01
 Centres = dict[int, list[float]]
 
 
+class _Grouping(NamedTuple):
+    """An `assignment` of shops to clusters, their `centres`, and the share of shops that it has `moved`.
+
+    `explained` is the part of the profiles' sum of squares that the centres account for. The more it is, the
+    smaller the total distance.
+    """
+
+    assignment: Column
+    centres: Centres
+    moved: float
+    explained: float
+
+
 def hour_profiles(payments: DataFrame, shops: DataFrame) -> DataFrame:
-    """Each listed shop's dated `payments`, with their number (`counts`) and share (`profile`) by hour of day."""
+    """Each listed shop's dated `payments` and their `mean_hour`, and their `counts` and `profile` of shares by hour."""
     counts = ", ".join(f"count_if(hour = {hour})" for hour in range(_HOURS))
     per_shop = (
         dated(payments)
         .withColumn("hour", F.hour("time_stamp"))
         .groupBy("shop_id")
-        .agg(F.count("*").alias("payments"), F.expr(f"array({counts})").alias("counts"))
+        .agg(F.count("*").alias("payments"), F.avg("hour").alias("mean_hour"), F.expr(f"array({counts}) AS counts"))
     )
     return listed(per_shop, shops).withColumn("profile", F.expr("transform(counts, n -> n / payments)"))
 
 
 def cluster_rhythms(payments: DataFrame, shops: DataFrame, clusters: int) -> DataFrame:
-    """Each shop's `cluster_id` by k-means on its hour profile, and its squared `distance` from the cluster's mean.
+    """Each shop's `cluster_id` by its hour profile, and its squared `distance` from the cluster's mean.
 
-    The day is cut into `clusters` equal parts, and shops start in that of their busiest part. Every step of
-    k-means lowers the total distance, so the result is repeatable and never worse than that plain grouping.
+    Shops start in equal groups from the earliest to the latest. Should that end worse than simply grouping them
+    by their busiest part of the day, the search goes on from there; every step lowers the total distance.
     """
-    if _HOURS % clusters:
-        raise ValueError(f"{clusters} clusters do not cut the day into whole hours")
+    if clusters < 2 or _HOURS % clusters:
+        raise ValueError(f"{clusters} clusters do not cut the day into equal parts of whole hours")
     profiles = materialize(hour_profiles(payments, shops))
-    hours = _HOURS // clusters
-    parts = (
-        f"transform(sequence(1, {_HOURS}, {hours}), at -> aggregate(slice(counts, at, {hours}), 0L, (a, b) -> a + b))"
-    )
-    assignment = F.expr(f"CAST(array_position({parts}, array_max({parts})) - 1 AS int)")
-    centres, _ = _means(profiles, assignment, assignment)
-    while centres:
-        nearest = _nearest(_with_spare_centres(profiles, centres, clusters))
-        next_centres, moved = _means(profiles, nearest, assignment)
-        if moved <= _SETTLED and len(next_centres) <= len(centres):
-            break
-        assignment, centres = nearest, next_centres
-    distances = F.array([_distance(centres[at]) if at in centres else F.lit(0.0) for at in range(clusters)])
-    return profiles.withColumn("cluster_id", assignment).select(
+    best = _settle(profiles, _group(profiles, _early_to_late(profiles, clusters)))
+    plain = _group(profiles, _busiest_part(clusters))
+    if plain.explained > best.explained:
+        best = _settle(profiles, plain)
+    distances = F.array([_distance(best.centres.get(cluster, [0.0] * _HOURS)) for cluster in range(clusters)])
+    return profiles.withColumn("cluster_id", best.assignment).select(
         "shop_id", "payments", "cluster_id", distances[F.col("cluster_id")].alias("distance")
     )
 
 
-def _means(profiles: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, float]:
-    """The mean profile of each cluster, and the share of shops that are not in their `previous` one."""
+def _early_to_late(profiles: DataFrame, clusters: int) -> Column:
+    bounds = profiles.approxQuantile("mean_hour", [cluster / clusters for cluster in range(1, clusters)], 0.001)
+    return sum(((F.col("mean_hour") > bound).cast("int") for bound in bounds), F.lit(0))
+
+
+def _busiest_part(clusters: int) -> Column:
+    length = _HOURS // clusters
+    parts = (" + ".join(f"counts[{part * length + hour}]" for hour in range(length)) for part in range(clusters))
+    totals = F.array([F.expr(part) for part in parts])
+    return (F.array_position(totals, F.array_max(totals)) - 1).cast("int")
+
+
+def _settle(profiles: DataFrame, grouping: _Grouping) -> _Grouping:
+    while grouping.centres:
+        following = _group(profiles, _nearest(grouping.centres), grouping.assignment)
+        if following.moved <= _SETTLED:
+            break
+        grouping = following
+    return grouping
+
+
+def _group(profiles: DataFrame, assignment: Column, previous: Column | None = None) -> _Grouping:
+    """Sum up an assignment in one row per cluster."""
     mean = F.expr("array(" + ", ".join(f"avg(profile[{hour}])" for hour in range(_HOURS)) + ")")
-    assigned = profiles.select("profile", assignment.alias("cluster"), previous.alias("previous"))
-    moved = F.count_if(F.col("cluster") != F.col("previous"))
+    has_moved = F.col("cluster") != F.col("previous")
     rows = (
-        assigned.groupBy("cluster")
-        .agg(mean.alias("centre"), F.count("*").alias("shops"), moved.alias("moved"))
+        profiles.withColumns({"cluster": assignment, "previous": assignment if previous is None else previous})
+        .groupBy("cluster")
+        .agg(mean.alias("centre"), F.count("*").alias("shops"), F.count_if(has_moved).alias("moved"))
         .collect()
     )
-    shops = sum(row.shops for row in rows)
-    return {row.cluster: row.centre for row in rows}, sum(row.moved for row in rows) / max(shops, 1)
-
-
-def _with_spare_centres(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
-    """Start the clusters that have no shops at the profiles farthest from all others."""
-    spare = [cluster for cluster in range(clusters) if cluster not in centres]
-    if not spare:
-        return centres
-    gap = F.array_min(F.array([_distance(centre) for centre in centres.values()])).alias("gap")
-    outliers = profiles.select("shop_id", "profile", gap).where("gap > 1e-12").orderBy(F.desc("gap"), "shop_id")
-    return centres | {cluster: row.profile for cluster, row in zip(spare, outliers.take(len(spare)))}
+    return _Grouping(
+        assignment,
+        centres={row.cluster: row.centre for row in rows},
+        moved=sum(row.moved for row in rows) / max(sum(row.shops for row in rows), 1),
+        explained=sum(row.shops * share**2 for row in rows for share in row.centre),
+    )
 
 
 def _distance(centre: list[float]) -> Column:
@@ -82,7 +108,5 @@ def _distance(centre: list[float]) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    options = [
-        F.struct(_distance(centre).alias("distance"), F.lit(at).alias("cluster")) for at, centre in centres.items()
-    ]
+    options = [F.struct(_distance(centre), F.lit(cluster).alias("cluster")) for cluster, centre in centres.items()]
     return F.array_min(F.array(options))["cluster"]

@@ -1,8 +1,8 @@
 """Rings of accounts that pay in lockstep to push shops up the rankings.
 
-Strangers meet at a shop now and then, but only accounts that are steered together make the same several
-visits in a row at the same hours. Accounts are therefore grouped by such runs of visits, and never compared
-pairwise, which no busy shop would allow.
+Strangers meet at a shop now and then, but accounts that are steered together make the same several visits in a
+row at the same hours. Suspects are therefore grouped by such runs of visits, and never compared pairwise, which
+no busy shop would allow. Regulars have chance runs too, so a group counts only if most of its visits are joint.
 """
 
 from datetime import timedelta
@@ -22,80 +22,85 @@ from tillwise.plans.stages import materialize
 
 # Visits in the same or in neighbouring slots of this length count as made together.
 _SLOT = timedelta(minutes=30)
-# Visits in a row that accounts must have made together.
+# Visits in a row that suspects must have made together.
 _RUN = 3
 # They must also be this share of all who came at the first of these visits, since any large crowd has chance runs.
 _CROWD_SHARE = 0.1
+# Of a ring's visits to its shops, at least this share is made together.
+_JOINT_SHARE = 0.5
 
+_PAIR = ["user_id", "shop_id"]
 _PLACES = ["turnover_place", "turnover_fair_place", "popularity_place", "popularity_fair_place"]
 
 
-def lockstep_visits(payments: DataFrame, min_accounts: int) -> DataFrame:
-    """The accounts that share a run of visits to a shop with enough others, each with the `leader` of that run.
+def ring_report(payments: DataFrame, views: DataFrame, shops: DataFrame, min_accounts: int) -> DataFrame:
+    """The rows of `find_rings` for listed shops, with what each shop owes to all rings together.
 
-    A run is named by the hours of its visits. An hour is two slots and every slot lies in two hours, so a
-    burst across a slot's end is seen as well.
+    `payments` and `views` are the account's at the shop; steered accounts seldom look at its page. The shop's
+    places by turnover and by popularity are given as they are, and as they would be without any ring.
     """
-    own = Window.partitionBy("user_id", "shop_id").orderBy("slot")
-    slots = (
-        identifiable(payments)
-        .select("shop_id", "user_id", time_slot(F.col("time_stamp"), _SLOT).alias("slot"))
-        .distinct()
+    rings = materialize(find_rings(payments, min_accounts))
+    paid = materialize(user_payments(payments).join(rings, _PAIR, "left"))
+    viewed = prune_early(views, rings, _PAIR).groupBy(_PAIR).agg(F.count("*").alias("views"))
+    evidence = paid.where("ring_id IS NOT NULL").join(viewed, _PAIR, "left").fillna(0, ["views"])
+    standings = materialize(listed(_places(paid, shops), shops, "per_pay"))
+    return lookup(evidence, standings, "shop_id", traffic=rings).select(
+        *rings.columns, "payments", "views", turnover().alias("turnover_added"), *_PLACES
     )
-    visits = slots.withColumn("before", F.lag("slot").over(own)).where("before IS NULL OR slot > before + 1")
-    visits = materialize(
-        visits.select("shop_id", "user_id", *(F.lead("slot", at).over(own).alias(f"hour_{at}") for at in range(_RUN)))
+
+
+def find_rings(payments: DataFrame, min_accounts: int) -> DataFrame:
+    """A row per ring, account and shop with `joint_visits`: those made with `min_accounts` of the ring present.
+
+    A ring is named by its smallest user id, and described by its accounts, its shops and its `joint_share`.
+    """
+    visits = materialize(_visits(payments))
+    components = connected_components(materialize(_shared_runs(visits, min_accounts)))
+    suspects = components.selectExpr("explode(array(node, component)) AS user_id", "component AS ring_id").distinct()
+    own = materialize(lookup(visits.selectExpr(*_PAIR, "hour_0 AS slot", "hour_0 AS hour"), suspects, "user_id"))
+
+    meeting, present = ["ring_id", "shop_id", "hour"], _in_both_hours(own, "hour")
+    joint_slot = F.when(F.col("count") >= min_accounts, F.col("slot"))
+    members = (
+        lookup(present, present.groupBy(meeting).count(), meeting)
+        .groupBy("ring_id", *_PAIR)
+        .agg(F.count_distinct("slot").alias("visits"), F.count_distinct(joint_slot).alias("joint_visits"))
+        .where("joint_visits > 0")
+    )
+    rings = members.groupBy("ring_id").agg(
+        F.count_distinct("user_id").alias("ring_accounts"),
+        F.count_distinct("shop_id").alias("ring_shops"),
+        F.try_divide(F.sum("joint_visits"), F.sum("visits")).alias("joint_share"),
     )
+    return lookup(members, rings.where(F.col("joint_share") >= _JOINT_SHARE), "ring_id", traffic=own)
+
+
+def _visits(payments: DataFrame) -> DataFrame:
+    """Each account's visits to a shop, with the slots in which it and the next ones began in `hour_0` and on."""
+    own = Window.partitionBy(_PAIR).orderBy("slot")
+    slots = identifiable(payments).select(*_PAIR, time_slot(F.col("time_stamp"), _SLOT).alias("slot")).distinct()
+    visits = slots.withColumn("before", F.lag("slot").over(own)).where("before IS NULL OR slot > before + 1")
+    return visits.select(*_PAIR, *(F.lead("slot", ahead).over(own).alias(f"hour_{ahead}") for ahead in range(_RUN)))
+
 
-    hours = [f"hour_{at}" for at in range(_RUN)]
+def _shared_runs(visits: DataFrame, min_accounts: int) -> DataFrame:
+    """An edge from each account `a` that shares a run of visits with enough others to the smallest of them, `b`."""
+    hours = [f"hour_{ahead}" for ahead in range(_RUN)]
     start, run = ["shop_id", hours[0]], ["shop_id", *hours]
     # Few hours see enough accounts at all, so only runs that start in one are spelled out further.
     starts = _in_both_hours(visits, hours[0])
     crowds = materialize(starts.groupBy(start).agg(F.count("*").alias("crowd")).where(F.col("crowd") >= min_accounts))
     runs = reduce(_in_both_hours, hours[1:], materialize(lookup(starts.dropna(), crowds, start)))
-    shared = runs.groupBy(*run, "crowd").agg(F.count("*").alias("accounts"), F.min("user_id").alias("leader"))
+    shared = runs.groupBy(*run, "crowd").agg(F.count("*").alias("accounts"), F.min("user_id").alias("b"))
     suspect = shared.where(F.col("accounts") >= F.greatest(F.lit(min_accounts), F.col("crowd") * _CROWD_SHARE))
-    members = lookup(runs, materialize(suspect.select(*run, "leader")), run)
-    return members.select("shop_id", "user_id", "leader").distinct()
+    return lookup(runs, materialize(suspect.select(*run, "b")), run).selectExpr("user_id AS a", "b").distinct()
 
 
 def _in_both_hours(visits: DataFrame, slot: str) -> DataFrame:
+    """An hour is two slots and every slot lies in two hours, so a burst across a slot's end is seen as well."""
     return visits.withColumn(slot, F.explode(F.array(F.col(slot) - 1, F.col(slot))))
 
 
-def find_rings(payments: DataFrame, min_accounts: int) -> DataFrame:
-    """`ring_id`, `user_id` and `shop_id` of each account and shop with lockstep visits.
-
-    Runs that share an account belong to one ring, which is named by its smallest user id.
-    """
-    members = materialize(lockstep_visits(payments, min_accounts))
-    components = connected_components(members.selectExpr("user_id AS a", "leader AS b")).toDF("user_id", "ring_id")
-    ringed = members.join(components, "user_id", "left")
-    return ringed.selectExpr("coalesce(ring_id, user_id) AS ring_id", "user_id", "shop_id").distinct()
-
-
-def ring_report(payments: DataFrame, views: DataFrame, shops: DataFrame, min_accounts: int) -> DataFrame:
-    """A row per ring, account and listed shop: the evidence, and what the shop owes to all rings together.
-
-    `payments` and `views` are the account's at the shop; steered accounts seldom look at its page. The shop's
-    places by turnover and by popularity are given as they are, and as they would be without any ring.
-    """
-    pair = ["user_id", "shop_id"]
-    rings = materialize(find_rings(payments, min_accounts))
-    paid = materialize(user_payments(payments).join(rings, pair, "left"))
-    viewed = prune_early(views, rings, pair).groupBy(pair).agg(F.count("*").alias("views"))
-    sizes = rings.groupBy("ring_id").agg(
-        F.count_distinct("user_id").alias("ring_accounts"), F.count_distinct("shop_id").alias("ring_shops")
-    )
-    evidence = lookup(paid.where("ring_id IS NOT NULL"), sizes, "ring_id").join(viewed, pair, "left")
-    standings = materialize(listed(_places(paid, shops), shops, "per_pay"))
-    return (
-        lookup(evidence.fillna(0, ["views"]), standings, "shop_id", traffic=rings)
-        .withColumn("turnover_added", turnover())
-        .select("ring_id", *pair, "ring_accounts", "ring_shops", "payments", "views", "turnover_added", *_PLACES)
-    )
-
-
 def _places(paid: DataFrame, shops: DataFrame) -> DataFrame:
     """Each shop's places in both rankings, from its payments per user with and without those of rings."""
 
