@@ -70,6 +70,14 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(
         assert sorted(stored) == [row[:1] for row in read_rows(awkward, "event_lines")]
 
 
+@pytest.mark.parametrize("job", LAST_WRITTEN)
+def test_a_stream_that_has_had_no_delivery_has_an_empty_table(spark, awkward, tmp_path, job):
+    for table in ("user_pay", "user_view", "event_lines"):
+        (tmp_path / table).mkdir()
+    shutil.copy(awkward / "shop_info.parquet", tmp_path)
+    assert getattr(streams, job)(spark, tmp_path).isEmpty()
+
+
 def test_sending_everything_again_adds_no_payment(spark, tmp_path):
     payments = [event(1, 1, "2016-10-01"), event(1, 1, "2016-10-01", loaded="2016-11-20"), event(1, 1, "2010-01-01")]
     for _ in range(2):

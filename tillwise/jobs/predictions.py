@@ -21,10 +21,11 @@ def forecast_shop_payments(
     return forecast.beside_outcome(forecasts, data.payments, first_day, days)
 
 
-def predict_payer_churn(spark: SparkSession, source: Source) -> DataFrame:
-    """For each payer of October 2016, the probability that they pay nowhere in November."""
+def predict_payer_churn(spark: SparkSession, source: Source, *, month: date = OCTOBER_FIRST) -> DataFrame:
+    """For each payer of a month, the probability that they pay nowhere in the next, so that they can be won back."""
     data = Marketplace.open(spark, source)
-    return churn.predict_churn(data.payments, data.views, OCTOBER_FIRST).withColumnRenamed("pay_days", "october_days")
+    predicted = churn.predict_churn(data.payments, data.views, month)
+    return predicted.withColumnRenamed("pay_days", f"{month:%B}_days".lower())
 
 
 def predict_view_conversion(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.events import payer_ties, shop_counts
+from tillwise.operators.events import payer_ties
 from tillwise.operators.overlap import PayerOverlap
 from tillwise.plans.joins import lookup
 from tillwise.plans.ranking import best_first, top_per_group, with_places
@@ -31,7 +31,7 @@ def recommend(history: DataFrame, shops: DataFrame, n: int, neighbours: int = 15
     )
 
     # Among the first d + n shops of any order, a user with d shops finds n new ones.
-    by_reach = materialize(with_places(shop_counts(ties, "payers"), best_first("payers"), name="reach").drop("payers"))
+    by_reach = materialize(with_places(overlap.sizes, best_first("payers"), name="reach").drop("payers"))
     wanted = repeated(ties.groupBy("user_id").count(), F.col("count") + n, "reach")
     fillers = lookup(wanted, by_reach, "reach").select(*_OFFER, "reach")
 

@@ -21,7 +21,7 @@ _PAIR = ["shop_id", "other_shop_id"]
 
 
 class PayerOverlap:
-    """Overlap queries over distinct `ties` (`user_id`, `shop_id`).
+    """Overlap queries over distinct `ties` (`user_id`, `shop_id`), of which `sizes` has each shop's `payers`.
 
     Each gives pairs (`shop_id`, `other_shop_id`) with the `payers` and `other_payers` of the two shops, their
     `shared_payers`, and as `similarity` the share of these among the users who paid at either.
@@ -33,17 +33,18 @@ class PayerOverlap:
             self.ties.groupBy("user_id").count().where(F.col("count") > narrow_shops), users=F.count("*")
         )
         self._has_wide = found["users"] > 0
-        marked = lookup(self.ties, wide_users, "user_id", "left")
-        self._narrow_ties = marked.where("count IS NULL").drop("count")
-        self._sizes = self.ties.groupBy("shop_id").agg(F.count("*").alias("payers"))
+        self._narrow_ties = self.ties
+        self.sizes = materialize(self.ties.groupBy("shop_id").agg(F.count("*").alias("payers")))
         if self._has_wide:
+            marked = lookup(self.ties, wide_users, "user_id", "left")
+            self._narrow_ties = marked.where("count IS NULL").drop("count")
             self._wide_ties = materialize(marked.where("count IS NOT NULL").drop("count"))
             # Shops with the same signature, a 128-bit hash, have the same wide payers.
             signature = F.array([F.bit_xor(F.xxhash64("user_id", F.lit(half))) for half in range(2)])
             wide_shops = self._wide_ties.groupBy("shop_id").agg(
                 F.count("*").alias("wide"), signature.alias("signature")
             )
-            self._wide_shops = materialize(wide_shops.join(self._sizes, "shop_id"))
+            self._wide_shops = materialize(wide_shops.join(self.sizes, "shop_id"))
 
     def pairs_sharing(self, min_shared: int, min_similarity: Fraction = Fraction(0)) -> DataFrame:
         """Every pair, with the smaller id first, that reaches both bounds. They are compared exactly."""
@@ -51,9 +52,9 @@ class PayerOverlap:
         def reaches(shared: Column, either: Column) -> Column:
             return (shared >= min_shared) & (shared * min_similarity.denominator >= either * min_similarity.numerator)
 
-        ascending = F.col("shop_id") < F.col("other_shop_id")
-        shared = self._narrow_pairs(ascending)
+        shared = self._narrow_pairs()
         if self._has_wide:
+            ascending = F.col("shop_id") < F.col("other_shop_id")
             able = self._wide_shops.where(reaches(F.col("wide"), F.col("payers")))
             at_best = reaches(F.least("wide", "other_wide"), F.greatest("payers", "other_payers"))
             shared = _largest(self._add_wide(materialize(shared)), self._wide_pairs(able, able, ascending & at_best))
@@ -61,11 +62,12 @@ class PayerOverlap:
 
     def nearest(self, n: int) -> DataFrame:
         """Each shop's `n` most similar shops with their `place`, among those it shares a payer with."""
-        different = F.col("shop_id") != F.col("other_shop_id")
-        shared = self._narrow_pairs(different)
+        both_ways = "stack(2, shop_id, other_shop_id, other_shop_id, shop_id) AS (shop_id, other_shop_id)"
+        shared = self._narrow_pairs().selectExpr(both_ways, "shared_payers")
         if not self._has_wide:
             return self._best(shared, n)
 
+        different = F.col("shop_id") != F.col("other_shop_id")
         # If two shops share just one payer, the smaller the other shop, the more similar it is. So of all the
         # shops of a wide user, only the smallest can be near through that user alone.
         smallest_first = ["payers", "shop_id"]
@@ -84,12 +86,13 @@ class PayerOverlap:
         further = self._wide_pairs(unsettled, rivals, different & (at_most / _either(at_most) >= F.col("bar")))
         return self._best(_largest(found, further), n)
 
-    def _narrow_pairs(self, wanted: Column) -> DataFrame:
-        baskets = self._narrow_ties.groupBy("user_id").agg(F.collect_list("shop_id").alias("shops"))
-        pairs = baskets.selectExpr("shops", "explode(shops) AS shop_id").selectExpr(
-            "shop_id", "explode(shops) AS other_shop_id"
+    def _narrow_pairs(self) -> DataFrame:
+        """The narrow payers that two shops share, with the smaller id first. A basket has at most `narrow_shops`."""
+        baskets = self._narrow_ties.groupBy("user_id").agg(F.sort_array(F.collect_list("shop_id")).alias("shops"))
+        pairs = baskets.selectExpr("shops", "posexplode(shops) AS (at, shop_id)").selectExpr(
+            "shop_id", "explode(slice(shops, at + 2, size(shops))) AS other_shop_id"
         )
-        return pairs.where(wanted).groupBy(_PAIR).agg(F.count("*").alias("shared_payers"))
+        return pairs.groupBy(_PAIR).agg(F.count("*").alias("shared_payers"))
 
     def _add_wide(self, pairs: DataFrame) -> DataFrame:
         """Add the shared wide payers to `pairs`, by looking up those of the shop that has fewer in the other."""
@@ -113,8 +116,8 @@ class PayerOverlap:
         return met.where(wanted).groupBy(_PAIR).agg(F.count("*").alias("shared_payers"))
 
     def _measured(self, shared: DataFrame) -> DataFrame:
-        sized = lookup(shared, self._sizes, "shop_id", traffic=self.ties)
-        sized = lookup(sized, _as_other(self._sizes), "other_shop_id", traffic=_as_other(self.ties, "shop_id"))
+        sized = lookup(shared, self.sizes, "shop_id", traffic=self.ties)
+        sized = lookup(sized, _as_other(self.sizes), "other_shop_id", traffic=_as_other(self.ties, "shop_id"))
         return sized.withColumn("similarity", F.col("shared_payers") / _either("shared_payers"))
 
     def _best(self, shared: DataFrame, n: int) -> DataFrame:

@@ -100,7 +100,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     It alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), which need a number of passes logarithmic in the length of the longest chain.
     """
-    fingerprint = {"edges": F.count("*"), "mix": F.bit_xor(F.xxhash64("node", "other"))}
+    # A step can only merge edges or move them to smaller nodes, so if these two stay the same, so did the edges.
+    progress = {"edges": F.count("*"), "ends": F.sum(F.col("node").cast("decimal(20,0)") + F.col("other"))}
     downward = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     stage, state = Stage(), None
     while True:
@@ -109,7 +110,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = stage.keep(large.distinct())
         small = _with_smallest(large).selectExpr("IF(other = smallest, node, other) AS node", "smallest AS other")
         previous = state
-        downward, state = stage.keep_measured(small.distinct(), **fingerprint)
+        downward, state = stage.keep_measured(small.distinct(), **progress)
         if state == previous or not state["edges"]:
             return downward.withColumnRenamed("other", "component")
 

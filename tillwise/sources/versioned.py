@@ -88,7 +88,7 @@ class VersionedTable:
         labels = rows.select(self._partition.cast("string").alias("label")).distinct()
         return [label for (label,) in labels.where(labels.label.isin(stored)).collect()]
 
-    def read(self, partitions: Collection[str] | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None, schema: StructType | str | None = None) -> DataFrame:
         """The current rows, of some partitions or all. Given a `schema`, an absent table reads as empty."""
         commit, spark = self._latest(), self._folder.spark
         if commit.schema is not None:

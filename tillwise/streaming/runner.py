@@ -28,9 +28,10 @@ class StreamRunner:
 
     def run(self, name: str, stream: DataFrame, step: BatchStep, output_mode: str = "append") -> None:
         """Hand each batch of `stream` to `step`, with the delivery under which its changes are to be stored."""
+        checkpoint = self.store.folder / "_checkpoints" / name
         query = (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", (self.store.folder / "_checkpoints" / name).path)
+            .option("checkpointLocation", checkpoint.path)
             .foreachBatch(lambda batch, number: step(batch, Delivery(name, number)))
             .trigger(**self._trigger)
             .start()
@@ -39,6 +40,9 @@ class StreamRunner:
             query.awaitTermination()
         finally:
             query.stop()
+        if not (checkpoint / "commits").names():
+            # Nothing has been delivered yet. An empty batch creates the tables for their readers.
+            step(stream.sparkSession.createDataFrame([], stream.schema).limit(0), Delivery(f"{name}_setup"))
 
     def run_stateful(self, name: str, stream: DataFrame, step: BatchStep, output_mode: str) -> None:
         """Run a stream that uses the state store, which needs every batch computed in full, and only once."""

@@ -11,36 +11,43 @@ from tillwise.plans.timeline import joined_spans
 from tillwise.sources.versioned import Delivery
 from tillwise.streaming.runner import StreamRunner
 
+_SPELLS = "shop_id bigint, first timestamp_ntz, last timestamp_ntz, resumed_at timestamp_ntz"
+
 
 def shop_silences(payments: DataFrame, shops: DataFrame, runner: StreamRunner, longer_than: timedelta) -> DataFrame:
     """Keep an alert for every time that a listed shop went without payments for `longer_than`.
 
-    The state is one row per spell of trading, into which late payments merge, so they shorten, split or cancel
-    silences. Every batch moves the clock of all open alerts, so the alerts are read off the spells anew.
+    The state is one row per spell of trading. Only the shops of a batch have theirs joined anew, which lets late
+    payments shorten, split or cancel silences. Every batch moves the clock of all open alerts.
     """
     spells = runner.store.table("trading_spells")
     alerts = runner.store.table("shop_silences")
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         arrived = batch.selectExpr("shop_id", "time_stamp AS first", "time_stamp AS last")
-        spans = joined_spans(arrived.unionByName(spells.read(schema=arrived.schema)), "shop_id", longer_than)
-        joined = spans.selectExpr("shop_id", "span_start AS first", "span_end AS last").distinct()
-        spells.replace(joined, delivery=delivery)
+        stored, paid = spells.read(schema=_SPELLS), batch.select("shop_id").distinct()
+        pieces = arrived.union(stored.join(paid, "shop_id", "left_semi").select(arrived.columns))
+        untouched = stored.join(paid, "shop_id", "left_anti")
+        spells.replace(trading_spells(pieces, longer_than).unionByName(untouched), delivery=delivery)
         alerts.replace(silences_between(listed(spells.read(), shops), longer_than), delivery=delivery)
 
     runner.run("shop_silences", dated(payments).where("shop_id IS NOT NULL"), step)
     return alerts.read()
 
 
+def trading_spells(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Join each shop's pieces of time (`first`, `last`) into spells, each with the start of the next."""
+    spans = joined_spans(pieces, "shop_id", gap).selectExpr("shop_id", "span_start AS first", "span_end AS last")
+    in_order = Window.partitionBy("shop_id").orderBy("first")
+    return spans.distinct().withColumn("resumed_at", F.lead("first").over(in_order))
+
+
 def silences_between(spells: DataFrame, longer_than: timedelta) -> DataFrame:
     """The gaps between a shop's spells, and an open one after its last if the others have traded on since."""
     now = spells.agg(F.max("last")).scalar()
-    gaps = spells.select(
-        "shop_id",
-        F.col("last").alias("silent_from"),
-        F.lead("first").over(Window.partitionBy("shop_id").orderBy("first")).alias("resumed_at"),
-    )
     seconds = seconds_between(F.col("silent_from"), F.coalesce("resumed_at", now))
-    return gaps.where(seconds > longer_than.total_seconds()).withColumn(
-        "silent_hours", F.floor(seconds / 3600).cast("bigint")
+    return (
+        spells.selectExpr("shop_id", "last AS silent_from", "resumed_at")
+        .where(seconds > longer_than.total_seconds())
+        .withColumn("silent_hours", F.floor(seconds / 3600).cast("bigint"))
     )
