@@ -5,9 +5,10 @@ from fractions import Fraction
 
 import pytest
 
-from tests.support import assert_matches_definition, rows_of
+from tests.support import assert_matches_definition, change, event, rows_of, shop
 from tillwise import cli
 from tillwise.sources.database import DatabaseStore
+from tillwise.sources.schemas import InputError
 from tillwise.sources.stores import FolderStore, TableExistsError
 
 
@@ -48,6 +49,21 @@ def test_the_result_of_a_query_is_published_under_its_name(spark, awkward, tmp_p
         cli.run(spark, parse(*words))
 
 
+def test_one_jobs_tables_can_be_anothers_inputs(spark, tables, tmp_path):
+    source = tables(
+        shop_info=[shop(1, per_pay=10)],
+        shop_changes=[change(1, 1, "2016-01-01", per_pay=7)],
+        user_pay=[event(1, 1, "2016-10-01 12:00:00"), event(1, 1, "2016-10-01 12:00:05"), event(2, 1, "2016-10-01")],
+    )
+    for job in ("double_payment_removal", "merge_shop_changes"):
+        cli.run(spark, parse(job, "--source", source, "--target", tmp_path, "--show", 0))
+    report = ("daily_turnover_top_ten", "--source", tmp_path, "--target", tmp_path)
+    cli.run(spark, parse(*report, "--table", "user_pay=kept_payments", "--table", "shop_info=current_shops"))
+    assert rows_of(FolderStore(spark, tmp_path).read("top10avgpay")) == [(1, 14, 1, 14.0)]
+    with pytest.raises(InputError, match="payments: no such input"):
+        cli.run(spark, parse(*report, "--table", "payments=kept_payments"))
+
+
 def test_credentials_reach_the_database(spark, awkward, tmp_path):
     # The login is made up for the test. Derby keeps each user's tables in a schema of that name.
     (tmp_path / "login").write_text("--db-user=analyst\n--db-password=made-up\n")

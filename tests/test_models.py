@@ -237,8 +237,8 @@ def test_planted_rings_are_found_among_honest_crowds(spark, tables):
         for _ in range(10)
     ]
     one_outing, couple = burst(range(3000, 3010), [2, 3], [7]), burst([4000, 4001], [2], range(20))
-    colleagues = burst(range(5000, 5003), [3], [20, 21, 22])
-    colleagues += [row for day in range(30, 60) for row in burst([5000 + day % 3], [3], [day])]
+    colleagues = burst(range(5000, 5003), [2], [20, 21, 22])
+    colleagues += [row for day in range(30, 60) for row in burst([5000 + day % 3], [2], [day])]
     rings = burst(range(1000, 1005), [1, 4], [3, 9, 10, 22, 31, 40]) + burst(range(2000, 2003), [5], [1, 2, 4, 8])
     source = tables(
         shop_info=[shop(shop_id) for shop_id in range(1, 6)],

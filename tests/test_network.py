@@ -11,6 +11,8 @@ import pytest
 from tests.support import assert_matches_definition, event, exact_page_rank, read_rows, rows_of, shop
 from tillwise.jobs import audience
 from tillwise.operators import network
+from tillwise.operators.events import payer_ties
+from tillwise.operators.overlap import PayerOverlap
 from tillwise.sources.marketplace import Marketplace
 
 
@@ -41,6 +43,19 @@ def test_wide_users_alone_can_link_shops(spark, roaming):
     assert_matches_definition(found, "shop_trade_areas", roaming)
 
 
+def test_accounts_that_pay_everywhere_link_many_shops_through_few_edges(spark, tables):
+    everywhere = [(user_id, shop_id) for user_id in range(4) for shop_id in range(600) if shop_id % 7 != user_id]
+    local = [(100 + shop_id // 2 * 50 + nth, shop_id) for shop_id in range(600) for nth in range(shop_id % 5 * 9)]
+    source = tables(
+        shop_info=[shop(shop_id) for shop_id in range(602)], user_pay=[event(*tie, None) for tie in everywhere + local]
+    )
+    data = Marketplace.open(spark, source)
+    areas = network.trade_areas(data.payments, data.shops, 3, Fraction(1, 10))
+    assert_matches_definition(areas, "shop_trade_areas", source)
+    edges = PayerOverlap(payer_ties(data.payments, data.shops)).link_graph(3, Fraction(1, 10))
+    assert edges.count() < 2000 and sum(links for (links,) in rows_of(areas, "links")) > 50_000
+
+
 def test_wide_users_alone_can_make_large_frequent_sets(spark, roaming):
     data = Marketplace.open(spark, roaming)
     found = network.frequent_sets(data.payments, data.shops, 10, narrow_shops=2)

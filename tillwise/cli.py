@@ -10,6 +10,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -43,7 +44,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     events = _open(spark, arguments.source, arguments, delivered=True)
     shops = _open(spark, arguments.shops, arguments, delivered=True) if arguments.shops else None
-    data = Marketplace(events, shops, arguments.parse_text, arguments.files_per_batch)
+    data = Marketplace(events, shops, dict(arguments.table), arguments.parse_text, arguments.files_per_batch)
     target = _open(spark, arguments.target, arguments) if arguments.target else None
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _options(job)}
     if _stores_tables(job):
@@ -52,7 +53,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result = job(spark, data, **options)
         if target is not None:
             result = target.publish(arguments.job, result, arguments.mode)
-    result.show(arguments.show, truncate=40)
+    if arguments.show:
+        result.show(arguments.show, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -82,26 +84,24 @@ def _options(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_store_options(command: argparse.ArgumentParser, stores_tables: bool) -> None:
-    group = command.add_argument_group("stores", "An address is a folder, catalog:<database> or jdbc:<url>.")
-    group.add_argument("--source", required=True, metavar="ADDRESS", help="where the event tables lie")
-    group.add_argument("--shops", metavar="ADDRESS", help="where the shop list lies, if not in the source")
-    group.add_argument("--target", required=stores_tables, metavar="ADDRESS", help="where to store the results")
+    add = command.add_argument_group("stores", "An address is a folder, catalog:<database> or jdbc:<url>.").add_argument
+    add_settings = partial(add, type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    add("--source", required=True, metavar="ADDRESS", help="where the event tables lie")
+    add("--shops", metavar="ADDRESS", help="where the shop list lies, if not in the source")
+    add("--target", required=stores_tables, metavar="ADDRESS", help="where to store the results")
     if not stores_tables:
-        group.add_argument("--mode", choices=SAVE_MODES, default="overwrite", help="what to do if the table exists")
-    group.add_argument("--format", default="parquet", help="format of delivered files: parquet, orc, csv or json")
-    group.add_argument(
-        "--file-option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark's file reader"
-    )
-    group.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in a stream's batch")
-    group.add_argument("--parse-text", action="store_true", help="accept text columns; what does not parse is null")
-    group.add_argument("--db-user", help="user for JDBC addresses")
-    group.add_argument("--db-password", help="password for JDBC addresses")
-    group.add_argument("--target-db-user", help="user for a JDBC target, if different")
-    group.add_argument("--target-db-password", help="password for a JDBC target, if different")
-    group.add_argument(
-        "--db-option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark's JDBC source"
-    )
-    group.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+        add("--mode", choices=SAVE_MODES, default="overwrite", help="what to do if the result table exists")
+    add_settings("--table", help="read an input from another table, as in user_pay=kept_payments")
+    add("--format", default="parquet", help="format of delivered files: parquet, orc, csv or json")
+    add_settings("--file-option", help="for Spark's file reader")
+    add("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in one batch of a stream")
+    add("--parse-text", action="store_true", help="accept text columns; what does not parse is null")
+    add("--db-user", help="user for JDBC addresses")
+    add("--db-password", help="password for JDBC addresses")
+    add("--target-db-user", help="user for a JDBC target, if different")
+    add("--target-db-password", help="password for a JDBC target, if different")
+    add_settings("--db-option", help="for Spark's JDBC source")
+    add("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
 
 
 def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -36,14 +36,15 @@ def incremental_turnover_refresh(
 def merge_shop_changes(spark: SparkSession, source: Source, target: Address | None = None) -> DataFrame:
     """Merge edits, new shops and removals into the stored shop list, which starts out as `shop_info`.
 
-    The table `shop_state` keeps removed shops as marked rows; the result has the shops that exist.
+    The table `shop_state` keeps removed shops as marked rows. Those that exist are published as `current_shops`,
+    which other jobs can take as their shop list.
     """
-    data = Marketplace.open(spark, source)
-    changes, state = data.shop_changes, open_store(spark, target, FolderStore).table("shop_state")
+    data, store = Marketplace.open(spark, source), open_store(spark, target, FolderStore)
+    changes, state = data.shop_changes, store.table("shop_state")
     if not state.exists():
         state.replace(shop_list.unedited_state(data.checked_shops))
     state.replace(shop_list.apply_changes(state.read(), changes))
-    return shop_list.current_shops(state.read())
+    return store.publish("current_shops", shop_list.current_shops(state.read()))
 
 
 def shop_price_history(spark: SparkSession, source: Source, target: Address | None = None) -> DataFrame:

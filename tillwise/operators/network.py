@@ -30,15 +30,15 @@ def trade_areas(
     Two shops are linked if their shared payers reach both `min_shared` and `min_similarity`.
     """
     overlap = PayerOverlap(payer_ties(payments, shops), narrow_shops)
-    links = materialize(overlap.pairs_sharing(min_shared, min_similarity).selectExpr("shop_id a", "other_shop_id b"))
-    degrees = links.selectExpr("explode(array(a, b)) AS shop_id").groupBy("shop_id").count()
-    components = connected_components(links).toDF("shop_id", "area_id")
+    edges = materialize(overlap.link_graph(min_shared, min_similarity))
+    degrees = edges.groupBy("shop_id").agg(F.sum("links").alias("links"))
+    components = connected_components(edges.selectExpr("shop_id AS a", "other_shop_id AS b")).toDF("shop_id", "area_id")
     sizes = components.groupBy("area_id").agg((F.count("*") + 1).alias("area_shops"))
     members = (
         shops.select("shop_id")
         .join(components, "shop_id", "left")
         .join(degrees, "shop_id", "left")
-        .selectExpr("shop_id", "coalesce(area_id, shop_id) AS area_id", "coalesce(count, 0) AS links")
+        .selectExpr("shop_id", "coalesce(area_id, shop_id) AS area_id", "coalesce(links, 0) AS links")
     )
     return lookup(members, sizes, "area_id", "left", traffic=components).selectExpr(
         "shop_id", "area_id", "coalesce(area_shops, 1) AS area_shops", "links"

@@ -2,15 +2,18 @@
 
 Most users are *narrow*: they pay at few shops, so listing their pairs of shops is a bounded amount of work per
 user. The pairs of a *wide* user are never listed wholesale. Wide users are looked up for the pairs that are
-candidates anyway, and bring in further pairs only between shops whose wide payers alone could make them count.
+candidates anyway. They bring in further pairs only between shops whose wide payers alone could make them count,
+and there a few shops stand for all that have the same wide payers.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.plans.joins import lookup
+from tillwise.functions.measures import sum_or_zero
+from tillwise.plans.joins import lookup, shuffle_partitions
 from tillwise.plans.ranking import best_first, top_per_group
 from tillwise.plans.stages import materialize, materialize_measured
 
@@ -23,58 +26,65 @@ _PAIR = ["shop_id", "other_shop_id"]
 class PayerOverlap:
     """Overlap queries over distinct `ties` (`user_id`, `shop_id`), of which `sizes` has each shop's `payers`.
 
-    Each gives pairs (`shop_id`, `other_shop_id`) with the `payers` and `other_payers` of the two shops, their
+    A pair (`shop_id`, `other_shop_id`) comes with the `payers` and `other_payers` of its two shops, their
     `shared_payers`, and as `similarity` the share of these among the users who paid at either.
     """
 
     def __init__(self, ties: DataFrame, narrow_shops: int = NARROW_SHOPS):
-        self.ties = materialize(ties)
+        self.ties = self._narrow_ties = materialize(ties)
+        self.sizes = materialize(self.ties.groupBy("shop_id").agg(F.count("*").alias("payers")))
         wide_users, found = materialize_measured(
             self.ties.groupBy("user_id").count().where(F.col("count") > narrow_shops), users=F.count("*")
         )
         self._has_wide = found["users"] > 0
-        self._narrow_ties = self.ties
-        self.sizes = materialize(self.ties.groupBy("shop_id").agg(F.count("*").alias("payers")))
         if self._has_wide:
             marked = lookup(self.ties, wide_users, "user_id", "left")
             self._narrow_ties = marked.where("count IS NULL").drop("count")
             self._wide_ties = materialize(marked.where("count IS NOT NULL").drop("count"))
             # Shops with the same signature, a 128-bit hash, have the same wide payers.
-            signature = F.array([F.bit_xor(F.xxhash64("user_id", F.lit(half))) for half in range(2)])
-            wide_shops = self._wide_ties.groupBy("shop_id").agg(
-                F.count("*").alias("wide"), signature.alias("signature")
-            )
+            signature = F.array([F.bit_xor(F.xxhash64("user_id", F.lit(half))) for half in range(2)]).alias("signature")
+            wide_shops = self._wide_ties.groupBy("shop_id").agg(F.count("*").alias("wide"), signature)
             self._wide_shops = materialize(wide_shops.join(self.sizes, "shop_id"))
 
-    def pairs_sharing(self, min_shared: int, min_similarity: Fraction = Fraction(0)) -> DataFrame:
-        """Every pair, with the smaller id first, that reaches both bounds. They are compared exactly."""
-
-        def reaches(shared: Column, either: Column) -> Column:
-            return (shared >= min_shared) & (shared * min_similarity.denominator >= either * min_similarity.numerator)
-
+    def pairs_sharing(self, min_shared: int) -> DataFrame:
+        """Every pair with at least `min_shared` payers in common, the smaller id first."""
         shared = self._narrow_pairs()
         if self._has_wide:
-            ascending = F.col("shop_id") < F.col("other_shop_id")
-            able = self._wide_shops.where(reaches(F.col("wide"), F.col("payers")))
-            at_best = reaches(F.least("wide", "other_wide"), F.greatest("payers", "other_payers"))
-            shared = _largest(self._add_wide(materialize(shared)), self._wide_pairs(able, able, ascending & at_best))
-        return self._measured(shared).where(reaches(F.col("shared_payers"), _either("shared_payers")))
+            able = self._wide_shops.where(F.col("wide") >= min_shared)
+            shared = _largest(self._add_wide(shared), self._wide_pairs(able, able, F.expr("shop_id < other_shop_id")))
+        return self._measured(shared.where(F.col("shared_payers") >= min_shared))
+
+    def link_graph(self, min_shared: int, min_similarity: Fraction) -> DataFrame:
+        """Edges (`shop_id`, `other_shop_id`) that connect the same shops as the links do, but may be far fewer.
+
+        Two shops are linked if they reach both bounds, compared exactly. The sum of `links` over a `shop_id` is
+        its number of links.
+        """
+
+        def is_linked(shared: Column) -> Column:
+            is_similar = shared * min_similarity.denominator >= _either(shared) * min_similarity.numerator
+            return (shared >= min_shared) & is_similar
+
+        shared = self._add_wide(self._narrow_pairs()) if self._has_wide else self._narrow_pairs()
+        linked = self._measured(shared).where(is_linked(F.col("shared_payers")))
+        if not self._has_wide:
+            return _both_ways(linked, "1L AS links")
+        needing_narrow = linked.where(~is_linked(F.col("shared_wide")))
+        return _both_ways(needing_narrow, "1L AS links").union(self._wide_link_graph(is_linked))
 
     def nearest(self, n: int) -> DataFrame:
         """Each shop's `n` most similar shops with their `place`, among those it shares a payer with."""
-        both_ways = "stack(2, shop_id, other_shop_id, other_shop_id, shop_id) AS (shop_id, other_shop_id)"
-        shared = self._narrow_pairs().selectExpr(both_ways, "shared_payers")
+        shared = _both_ways(self._narrow_pairs(), "shared_payers")
         if not self._has_wide:
             return self._best(shared, n)
 
-        different = F.col("shop_id") != F.col("other_shop_id")
         # If two shops share just one payer, the smaller the other shop, the more similar it is. So of all the
         # shops of a wide user, only the smallest can be near through that user alone.
-        smallest_first = ["payers", "shop_id"]
+        smallest_first, different = ["payers", "shop_id"], F.expr("shop_id <> other_shop_id")
         sized_ties = lookup(self._wide_ties, self._wide_shops.select("shop_id", "payers"), "shop_id")
         smallest = _as_other(top_per_group(sized_ties, ["user_id"], smallest_first, n + 1), "shop_id", keep="user_id")
         seeds = lookup(self._wide_ties, smallest, "user_id").where(different).selectExpr(*_PAIR, "0L AS shared_payers")
-        found = materialize(self._best(self._add_wide(materialize(_largest(shared, seeds))), n))
+        found = materialize(self._best(self._add_wide(_largest(shared, seeds)), n))
 
         # What remains are pairs that share several wide payers and no narrow one. They matter only where they
         # could pass the last place found, and among shops with the same wide payers again only the smallest do.
@@ -95,8 +105,8 @@ class PayerOverlap:
         return pairs.groupBy(_PAIR).agg(F.count("*").alias("shared_payers"))
 
     def _add_wide(self, pairs: DataFrame) -> DataFrame:
-        """Add the shared wide payers to `pairs`, by looking up those of the shop that has fewer in the other."""
-        counts = self._wide_shops.select("shop_id", "wide")
+        """Add the `shared_wide` payers to `pairs`, by looking up those of the shop that has fewer in the other."""
+        pairs, counts = materialize(pairs), self._wide_shops.select("shop_id", "wide")
         both_wide = lookup(lookup(pairs, counts, "shop_id"), _as_other(counts), "other_shop_id", traffic=pairs)
         probes = both_wide.selectExpr(
             *_PAIR,
@@ -105,28 +115,54 @@ class PayerOverlap:
         )
         probes = lookup(materialize(probes), self._wide_ties.withColumnRenamed("shop_id", "fewer"), "fewer")
         hits = lookup(probes, self._wide_ties.withColumnRenamed("shop_id", "more"), ["user_id", "more"])
-        counted = hits.selectExpr(*_PAIR, "1L AS shared_payers").unionByName(pairs)
-        return counted.groupBy(_PAIR).agg(F.sum("shared_payers").alias("shared_payers"))
+        return (
+            hits.selectExpr(*_PAIR, "1L AS shared_payers", "1L AS shared_wide")
+            .unionByName(pairs, allowMissingColumns=True)
+            .groupBy(_PAIR)
+            .agg(*(sum_or_zero(name).alias(name) for name in ("shared_payers", "shared_wide")))
+        )
+
+    def _wide_link_graph(self, is_linked: Callable[[Column], Column]) -> DataFrame:
+        """The `link_graph` of the links that wide payers make alone.
+
+        Shops with the same wide payers and the same size are twins. Two sets of twins are linked all or not at
+        all, so each set is compared as its first shop, and its links are counted instead of listed.
+        """
+        kind = ["signature", "wide", "payers"]
+        able = self._wide_shops.withColumn("other_payers", F.col("wide")).where(is_linked(F.col("wide")))
+        firsts = materialize(able.groupBy(kind).agg(F.min("shop_id").alias("shop_id"), F.count("*").alias("twins")))
+        compared = self._measured(self._wide_pairs(firsts, firsts, is_linked(F.least("wide", "other_wide"))))
+        between = materialize(compared.where(is_linked(F.col("shared_payers"))).select(_PAIR))
+        reach = (
+            lookup(between, _as_other(firsts, "shop_id", "twins"), "other_shop_id")
+            .groupBy("shop_id")
+            .agg(F.expr("sum(other_twins) - count_if(shop_id = other_shop_id) AS links"))
+        )
+        linked_firsts = firsts.join(reach, "shop_id").selectExpr(*kind, "shop_id AS other_shop_id", "links")
+        to_first = lookup(able, linked_firsts, kind).select(*_PAIR, "links")
+        return to_first.union(between.withColumn("links", F.lit(0)))
 
     def _wide_pairs(self, shops: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
         """The wide payers shared by the `wanted` pairs of one of `shops` and one of `others`."""
         left = materialize(lookup(self._wide_ties, shops.drop("signature"), "shop_id"))
         right = lookup(self._wide_ties, others.select("shop_id", "wide", "payers"), "shop_id")
-        met = lookup(left, _as_other(right, "shop_id", "wide", "payers", keep="user_id"), "user_id")
+        # The join gives many more rows than it takes, so even a small input is dealt out to all tasks.
+        spread = left.repartition(shuffle_partitions(left), "shop_id")
+        met = lookup(spread, _as_other(right, "shop_id", "wide", "payers", keep="user_id"), "user_id", traffic=left)
         return met.where(wanted).groupBy(_PAIR).agg(F.count("*").alias("shared_payers"))
 
     def _measured(self, shared: DataFrame) -> DataFrame:
         sized = lookup(shared, self.sizes, "shop_id", traffic=self.ties)
         sized = lookup(sized, _as_other(self.sizes), "other_shop_id", traffic=_as_other(self.ties, "shop_id"))
-        return sized.withColumn("similarity", F.col("shared_payers") / _either("shared_payers"))
+        return sized.withColumn("similarity", F.col("shared_payers") / _either(F.col("shared_payers")))
 
     def _best(self, shared: DataFrame, n: int) -> DataFrame:
         return top_per_group(self._measured(shared), ["shop_id"], best_first("similarity", "other_shop_id"), n)
 
 
-def _either(shared: Column | str) -> Column:
+def _either(shared: Column) -> Column:
     """Users who paid at either shop of a pair, given how many paid at both."""
-    return F.col("payers") + F.col("other_payers") - (F.col(shared) if isinstance(shared, str) else shared)
+    return F.col("payers") + F.col("other_payers") - shared
 
 
 def _as_other(rows: DataFrame, *columns: str, keep: str | None = None) -> DataFrame:
@@ -135,6 +171,11 @@ def _as_other(rows: DataFrame, *columns: str, keep: str | None = None) -> DataFr
     return rows.selectExpr(*renamed, *([keep] if keep else []))
 
 
+def _both_ways(pairs: DataFrame, measure: str) -> DataFrame:
+    ends = "stack(2, shop_id, other_shop_id, other_shop_id, shop_id) AS (shop_id, other_shop_id)"
+    return pairs.selectExpr(ends, measure)
+
+
 def _largest(counts: DataFrame, more_counts: DataFrame) -> DataFrame:
     """Each pair once. Where one source saw only a part of its shared payers, the other saw them all."""
     both = counts.select(*_PAIR, "shared_payers").unionByName(more_counts)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -23,6 +24,8 @@ Address = str | os.PathLike | Store
 
 FILES_PER_BATCH = 10_000
 
+_INPUTS = ("shop_info", "shop_changes", "user_pay", "user_view", "event_lines")
+
 
 def open_store(spark: SparkSession, address: Address | None, kind: type[Store] = Store) -> Store:
     """Open `jdbc:...`, `catalog:<database>` or a folder. No address means a new folder in the workspace.
@@ -48,16 +51,22 @@ def open_store(spark: SparkSession, address: Address | None, kind: type[Store] =
 class Marketplace:
     """The input tables, each checked against its declared schema when it is first used.
 
-    Events and their text lines lie in one store; the shop list and its edits may lie in another. For
-    `parse_text` see `schemas.conform`. A stream takes at most `files_per_batch` files at a time.
+    Events and their text lines lie in one store; the shop list and its edits may lie in another. `stored_as`
+    maps an input to another table, such as 'user_pay' to the 'kept_payments' of an earlier job. For `parse_text`
+    see `schemas.conform`. A stream takes at most `files_per_batch` files at a time.
     """
 
     event_store: Store
     shop_store: Store | None = None
+    stored_as: Mapping[str, str] = field(default_factory=dict)
     parse_text: bool = False
     files_per_batch: int = FILES_PER_BATCH
     period: tuple[date, date] | None = None
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.stored_as) - set(_INPUTS):
+            raise schemas.InputError(f"{min(unknown)}: no such input; the inputs are {', '.join(_INPUTS)}")
+
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Marketplace:
         return source if isinstance(source, cls) else cls(open_store(spark, source))
@@ -114,11 +123,11 @@ class Marketplace:
         """An event table as a stream of its files, with the same checks as a batch read."""
         if not isinstance(self.event_store, FolderStore):
             raise ValueError("streams are read from a folder of files")
-        rows = self.event_store.stream(table, schema, self.files_per_batch)
+        rows = self.event_store.stream(self.stored_as.get(table, table), schema, self.files_per_batch)
         return schemas.conform(rows, schema, table, self.parse_text)
 
     def _read(self, store: Store, table: str, schema: StructType) -> DataFrame:
-        stored = store.read(table, schema)
+        stored = store.read(self.stored_as.get(table, table), schema)
         period = self.period if "time_stamp" in schema.names else None
         if period and schemas.EVENT_MONTH in stored.columns:
             stored = stored.where(F.col(schemas.EVENT_MONTH).between(*(f"{day:%Y-%m}" for day in period)))
