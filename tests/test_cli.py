@@ -1,7 +1,9 @@
 """The command line hands stores and typed options to the jobs."""
 
+import re
 from datetime import date
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
@@ -41,6 +43,11 @@ def test_every_job_explains_itself(capsys):
     assert all(job in parser.format_help() for job in cli.JOBS)
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)$", catalogue, re.MULTILINE) == list(cli.JOBS)
+
+
 def test_the_result_of_a_query_is_published_under_its_name(spark, awkward, tmp_path):
     words = ("one_shop_views", "--source", awkward, "--target", tmp_path, "--shop-id", 5, "--mode", "error")
     cli.run(spark, parse(*words))

@@ -7,13 +7,15 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, assert_matches_definition, rows_of
+from tests.support import NO_BROADCAST, assert_matches_definition, event, rows_of, shop
 from tillwise.jobs import audience, loading, popularity, quality, reports
-from tillwise.operators import turnover, views
+from tillwise.operators import turnover
 from tillwise.plans.stages import Stage
 from tillwise.sources.catalog import CatalogStore
 from tillwise.sources.marketplace import Marketplace
+from tillwise.sources.stores import FolderStore
 
 
 @pytest.fixture
@@ -34,9 +36,35 @@ def test_the_turnover_leaders_take_one_scan_of_two_columns_and_no_sort(spark, sa
     assert "TakeOrderedAndProject" in plan and "Sort " not in plan
 
 
-def test_all_three_view_tables_come_from_one_scan(spark, sample, plan_of):
-    data = Marketplace.open(spark, sample)
-    assert plan_of(views.views_by_label(data.views, data.shops)).count("user_view") == 1
+class CountingStore(FolderStore):
+    """Counts the event rows that are read from it."""
+
+    def __init__(self, spark, path):
+        super().__init__(spark, path)
+        self.rows_read = {table: spark.sparkContext.accumulator(0) for table in ("user_pay", "user_view")}
+
+    def read(self, name, schema=None):
+        rows, counter = super().read(name, schema), self.rows_read.get(name)
+        if counter is None:
+            return rows
+        return rows.where(F.udf(lambda _: counter.add(1) is None, "boolean")("load_date"))
+
+
+@pytest.mark.parametrize(
+    "report, payment_scans, view_scans",
+    [
+        (reports.daily_turnover_top_ten, 1, 0),
+        (reports.popular_shops_top_five, 1, 0),
+        (reports.october_retention_top_three, 2, 1),
+        (reports.shop_view_calendar, 0, 1),
+        (reports.most_viewed_shop_profile, 1, 1),
+    ],
+)
+def test_how_often_a_report_reads_the_events(spark, tables, report, payment_scans, view_scans):
+    one_event = [event(1, 1, "2016-10-01")]
+    store = CountingStore(spark, tables(shop_info=[shop(1)], user_pay=one_event, user_view=one_event))
+    assert report(spark, store).count() > 0
+    assert [counter.value for counter in store.rows_read.values()] == [payment_scans, view_scans]
 
 
 def test_the_chosen_shop_and_period_reach_the_scan(spark, sample, plan_of):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, exact_page_rank, rows_of
 from tillwise.plans import graphs
-from tillwise.plans.joins import fits_broadcast, lookup, prune_early
+from tillwise.plans.joins import fits_broadcast, lookup, lookup_summed, prune_early
 from tillwise.plans.ranking import best_first, with_running_totals
 from tillwise.plans.timeline import repeated, with_previous
 
@@ -37,6 +37,16 @@ def test_a_salted_lookup_equals_the_join_and_is_even(spark, settings, skewed, ho
     assert largest_task_share(found) < 0.3
 
 
+@pytest.mark.parametrize("changed, joined_rows", [({}, 8000), (NO_BROADCAST, 302)])
+def test_rows_are_summed_ahead_of_a_join_that_shuffles(spark, settings, skewed, changed, joined_rows):
+    settings(changed)
+    table = spark.range(200).selectExpr("id AS key", "id % 3 AS kind")
+    found = lookup_summed(skewed, table, "key", ["id"], "left")
+    expected = skewed.join(table, "key", "left")
+    assert rows_of(found.groupBy("kind").sum("id")) == rows_of(expected.groupBy("kind").sum("id"))
+    assert found.count() == joined_rows
+
+
 def test_only_a_table_within_the_threshold_prunes_early(spark, settings, skewed):
     table = spark.range(1, 1000).toDF("key")
     assert fits_broadcast(table) and prune_early(skewed, table, "key").count() < 2000

@@ -46,24 +46,22 @@ def period_starts(day: Column | str) -> dict[str, Column]:
     return {"day": F.to_date(day), "week": F.trunc(day, "week"), "month": month_start(day)}
 
 
-def period_labels(day: Column | str) -> dict[str, Column]:
-    """The short labels of the published view tables: '2016-9', '2016-53' and '10-3'; '' for null.
+def label_parts(day: Column | str) -> dict[str, tuple[Column, Column]]:
+    """The two numbers in the short labels of the published view tables, such as '2016-9', '2016-53' and '10-3'.
 
-    They are unpadded, the week label joins the calendar year with the ISO week, and the day label has no
-    year. Use `period_starts` for keys that sort and keep years apart.
+    The week label joins the calendar year with the ISO week, and the day label has no year. Use `period_starts`
+    for keys that sort and keep years apart.
     """
     return {
-        "month": F.concat_ws("-", F.year(day), F.month(day)),
-        "week": F.concat_ws("-", F.year(day), F.weekofyear(day)),
-        "day": F.concat_ws("-", F.month(day), F.dayofmonth(day)),
+        "month": (F.year(day), F.month(day)),
+        "week": (F.year(day), F.weekofyear(day)),
+        "day": (F.month(day), F.dayofmonth(day)),
     }
 
 
 def each_grain(periods: Mapping[str, Column], name: str) -> Column:
     """Repeat a row for each of `periods`, with the columns `grain` and `name`."""
-    return F.inline(
-        F.array([F.struct(F.lit(grain).alias("grain"), key.alias(name)) for grain, key in periods.items()])
-    )
+    return F.inline(F.array([F.struct(F.lit(grain).alias("grain"), key.alias(name)) for grain, key in periods.items()]))
 
 
 def time_slot(time: Column, width: timedelta) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import prices, shop_list
-from tillwise.operators.ledger import TurnoverLedger
 from tillwise.sources.marketplace import Address, Marketplace, Source, open_store
 from tillwise.sources.stores import FolderStore
+from tillwise.streaming.ledger import TurnoverLedger
 
 
 def incremental_turnover_refresh(

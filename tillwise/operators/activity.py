@@ -8,7 +8,7 @@ from tillwise.functions.measures import sum_or_zero, sums, turnover
 from tillwise.functions.parsing import city_number
 from tillwise.operators.events import both_kinds, dated, listed, shop_counts
 from tillwise.operators.spend import user_payments
-from tillwise.plans.joins import lookup
+from tillwise.plans.joins import lookup, lookup_summed
 
 
 def shop_days(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
@@ -59,10 +59,10 @@ def city_category_totals(payments: DataFrame, views: DataFrame, shops: DataFrame
 def weekday_hour_profile(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
     """Per category and hour of the week (Monday is 1): payments, views, and their shares of the category's."""
     hour_of_week = [(F.weekday("time_stamp") + 1).alias("day_of_week"), F.hour("time_stamp").alias("hour_of_day")]
-    counts = sums("payments", "views")
-    per_shop = dated(both_kinds(payments, views)).groupBy("shop_id", *hour_of_week).agg(*counts)
-    placed = listed(per_shop, shops, "cate_3_code")
-    per_category = placed.groupBy("cate_3_code", "day_of_week", "hour_of_day").agg(*counts)
+    counts = ["payments", "views"]
+    events = dated(both_kinds(payments, views)).select("shop_id", *hour_of_week, *counts)
+    placed = lookup_summed(events, shops.select("shop_id", "cate_3_code"), "shop_id", counts)
+    per_category = placed.groupBy("cate_3_code", "day_of_week", "hour_of_day").agg(*sums(*counts))
     week = Window.partitionBy("cate_3_code")
     return per_category.select(
         "*",

@@ -1,7 +1,7 @@
 """Selections and first aggregates of the two event tables, on which the other operators build.
 
-Events are always aggregated before they meet the shop list. Aggregates with at most a row per shop and date
-are joined directly. Finer ones can still be dominated by one shop and go through `plans.joins.lookup`.
+Events are aggregated before they are shuffled to meet the shop list. Aggregates with at most a row per shop and
+date are joined directly. Finer ones can still be dominated by one shop and go through `plans.joins.lookup`.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import dated_between, event_date
-from tillwise.functions.measures import sum_or_zero, turnover
+from tillwise.functions.measures import sum_or_zero, sums, turnover
 from tillwise.operators.events import EVENT_KEY, IDENTIFIABLE, both_kinds, by_source, dated, identifiable, listed
-from tillwise.plans.joins import prune_early
+from tillwise.plans.joins import lookup_summed, prune_early
 from tillwise.plans.timeline import repeated, with_previous
 
 
@@ -18,12 +18,13 @@ def load_audit(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataF
     Of equal identifiable rows, one in the earliest load is the original; each other is a repeat in its load.
     """
     events, load = by_source(payments, views), ["source", "load_date"]
-    per_shop = events.groupBy(*load, "shop_id").agg(
-        F.count("*").alias("sent"),
-        F.count("user_id").alias("with_user"),
-        F.count("time_stamp").alias("with_time"),
-        F.count_if(F.expr(IDENTIFIABLE)).alias("complete"),
-    )
+    tallies = {
+        "sent": "true",
+        "with_user": "user_id IS NOT NULL",
+        "with_time": "time_stamp IS NOT NULL",
+        "complete": IDENTIFIABLE,
+    }
+    tallied = events.selectExpr(*load, "shop_id", *(f"IF({holds}, 1, 0) AS {name}" for name, holds in tallies.items()))
     prices = shops.selectExpr("shop_id", "coalesce(per_pay > 0, false) AS is_priced")
     counted = {
         "row_count": "sent",
@@ -34,7 +35,7 @@ def load_audit(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataF
         "unpriced": "IF(NOT is_priced, sent, 0)",
     }
     faults = (
-        per_shop.join(prices, "shop_id", "left")
+        lookup_summed(tallied, prices, "shop_id", list(tallies), "left")
         .groupBy(load)
         .agg(F.sum("complete").alias("complete"), *(F.sum(F.expr(rows)).alias(name) for name, rows in counted.items()))
     )
@@ -54,8 +55,7 @@ def unlisted_shops(payments: DataFrame, views: DataFrame, shops: DataFrame, chan
     """Shop ids that have events but are not in the shop list, and whether any edit mentions them."""
     events = prune_early(both_kinds(payments, views).where("shop_id IS NOT NULL"), shops, "shop_id", "left_anti")
     per_shop = events.groupBy("shop_id").agg(
-        F.sum("payments").alias("payments"),
-        F.sum("views").alias("views"),
+        *sums("payments", "views"),
         F.count_distinct("user_id").alias("users"),
         F.min("time_stamp").alias("first_seen"),
         F.max("time_stamp").alias("last_seen"),

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import event_date, month_start
 from tillwise.functions.measures import turnover
-from tillwise.operators.events import dated, listed
+from tillwise.operators.events import daily_counts, dated, listed
+from tillwise.plans.joins import prune_early
 from tillwise.plans.ranking import best_first, with_places
+from tillwise.plans.stages import materialize
 
 
 def monthly_payments(payments: DataFrame, shops: DataFrame) -> DataFrame:
@@ -98,23 +100,23 @@ def payment_spikes(
 ) -> DataFrame:
     """Days with at least `min_payments` and more than `factor` times the shop's mean of the days before.
 
-    A shop is judged only once it has been trading for the whole of `baseline_days`.
+    A shop is judged only once it has been trading for the whole of `baseline_days`. Spikes are rare, so their
+    distinct payers are counted afterwards, from the payments of just those days.
     """
-    daily = (
-        dated(payments)
-        .groupBy("shop_id", event_date().alias("pay_date"))
-        .agg(F.count("*").alias("payments"), F.count_distinct("user_id").alias("payers"))
-    )
+    daily = daily_counts(dated(payments), "payments", "pay_date")
     own_days = Window.partitionBy("shop_id").orderBy(F.unix_date("pay_date"))
     judged = listed(daily, shops).select(
         "*",
         F.coalesce(F.sum("payments").over(own_days.rangeBetween(-baseline_days, -1)), F.lit(0)).alias("before"),
         F.datediff("pay_date", F.min("pay_date").over(own_days)).alias("age"),
     )
-    spikes = judged.where(
-        (F.col("payments") >= min_payments)
-        & (F.col("payments") * baseline_days > F.col("before") * factor)
-        & (F.col("age") >= baseline_days)
-    )
+    is_high = (F.col("payments") >= min_payments) & (F.col("payments") * baseline_days > F.col("before") * factor)
+    spikes = materialize(judged.where(is_high & (F.col("age") >= baseline_days)))
+
+    day = ["shop_id", "pay_date"]
+    on_those_days = prune_early(dated(payments).withColumn("pay_date", event_date()), spikes, day)
+    payers = on_those_days.groupBy(day).agg(F.count_distinct("user_id").alias("payers"))
     baseline = F.col("before") / baseline_days
-    return spikes.select(*daily.columns, baseline.alias("baseline"), F.try_divide("payments", baseline).alias("ratio"))
+    return spikes.join(payers, day).select(
+        *day, "payments", "payers", baseline.alias("baseline"), F.try_divide("payments", baseline).alias("ratio")
+    )

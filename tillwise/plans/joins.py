@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.measures import sums
+
 Keys = str | Sequence[str]
 
 # Salts land in partitions at random, so it takes several per partition to fill them evenly.
@@ -40,6 +42,18 @@ def lookup(
     return salted_join(rows, table, on, hot_keys(rows if traffic is None else traffic, on), how)
 
 
+def lookup_summed(
+    rows: DataFrame, table: DataFrame, on: Keys, amounts: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` whose `amounts` are about to be summed, and whose other columns have few values per key.
+
+    If the join needs a shuffle, rows that differ only in their amounts are summed first, which leaves no key hot.
+    """
+    if not fits_broadcast(table):
+        rows = rows.groupBy([name for name in rows.columns if name not in amounts]).agg(*sums(*amounts))
+    return rows.join(table, _names(on), how)
+
+
 def hot_keys(rows: DataFrame, on: Keys) -> DataFrame:
     """The busiest keys, each with a number of `_salts` in proportion to its share of the rows.
 

@@ -7,6 +7,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds classes to its session, and a class loader per session slows down compiling generated code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Loops, streams and reports that run side by side reuse more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Small partitions are merged ahead of a cache too, so that what is written from it has fewer files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams keep their state on disk, where it can outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

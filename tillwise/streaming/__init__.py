@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep stored tables current.
+"""Keeping stored tables current, from daily loads and with Structured Streaming.
 
 Rows arrive weeks late and all of them count, so no watermark may drop any. State that is small, or bounded
 by a period, lives in Spark's state store. State that grows with the events lives in partitioned tables, of

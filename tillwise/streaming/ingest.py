@@ -7,6 +7,7 @@ from tillwise.functions.calendar import month_number
 from tillwise.functions.measures import sums
 from tillwise.operators.events import EVENT_KEY, IDENTIFIABLE, distinct_events
 from tillwise.operators.lines import FEED_TABLES, QUARANTINE, file_tally, parse_lines, route_lines
+from tillwise.plans.joins import prune_early
 from tillwise.plans.stages import cached, side_by_side
 from tillwise.sources.versioned import Delivery
 from tillwise.streaming.runner import StreamRunner
@@ -36,7 +37,7 @@ def unique_payments(payments: DataFrame, runner: StreamRunner) -> DataFrame:
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         # A copy has the time of its original, so only the months of this batch need to be searched.
-        known = unique.read_around(batch.select(EVENT_KEY))
+        known = prune_early(unique.read_around(batch.select(EVENT_KEY)), batch, EVENT_KEY)
         unique.append(distinct_events(batch).join(known, EVENT_KEY, "left_anti"), delivery)
         quarantine.append(batch.where(f"NOT ({IDENTIFIABLE})"), delivery)
 

@@ -9,7 +9,7 @@ from tillwise.functions.calendar import event_date, month_number
 from tillwise.functions.measures import sum_or_zero, sums, turnover
 from tillwise.operators.events import dated, listed
 from tillwise.operators.turnover import activity_blocks, block_totals, daily_turnover_of_totals
-from tillwise.plans.joins import lookup
+from tillwise.plans.joins import lookup, lookup_summed
 from tillwise.plans.ranking import best_first, top
 from tillwise.sources.versioned import Delivery
 from tillwise.streaming.runner import StreamRunner
@@ -57,20 +57,20 @@ def city_windows(
 ) -> DataFrame:
     """Keep payments and turnover per `city_number` of `shops` in sliding windows of time.
 
-    Payments are added up per shop and then per city for each slide, and only those sums are repeated for the
-    windows that cover them.
+    Payments are added up per city and slide, and only those sums are repeated for the windows that cover them.
     """
     if length % slide:
         raise ValueError("a window must be a whole number of slides long")
     windows = runner.store.table("city_turnover_windows", month_number("window_start"))
     length_text, slide_text = (f"{int(span.total_seconds())} seconds" for span in (length, slide))
+    slide_start = F.window("time_stamp", slide_text).start
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
-        per_shop = batch.groupBy("shop_id", F.window("time_stamp", slide_text).start.alias("slide")).count()
+        slides = batch.select("shop_id", slide_start.alias("slide"), F.lit(1).alias("paid"))
         per_city = (
-            listed(per_shop, shops, "city_number", "per_pay")
+            lookup_summed(slides, shops.select("shop_id", "city_number", "per_pay"), "shop_id", ["paid"])
             .groupBy("city_number", "slide")
-            .agg(F.sum("count").alias("payments"), sum_or_zero(turnover("count")).alias("turnover"))
+            .agg(F.sum("paid").alias("payments"), sum_or_zero(turnover("paid")).alias("turnover"))
         )
         covering = per_city.withColumn("window", F.window("slide", length_text, slide_text)).selectExpr(
             "city_number", "window.start AS window_start", "window.end AS window_end", "payments", "turnover"
