@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        _add_store_options(command, _stores_tables(job))
+        _add_common_options(command, _stores_tables(job))
         for parameter in _options(job):
             _add_job_option(command, parameter)
     return parser
@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillwise").setLevel(logging.INFO)
     addresses = (arguments.source, arguments.shops, arguments.target)
     uses_catalog = any(address.startswith("catalog:") for address in addresses if address)
-    spark = build_session(f"tillwise {arguments.job}", hive=uses_catalog)
+    spark = build_session(f"tillwise {arguments.job}", hive=uses_catalog, **dict(arguments.conf))
     try:
         run(spark, arguments)
     except (InputError, TableExistsError) as refusal:
@@ -83,8 +83,9 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def _add_store_options(command: argparse.ArgumentParser, stores_tables: bool) -> None:
-    add = command.add_argument_group("stores", "An address is a folder, catalog:<database> or jdbc:<url>.").add_argument
+def _add_common_options(command: argparse.ArgumentParser, stores_tables: bool) -> None:
+    group = command.add_argument_group("common options", "An address is a folder, catalog:<database> or jdbc:<url>.")
+    add = group.add_argument
     add_settings = partial(add, type=_setting, action="append", default=[], metavar="KEY=VALUE")
     add("--source", required=True, metavar="ADDRESS", help="where the event tables lie")
     add("--shops", metavar="ADDRESS", help="where the shop list lies, if not in the source")
@@ -101,6 +102,7 @@ def _add_store_options(command: argparse.ArgumentParser, stores_tables: bool) ->
     add("--target-db-user", help="user for a JDBC target, if different")
     add("--target-db-password", help="password for a JDBC target, if different")
     add_settings("--db-option", help="for Spark's JDBC source")
+    add_settings("--conf", help="a Spark setting, in place of the library's own")
     add("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.jobs.defaults import FAST_FOOD, LARGE_CITIES, MILK_TEA
 from tillwise.operators import popularity, shop_list, spend
-from tillwise.plans.stages import cached, side_by_side
+from tillwise.plans.stages import materialize, side_by_side
 from tillwise.sources.marketplace import Address, Marketplace, Source, open_store
 
 
@@ -41,12 +41,12 @@ def popular_shops_per_category(
     data, store = Marketplace.open(spark, source), open_store(spark, target)
     field = shop_list.segment(data.checked_shops, cities, categories)
     ranked = popularity.most_popular(data.payments, field, n, within=["cate_3_code"])
-    with cached(ranked.select("cate_3_code", "place", "shop_id", "city_name", "cate_3_name", "popularity")) as best:
+    best = materialize(ranked.select("cate_3_code", "place", "shop_id", "city_name", "cate_3_name", "popularity"))
 
-        def publish(category: int) -> DataFrame:
-            return store.publish(f"popular_shops_{category}", best.where(F.col("cate_3_code") == category))
+    def publish(category: int) -> DataFrame:
+        return store.publish(f"popular_shops_{category}", best.where(F.col("cate_3_code") == category))
 
-        return reduce(DataFrame.union, side_by_side(spark, publish, sorted(set(categories))))
+    return reduce(DataFrame.union, side_by_side(spark, publish, sorted(set(categories))))
 
 
 def popular_shops_per_city(spark: SparkSession, source: Source, *, n: int = 5) -> DataFrame:

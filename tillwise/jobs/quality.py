@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.defaults import OCTOBER_FIRST, OCTOBER_LAST
 from tillwise.operators import quality
-from tillwise.plans.stages import cached, side_by_side
+from tillwise.plans.stages import materialize, side_by_side
 from tillwise.sources.marketplace import Address, Marketplace, Source, open_store
 
 
@@ -41,7 +41,7 @@ def double_payment_removal(
 ) -> DataFrame:
     """Split the payments into `kept_payments` and `double_payments`, and show what the doubles add per shop."""
     data, store = Marketplace.open(spark, source), open_store(spark, target)
-    with cached(quality.judge_doubles(data.loaded_payments, timedelta(seconds=within_seconds))) as judged:
-        tables = zip(("kept_payments", "double_payments"), quality.split_doubles(data.loaded_payments, judged))
-        kept, doubles = side_by_side(spark, lambda table: store.publish(*table), tables)
+    judged = materialize(quality.judge_doubles(data.loaded_payments, timedelta(seconds=within_seconds)))
+    tables = zip(("kept_payments", "double_payments"), quality.split_doubles(data.loaded_payments, judged))
+    kept, doubles = side_by_side(spark, lambda table: store.publish(*table), tables)
     return quality.double_payment_excess(kept, doubles, data.shops)

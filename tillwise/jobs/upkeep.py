@@ -27,7 +27,7 @@ def incremental_turnover_refresh(
     """
     data = Marketplace.open(spark, source)
     ledger = TurnoverLedger(open_store(spark, target, FolderStore), data.checked_shops)
-    newest = data.loaded_payments.agg(F.max("load_date")).first()[0] or date.min
+    newest = ledger.unapplied(data.loaded_payments).agg(F.max("load_date")).first()[0] or date.min
     for last_load in sorted({*(cut for cut in cut_after if cut < newest), newest}):
         ledger.apply_loads(data.loaded_payments, last_load)
     return ledger.read()

@@ -105,7 +105,8 @@ def payment_spikes(
     """
     daily = daily_counts(dated(payments), "payments", "pay_date")
     own_days = Window.partitionBy("shop_id").orderBy(F.unix_date("pay_date"))
-    judged = listed(daily, shops).select(
+    ever_busy = listed(daily.where(F.col("payments") >= min_payments).select("shop_id").distinct(), shops)
+    judged = listed(daily, ever_busy).select(
         "*",
         F.coalesce(F.sum("payments").over(own_days.rangeBetween(-baseline_days, -1)), F.lit(0)).alias("before"),
         F.datediff("pay_date", F.min("pay_date").over(own_days)).alias("age"),

@@ -55,16 +55,14 @@ def lookup_summed(
 
 
 def hot_keys(rows: DataFrame, on: Keys) -> DataFrame:
-    """The busiest keys, each with a number of `_salts` in proportion to its share of the rows.
+    """The keys that need more than one salt, each with `_salts` in proportion to its share of the rows.
 
-    There are as many as there are shuffle partitions, so any other key has less than a partition's fair share.
+    Their shares add up to at most 1, so there are fewer of them than there are salts, however large the data.
     """
-    keys, partitions = _names(on), shuffle_partitions(rows)
+    keys, all_salts = _names(on), shuffle_partitions(rows) * _SALTS_PER_PARTITION
     counts = rows.groupBy(keys).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    busiest = counts.orderBy(F.desc("_rows"), *keys).limit(partitions)
-    salts = F.ceil(F.col("_rows") / total * (partitions * _SALTS_PER_PARTITION))
-    return busiest.select(*keys, salts.alias("_salts"))
+    salts = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * all_salts)
+    return counts.select(*keys, salts.alias("_salts")).where("_salts > 1").limit(all_salts)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Keys, hot: DataFrame, how: str = "inner") -> DataFrame:

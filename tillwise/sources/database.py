@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from tillwise.plans.stages import materialize_measured
 from tillwise.sources.schemas import InputError
 from tillwise.sources.stores import Store
 
-# Ids of one range read; a table with fewer is not worth a second connection.
-_IDS_PER_CONNECTION = 1000
+# A range with no more rows than this is not worth splitting over two connections.
+_ROWS_PER_CONNECTION = 1000
 _STAGING_ATTEMPTS = 3
 
 
@@ -61,11 +61,8 @@ class DatabaseStore(Store):
             elif about.storesLowerCaseIdentifiers():
                 name = name.lower()
             pattern = _plain(name).replace("_", about.getSearchStringEscape() + "_")
-            found = about.getTables(connection.getCatalog(), connection.getSchema(), pattern, None)
-            try:
+            with closing(about.getTables(connection.getCatalog(), connection.getSchema(), pattern, None)) as found:
                 return found.next()
-            finally:
-                found.close()
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         if not self.exists(name):
@@ -75,14 +72,33 @@ class DatabaseStore(Store):
         if key is None or not isinstance(key.dataType, IntegralType):
             return whole
         (column,) = self._quoted([key.name])
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}"
-        lowest, highest = self._load(query=bounds).first()
-        if lowest is None:
+        cuts = self._range_starts(name, column)[1:]
+        if not cuts:
             return whole
-        ranges = min(self._connections, (highest - lowest) // _IDS_PER_CONNECTION + 1)
-        return self._load(
-            dbtable=name, partitionColumn=key.name, lowerBound=lowest, upperBound=highest, numPartitions=ranges
-        )
+        ranges = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        ranges += [f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"]
+        parts = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=self._options)
+        return parts.coalesce(self._connections)
+
+    def _range_starts(self, name: str, column: str) -> list[int]:
+        """Halve the table's ids until no range has more than a connection's share, however unevenly they lie."""
+        with self._connection() as connection:
+
+            def measure(condition: str) -> list[int]:
+                query = f"SELECT COUNT(*), MIN({column}), MAX({column}) FROM {name} WHERE {column} {condition}"
+                with closing(connection.createStatement().executeQuery(query)) as answer:
+                    answer.next()
+                    return [answer.getLong(position) for position in (1, 2, 3)]
+
+            def starts(rows: int, lowest: int, highest: int) -> list[int]:
+                if rows <= max(_ROWS_PER_CONNECTION, total / self._connections) or lowest == highest:
+                    return [lowest] if rows else []
+                middle = (lowest + highest) // 2
+                halves = (f"BETWEEN {lowest} AND {middle}", f"BETWEEN {middle + 1} AND {highest}")
+                return [start for half in halves for start in starts(*measure(half))]
+
+            total, *bounds = measure("IS NOT NULL")
+            return starts(total, *bounds)
 
     def _write(self, name: str, rows: DataFrame, keep_old: bool) -> None:
         staging = f"{_plain(name)}_{uuid.uuid4().hex[:12]}"
@@ -138,22 +154,16 @@ class DatabaseStore(Store):
                 connection.rollback()
                 raise
 
-    @contextmanager
-    def _connection(self) -> Iterator:
+    def _connection(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self._options.items():
-            properties.setProperty(key, str(value))
-        if "driver" in self._options:
-            # A class that came with `--jars` is known to Spark's class loader only.
-            loader = java.lang.Thread.currentThread().getContextClassLoader()
-            connection = loader.loadClass(self._options["driver"]).newInstance().connect(self.url, properties)
-        else:
-            connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield connection
-        finally:
-            connection.close()
+            properties.setProperty(key, value)
+        if "driver" not in self._options:
+            return closing(java.sql.DriverManager.getConnection(self.url, properties))
+        # A class that came with `--jars` is known to Spark's class loader only.
+        loader = java.lang.Thread.currentThread().getContextClassLoader()
+        return closing(loader.loadClass(self._options["driver"]).newInstance().connect(self.url, properties))
 
 
 def _plain(identifier: str) -> str:

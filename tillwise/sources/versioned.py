@@ -34,12 +34,13 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a table: the subfolders of each partition, and each sender's latest delivery."""
+    """One version of a table: each partition's subfolders, each sender's latest delivery, and what is `new`."""
 
     version: int = 0
     schema: dict | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
+    new: list[str] = field(default_factory=list)
 
     @property
     def note(self) -> str:
@@ -90,14 +91,13 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None, schema: StructType | str | None = None) -> DataFrame:
         """The current rows, of some partitions or all. Given a `schema`, an absent table reads as empty."""
-        commit, spark = self._latest(), self._folder.spark
-        if commit.schema is not None:
-            schema = StructType.fromJson(commit.schema)
-        elif schema is None:
-            raise FileNotFoundError(f"no table at {self._folder.path}")
-        paths = [(self._folder / subfolder).path for subfolder in commit.subfolders(partitions)]
-        # The limit tells Spark that there are no rows, so that it drops the joins with them.
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+        commit = self._latest()
+        return self._scan(commit, commit.subfolders(partitions), schema)
+
+    def read_last_written(self) -> DataFrame:
+        """The rows that the latest change wrote, which may include older ones that it moved."""
+        commit = self._latest()
+        return self._scan(commit, commit.new)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into. An absent table reads as none of `rows`."""
@@ -114,9 +114,10 @@ class VersionedTable:
         kept = {label: subfolders for label, subfolders in old.partitions.items() if label not in replaced}
         if kept and StructType.fromJson(old.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"the new rows do not have the columns of {self._folder.path}")
-        added = {label: [*kept.get(label, []), subfolder] for label, subfolder in self._write(rows).items()}
+        written = self._write(rows)
+        added = {label: [*kept.get(label, []), subfolder] for label, subfolder in written.items()}
         applied = old.applied if delivery is None else old.applied | {delivery.sender: delivery.number}
-        new = _Commit(old.version + 1, rows.schema.jsonValue(), kept | added, applied)
+        new = _Commit(old.version + 1, rows.schema.jsonValue(), kept | added, applied, list(written.values()))
         self._written.append(self._commits.write_note(new.note, json.dumps(asdict(new))))
         log.info("%s is at version %d", self._folder.path, new.version)
         self._remove_unused(old, new)
@@ -141,6 +142,15 @@ class VersionedTable:
         notes = self._commits.names()
         return _Commit(**json.loads(self._commits.read_note(notes[-1]))) if notes else _Commit()
 
+    def _scan(self, commit: _Commit, subfolders: list[str], schema: StructType | str | None = None) -> DataFrame:
+        if commit.schema is not None:
+            schema = StructType.fromJson(commit.schema)
+        elif schema is None:
+            raise FileNotFoundError(f"no table at {self._folder.path}")
+        spark, paths = self._folder.spark, [(self._folder / subfolder).path for subfolder in subfolders]
+        # The limit tells Spark that there are no rows, so that it drops the joins with them.
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new subfolder and return each partition's path below the table's folder."""
         output = self._folder.fresh("rows")

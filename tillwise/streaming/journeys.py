@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import dated_between, month_number, time_slot
+from tillwise.functions.calendar import dated_between, event_date, month_number, time_slot
 from tillwise.functions.measures import sums
 from tillwise.operators.browsing import attribute_payments
-from tillwise.operators.events import both_kinds, dated, identifiable, listed, user_days
+from tillwise.operators.events import both_kinds, dated, identifiable, listed
 from tillwise.operators.retention import with_retention_rates
 from tillwise.plans.joins import lookup
 from tillwise.plans.timeline import joined_spans
@@ -72,13 +72,11 @@ def _session_partition(start: str, end: str, gap: timedelta) -> Column:
 
 
 def _join_sessions(parts: DataFrame, gap: timedelta) -> DataFrame:
-    slotted = parts.groupBy("user_id", time_slot(F.col("first"), gap).alias("slot"), "shop_id").agg(
-        F.sum("views").alias("views")
-    )
+    slotted = parts.groupBy("user_id", time_slot(F.col("first"), gap).alias("slot"), "shop_id").agg(*sums("views"))
     return (
         slotted.join(joined_spans(parts, "user_id", gap), ["user_id", "slot"])
         .groupBy("user_id", F.col("span_start").alias("first"), F.col("span_end").alias("last"), "shop_id")
-        .agg(F.sum("views").alias("views"))
+        .agg(*sums("views"))
     )
 
 
@@ -106,7 +104,8 @@ def viewer_retention(
         totals = listed(counts.groupBy("shop_id", "event_date").agg(*sums("retained_users")), shops)
         rates = with_retention_rates(totals, base_day).withColumnRenamed("event_date", "view_date")
         retention.replace(rates, delivery=delivery)
-        visits.append(new_visits, delivery)
+        visits.append(new_visits.hint("rebalance"), delivery)
 
-    runner.run_stateful("viewer_retention", user_days(views.where(dated_between(base_day, last_day))), step, "append")
+    in_period = identifiable(views).where(dated_between(base_day, last_day))
+    runner.run_distinct("viewer_retention", in_period.select(*pair, event_date().alias("event_date")), step)
     return retention.read()

@@ -34,16 +34,17 @@ class TurnoverLedger:
         """Per listed shop and `pay_date`: `payments`, `payers`, `turnover` and the `last_load` that added to it."""
         return self._days.read()
 
+    def unapplied(self, payments: DataFrame) -> DataFrame:
+        """Those of `payments` that were loaded after the last applied load."""
+        return payments.where(_after("load_date", self._payers.last_applied(_SENDER)))
+
     def apply_loads(self, payments: DataFrame, last_load: date) -> None:
-        """Merge those of `payments` that were loaded after the last applied load, up to `last_load`."""
-        noted = self._payers.last_applied(_SENDER)
-        if noted is None or noted < last_load.toordinal():
-            due = payments.where(_after("load_date", noted) & (F.col("load_date") <= last_load.isoformat()))
-            noted = last_load.toordinal()
-            self._add_payers(due, Delivery(_SENDER, noted))
-        merged = self._days.last_applied(_SENDER)
-        if merged != noted:
-            self._merge_days(self._payers.read().where(_after("last_load", merged)), Delivery(_SENDER, noted))
+        """Merge the `unapplied` payments up to `last_load`, after finishing any delivery that was stopped."""
+        self._catch_up()
+        if (self._payers.last_applied(_SENDER) or 0) < last_load.toordinal():
+            due = self.unapplied(payments).where(F.col("load_date") <= last_load.isoformat())
+            self._add_payers(due, Delivery(_SENDER, last_load.toordinal()))
+            self._catch_up()
 
     def _add_payers(self, payments: DataFrame, delivery: Delivery) -> None:
         """Store a delivery's payments per user, shop and date, with whether that payer `is_new` to the day."""
@@ -55,13 +56,18 @@ class TurnoverLedger:
             counts, is_new = counts.join(known, _PAYER, "left"), is_new & F.col("known").isNull()
         self._payers.append(counts.select(*_PAYER, "payments", "last_load", is_new.alias("is_new")), delivery)
 
-    def _merge_days(self, payers: DataFrame, delivery: Delivery) -> None:
+    def _catch_up(self) -> None:
+        """Merge the payers' latest delivery into the turnover, unless that holds it already."""
+        noted, merged = self._payers.last_applied(_SENDER), self._days.last_applied(_SENDER)
+        if merged == noted:
+            return
+        payers = self._payers.read_last_written().where(_after("last_load", merged))
         latest = F.max("last_load").alias("last_load")
         per_day = payers.groupBy(_DAY).agg(*sums("payments"), F.count_if("is_new").alias("payers"), latest)
         added = listed(per_day, self._shops, "per_pay").select(
             *_DAY, "payments", "payers", turnover().alias("turnover"), "last_load"
         )
-        self._days.merge(added, _DAY, [*sums("payments", "payers", "turnover"), latest], delivery)
+        self._days.merge(added, _DAY, [*sums("payments", "payers", "turnover"), latest], Delivery(_SENDER, noted))
 
 
 def _after(load_date: str, delivery_number: int | None) -> Column:
