@@ -6,10 +6,12 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import SCHEMAS, assert_same_rows, at, event, exact, read_rows, rows_of, shop
 from tillwise.jobs import predictions, sql_definition
 from tillwise.jobs.registry import JOBS
+from tillwise.models import fitting
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -37,6 +39,15 @@ def test_empty_tables_give_an_empty_result(spark, empty, job):
     assert JOBS[job](spark, empty).collect() == []
 
 
+def test_merging_equal_examples_leaves_the_model_as_it_is(spark):
+    features = fitting.feature_columns({"size": "id % 7", "kind": "id % 2"})
+    examples = spark.range(2000).selectExpr("pmod(hash(id), 12) < 1 + id % 7 + id % 2 AS outcome", *features)
+    merged = fitting.merge_equal(examples, "outcome")
+    plain, weighted = (fitting.fit_probability(rows, "outcome") for rows in (examples, merged))
+    assert merged.count() == 28
+    assert merged.select(F.max(F.abs(plain - weighted))).first()[0] < 1e-5
+
+
 def test_forecast_beats_repeating_the_last_week(spark, source, sample):
     found = rows_of(predictions.forecast_shop_payments(spark, source))
     listed = {row[0] for row in read_rows(source, "shop_info")}

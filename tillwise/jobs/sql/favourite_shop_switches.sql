@@ -7,7 +7,8 @@ WITH favourites AS (
 ), moves AS (
   SELECT earlier.shop_id, later.shop_id AS next_id
   FROM favourites earlier
-  JOIN favourites later ON later.user_id = earlier.user_id AND later.month_start = earlier.month_start + INTERVAL 1 MONTH
+  JOIN favourites later ON later.user_id = earlier.user_id
+    AND later.month_start = earlier.month_start + INTERVAL 1 MONTH
 ), rivals AS (
   SELECT shop_id, next_id AS main_rival_id, count(*) AS taken
   FROM moves

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_start
-from tillwise.models.fitting import feature_columns, fit_probability
+from tillwise.models.fitting import feature_columns, fit_probability, merge_equal
 from tillwise.operators.events import both_kinds, dated
 from tillwise.plans.stages import materialize
 
@@ -57,7 +57,7 @@ def predict_churn(payments: DataFrame, views: DataFrame, month: date) -> DataFra
     """The `churn_probability` of each payer of `month`, learned from the outcomes known by its end."""
     month = month.replace(day=1)
     rows = materialize(payer_months(payments, views).where(F.col("month") <= month))
-    probability = fit_probability(rows.where(F.col("month") < month), "churned")
+    probability = fit_probability(merge_equal(rows.where(F.col("month") < month), "churned"), "churned")
     return rows.where(F.col("month") == month).select(
         "user_id", "pay_days", "churned", probability.alias("churn_probability")
     )

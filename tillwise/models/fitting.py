@@ -8,7 +8,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.measures import sum_or_zero
+from tillwise.plans.stages import materialize
+
 _FEATURE_PREFIX = "x_"
+_WEIGHT = "examples"
 
 
 def feature_columns(formulas: Mapping[str, str]) -> list[str]:
@@ -16,12 +20,18 @@ def feature_columns(formulas: Mapping[str, str]) -> list[str]:
     return [f"CAST({formula} AS double) AS {_FEATURE_PREFIX}{name}" for name, formula in formulas.items()]
 
 
+def merge_equal(examples: DataFrame, label: str) -> DataFrame:
+    """Equal examples as one weighted row. The model is the same, and with few feature values much cheaper to fit."""
+    return materialize(examples.groupBy(label, *_features(examples)).agg(F.count("*").alias(_WEIGHT)))
+
+
 def fit_probability(examples: DataFrame, label: str) -> Column:
     """The probability that the boolean `label` is true, by logistic regression on the feature columns.
 
     Unless both outcomes occur there is nothing to tell apart, and it is their smoothed overall rate.
     """
-    positives, count = examples.agg(F.count_if(label), F.count("*")).first()
+    weight = _weight(examples)
+    positives, count = examples.agg(sum_or_zero(F.when(F.col(label), weight)), sum_or_zero(weight)).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
     # Reweighted least squares needs only a handful of passes. The penalty is as strong as one example.
@@ -35,9 +45,18 @@ def fit_amount(examples: DataFrame, label: str, penalty: float) -> Column:
 
 
 def _linear_term(regression: Estimator, examples: DataFrame, label: str) -> Column:
-    features = [name for name in examples.columns if name.startswith(_FEATURE_PREFIX)]
+    features = _features(examples)
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    model = regression.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
+    rows = vectors.select("features", F.col(label).cast("double").alias("label"), _weight(examples).alias(_WEIGHT))
+    model = regression.setWeightCol(_WEIGHT).fit(rows)
     # Weights are cut to eight digits, so that the order in which tasks finished does not show in the scores.
     terms = [f"{weight:.7e} * {name}" for name, weight in zip(features, model.coefficients)]
     return F.expr(" + ".join([f"{model.intercept:.7e}", *terms]))
+
+
+def _features(examples: DataFrame) -> list[str]:
+    return [name for name in examples.columns if name.startswith(_FEATURE_PREFIX)]
+
+
+def _weight(examples: DataFrame) -> Column:
+    return F.col(_WEIGHT) if _WEIGHT in examples.columns else F.lit(1)
