@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import sums
@@ -12,6 +12,10 @@ Keys = str | Sequence[str]
 # Salts land in partitions at random, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
+# A Bloom filter has at most this many 64-bit words, which serves some ten million keys well.
+_FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -28,6 +32,28 @@ def prune_early(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left_se
     return rows.join(keys, _names(on), how) if fits_broadcast(keys) else rows
 
 
+def bloom_prune(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
+    """Keep the rows whose key is in `table`, and a few others, without shuffling them.
+
+    What is broadcast is a Bloom filter of bounded size. The more keys `table` has, the more other rows pass.
+    """
+    keys = _names(on)
+    word, bits = _filter_place([table[key].cast(rows.schema[key].dataType) for key in keys])
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _filter_place([F.col(key) for key in keys])
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _filter_place(keys: list[Column]) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key falls into, and the bits that it sets there."""
+    hashed, bits = F.xxhash64(*keys), F.lit(0).cast("long")
+    for index in range(_BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(_FILTER_WORDS)), bits
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", traffic: DataFrame | None = None
 ) -> DataFrame:

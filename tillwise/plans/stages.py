@@ -13,6 +13,8 @@ from tillwise.folders import OwnPath, workspace
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared workspace and read them back.
@@ -38,8 +40,7 @@ class Stage:
         files = workspace(rows.sparkSession).fresh("stage")
         rows.write.parquet(files.path)
         files.remove_at_exit()
-        if self._files is not None:
-            self._files.remove()
+        self.discard()
         self._files = files
         return rows.sparkSession.read.schema(rows.schema).parquet(files.path)
 
@@ -48,6 +49,33 @@ class Stage:
         kept = self.keep(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
         return kept, observation.get
 
+    def discard(self) -> None:
+        if self._files is not None:
+            self._files.remove()
+            self._files = None
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a `materialize` for results that only the block needs; their files go at its end.
+
+    Within the block, the shuffle files of a step are released as soon as the step has been written.
+    """
+    stages: list[Stage] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stages.append(stage := Stage())
+        return stage.keep(rows)
+
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield keep
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for stage in stages:
+            stage.discard()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
