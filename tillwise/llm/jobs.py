@@ -17,6 +17,7 @@ from tillwise.llm import bpe
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.documents import is_held_out, read_table
 from tillwise.llm.exact_dedup import exact_duplicates
+from tillwise.llm.extraction import extract_main_text
 from tillwise.llm.line_dedup import dedupe_lines
 from tillwise.llm.near_dedup import near_duplicates
 from tillwise.llm.quality import fit_quality, score_quality
@@ -38,6 +39,12 @@ def quality(spark: SparkSession, source: str) -> DataFrame:
     return _classified(spark, source, fit_quality, score_quality, GOOD_FROM)
 
 
+def html_extraction(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    extracted = extract_main_text(read_table(spark, source, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def exact_dedup(spark: SparkSession, source: str) -> DataFrame:
     """For every document, which of those with the same text stays."""
     return exact_duplicates(read_table(spark, source, "documents")).withColumnRenamed("digest", "text_sha256")
