@@ -158,7 +158,7 @@ def _all_candidates(
                 yield pa.record_batch(columns, [*_LINE, "earlier_key", "earlier_place"])
 
     partners = bloom_prune(entries, doubts, "token").withColumn("is_probe", F.lit(False))
-    members = keep(partners.union(doubts.withColumn("is_probe", F.lit(True))))
+    members = keep(partners.unionByName(doubts.withColumn("is_probe", F.lit(True))))
     tiles = tiled(members, "token", _LINE, F.lit(1), block)
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, _PAIR).distinct()
 
