@@ -22,6 +22,7 @@ from tillwise.llm.learning import fit_logistic, log_loss, sigmoid
 from tillwise.llm.words import binary_array, find_words, offsets_of, owners, ranges
 
 _DICTIONARY_BYTES = 1 << 14
+_SEGMENT_BYTES = 200
 _TRAINING_WINDOWS = 1 << 16
 _SLICE_BYTES = 1 << 21
 # zstandard stores a very short input as it is. This tail makes every window worth compressing.
@@ -30,8 +31,9 @@ _FILLER = b" " + bytes(24)
 _STEM_BYTES = range(4, 9)
 # The share of a telling window's occurrences that are expected in toxic documents.
 _PURITY = 0.9
-# The savings, in bytes, among which calibration chooses the one that makes a window a hit.
-_THRESHOLDS = range(1, 7)
+# The savings among which calibration chooses the one that makes a window a hit. One step more makes it a clear hit.
+_STEP = 0.05
+_THRESHOLDS = [round(_STEP * steps, 2) for steps in range(3, 13)]
 # A burst is the most hits within this many windows, so that a toxic passage shows in a long text too.
 _BURST_WINDOWS = 256
 _FOLDS = 4
@@ -63,11 +65,12 @@ class Dictionaries:
     ordinary: bytes = b""
 
     def savings(self, windows: Windows) -> np.ndarray:
-        """By how many bytes each window is shorter with the toxic dictionary than with the ordinary one."""
+        """The share of its compressed length that each window saves if the toxic dictionary replaces the other."""
         if not self.toxic:
-            return np.zeros(len(windows.codes), np.int64)
+            return np.zeros(len(windows.codes))
         framed = pc.binary_join_element_wise(b" ", windows.distinct, _FILLER, b"").to_numpy(zero_copy_only=False)
-        return (_compressed_sizes(framed, self.ordinary) - _compressed_sizes(framed, self.toxic))[windows.codes]
+        toxic, ordinary = (_compressed_sizes(framed, dictionary) for dictionary in (self.toxic, self.ordinary))
+        return (1 - toxic / ordinary)[windows.codes]
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ class ToxicityModel:
     """The dictionaries, the saving from which a window is a hit, and the weights that turn hits into a probability."""
 
     dictionaries: Dictionaries
-    threshold: int
+    threshold: float
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.Array:
@@ -93,19 +96,24 @@ def fit_toxicity(
     and contradictory labels are ignored. Without toxic examples, the model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, label, max_examples, max_bytes).toArrow().sort_by("doc_id")
-    windows, is_toxic = Windows.of(sample["text"].combine_chunks()), sample["label"].to_numpy() == 1
+    return train_on(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
+
+
+def train_on(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
+    windows = Windows.of(texts)
     # An empty text is one more ordinary example, which anchors the model where there is no evidence.
     evidence = {threshold: [_evidence(np.zeros(0), np.zeros(2, int), threshold)] for threshold in _THRESHOLDS}
     outcomes = [np.zeros(1)]
+    place_in_class = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic))
     for fold in range(_FOLDS):
-        is_tested = np.arange(len(is_toxic)) % _FOLDS == fold
+        is_tested = place_in_class % _FOLDS == fold
         tested = windows.subset(is_tested)
         savings = train_dictionaries(windows.subset(~is_tested), is_toxic[~is_tested]).savings(tested)
         outcomes.append(is_toxic[is_tested])
         for threshold in _THRESHOLDS:
             evidence[threshold].append(_evidence(savings, tested.offsets, threshold))
 
-    def calibrate(threshold: int) -> tuple[float, int, np.ndarray]:
+    def calibrate(threshold: float) -> tuple[float, float, np.ndarray]:
         features, truth = np.concatenate(evidence[threshold]), np.concatenate(outcomes)
         weights = fit_logistic(features, truth)
         return log_loss(features @ weights, truth), threshold, weights
@@ -155,24 +163,27 @@ def _train(distinct: pa.BinaryArray, counts: np.ndarray) -> bytes:
     if not counts.any():
         return b""
     drawn = np.random.default_rng(0).choice(len(counts), (_TRAINING_WINDOWS // 8, 8), p=counts / counts.sum())
-    words = distinct.to_numpy(zero_copy_only=False)
+    words = pc.binary_slice(distinct, 0, _SEGMENT_BYTES).to_numpy(zero_copy_only=False)
     samples = [b" %s " % b" ".join(row) for row in words[drawn]]
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=200, d=6).as_bytes()
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=_SEGMENT_BYTES, d=8).as_bytes()
 
 
 def _compressed_sizes(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
+    """The bytes that each window takes beyond those of a frame with nothing but the filler; at least one."""
+    # Many words of a dictionary begin alike, so only a deep search finds the one that matches to the end.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=17, hash_log=16, chain_log=15, search_log=4, min_match=4
+        strategy=zstandard.STRATEGY_GREEDY, window_log=17, hash_log=16, chain_log=15, search_log=9, min_match=4
     )
     prepared = zstandard.ZstdCompressionDict(dictionary or _FILLER)
     prepared.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings).compress
-    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
+    sizes = np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
+    return np.maximum(sizes - len(compress(_FILLER)), 1)
 
 
-def _evidence(savings: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
+def _evidence(savings: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
     """Per text: 1, and the logarithms of its hits, its burst and its length. A clear hit counts twice."""
-    hits = np.clip(savings - threshold + 1, 0, 2)
+    hits = np.digitize(savings + 1e-9, [threshold, threshold + _STEP])
     before, at = offsets_of(hits), np.flatnonzero(hits)
     text = owners(offsets)[at]
     burst = np.zeros(len(offsets) - 1)
