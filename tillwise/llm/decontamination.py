@@ -15,6 +15,7 @@ from tillwise.plans.joins import bloom_prune
 from tillwise.plans.stages import materialize, scratch
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+_SLOTS = [NUMBER, NAME, UNIT]
 
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
@@ -36,9 +37,8 @@ _OPENERS = """After All An And Are As At Before But By Calculate Can Did Do Does
 _NAME_WORD = rf"(?!(?:{'|'.join(_OPENERS)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}++(?![\p{{L}}\p{{M}}])"
 _TOKEN = rf"(?=\p{{Lu}}){_NAME_WORD}(?: {_NAME_WORD}){{0,2}}|[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
 
-# A window is evidence only with so many different words that are no numbers or, as a template, no slots.
+# A window is evidence only with so many different words besides numbers, and a template's match besides slots.
 _TELLING_WORDS = 4
-_TELLING_TEMPLATE_WORDS = 3
 
 _TEXT = ["key", "version"]
 
@@ -176,7 +176,7 @@ def _verbatim_matches(hits: DataFrame, known: DataFrame) -> DataFrame:
 
 def _template_matches(hits: DataFrame, known: DataFrame, min_tokens: int) -> DataFrame:
     """The runs of windows at one `shift` against an item that are long enough and fill its slots one for one."""
-    telling = known.where(F.size(F.array_except("template", F.lit([NUMBER, NAME, UNIT]))) >= _TELLING_TEMPLATE_WORDS)
+    telling = known.where(F.size(F.array_except("template", F.lit(_SLOTS))) > 1)
     families = telling.groupBy("hash", "family", "length", F.col("start").alias("item_start"), "template", "slots")
     aligned = hits.join(families.agg(F.min("item_id").alias("item_id")), "hash")
     match = [*_TEXT, "family", "length", "shift"]
@@ -188,8 +188,9 @@ def _template_matches(hits: DataFrame, known: DataFrame, min_tokens: int) -> Dat
         F.min("item_id").alias("item_id"),
         F.size(F.collect_set(F.col("item_start") + F.col("step"))).cast("long").alias("tokens"),
         F.collect_set(F.when(F.col("token.slots") > 0, filling)).alias("fillings"),
+        F.size(F.array_except(F.collect_set("token.template"), F.lit(_SLOTS))).alias("words"),
     )
     slots, values = (F.size(F.array_distinct(F.col("fillings")[side])) for side in ("slot", "by"))
     is_consistent = (slots == F.size("fillings")) & (values == F.size("fillings"))
-    is_long = F.col("tokens") >= F.least("length", F.lit(min_tokens))
+    is_long = (F.col("tokens") >= F.least("length", F.lit(min_tokens))) & (F.col("words") >= _TELLING_WORDS)
     return runs.where(is_consistent & is_long).select(*_TEXT, "item_id", "tokens", F.lit(False).alias("verbatim"))
