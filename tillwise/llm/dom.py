@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -72,31 +73,33 @@ class Page(HTMLParser):
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
-        self._unread, self._unread_nesting = "", 0
+        self._unread, self._open_in_unread = "", Counter()
         # The standard parser fails on unknown marked sections, which browsers read as comments.
         self.feed(html.replace("<![", "<!-["))
         self.close()
         self._end_text()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == self._unread and (tag == "p" or tag in _ENDS) and self._open_in_unread.total() == 1:
+            self._unread = ""
         if tag in _VOID:
             self.handle_data(" " if tag in ("br", "hr") else "")
         elif self._unread:
-            self._unread_nesting += tag == self._unread
+            self._open_in_unread[tag] += 1
         elif tag in _NOT_READ or (attrs and tag not in ("html", "body") and _is_hidden(attrs)):
-            self._unread, self._unread_nesting = tag, 1
+            self._unread, self._open_in_unread = tag, Counter([tag])
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
         elif tag in _ROLE_OF:
             self._begin_block(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == self._unread:
-            self._unread_nesting -= 1
-            self._unread = tag if self._unread_nesting else ""
+        if self._unread and self._open_in_unread[tag]:
+            self._open_in_unread[tag] -= 1
+            self._unread = self._unread if self._open_in_unread[self._unread] else ""
         elif tag == "a":
             self._in_link = False
-        elif tag in _ROLE_OF and not self._unread:
+        elif tag in _ROLE_OF:
             self._end_text()
             self._end_blocks(self._depth_of({tag}))
 
@@ -130,7 +133,7 @@ class Page(HTMLParser):
     def _end_blocks(self, depth: int) -> None:
         while 0 < depth < len(self._open):
             self._depths[self._open.pop()[0]].pop()
-            self._in_link = False
+            self._in_link, self._unread = False, ""
 
     def _end_text(self) -> None:
         if self._pieces:

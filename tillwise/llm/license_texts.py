@@ -17,7 +17,7 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "EPL-2.0": ["Eclipse Public License, version 2.0"],
     "BSL-1.0": ["Boost Software License, Version 1.0"],
-    "Unlicense": ["Unlicense"],
+    "Unlicense": ["The Unlicense"],
     "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
