@@ -28,6 +28,14 @@ from tillwise.llm.vocabulary import Vocabulary
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 
+# The result of `exact_dedup` in DuckDB's SQL.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+  sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+WINDOW same AS (PARTITION BY content)
+"""
+
 
 def toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Every document's toxicity `score`, learned without the labels of the documents that are `held_out`."""
