@@ -21,9 +21,9 @@ LAST_WRITTEN = {
     "stream_daily_views": "late_views",
     "stream_city_turnover_windows": "city_turnover_windows",
     "stream_payment_attribution": "attribution_events",
-    "stream_browsing_sessions": "browsing_sessions",
+    "stream_browsing_sessions": "session_shops",
     "stream_viewer_retention": "retention_visits",
-    "stream_shop_silences": "shop_silences",
+    "stream_shop_silences": "open_silences",
 }
 
 SIDE_TABLES = {
@@ -123,3 +123,30 @@ def test_late_payments_cancel_and_close_silences(spark, tmp_path):
     ]
     deliver(tmp_path, "user_pay", [event(None, 1, day(7)), event(1, 2, day(8))])
     assert rows_of(streams.stream_shop_silences(spark, tmp_path, tmp_path / "target")) == [(2, day(0), day(8), 192)]
+
+
+def test_a_late_view_joins_sessions_across_the_turn_of_a_week(spark, tmp_path):
+    deliver(tmp_path, "user_view", [event(1, 1, "2016-10-05 23:15"), event(1, 2, "2016-10-06 00:45")])
+    streams.stream_browsing_sessions(spark, tmp_path, tmp_path / "target")
+    deliver(tmp_path, "user_view", [event(1, 2, "2016-10-05 23:45"), event(1, 1, "2016-10-06 00:15")])
+    streams.stream_browsing_sessions(spark, tmp_path, tmp_path / "target")
+    stored = FolderStore(spark, tmp_path / "target").read("browsing_sessions")
+    assert rows_of(stored) == [(1, at("2016-10-05 23:15"), at("2016-10-06 00:45"), 4, 2)]
+
+
+@pytest.mark.parametrize("job", [job for job in LAST_WRITTEN if job != "stream_ingest_lines"])
+def test_a_few_late_rows_cost_a_few_written_rows(spark, tmp_path, job):
+    def run() -> set[Path]:
+        getattr(streams, job)(spark, tmp_path, tmp_path / "target")
+        return set((tmp_path / "target").rglob("*.parquet"))
+
+    start, tables = at("2016-10-01"), ("user_pay", "user_view")
+    deliver(tmp_path, "shop_info", [shop(shop_id) for shop_id in range(300)])
+    for table in tables:
+        deliver(
+            tmp_path, table, [event(n % 900, n % 300, start + timedelta(n // 900 * 9, n * 20)) for n in range(3000)]
+        )
+    history = run()
+    for table in tables:
+        deliver(tmp_path, table, [event(7, 7, "2016-10-10 05:10"), event(5000, 8, "2016-10-01 12:00")])
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in run() - history) <= 20

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -82,6 +84,25 @@ class OwnPath(Folder):
         file_system.deleteOnExit(path)
 
 
+class OwnVersions:
+    """The paths that this run has written for one table. Those of other runs are never among them."""
+
+    _by_table: defaultdict[str, list[OwnPath]] = defaultdict(list)
+
+    def __init__(self, table: Folder):
+        self._key = f"{table.spark.sparkContext.applicationId} {table.path}"
+
+    def add(self, path: OwnPath) -> OwnPath:
+        self._by_table[self._key].append(path)
+        return path
+
+    def keep_only(self, names: Collection[str]) -> None:
+        paths = self._by_table[self._key]
+        for path in [path for path in paths if path.name not in names]:
+            path.remove()
+            paths.remove(path)
+
+
 def workspace(spark: SparkSession) -> Folder:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 

@@ -1,5 +1,6 @@
 """Dates, periods and time slots of wall-clock times. Nothing here depends on the session's time zone."""
 
+from calendar import monthrange
 from collections.abc import Mapping
 from datetime import date, timedelta
 
@@ -36,9 +37,17 @@ def month_label(day: Column | str = "time_stamp") -> Column:
     return F.coalesce(F.substring_index(F.to_date(day).cast("string"), "-", 2), F.lit("undated"))
 
 
-def month_number(day: Column | str = "time_stamp") -> Column:
-    """The month as a number such as 201610, or 0 for null. It is cheaper to make and to sort by than a label."""
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+def in_month(label: str) -> Column:
+    """Whether a row has this `month_label`, as a condition that Spark pushes down to the scan."""
+    if label == "undated":
+        return F.col("time_stamp").isNull()
+    first_day = date.fromisoformat(f"{label}-01")
+    return dated_between(first_day, first_day.replace(day=monthrange(first_day.year, first_day.month)[1]))
+
+
+def week_number(day: Column | str = "time_stamp") -> Column:
+    """Whole weeks since the start of 1970, or 0 for null."""
+    return F.coalesce(F.floor(F.unix_date(F.to_date(day)) / 7), F.lit(0))
 
 
 def period_starts(day: Column | str) -> dict[str, Column]:

@@ -32,6 +32,11 @@ def prune_early(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left_se
     return rows.join(keys, _names(on), how) if fits_broadcast(keys) else rows
 
 
+def prune_to_few(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
+    """Like `prune_early`, for a `table` with few of the keys. If it is large, a Bloom filter stands in for it."""
+    return prune_early(rows, table, on) if fits_broadcast(table.select(_names(on))) else bloom_prune(rows, table, on)
+
+
 def bloom_prune(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     """Keep the rows whose key is in `table`, and a few others, without shuffling them.
 

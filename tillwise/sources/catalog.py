@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.folders import Folder
+from tillwise.folders import Folder, OwnVersions
 from tillwise.sources.schemas import InputError
 from tillwise.sources.stores import Store
 
@@ -30,7 +30,8 @@ class CatalogStore(Store):
     def publish_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the table by `rows`, with one catalog partition for each value of `column`."""
         self.create_database()
-        rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", partitionBy=column)
+        # Without rebalancing, every task would leave a small file in each partition that it has a few rows for.
+        rows.hint("rebalance", column).write.saveAsTable(self._qualified(name), "parquet", "overwrite", column)
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
         """Replace one partition by those of `rows` that belong to it, and leave the others as they are."""
@@ -40,7 +41,7 @@ class CatalogStore(Store):
         partition = f"{self._qualified(name)} PARTITION ({_quoted(column)} = '{value}')"
         self.spark.sql(
             f"INSERT OVERWRITE {partition} SELECT * FROM {{rows}}",
-            rows=rows.where(F.col(column) == value).select(others),
+            rows=rows.where(F.col(column) == value).select(others).hint("rebalance"),
         )
 
     def create_database(self) -> None:
@@ -48,14 +49,18 @@ class CatalogStore(Store):
         self.spark.sql(statement + (f" LOCATION {_literal(self._location)}" if self._location else ""))
 
     def _write(self, name: str, rows: DataFrame, keep_old: bool) -> None:
-        """To replace a table, finish its new files first and then point the catalog at them."""
+        """To replace a table, finish its new files first and then point the catalog at them.
+
+        Of the versions that this run has written, only the new one and the one before it stay.
+        """
         table = self._qualified(name)
         if keep_old:
             rows.select(self.read(name).columns).write.insertInto(table)
             return
         self.create_database()
-        home = self.spark.catalog.getDatabase(_quoted(self.database)).locationUri
-        files = Folder(self.spark, home).fresh(name).path
+        home = Folder(self.spark, self.spark.catalog.getDatabase(_quoted(self.database)).locationUri)
+        versions, before = OwnVersions(home / name), self._folder_name(name)
+        files = (new := versions.add(home.fresh(name))).path
         rows.write.parquet(files)
         if self._can_repoint(name, rows.schema):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(files)}")
@@ -64,6 +69,14 @@ class CatalogStore(Store):
             self.spark.sql(
                 f"CREATE TABLE {table} USING parquet LOCATION {_literal(files)} TBLPROPERTIES (tillwise = true)"
             )
+        versions.keep_only({before, new.name})
+
+    def _folder_name(self, name: str) -> str | None:
+        """The last part of the table's location."""
+        if not self.exists(name):
+            return None
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(name)}").collect()
+        return next((value.rsplit("/", 1)[-1] for key, value, _ in reversed(about) if key == "Location"), None)
 
     def _can_repoint(self, name: str, schema: StructType) -> bool:
         """Whether the table was defined by this store, and with the same columns."""

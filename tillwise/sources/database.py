@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from contextlib import closing
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +21,41 @@ from tillwise.sources.stores import Store
 _ROWS_PER_CONNECTION = 1000
 _STAGING_ATTEMPTS = 3
 
+# Databases that commit each change of a definition at once, but rename several tables in one atomic statement.
+_RENAME_TOGETHER = ("MySQL", "MariaDB")
+
+# The codes of java.sql.Types for each kind of column. Text of variable length is short up to a declared limit.
+_KINDS = {"bigint": (-5,), "int": (4,), "double": (6, 8), "date": (91,), "long_text": (12, -9, -1, -16, 2005, 2011)}
+_VARIABLE_TEXT = (12, -9)
+_SHORT_TEXT_CHARS = 64
+
+
+class StoredColumn(NamedTuple):
+    """A column as the database describes it."""
+
+    name: str
+    type_code: int
+    type_name: str
+    precision: int
+    scale: int
+
+    @property
+    def kind(self) -> str:
+        """The type in words that are the same for all databases, where there are such."""
+        if self.type_code in _VARIABLE_TEXT and self.precision <= _SHORT_TEXT_CHARS:
+            return "short_text"
+        return next((kind for kind, codes in _KINDS.items() if self.type_code in codes), self.type_name.lower())
+
 
 class DatabaseStore(Store):
     """A JDBC database, used through at most `connections` connections at a time.
 
     `options` go to Spark's JDBC source unchanged. Tables with an integer `shop_id` are read in parallel
     ranges of it. Executors write to a staging table, and one transaction then moves the rows to their
-    table, so its definition and grants survive and nobody sees it half filled. A table that is new, or whose
-    columns change, is created just before that transaction and is empty until it ends.
+    table, so its definition and grants survive and nobody sees it half filled. If the table is new, or its
+    columns change, the filled staging table is renamed to take its place.
+
+    `column_types` holds, per table, types such as {"day": "VARCHAR(16)"} to use instead of the dialect's own.
     """
 
     def __init__(
@@ -40,6 +69,7 @@ class DatabaseStore(Store):
     ):
         super().__init__(spark)
         self.url = url
+        self.column_types: dict[str, dict[str, str]] = {}
         self._connections = connections
         credentials = {"user": user, "password": password}
         self._options = {key: value for key, value in credentials.items() if value is not None} | options
@@ -80,6 +110,18 @@ class DatabaseStore(Store):
         parts = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=self._options)
         return parts.coalesce(self._connections)
 
+    def suggest_types(self, name: str, types: Mapping[str, str]) -> None:
+        self.column_types[name] = {**types, **self.column_types.get(name, {})}
+
+    def columns(self, name: str) -> list[StoredColumn]:
+        with self._connection() as connection:
+            query = f"SELECT * FROM {_plain(name)} WHERE 1 = 0"
+            with closing(connection.createStatement().executeQuery(query)) as answer:
+                about = answer.getMetaData()
+                facts = (about.getColumnName, about.getColumnType, about.getColumnTypeName, about.getPrecision)
+                places = range(1, about.getColumnCount() + 1)
+                return [StoredColumn(*(fact(place) for fact in facts), about.getScale(place)) for place in places]
+
     def _range_starts(self, name: str, column: str) -> list[int]:
         """Halve the table's ids until no range has more than a connection's share, however unevenly they lie."""
         with self._connection() as connection:
@@ -102,18 +144,33 @@ class DatabaseStore(Store):
 
     def _write(self, name: str, rows: DataFrame, keep_old: bool) -> None:
         staging = f"{_plain(name)}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(self._quoted(rows.columns))
+        retired, columns = f"{staging}_old", ", ".join(self._quoted(rows.columns))
+        move = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}"
         try:
-            self._stage(rows, staging)
-            if not keep_old and not (self.exists(name) and self._columns(name) == self._columns(staging)):
-                self._save(rows.limit(0), name)
-            clear = [] if keep_old else [f"DELETE FROM {name}"]
-            self._transact(*clear, f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
+            self._stage(rows, staging, self.column_types.get(name, {}))
+            if not self.exists(name):
+                self._rename({staging: name})
+            elif keep_old:
+                self._transact(move)
+            elif self.columns(name) == self.columns(staging):
+                self._transact(f"DELETE FROM {name}", move)
+            else:
+                self._rename({name: retired, staging: name})
         finally:
-            if self.exists(staging):
-                self._transact(f"DROP TABLE {staging}")
+            for table in filter(self.exists, (staging, retired)):
+                self._transact(f"DROP TABLE {table}")
 
-    def _stage(self, rows: DataFrame, staging: str) -> None:
+    def _rename(self, names: Mapping[str, str]) -> None:
+        """Rename tables in this order, all or none."""
+        with self._connection() as connection:
+            product = connection.getMetaData().getDatabaseProductName()
+        if product in _RENAME_TOGETHER:
+            self._transact("RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in names.items()))
+        else:
+            statement = "RENAME TABLE {} TO {}" if product == "Apache Derby" else "ALTER TABLE {} RENAME TO {}"
+            self._transact(*(statement.format(*pair) for pair in names.items()))
+
+    def _stage(self, rows: DataFrame, staging: str, types: Mapping[str, str]) -> None:
         """Fill the staging table with each row exactly once.
 
         A task that is lost just after its commit runs again and inserts its rows twice. The count shows that,
@@ -122,20 +179,19 @@ class DatabaseStore(Store):
         # Computing the rows first also keeps the few connections from limiting the tasks that compute them.
         finished, counted = materialize_measured(rows, rows_written=F.count("*"))
         for _ in range(_STAGING_ATTEMPTS):
-            self._save(finished, staging)
+            self._save(finished, staging, types)
             (staged,) = self._load(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()
             if staged == counted["rows_written"]:
                 return
         raise RuntimeError(f"{staged} rows reached the database instead of {counted['rows_written']}")
 
-    def _columns(self, name: str) -> list[tuple[str, str]]:
-        return self._load(dbtable=name).dtypes
-
     def _load(self, **what) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, **(self._options | what)).load()
 
-    def _save(self, rows: DataFrame, name: str) -> None:
+    def _save(self, rows: DataFrame, name: str, types: Mapping[str, str]) -> None:
         options = {"numPartitions": self._connections} | self._options
+        if types:
+            options["createTableColumnTypes"] = ", ".join(f"{column} {kind}" for column, kind in types.items())
         rows.write.format("jdbc").mode("overwrite").options(url=self.url, dbtable=name, **options).save()
 
     def _quoted(self, columns: list[str]) -> list[str]:

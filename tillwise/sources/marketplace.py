@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillwise.folders import workspace
 from tillwise.functions.calendar import dated_between
 from tillwise.plans.stages import materialize
-from tillwise.sources import schemas
+from tillwise.sources import schemas, text_files
 from tillwise.sources.catalog import CatalogStore
 from tillwise.sources.database import DatabaseStore
 from tillwise.sources.stores import FolderStore, Store
@@ -123,11 +123,15 @@ class Marketplace:
         """An event table as a stream of its files, with the same checks as a batch read."""
         if not isinstance(self.event_store, FolderStore):
             raise ValueError("streams are read from a folder of files")
-        rows = self.event_store.stream(self.stored_as.get(table, table), schema, self.files_per_batch)
+        rows = self.event_store.stream(self.stored_as.get(table, table), self._expected(schema), self.files_per_batch)
         return schemas.conform(rows, schema, table, self.parse_text)
 
+    def _expected(self, schema: StructType) -> StructType:
+        """The types that files without types of their own are held to."""
+        return text_files.as_text(schema) if self.parse_text else schema
+
     def _read(self, store: Store, table: str, schema: StructType) -> DataFrame:
-        stored = store.read(self.stored_as.get(table, table), schema)
+        stored = store.read(self.stored_as.get(table, table), self._expected(schema))
         period = self.period if "time_stamp" in schema.names else None
         if period and schemas.EVENT_MONTH in stored.columns:
             stored = stored.where(F.col(schemas.EVENT_MONTH).between(*(f"{day:%Y-%m}" for day in period)))

@@ -3,11 +3,14 @@
 import logging
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.folders import Folder
+from tillwise.functions.calendar import week_number
+from tillwise.sources import text_files
 from tillwise.sources.schemas import InputError
 from tillwise.sources.versioned import VersionedTable
 
@@ -15,9 +18,6 @@ log = logging.getLogger(__name__)
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
-# Formats whose files do not say which types their columns have.
-_TEXT_FORMATS = ("csv", "json")
-
 
 class TableExistsError(RuntimeError):
     """Publishing in mode 'error' met an existing table and left it untouched."""
@@ -41,6 +41,9 @@ class Store(ABC):
     def _write(self, name: str, rows: DataFrame, keep_old: bool) -> None:
         """Store `rows` beside the old rows or in their place, without showing a half-written table."""
 
+    def suggest_types(self, name: str, types: Mapping[str, str]) -> None:
+        """Name database types for some columns of a table. Only a store that has a choice of types takes note."""
+
     def publish(self, name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Store `rows` under `name` and return what the table then holds.
 
@@ -75,31 +78,42 @@ class FolderStore(Store):
     def table(self, name: str, partition: Column | None = None) -> VersionedTable:
         return VersionedTable(self.folder / name, partition)
 
+    def timeline(self, name: str, time: str = "time_stamp") -> VersionedTable:
+        """A table that is partitioned by the week of its `time` column, and sorted by it."""
+        return VersionedTable(self.folder / name, week_number(time), time)
+
     def exists(self, name: str) -> bool:
         return self.table(name).exists() or self._delivered(name) is not None
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         if self.table(name).exists():
             return self.table(name).read()
-        reader = self.spark.read.format(self._format).options(**self._options)
-        if schema is not None and self._format in _TEXT_FORMATS:
-            reader = reader.schema(schema)
-        return reader.load((self.folder / self._require_delivered(name)).path)
+        files, options = self.folder / self._require_delivered(name), self._options
+        if schema is None or self._format not in text_files.FORMATS:
+            return self.spark.read.load(files.path, self._format, **options)
+        schema, options = text_files.checked_layout(files, self._format, schema, options)
+        return self.spark.read.load(files.path, self._format, schema, **options)
 
     def stream(self, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
         """The delivered files of a table as a stream: those already there, then new ones as they land.
 
-        Files that are already there say which types they hold, so that the caller can check them. An empty
+        Files that are already there say which columns they hold, so that the caller can check them. An empty
         folder is expected to receive files with the declared `schema`.
         """
-        if (self.folder / name).exists() and not self.exists(name):
-            entry = name
+        is_text = self._format in text_files.FORMATS
+        is_awaited = (self.folder / name).exists() and not self.exists(name)
+        entry, options = name if is_awaited else self._require_delivered(name), self._options
+        if is_awaited:
+            options = text_files.strict_options(schema, options) if is_text else options
+        elif is_text:
+            schema, options = text_files.checked_layout(self.folder / entry, self._format, schema, options)
         else:
-            entry, schema = self._require_delivered(name), self.read(name, schema).schema
-        reader = self.spark.readStream.format(self._format).schema(schema)
+            schema = self.read(name).schema
         # Spark streams from folders and patterns only, so a single file is named as a pattern, in braces.
         files = self.folder / (f"{{{entry}}}" if (self.folder / entry).is_file() else entry)
-        return reader.options(maxFilesPerTrigger=files_per_batch, **self._options).load(files.path)
+        return self.spark.readStream.load(
+            files.path, self._format, schema, maxFilesPerTrigger=files_per_batch, **options
+        )
 
     def _write(self, name: str, rows: DataFrame, keep_old: bool) -> None:
         table = self.table(name)

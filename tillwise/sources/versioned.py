@@ -9,13 +9,15 @@ import json
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.folders import Folder, OwnPath
-from tillwise.plans.stages import cached
+from tillwise.folders import Folder, OwnVersions
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,8 @@ log = logging.getLogger(__name__)
 _WHOLE = "whole"
 # A partition that appends have split into this many subfolders is written anew as one.
 MAX_SUBFOLDERS = 200
+# A search that touches more partitions than this reads them whole, since a longer filter would not pay.
+_MAX_RANGES = 16
 
 
 class Delivery(NamedTuple):
@@ -32,6 +36,21 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
+class Fold(NamedTuple):
+    """How rows with the same `keys` become one: by the SQL aggregates in `measures`. It stays if it is `alive`."""
+
+    keys: Sequence[str]
+    measures: Sequence[str]
+    alive: str = "true"
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*map(F.expr, self.measures)).where(self.alive).select(rows.columns)
+
+    @classmethod
+    def by(cls, function: str, keys: Sequence[str], *columns: str, alive: str = "true") -> "Fold":
+        return cls(keys, [f"{function}({column}) AS {column}" for column in columns], alive)
+
+
 @dataclass(frozen=True)
 class _Commit:
     """One version of a table: each partition's subfolders, each sender's latest delivery, and what is `new`."""
@@ -41,6 +60,7 @@ class _Commit:
     partitions: dict[str, list[str]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
     new: list[str] = field(default_factory=list)
+    fold: Sequence | None = None
 
     @property
     def note(self) -> str:
@@ -57,18 +77,24 @@ class _Commit:
 class VersionedTable:
     """A table with one writer at a time and any number of readers.
 
-    `partition` gives each row a label of letters, digits and dashes, never null. A change then reads and
-    rewrites only the partitions that it touches. A change whose `delivery` is already applied is skipped.
+    `partition` gives each row a label of letters, digits and dashes, never null, and `sorted_by` names a column
+    that orders each file. A search then reads only the partitions, and the stretches of them, that it touches. A
+    change whose `delivery` is already applied is skipped.
 
-    A writer that makes many changes, such as a stream, removes its own files once two newer versions exist.
-    It leaves those of earlier runs alone.
+    A run removes its own files once two newer versions exist. Those of earlier runs are left to `unused_paths`.
     """
 
-    def __init__(self, folder: Folder, partition: Column | None = None):
+    def __init__(self, folder: Folder, partition: Column | None = None, sorted_by: str | None = None):
         self._folder = folder
         self._commits = folder / "_commits"
         self._partition = partition
-        self._written: list[OwnPath] = []
+        self._sorted_by = sorted_by
+        self._written = OwnVersions(folder)
+
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._latest().version
 
     def exists(self) -> bool:
         return bool(self._commits.names())
@@ -81,18 +107,17 @@ class VersionedTable:
         """The folders of plain Parquet files that make up the table now, for other tools to read."""
         return [(self._folder / subfolder).path for subfolder in self._latest().subfolders()]
 
-    def touched_by(self, rows: DataFrame) -> list[str]:
-        """Labels of the stored partitions that `rows` fall into."""
-        stored = list(self._latest().partitions)
-        if self._partition is None or not stored:
-            return stored
-        labels = rows.select(self._partition.cast("string").alias("label")).distinct()
-        return [label for (label,) in labels.where(labels.label.isin(stored)).collect()]
+    def unused_paths(self) -> list[str]:
+        """The folders of older versions and of stopped writes. They can go once nobody reads or writes them."""
+        used = {subfolder.split("/")[0] for subfolder in self._latest().subfolders()}
+        return [(self._folder / name).path for name in self._folder.names() if name not in used]
 
     def read(self, partitions: Collection[str] | None = None, schema: StructType | str | None = None) -> DataFrame:
         """The current rows, of some partitions or all. Given a `schema`, an absent table reads as empty."""
         commit = self._latest()
-        return self._scan(commit, commit.subfolders(partitions), schema)
+        rows = self._scan(commit, commit.subfolders(partitions), schema)
+        has_changes = commit.fold is not None and any(len(names) > 1 for names in commit.partitions.values())
+        return Fold(*commit.fold)(rows) if has_changes else rows
 
     def read_last_written(self) -> DataFrame:
         """The rows that the latest change wrote, which may include older ones that it moved."""
@@ -100,11 +125,25 @@ class VersionedTable:
         return self._scan(commit, commit.new)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall into. An absent table reads as none of `rows`."""
-        return self.read(self.touched_by(rows), rows.schema)
+        """The stored rows that lie, within a partition, between the first and last of `rows` by `sorted_by`.
+
+        More may come along. An absent table reads as none of `rows`.
+        """
+        stored, place = list(self._latest().partitions), F.col(self._sorted_by)
+        if not stored:
+            return self.read([], rows.schema)
+        spans = rows.groupBy(self._partition.cast("string").alias("label"))
+        spans = spans.agg(*(end(place).cast("string") for end in (F.min, F.max))).where(F.col("label").isin(stored))
+        touched = {label: place.between(first, last) for label, first, last in spans.collect()}
+        found = self.read(touched)
+        return found.where(reduce(or_, touched.values())) if 0 < len(touched) <= _MAX_RANGES else found
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, delivery: Delivery | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        delivery: Delivery | None = None,
+        fold: Fold | None = None,
     ) -> None:
         """Put `rows` in place of the named partitions, or of the whole table."""
         old = self._latest()
@@ -117,26 +156,30 @@ class VersionedTable:
         written = self._write(rows)
         added = {label: [*kept.get(label, []), subfolder] for label, subfolder in written.items()}
         applied = old.applied if delivery is None else old.applied | {delivery.sender: delivery.number}
-        new = _Commit(old.version + 1, rows.schema.jsonValue(), kept | added, applied, list(written.values()))
-        self._written.append(self._commits.write_note(new.note, json.dumps(asdict(new))))
+        new = _Commit(old.version + 1, rows.schema.jsonValue(), kept | added, applied, list(written.values()), fold)
+        self._written.add(self._commits.write_note(new.note, json.dumps(asdict(new))))
         log.info("%s is at version %d", self._folder.path, new.version)
         self._remove_unused(old, new)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add `rows` to those that the table holds."""
-        crowded = [label for label, names in self._latest().partitions.items() if len(names) >= MAX_SUBFOLDERS]
+        crowded = self._crowded()
         self.replace(rows.unionByName(self.read(crowded)) if crowded else rows, crowded, delivery)
 
-    def merge(
-        self, rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], delivery: Delivery | None = None
-    ) -> None:
-        """Fold `rows`, one per key, into the stored rows with the same `keys`, by the aggregates in `measures`."""
-        if not self.exists():
-            self.replace(rows, delivery=delivery)
-        elif not self._latest().holds(delivery):
-            with cached(rows):
-                touched = self.touched_by(rows)
-                self.replace(rows.unionByName(self.read(touched)).groupBy(*keys).agg(*measures), touched, delivery)
+    def merge(self, rows: DataFrame, fold: Fold, delivery: Delivery | None = None) -> None:
+        """Fold `rows`, one per key, into the stored rows with the same keys.
+
+        Only `rows` are written. Every read applies the fold, and so does the rewriting of a crowded partition.
+        """
+        crowded = self._crowded()
+        self.replace(fold(rows.unionByName(self.read(crowded))) if crowded else rows, crowded, delivery, fold)
+
+    def forget_history(self) -> None:
+        """Remove this run's files of every version but the current one, even if someone is still reading them."""
+        self._remove_unused(self._latest())
+
+    def _crowded(self) -> list[str]:
+        return [label for label, names in self._latest().partitions.items() if len(names) >= MAX_SUBFOLDERS]
 
     def _latest(self) -> _Commit:
         notes = self._commits.names()
@@ -153,17 +196,16 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new subfolder and return each partition's path below the table's folder."""
-        output = self._folder.fresh("rows")
-        self._written.append(output)
+        output = self._written.add(self._folder.fresh("rows"))
         if self._partition is None:
             rows.write.parquet(output.path)
             return {_WHOLE: output.name}
-        rows.withColumn("partition", self._partition).write.partitionBy("partition").parquet(output.path)
+        # Rebalancing gives a small partition one file, and still shares a large one among many tasks.
+        placed = rows.withColumn("partition", self._partition).hint("rebalance", "partition")
+        ordered = placed.sortWithinPartitions("partition", *filter(None, [self._sorted_by]))
+        ordered.write.partitionBy("partition").parquet(output.path)
         return {part.removeprefix("partition="): f"{output.name}/{part}" for part in output.names()}
 
     def _remove_unused(self, *in_use: _Commit) -> None:
-        needed = {commit.note for commit in in_use}
-        needed |= {subfolder.split("/")[0] for commit in in_use for subfolder in commit.subfolders()}
-        for path in [path for path in self._written if path.name not in needed]:
-            path.remove()
-            self._written.remove(path)
+        folders = {subfolder.split("/")[0] for commit in in_use for subfolder in commit.subfolders()}
+        self._written.keep_only(folders | {commit.note for commit in in_use})

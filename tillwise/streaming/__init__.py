@@ -1,6 +1,6 @@
 """Keeping stored tables current, from daily loads and with Structured Streaming.
 
-Rows arrive weeks late and all of them count, so no watermark may drop any. State that is small, or bounded
-by a period, lives in Spark's state store. State that grows with the events lives in partitioned tables, of
-which a batch reads only the partitions that it touches.
+Rows arrive weeks late and all of them count, so no watermark may drop any. State that is bounded per shop
+lives in Spark's state store. State that grows with the events lives in tables that are partitioned by week and sorted
+by time. A batch searches only the stretches of time that it touches, and writes only the rows that it changes.
 """

@@ -1,28 +1,26 @@
 """Streams that pass rows on: text lines into typed tables, and payments without their repeats."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import month_number
-from tillwise.functions.measures import sums
-from tillwise.operators.events import EVENT_KEY, IDENTIFIABLE, distinct_events
+from tillwise.operators.events import EVENT_KEY, IDENTIFIABLE, distinct_events, identifiable
 from tillwise.operators.lines import FEED_TABLES, QUARANTINE, file_tally, parse_lines, route_lines
-from tillwise.plans.joins import prune_early
+from tillwise.plans.joins import prune_to_few
 from tillwise.plans.stages import cached, side_by_side
-from tillwise.sources.versioned import Delivery
+from tillwise.sources.versioned import Delivery, Fold
 from tillwise.streaming.runner import StreamRunner
 
 
 def ingest_lines(lines: DataFrame, runner: StreamRunner) -> DataFrame:
     """Append each line to its typed table or to the quarantine, and keep and return a tally per file."""
     tally = runner.store.table("file_tally")
-    totals = [*sums("line_count", "payments", "views", "rejected"), F.max("latest_time").alias("latest_time")]
-    tables = {name: runner.store.table(name, month_number()) for name in FEED_TABLES.values()}
+    sums = [f"sum({name}) AS {name}" for name in ("line_count", "payments", "views", "rejected")]
+    per_file = Fold(["file_name"], [*sums, "max(latest_time) AS latest_time"])
+    tables = {name: runner.store.timeline(name) for name in FEED_TABLES.values()}
     tables[QUARANTINE] = runner.store.table(QUARANTINE)
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         with cached(parse_lines(batch)) as parsed:
-            tally.merge(file_tally(parsed), ["file_name"], totals, delivery)
+            tally.merge(file_tally(parsed), per_file, delivery)
             routed = route_lines(parsed)
             side_by_side(batch.sparkSession, lambda name: tables[name].append(routed[name], delivery), tables)
 
@@ -32,12 +30,12 @@ def ingest_lines(lines: DataFrame, runner: StreamRunner) -> DataFrame:
 
 def unique_payments(payments: DataFrame, runner: StreamRunner) -> DataFrame:
     """Append each identifiable payment once, however late its copies come, and quarantine the other rows."""
-    unique = runner.store.table("unique_payments", month_number())
-    quarantine = runner.store.table("unidentified_payments", month_number("load_date"))
+    unique = runner.store.timeline("unique_payments")
+    quarantine = runner.store.timeline("unidentified_payments", "load_date")
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
-        # A copy has the time of its original, so only the months of this batch need to be searched.
-        known = prune_early(unique.read_around(batch.select(EVENT_KEY)), batch, EVENT_KEY)
+        # A copy has the time of its original, so only the times of this batch need to be searched.
+        known = prune_to_few(unique.read_around(identifiable(batch).select(EVENT_KEY)), batch, EVENT_KEY)
         unique.append(distinct_events(batch).join(known, EVENT_KEY, "left_anti"), delivery)
         quarantine.append(batch.where(f"NOT ({IDENTIFIABLE})"), delivery)
 

@@ -5,18 +5,19 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import dated_between, event_date, month_number, time_slot
+from tillwise.functions.calendar import dated_between, event_date, time_slot, week_number
 from tillwise.functions.measures import sums
 from tillwise.operators.browsing import attribute_payments
 from tillwise.operators.events import both_kinds, dated, identifiable, listed
 from tillwise.operators.retention import with_retention_rates
-from tillwise.plans.joins import lookup
+from tillwise.plans.joins import lookup, prune_to_few
+from tillwise.plans.stages import cached
 from tillwise.plans.timeline import joined_spans
-from tillwise.sources.versioned import Delivery
+from tillwise.sources.versioned import Delivery, Fold
 from tillwise.streaming.runner import StreamRunner
 
-# The partition of the few sessions that come near the turn of a month.
-_MONTH_TURN = 0
+# The partition of the few sessions that come near the turn of a week.
+_WEEK_TURN = "turn"
 
 
 def attributed_payments(payments: DataFrame, views: DataFrame, runner: StreamRunner, within: timedelta) -> DataFrame:
@@ -25,18 +26,19 @@ def attributed_payments(payments: DataFrame, views: DataFrame, runner: StreamRun
     A batch is attributed together with the stored events close to its own. Seeing more views can only raise a
     payment's figures, so merging by maximum keeps those from the pass that saw them all.
     """
-    seen = runner.store.table("attribution_events", month_number())
-    attributed = runner.store.table("attributed_payments", month_number("pay_time"))
+    seen = runner.store.timeline("attribution_events")
+    attributed = runner.store.timeline("attributed_payments", "pay_time")
     time = F.col("time_stamp")
-    figures = [F.max(name).alias(name) for name in ("views_before", "last_view_time")]
+    per_payment = Fold.by("max", ["user_id", "shop_id", "pay_time"], "views_before", "last_view_time")
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         around = batch.withColumn("time_stamp", F.explode(F.array(time - within * 2, time, time + within * 2)))
         slot = time_slot(time, within)
         slots = batch.select("user_id", "shop_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        nearby = seen.read_around(around).withColumn("slot", slot).join(slots, slots.columns, "left_semi")
+        same_pairs = prune_to_few(seen.read_around(around), batch, ["user_id", "shop_id"])
+        nearby = same_pairs.withColumn("slot", slot).join(slots, slots.columns, "left_semi")
         found = attribute_payments(batch.unionByName(nearby.drop("slot")), within)
-        attributed.merge(found, ["user_id", "shop_id", "pay_time"], figures, delivery)
+        attributed.merge(found, per_payment, delivery)
         seen.append(batch.distinct(), delivery)
 
     runner.run("attributed_payments", identifiable(both_kinds(payments, views)), step)
@@ -46,29 +48,35 @@ def attributed_payments(payments: DataFrame, views: DataFrame, runner: StreamRun
 def browsing_sessions(views: DataFrame, runner: StreamRunner, gap: timedelta) -> DataFrame:
     """Keep each user's sessions: runs of views at most `gap` apart. A late view may join two into one.
 
-    Beside the sessions it keeps their views per shop, so that distinct shops stay exact when sessions join.
+    Beside the sessions it keeps their views per shop, so that distinct shops stay exact when sessions join. A batch
+    writes differences only: a session that it supersedes is taken back with negative counts.
     """
     parts = runner.store.table("session_shops", _session_partition("first", "last", gap))
     sessions = runner.store.table("browsing_sessions", _session_partition("session_start", "session_end", gap))
+    per_part = Fold.by("sum", ["user_id", "first", "last", "shop_id"], "views", alive="views <> 0")
+    per_session = Fold.by("sum", ["user_id", "session_start", "session_end"], "views", "shops", alive="views <> 0")
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         arrived = batch.selectExpr("user_id", "time_stamp AS first", "time_stamp AS last", "shop_id", "1L AS views")
-        months = batch.select(month_number()).distinct().collect()
-        touched = [str(_MONTH_TURN), *(str(month) for (month,) in months)]
-        stored, users = parts.read(touched, arrived.schema), batch.select("user_id").distinct()
-        rejoined = _join_sessions(arrived.unionByName(lookup(stored, users, "user_id")), gap)
-        parts.replace(rejoined.unionByName(lookup(stored, users, "user_id", "left_anti")), touched, delivery)
-        summed = parts.read(touched).groupBy("user_id", "first", "last").agg(F.sum("views"), F.count("shop_id"))
-        sessions.replace(summed.toDF("user_id", "session_start", "session_end", "views", "shops"), touched, delivery)
+        weeks = [str(week) for (week,) in batch.select(week_number()).distinct().collect()]
+        stored = prune_to_few(parts.read([_WEEK_TURN, *weeks], arrived.schema), batch, "user_id")
+        old = lookup(stored, batch.select("user_id").distinct(), "user_id")
+        new = _join_sessions(arrived.unionByName(old), gap)
+        with cached(new.unionByName(old.withColumn("views", -F.col("views")))) as signed:
+            shops = "IF(shop_id IS NULL, 0L, bigint(sign(views))) AS shops"
+            whole = signed.selectExpr("user_id", "first AS session_start", "last AS session_end", "views", shops)
+            # The parts come last, because a replayed batch must find them as they were.
+            sessions.merge(per_session(whole), per_session, delivery)
+            parts.merge(per_part(signed), per_part, delivery)
 
     runner.run("browsing_sessions", dated(views).where("user_id IS NOT NULL"), step)
     return sessions.read()
 
 
 def _session_partition(start: str, end: str, gap: timedelta) -> Column:
-    """A session's month, provided that no view of another month could extend it."""
-    earliest, latest = month_number(F.col(start) - gap), month_number(F.col(end) + gap)
-    return F.when(earliest == latest, earliest).otherwise(_MONTH_TURN)
+    """A session's week, provided that no view of another week could extend it."""
+    earliest, latest = week_number(F.col(start) - gap), week_number(F.col(end) + gap)
+    return F.when(earliest == latest, earliest.cast("string")).otherwise(_WEEK_TURN)
 
 
 def _join_sessions(parts: DataFrame, gap: timedelta) -> DataFrame:
@@ -85,27 +93,35 @@ def viewer_retention(
 ) -> DataFrame:
     """Keep the retention of every listed shop's viewers of the base day, up to `last_day`.
 
-    The stream passes on each (shop, user, date) of the period once. Such a visit counts from the batch that
-    brings the later of itself and its user's visit on the base day, so nothing is ever counted a second time.
+    Each (shop, user, date) of the period is stored once. Such a visit counts from the batch that brings the later
+    of itself and its user's visit on the base day, so nothing is ever counted a second time. Only a batch that
+    enlarges a cohort has to search the other dates, and only the shops whose counts rise get new rows.
     """
-    on_base_day = F.col("event_date") == base_day
-    visits = runner.store.table("retention_visits", F.when(on_base_day, "base").otherwise("later"))
+    visits = runner.store.table("retention_visits", F.col("event_date"))
     retention = runner.store.table("viewer_retention")
     pair = ["user_id", "shop_id"]
+    highest = [f"max({name}) AS {name}" for name in ("base_users", "retained_users")]
+    per_day = Fold(["shop_id", "view_date"], [*highest, "100 * max(retained_users) / max(base_users) AS retention_pct"])
 
-    def step(new_visits: DataFrame, delivery: Delivery) -> None:
-        joiners = new_visits.where(on_base_day)
-        cohort = visits.read(["base"], new_visits.schema).unionByName(joiners)
-        waiting = visits.read(["later"], new_visits.schema).join(joiners, pair, "left_semi")
-        counted = new_visits.join(cohort, pair, "left_semi").unionByName(waiting)
-        counts = counted.selectExpr("shop_id", "event_date", "1L AS retained_users")
-        if retention.exists():
-            counts = counts.union(retention.read().select("shop_id", "view_date", "retained_users"))
-        totals = listed(counts.groupBy("shop_id", "event_date").agg(*sums("retained_users")), shops)
-        rates = with_retention_rates(totals, base_day).withColumnRenamed("event_date", "view_date")
-        retention.replace(rates, delivery=delivery)
-        visits.append(new_visits.hint("rebalance"), delivery)
+    def step(batch: DataFrame, delivery: Delivery) -> None:
+        def stored(dates: list[str] | None, of: DataFrame) -> DataFrame:
+            return prune_to_few(visits.read(dates, batch.schema), of, pair)
+
+        dates = [str(day) for (day,) in batch.select("event_date").distinct().collect()]
+        with cached(batch.distinct().join(stored(dates, batch), batch.columns, "left_anti")) as new_visits:
+            joiners = new_visits.where(F.col("event_date") == base_day)
+            counted = new_visits.join(stored([str(base_day)], new_visits).unionByName(joiners), pair, "left_semi")
+            if not joiners.isEmpty():
+                counted = counted.unionByName(stored(None, joiners).join(joiners, pair, "left_semi"))
+            counts = counted.groupBy("shop_id", "event_date").agg(F.count("*").alias("retained_users"))
+            if retention.exists():
+                so_far = prune_to_few(retention.read(), new_visits, "shop_id").join(counts, "shop_id", "left_semi")
+                counts = counts.union(so_far.select("shop_id", "view_date", "retained_users"))
+            totals = listed(counts.groupBy("shop_id", "event_date").agg(*sums("retained_users")), shops)
+            rates = with_retention_rates(totals, base_day).withColumnRenamed("event_date", "view_date")
+            retention.merge(rates, per_day, delivery)
+            visits.append(new_visits, delivery)
 
     in_period = identifiable(views).where(dated_between(base_day, last_day))
-    runner.run_distinct("viewer_retention", in_period.select(*pair, event_date().alias("event_date")), step)
+    runner.run("viewer_retention", in_period.select(*pair, event_date().alias("event_date")), step)
     return retention.read()

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import event_date, month_number
-from tillwise.functions.measures import sums, turnover
+from tillwise.functions.calendar import event_date
+from tillwise.functions.measures import turnover
 from tillwise.operators.events import dated, listed
+from tillwise.plans.joins import prune_to_few
 from tillwise.sources.stores import FolderStore
-from tillwise.sources.versioned import Delivery
+from tillwise.sources.versioned import Delivery, Fold
 
 # Deliveries are numbered by the date of their last load.
 _SENDER = "loads"
@@ -18,21 +19,25 @@ _PAYER = ["user_id", *_DAY]
 
 
 class TurnoverLedger:
-    """The table `daily_turnover`, and beside it `daily_payers`, by which a payer in several loads counts once.
+    """The table `daily_payments`, and beside it `daily_payers`, by which a payer in several loads counts once.
 
-    A delivery is first added to the payers, and the turnover then catches up with them. Each table records how
-    far it has come, so a stop between the two needs no repair. Both are partitioned by month, and a delivery
-    searches and rewrites only the months that its rows belong to.
+    Both hold counts for every shop id, listed or not. Listing and price are those of the moment of reading, so a
+    change to the shop list reaches the whole history without a rewrite.
+
+    A delivery is first added to the payers, and the days then catch up with them. Each table records how far it
+    has come, so a stop between the two needs no repair. A delivery searches only the dates that its rows belong
+    to, and writes no more rows than it has.
     """
 
     def __init__(self, store: FolderStore, shops: DataFrame):
-        self._payers = store.table("daily_payers", month_number("pay_date"))
-        self._days = store.table("daily_turnover", month_number("pay_date"))
+        self._payers = store.timeline("daily_payers", "pay_date")
+        self._days = store.timeline("daily_payments", "pay_date")
         self._shops = shops
 
     def read(self) -> DataFrame:
         """Per listed shop and `pay_date`: `payments`, `payers`, `turnover` and the `last_load` that added to it."""
-        return self._days.read()
+        priced = listed(self._days.read(), self._shops, "per_pay")
+        return priced.select(*_DAY, "payments", "payers", turnover().alias("turnover"), "last_load")
 
     def unapplied(self, payments: DataFrame) -> DataFrame:
         """Those of `payments` that were loaded after the last applied load."""
@@ -52,22 +57,20 @@ class TurnoverLedger:
         counts = paid.groupBy(_PAYER).agg(F.count("*").alias("payments"), F.max("load_date").alias("last_load"))
         is_new = F.col("user_id").isNotNull()
         if self._payers.exists():
-            known = self._payers.read_around(paid).where("is_new").select(*_PAYER, F.lit(True).alias("known"))
+            known = prune_to_few(self._payers.read_around(paid).where("is_new"), paid, _PAYER)
+            known = known.select(*_PAYER, F.lit(True).alias("known"))
             counts, is_new = counts.join(known, _PAYER, "left"), is_new & F.col("known").isNull()
         self._payers.append(counts.select(*_PAYER, "payments", "last_load", is_new.alias("is_new")), delivery)
 
     def _catch_up(self) -> None:
-        """Merge the payers' latest delivery into the turnover, unless that holds it already."""
+        """Merge the payers' latest delivery into the days, unless they hold it already."""
         noted, merged = self._payers.last_applied(_SENDER), self._days.last_applied(_SENDER)
         if merged == noted:
             return
         payers = self._payers.read_last_written().where(_after("last_load", merged))
-        latest = F.max("last_load").alias("last_load")
-        per_day = payers.groupBy(_DAY).agg(*sums("payments"), F.count_if("is_new").alias("payers"), latest)
-        added = listed(per_day, self._shops, "per_pay").select(
-            *_DAY, "payments", "payers", turnover().alias("turnover"), "last_load"
-        )
-        self._days.merge(added, _DAY, [*sums("payments", "payers", "turnover"), latest], Delivery(_SENDER, noted))
+        per_day = Fold(_DAY, ["sum(payments) AS payments", "sum(payers) AS payers", "max(last_load) AS last_load"])
+        added = payers.selectExpr(*_DAY, "payments", "bigint(is_new) AS payers", "last_load")
+        self._days.merge(per_day(added), per_day, Delivery(_SENDER, noted))
 
 
 def _after(load_date: str, delivery_number: int | None) -> Column:

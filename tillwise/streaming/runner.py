@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.plans.stages import cached
 from tillwise.sources.stores import FolderStore
@@ -54,13 +53,3 @@ class StreamRunner:
                 step(batch, delivery)
 
         self.run(name, stream, consume, output_mode)
-
-    def run_distinct(self, name: str, stream: DataFrame, step: BatchStep) -> None:
-        """Hand each distinct row to `step` once, in the first batch that brings it.
-
-        Unlike `dropDuplicates` on a stream, an aggregation merges copies before they are shuffled to one task.
-        """
-        # In a stream the current time is that of the batch, and stays the same when the batch is replayed.
-        timed = stream.withColumn("_batch", F.current_timestamp())
-        seen = timed.groupBy(stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        self.run_stateful(name, seen.where("_is_new").select(stream.columns), step, "update")

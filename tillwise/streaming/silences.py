@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import seconds_between
 from tillwise.operators.events import dated, listed
+from tillwise.plans.joins import prune_to_few
+from tillwise.plans.stages import cached
 from tillwise.plans.timeline import joined_spans
-from tillwise.sources.versioned import Delivery
+from tillwise.sources.versioned import Delivery, Fold, VersionedTable
 from tillwise.streaming.runner import StreamRunner
 
 _SPELLS = "shop_id bigint, first timestamp_ntz, last timestamp_ntz, resumed_at timestamp_ntz"
@@ -18,21 +20,27 @@ def shop_silences(payments: DataFrame, shops: DataFrame, runner: StreamRunner, l
     """Keep an alert for every time that a listed shop went without payments for `longer_than`.
 
     The state is one row per spell of trading. Only the shops of a batch have theirs joined anew, which lets late
-    payments shorten, split or cancel silences. Every batch moves the clock of all open alerts.
+    payments shorten, split or cancel silences. Every batch moves the clock of all open alerts, so these are stored
+    apart from the closed ones, and without their hours. A batch then writes only what begins, ends or is cancelled.
     """
-    spells = runner.store.table("trading_spells")
-    alerts = runner.store.table("shop_silences")
+    spells = runner.store.table("trading_spells", F.when(F.col("resumed_at").isNull(), "last").otherwise("earlier"))
+    closed, still_open = runner.store.table("closed_silences"), runner.store.table("open_silences")
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         arrived = batch.selectExpr("shop_id", "time_stamp AS first", "time_stamp AS last")
-        stored, paid = spells.read(schema=_SPELLS), batch.select("shop_id").distinct()
-        pieces = arrived.union(stored.join(paid, "shop_id", "left_semi").select(arrived.columns))
-        untouched = stored.join(paid, "shop_id", "left_anti")
-        spells.replace(trading_spells(pieces, longer_than).unionByName(untouched), delivery=delivery)
-        alerts.replace(silences_between(listed(spells.read(), shops), longer_than), delivery=delivery)
+        stored = prune_to_few(spells.read(schema=_SPELLS).drop("copies"), batch, "shop_id")
+        old = stored.join(batch.select("shop_id").distinct(), "shop_id", "left_semi")
+        with cached(listed(trading_spells(arrived.union(old.drop("resumed_at")), longer_than), shops)) as new:
+            # The closed alerts come first, because a replayed batch derives them from the spells as they were.
+            _exchange(closed, _closed_silences(old), _closed_silences(new), delivery)
+            _exchange(spells, old, new, delivery)
+        last = spells.read(["last"]).selectExpr("shop_id", "last AS silent_from")
+        overdue = last.where(seconds_between(F.col("silent_from"), _now(spells)) > longer_than.total_seconds())
+        _exchange(still_open, still_open.read(schema=last.schema).drop("copies"), overdue, delivery)
 
     runner.run("shop_silences", dated(payments).where("shop_id IS NOT NULL"), step)
-    return alerts.read()
+    ongoing = still_open.read().withColumn("silent_hours", _hours_until(_now(spells)))
+    return closed.read().unionByName(ongoing, allowMissingColumns=True).drop("copies")
 
 
 def trading_spells(pieces: DataFrame, gap: timedelta) -> DataFrame:
@@ -42,12 +50,21 @@ def trading_spells(pieces: DataFrame, gap: timedelta) -> DataFrame:
     return spans.distinct().withColumn("resumed_at", F.lead("first").over(in_order))
 
 
-def silences_between(spells: DataFrame, longer_than: timedelta) -> DataFrame:
-    """The gaps between a shop's spells, and an open one after its last if the others have traded on since."""
-    now = spells.agg(F.max("last")).scalar()
-    seconds = seconds_between(F.col("silent_from"), F.coalesce("resumed_at", now))
-    return (
-        spells.selectExpr("shop_id", "last AS silent_from", "resumed_at")
-        .where(seconds > longer_than.total_seconds())
-        .withColumn("silent_hours", F.floor(seconds / 3600).cast("bigint"))
-    )
+def _closed_silences(spells: DataFrame) -> DataFrame:
+    gaps = spells.where("resumed_at IS NOT NULL").selectExpr("shop_id", "last AS silent_from", "resumed_at")
+    return gaps.withColumn("silent_hours", _hours_until(F.col("resumed_at")))
+
+
+def _hours_until(time: Column) -> Column:
+    return F.floor(seconds_between(F.col("silent_from"), time) / 3600).cast("bigint")
+
+
+def _now(spells: VersionedTable) -> Column:
+    return spells.read(["last"]).agg(F.max("last")).scalar()
+
+
+def _exchange(table: VersionedTable, old: DataFrame, new: DataFrame, delivery: Delivery) -> None:
+    """Put `new` rows in place of `old` ones, writing only those that differ. A row that goes has -1 `copies`."""
+    per_row = Fold.by("sum", new.columns, "copies", alive="copies <> 0")
+    signed = new.selectExpr("*", "1L AS copies").unionByName(old.selectExpr("*", "-1L AS copies"))
+    table.merge(per_row(signed), per_row, delivery)

@@ -5,45 +5,50 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import event_date, month_number
-from tillwise.functions.measures import sum_or_zero, sums, turnover
+from tillwise.functions.calendar import event_date
+from tillwise.functions.measures import sum_or_zero, turnover
 from tillwise.operators.events import dated, listed
-from tillwise.operators.turnover import activity_blocks, block_totals, daily_turnover_of_totals
+from tillwise.operators.turnover import daily_turnover_of_totals
 from tillwise.plans.joins import lookup, lookup_summed
 from tillwise.plans.ranking import best_first, top
-from tillwise.sources.versioned import Delivery
+from tillwise.sources.versioned import Delivery, Fold
 from tillwise.streaming.runner import StreamRunner
 
 
 def turnover_leaders(payments: DataFrame, shops: DataFrame, runner: StreamRunner, n: int) -> DataFrame:
     """After each batch, replace the published `n` shops with the highest turnover per trading day.
 
-    The state is two numbers for each shop and 64 dates, whatever the number of payments.
+    A shop's state is its number of payments and its dates. A batch touches the state of its own shops only, and
+    passes on two numbers for each. The leaders are picked from these numbers, since any of them may fall behind.
     """
+    totals = runner.store.table("shop_totals")
     leaders = runner.store.table("turnover_leaders")
 
-    def step(blocks: DataFrame, delivery: Delivery) -> None:
-        averages = daily_turnover_of_totals(block_totals(blocks), shops, digits=2)
+    def step(changed: DataFrame, delivery: Delivery) -> None:
+        totals.merge(changed.hint("rebalance"), Fold.by("max", ["shop_id"], "events", "active_days"), delivery)
+        averages = daily_turnover_of_totals(totals.read(), shops, digits=2)
         ranked = top(averages, best_first("daily_turnover"), n).selectExpr(
             "place", "shop_id", "turnover", "active_days AS pay_days", "daily_turnover"
         )
         leaders.replace(ranked, delivery=delivery)
 
-    runner.run_stateful("turnover_leaders", activity_blocks(payments), step, "complete")
+    active_days = F.size(F.collect_set(event_date())).cast("bigint").alias("active_days")
+    per_shop = payments.groupBy("shop_id").agg(F.count("*").alias("events"), active_days)
+    runner.run_stateful("turnover_leaders", per_shop, step, "update")
     return leaders.read()
 
 
 def daily_views(views: DataFrame, shops: DataFrame, runner: StreamRunner, late_after_days: int) -> DataFrame:
     """Keep views per listed shop and date. Rows loaded too long after their date are counted and stored apart."""
-    counts = runner.store.table("daily_views", month_number("view_date"))
-    late_rows = runner.store.table("late_views", month_number("load_date"))
+    counts = runner.store.timeline("daily_views", "view_date")
+    late_rows = runner.store.timeline("late_views", "load_date")
     is_late = F.datediff("load_date", event_date()) > late_after_days
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         added = batch.groupBy("shop_id", event_date().alias("view_date")).agg(
             F.count_if(~is_late).alias("views"), F.count_if(is_late).alias("late_views")
         )
-        counts.merge(listed(added, shops), ["shop_id", "view_date"], sums("views", "late_views"), delivery)
+        counts.merge(listed(added, shops), Fold.by("sum", ["shop_id", "view_date"], "views", "late_views"), delivery)
         # With the number of the task that read it, copies of one row do not all get the same salt.
         late = batch.where(is_late).withColumn("read_by", F.spark_partition_id())
         late_rows.append(lookup(late, shops.select("shop_id"), "shop_id").select(batch.columns), delivery)
@@ -61,7 +66,8 @@ def city_windows(
     """
     if length % slide:
         raise ValueError("a window must be a whole number of slides long")
-    windows = runner.store.table("city_turnover_windows", month_number("window_start"))
+    windows = runner.store.timeline("city_turnover_windows", "window_start")
+    per_window = Fold.by("sum", ["city_number", "window_start", "window_end"], "payments", "turnover")
     length_text, slide_text = (f"{int(span.total_seconds())} seconds" for span in (length, slide))
     slide_start = F.window("time_stamp", slide_text).start
 
@@ -75,8 +81,7 @@ def city_windows(
         covering = per_city.withColumn("window", F.window("slide", length_text, slide_text)).selectExpr(
             "city_number", "window.start AS window_start", "window.end AS window_end", "payments", "turnover"
         )
-        keys, totals = ["city_number", "window_start", "window_end"], sums("payments", "turnover")
-        windows.merge(covering.groupBy(keys).agg(*totals), keys, totals, delivery)
+        windows.merge(per_window(covering), per_window, delivery)
 
     runner.run("city_windows", dated(payments), step)
     return windows.read()
