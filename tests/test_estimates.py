@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import NO_BROADCAST, exact, in_order, read_rows, rows_of
 from tillwise.jobs import estimates
+from tillwise.operators import sketches
 from tillwise.sources.stores import FolderStore
 
 KNOWN_VIEWS = "user_view JOIN shop_info USING (shop_id) WHERE user_id IS NOT NULL AND time_stamp IS NOT NULL"
@@ -121,3 +122,25 @@ def test_panel_membership_depends_only_on_user_and_seed(spark, sample, tables):
     some = read_rows(sample, "user_pay")[::-7]
     assert panel(tables(user_view=some)) == panel(sample) & {row[0] for row in some}
     assert panel(sample, seed=1) != panel(sample)
+
+
+def test_viewer_reach_is_the_same_whatever_the_plan(spark, data_dir, settings):
+    with_broadcasts = rows_of(estimates.approx_viewer_rollup(spark, data_dir / "sf0.1"))
+    settings(NO_BROADCAST | {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
+    assert rows_of(estimates.approx_viewer_rollup(spark, data_dir / "sf0.1")) == with_broadcasts
+
+
+def test_monthly_retention_of_more_viewers_than_a_sketch_holds(spark):
+    time = "IF(id < 60000, TIMESTAMP_NTZ '2016-09-05', TIMESTAMP_NTZ '2016-10-05') AS time_stamp"
+    views = spark.range(120_000).selectExpr("IF(id < 60000, id, id - 24000) AS user_id", "1L AS shop_id", time)
+    found = sketches.monthly_retention(sketches.monthly_viewer_sketches(views, spark.range(2).toDF("shop_id")))
+    (_, _, viewers, retained, _), _ = rows_of(found)
+    assert viewers != 60_000
+    assert (viewers, retained) == (pytest.approx(60_000, rel=0.05), pytest.approx(24_000, rel=0.1))
+
+
+def test_heavy_hitters_among_more_shops_than_are_tracked(spark):
+    shop_id = "CASE WHEN id % 10 = 0 THEN -1 WHEN id % 200 = 1 THEN -2 WHEN id % 300 = 3 THEN -3 ELSE id END AS shop_id"
+    views = spark.range(300_000).selectExpr(shop_id, "TIMESTAMP_NTZ '2016-10-05' AS time_stamp")
+    found = rows_of(sketches.heavy_hitters(views, min_share=0.005, max_error=0.001), "shop_id", "views_estimate")
+    assert found == [(-2, pytest.approx(1500, abs=300)), (-1, pytest.approx(30_000, abs=300))]

@@ -34,7 +34,8 @@ def brier_ratio(outcomes: list[bool], probabilities: list[float]) -> float:
     return np.mean((np.array(probabilities) - outcomes) ** 2) / np.var(outcomes)
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if not sql_definition(name)])
+# The typed database describes its tables even when they are empty, which its own test covers.
+@pytest.mark.parametrize("job", [name for name in JOBS if not sql_definition(name) and name != "typed_report_database"])
 def test_empty_tables_give_an_empty_result(spark, empty, job):
     assert JOBS[job](spark, empty).collect() == []
 
@@ -265,3 +266,36 @@ def test_planted_rings_are_found_among_honest_crowds(spark, tables):
     assert rows_of(evidence, "payments", "views", "turnover_added", "turnover_place", "turnover_fair_place") == [
         (6, 1, 60, 3, 4)
     ]
+
+
+@pytest.mark.parametrize("pool", [25_000, 10**9])
+def test_a_small_ring_is_found_among_thousands_of_payers_an_hour(spark, tables, pool):
+    """The crowd is made up for the test: regulars who come every fifth day, or strangers who come once."""
+    chance, ring = random.Random(2), range(-5, 0)
+    payments = [
+        event(user_id, 1, at("2016-06-01 12:00") + timedelta(day, minutes=chance.randrange(10 if user_id < 0 else 60)))
+        for day in range(10)
+        for user_id in [*ring, *chance.sample(range(pool), 5000)]
+    ]
+    found = predictions.detect_rank_gaming(spark, tables(shop_info=[shop(1)], user_pay=payments))
+    assert rows_of(found, "ring_id", "user_id", "joint_visits") == [(-5, user_id, 10) for user_id in ring]
+
+
+def test_conversion_learns_from_old_examples_too(spark, tables):
+    """Customers pay after each view and strangers never do, but only August shows it."""
+    times = [*(at("2016-08-01 12:00") + timedelta(day) for day in range(3)), at("2016-11-05 12:00")]
+    views = [event(user_id, 1, time) for user_id in range(200) for time in times]
+    paid_at = [at("2016-07-01"), *(time + timedelta(minutes=5) for time in times[:-1])]
+    payments = [event(user_id, 1, time) for user_id in range(100) for time in paid_at]
+    found = predictions.predict_view_conversion(spark, tables(shop_info=[shop(1)], user_pay=payments, user_view=views))
+    chances = [probability for _, probability in rows_of(found, "user_id", "probability")]
+    assert min(chances[:100]) > 0.9 and max(chances[100:]) < 0.1
+
+
+def test_recommendations_reach_all_of_a_large_circle(spark, tables):
+    """Thirty small shops share their payers with shop 0. Forty busier shops elsewhere share none."""
+    circle = [event(100 + shop_id, paid, "2016-01-01") for shop_id in range(1, 31) for paid in (0, shop_id)]
+    elsewhere = [event(1000 + 3 * shop_id + n, shop_id, "2016-01-01") for shop_id in range(50, 90) for n in range(3)]
+    source = tables(shop_info=[shop(n) for n in range(90)], user_pay=[event(1, 0, "2016-01-01"), *circle, *elsewhere])
+    offers = predictions.recommend_shops(spark, source, n=30).where("user_id = 1")
+    assert rows_of(offers, "shop_id") == [(shop_id,) for shop_id in range(1, 31)]

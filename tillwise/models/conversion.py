@@ -5,19 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import date_bit, date_block, event_date
+from tillwise.functions.calendar import event_date
 from tillwise.functions.measures import sums
 from tillwise.models.fitting import feature_columns, fit_probability
-from tillwise.operators.events import both_kinds, distinct_events, identifiable, listed
+from tillwise.operators.events import distinct_events, identifiable, listed
 from tillwise.plans.stages import materialize
 from tillwise.plans.timeline import in_slices, over_earlier
 
 # A view this soon after the user's last one is part of looking around, and leads to fewer payments.
 _BROWSING = timedelta(minutes=30)
 
-# The model learns from this much of the past. Older events reach it through the tallies.
-_LEARNING_SPAN = timedelta(weeks=6)
-
 # Counts of earlier days with a payment, a view and both. They are taken for the user at the shop (pair_), for
 # the user (user_) and for the shop (shop_).
 _TALLIES = ("paid", "viewed", "both")
@@ -47,21 +44,21 @@ def predict_conversion(
 ) -> DataFrame:
     """The `probability` of a payment for each user's first view of a listed shop on each date of the range.
 
-    The model learns from the recent views whose following day ended before `first_day`.
+    The model learns from all views whose following day ended before `first_day`.
     """
-    rows = materialize(viewing_days(payments, views, shops, since=first_day - _LEARNING_SPAN))
+    rows = materialize(viewing_days(payments, views, shops))
     probability = fit_probability(rows.where(F.col("day") < first_day - timedelta(1)), "converted")
     return rows.where(F.col("day").between(first_day, last_day)).select(
         "user_id", "shop_id", "view_time", "converted", probability.alias("probability")
     )
 
 
-def viewing_days(payments: DataFrame, views: DataFrame, shops: DataFrame, since: date) -> DataFrame:
-    """Per user, listed shop and `day` with views from `since` on: the first `view_time`, features, and `converted`.
+def viewing_days(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
+    """Per user, listed shop and `day` with views: the first `view_time`, features, and `converted`.
 
     The label needs no single events: it follows from the day's last payment and the next day's first.
     """
-    days = materialize(_pair_days(payments, views, since))
+    days = materialize(_pair_days(payments, views))
     at_shop = Window.partitionBy("user_id", "shop_id").orderBy("day")
     earlier = at_shop.rowsBetween(Window.unboundedPreceding, -1)
     described = days.select(
@@ -85,20 +82,16 @@ def viewing_days(payments: DataFrame, views: DataFrame, shops: DataFrame, since:
     )
 
 
-def _pair_days(payments: DataFrame, views: DataFrame, since: date) -> DataFrame:
-    """Per user, shop and day: tallies, first and last payment, and the first view, which may come while `browsing`.
-
-    All that lies before `since` is one row without a view, on the day before.
-    """
-    is_recent = event_date() >= since
+def _pair_days(payments: DataFrame, views: DataFrame) -> DataFrame:
+    """Per user, shop and day: tallies, first and last payment, and the first view, which may come while `browsing`."""
     time, last_view = F.col("time_stamp"), over_earlier("max(time_stamp)", ["user_id"], timedelta.resolution)
     seen = (
-        in_slices(distinct_events(views.where(event_date() >= since - timedelta(1))), _BROWSING)
+        in_slices(distinct_events(views), _BROWSING)
         .withColumns({"view_time": time, "browse_time": F.when(time - last_view <= _BROWSING, time)})
-        .where(F.col("is_own") & is_recent)
+        .where("is_own")
     )
-    paid = identifiable(payments).where(is_recent).withColumn("pay_time", time)
-    recent = (
+    paid = identifiable(payments).withColumn("pay_time", time)
+    return (
         seen.unionByName(paid, allowMissingColumns=True)
         .groupBy("user_id", "shop_id", event_date().alias("day"))
         .agg(
@@ -110,22 +103,6 @@ def _pair_days(payments: DataFrame, views: DataFrame, since: date) -> DataFrame:
         .selectExpr("*", "nvl2(first_pay, 1, 0) AS paid", "nvl2(view_time, 1, 0) AS viewed")
         .withColumn("both", F.col("paid") * F.col("viewed"))
     )
-    history = _pair_history(identifiable(both_kinds(payments, views)).where(~is_recent))
-    return recent.unionByName(history.withColumn("day", F.lit(since - timedelta(1))), allowMissingColumns=True)
-
-
-def _pair_history(events: DataFrame) -> DataFrame:
-    """From `both_kinds`: the tallies and the last payment per user and shop."""
-    blocks = events.groupBy("user_id", "shop_id", date_block()).agg(
-        F.bit_or(date_bit() * F.col("payments")).alias("paid"),
-        F.bit_or(date_bit() * F.col("views")).alias("viewed"),
-        F.expr("max(IF(payments = 1, time_stamp, NULL)) AS last_pay"),
-    )
-    return (
-        blocks.withColumn("both", F.expr("paid & viewed"))
-        .groupBy("user_id", "shop_id")
-        .agg(*(F.sum(F.bit_count(name)).alias(name) for name in _TALLIES), F.max("last_pay").alias("last_pay"))
-    )
 
 
 def _earlier_days(days: DataFrame, whose: str) -> DataFrame:

@@ -1,37 +1,40 @@
 """Shops that a payer has not tried yet and is likely to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.events import payer_ties
-from tillwise.operators.overlap import PayerOverlap
+from tillwise.plans.graphs import connected_components
 from tillwise.plans.joins import lookup
-from tillwise.plans.ranking import best_first, top_per_group, with_places
+from tillwise.plans.ranking import best_first, top_per_group, with_places, with_running_totals
 from tillwise.plans.stages import materialize
 from tillwise.plans.timeline import repeated
 
 _OFFER = ["user_id", "shop_id"]
 
 
-def recommend(history: DataFrame, shops: DataFrame, n: int, neighbours: int = 15) -> DataFrame:
+def recommend(history: DataFrame, shops: DataFrame, n: int) -> DataFrame:
     """For each payer in `history`, `n` shops that are new to them, with their `place`.
 
-    This is an item-based nearest-neighbour model: each of a user's shops votes for its `neighbours` most similar
-    shops. The most frequented shops fill the places that the votes leave open, so a user gets fewer than `n`
-    only if no more shops exist.
+    Shops fall into circles that the same users move in. Each of a user's shops casts one vote for its whole circle,
+    which all shops there share by their numbers of payers. The most frequented shops fill the places that the
+    votes leave open, so a user gets fewer than `n` only if no more shops exist.
+
+    No shop is cut from a circle, and yet users are never paired with all of its shops: among the first d + n shops
+    of any order, a user who has d of them finds the best n new ones.
     """
-    overlap = PayerOverlap(payer_ties(history, shops))
-    ties = overlap.ties
-    # A vote is the share of the shop's payers who also pay at the neighbour, damped for small shops.
-    votes = materialize(
-        overlap.nearest(neighbours).selectExpr("shop_id", "other_shop_id", "shared_payers / (payers + 5) AS vote")
-    )
-    voted = lookup(ties, votes, "shop_id").selectExpr(
-        "user_id", "other_shop_id AS shop_id", "CAST(vote AS decimal(8,8)) AS vote"
+    ties = materialize(payer_ties(history, shops))
+    sizes = materialize(ties.groupBy("shop_id").agg(F.count("*").alias("payers")))
+    ranked = with_running_totals(
+        _circles(ties, sizes), best_first("payers"), ["circle"], rank=F.lit(1), all=F.col("payers")
     )
+    ranked = materialize(ranked.selectExpr("shop_id", "circle", "rank", "rank_total", "payers / all_total AS share"))
+    own = lookup(ties, ranked, "shop_id").groupBy("user_id", "circle", "rank_total").count()
+    wanted = repeated(own, F.least(F.col("count") + n, "rank_total"), "rank")
+    voted = lookup(materialize(wanted), ranked.drop("rank_total"), ["circle", "rank"])
+    voted = voted.selectExpr(*_OFFER, "count * share AS vote")
 
-    # Among the first d + n shops of any order, a user with d shops finds n new ones.
-    by_reach = materialize(with_places(overlap.sizes, best_first("payers"), name="reach").drop("payers"))
+    by_reach = materialize(with_places(sizes, best_first("payers"), name="reach").drop("payers"))
     wanted = repeated(ties.groupBy("user_id").count(), F.col("count") + n, "reach")
     fillers = lookup(wanted, by_reach, "reach").select(*_OFFER, "reach")
 
@@ -45,6 +48,22 @@ def recommend(history: DataFrame, shops: DataFrame, n: int, neighbours: int = 15
     return top_per_group(merged.where("tried IS NULL"), ["user_id"], order, n).select("user_id", "place", "shop_id")
 
 
+def _circles(ties: DataFrame, sizes: DataFrame) -> DataFrame:
+    """`sizes` with each shop's `circle`: every shop is in the circle of the one that it is most closely tied to.
+
+    A user's shops are strung together in a random order, and each step ties two of them. So every user counts, in
+    proportion to their shops and not to the square of that number.
+    """
+    strung = Window.partitionBy("user_id").orderBy(F.xxhash64("user_id", "shop_id"))
+    steps = ties.select("shop_id", F.lag("shop_id").over(strung).alias("before")).dropna()
+    steps = steps.selectExpr("stack(2, shop_id, before, before, shop_id) AS (a, shop_id)")
+    steps = steps.groupBy("a", "shop_id").count()
+    closest = F.expr("min_by(shop_id, struct(-count / sqrt(payers), shop_id)) AS b")
+    edges = materialize(lookup(steps, sizes, "shop_id", traffic=ties).groupBy("a").agg(closest))
+    circles = connected_components(edges).toDF("shop_id", "circle")
+    return sizes.join(circles, "shop_id", "left").withColumn("circle", F.coalesce("circle", "shop_id"))
+
+
 def with_hits(recommendations: DataFrame, later_payments: DataFrame) -> DataFrame:
     """Mark as a `hit` each recommendation that the user followed in `later_payments`."""
     followed = later_payments.selectExpr(*_OFFER, "true AS hit").distinct()

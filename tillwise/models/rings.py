@@ -2,13 +2,15 @@
 
 Strangers meet at a shop now and then, but accounts that are steered together make the same several visits in a
 row at the same hours. Suspects are therefore grouped by such runs of visits, and never compared pairwise, which
-no busy shop would allow. Regulars have chance runs too, so a group counts only if most of its visits are joint.
+no busy shop would allow. Any crowd has chance runs, so a run is followed until chance no longer explains it, which
+takes longer in a larger crowd. In the end a group counts only if most of its visits are joint.
 """
 
 from datetime import timedelta
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import time_slot
@@ -17,15 +19,15 @@ from tillwise.operators.events import identifiable, listed
 from tillwise.operators.spend import profile_of_pairs, user_payments
 from tillwise.plans.graphs import connected_components
 from tillwise.plans.joins import lookup, prune_early
-from tillwise.plans.ranking import best_first, with_places
-from tillwise.plans.stages import materialize
+from tillwise.plans.ranking import best_first, top_per_group, with_places
+from tillwise.plans.stages import Stage, materialize, materialize_measured
 
 # Visits in the same or in neighbouring slots of this length count as made together.
 _SLOT = timedelta(minutes=30)
-# Visits in a row that suspects must have made together.
-_RUN = 3
-# They must also be this share of all who came at the first of these visits, since any large crowd has chance runs.
-_CROWD_SHARE = 0.1
+# Suspects must have made at least this many visits in a row together.
+_SHORTEST_RUN = 3
+# The accepted chance that a stranger follows a suspect run, and that a shop has a suspect run among honest payers.
+_FALSE_ALARM = 0.001
 # Of a ring's visits to its shops, at least this share is made together.
 _JOINT_SHARE = 0.5
 
@@ -55,9 +57,9 @@ def find_rings(payments: DataFrame, min_accounts: int) -> DataFrame:
     A ring is named by its smallest user id, and described by its accounts, its shops and its `joint_share`.
     """
     visits = materialize(_visits(payments))
-    components = connected_components(materialize(_shared_runs(visits, min_accounts)))
+    components = connected_components(_unlikely_runs(visits, min_accounts))
     suspects = components.selectExpr("explode(array(node, component)) AS user_id", "component AS ring_id").distinct()
-    own = materialize(lookup(visits.selectExpr(*_PAIR, "hour_0 AS slot", "hour_0 AS hour"), suspects, "user_id"))
+    own = materialize(lookup(visits.selectExpr(*_PAIR, "slot", "slot AS hour"), suspects, "user_id"))
 
     meeting, present = ["ring_id", "shop_id", "hour"], _in_both_hours(own, "hour")
     joint_slot = F.when(F.col("count") >= min_accounts, F.col("slot"))
@@ -76,24 +78,68 @@ def find_rings(payments: DataFrame, min_accounts: int) -> DataFrame:
 
 
 def _visits(payments: DataFrame) -> DataFrame:
-    """Each account's visits to a shop, with the slots in which it and the next ones began in `hour_0` and on."""
+    """Each account's visits to a shop, with the `slot` in which one began, and that of the `next`."""
     own = Window.partitionBy(_PAIR).orderBy("slot")
     slots = identifiable(payments).select(*_PAIR, time_slot(F.col("time_stamp"), _SLOT).alias("slot")).distinct()
     visits = slots.withColumn("before", F.lag("slot").over(own)).where("before IS NULL OR slot > before + 1")
-    return visits.select(*_PAIR, *(F.lead("slot", ahead).over(own).alias(f"hour_{ahead}") for ahead in range(_RUN)))
-
-
-def _shared_runs(visits: DataFrame, min_accounts: int) -> DataFrame:
-    """An edge from each account `a` that shares a run of visits with enough others to the smallest of them, `b`."""
-    hours = [f"hour_{ahead}" for ahead in range(_RUN)]
-    start, run = ["shop_id", hours[0]], ["shop_id", *hours]
-    # Few hours see enough accounts at all, so only runs that start in one are spelled out further.
-    starts = _in_both_hours(visits, hours[0])
-    crowds = materialize(starts.groupBy(start).agg(F.count("*").alias("crowd")).where(F.col("crowd") >= min_accounts))
-    runs = reduce(_in_both_hours, hours[1:], materialize(lookup(starts.dropna(), crowds, start)))
-    shared = runs.groupBy(*run, "crowd").agg(F.count("*").alias("accounts"), F.min("user_id").alias("b"))
-    suspect = shared.where(F.col("accounts") >= F.greatest(F.lit(min_accounts), F.col("crowd") * _CROWD_SHARE))
-    return lookup(runs, materialize(suspect.select(*run, "b")), run).selectExpr("user_id AS a", "b").distinct()
+    return visits.select(*_PAIR, "slot", F.lead("slot").over(own).alias("next"))
+
+
+def _unlikely_runs(visits: DataFrame, min_accounts: int) -> DataFrame:
+    """An edge from each account `a` of a run that is too unlikely to be chance, to the smallest of them, `b`.
+
+    Runs start as the `crowd` of each hour. Every pass splits them by the hour of each account's next visit, and
+    multiplies their `chance` by how usual that gap is at the shop. It ends when no run is left undecided.
+    """
+    starts = _in_both_hours(visits.withColumn("hour", F.col("slot")), "hour")
+    crowds = starts.groupBy("shop_id", "hour").agg(F.count("*").alias("crowd")).where(F.col("crowd") >= min_accounts)
+    members = lookup(starts.dropna(), materialize(crowds), ["shop_id", "hour"])
+    members = members.selectExpr(*_PAIR, "next", "hour", "crowd", "xxhash64(shop_id, hour) AS run", "1D AS chance")
+    gaps, stage, edges = materialize(_gap_shares(visits)), Stage(), []
+    for length in count(2):
+        ahead = _in_both_hours(members.withColumn("later", F.col("next")), "later")
+        ahead = stage.keep(ahead.withColumns({"run": F.xxhash64("run", "later"), "gap": F.expr("later - hour")}))
+        runs = _distinct_runs(ahead, gaps, min_accounts)
+        runs = runs.withColumn("is_suspect", _is_unlikely() & (length >= _SHORTEST_RUN))
+        runs, state = materialize_measured(runs, suspect=F.count_if("is_suspect"), runs=F.count("*"))
+        followers = lookup(ahead.drop("chance"), runs.select("run", "chance", "b", "is_suspect"), "run")
+        if state["suspect"] or not state["runs"]:
+            edges.append(materialize(followers.where("is_suspect").selectExpr("user_id AS a", "b").distinct()))
+        if state["suspect"] == state["runs"]:
+            return reduce(DataFrame.union, edges)
+        moved = followers.where("NOT is_suspect").selectExpr(
+            *_PAIR, "next AS slot", "later AS hour", "crowd", "run", "chance"
+        )
+        members = moved.join(visits.dropna(), [*_PAIR, "slot"]).drop("slot")
+
+
+def _gap_shares(visits: DataFrame) -> DataFrame:
+    """The `share` of a shop's `visits` that the same account follows up in the hour that lies `gap` slots later."""
+    hours = _in_both_hours(_in_both_hours(visits, "slot"), "next")
+    gaps = hours.groupBy("shop_id", F.expr("next - slot AS gap")).count()
+    # Each visit is counted four times, and one without a next under a null gap.
+    visited = gaps.withColumn("visits", F.sum("count").over(Window.partitionBy("shop_id")) / 4)
+    return visited.selectExpr("shop_id", "gap", "visits", "count / 2 / visits AS share")
+
+
+def _distinct_runs(members: DataFrame, gaps: DataFrame, min_accounts: int) -> DataFrame:
+    """The runs with enough `accounts`. Of those that end in the very same visits, only the least likely goes on."""
+    runs = members.groupBy("run", "shop_id", "gap", "crowd", "chance").agg(
+        F.count("*").alias("accounts"),
+        F.min("user_id").alias("b"),
+        F.bit_xor(F.xxhash64("user_id", "next")).alias("ending"),
+    )
+    shared = runs.where(F.col("accounts") >= min_accounts).join(gaps, ["shop_id", "gap"])
+    shared = shared.withColumn("chance", F.expr("chance * share"))
+    shared = shared.selectExpr("*", "(crowd - accounts) * chance AS strays")
+    return top_per_group(shared, ["shop_id", "ending"], ["strays", "run"], 1)
+
+
+def _is_unlikely() -> Column:
+    """Whether so few `strays` are expected to follow a run that its accounts cannot be such, on a Poisson bound."""
+    others = F.least(F.col("accounts") - 1, F.lit(20)).cast("int")
+    expected_runs = F.col("visits") * F.pow("strays", others) / F.factorial(others)
+    return F.greatest("strays", expected_runs) <= _FALSE_ALARM
 
 
 def _in_both_hours(visits: DataFrame, slot: str) -> DataFrame:

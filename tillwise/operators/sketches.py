@@ -5,14 +5,13 @@ Every task sends at most one summary per group through the shuffle, however many
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import each_grain, event_date, month_start, period_starts
 from tillwise.functions.measures import turnover, unit_hash
 from tillwise.operators.events import dated, identifiable, listed
 from tillwise.operators.spend import user_spend
-from tillwise.plans.joins import fits_broadcast
 
 # Distinct counters have 2^12 buckets, for a standard error of 1.6%. Small sets are counted exactly.
 _LOG_BUCKETS = 12
@@ -24,7 +23,7 @@ _COUNTER_ERROR = 3.5
 
 def estimated_spend_per_payer(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """Per listed shop: exact `payments`, and payers and spend per payer by HyperLogLog."""
-    estimate = F.least(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _LOG_BUCKETS)), F.count("user_id"))
+    estimate = F.least(_distinct(F.hll_sketch_agg("user_id", _LOG_BUCKETS)), F.count("user_id"))
     counts = payments.groupBy("shop_id").agg(F.count("*").alias("payments"), estimate.alias("payers_estimate"))
     return listed(counts, shops, "per_pay").select(
         *counts.columns, F.try_divide(turnover(), "payers_estimate").alias("spend_estimate")
@@ -33,13 +32,12 @@ def estimated_spend_per_payer(payments: DataFrame, shops: DataFrame) -> DataFram
 
 def daily_viewer_sketches(views: DataFrame, shops: DataFrame) -> DataFrame:
     """Per category and `event_date`: exact `views` of known users, and a HyperLogLog sketch of the `viewers`."""
-    seen = identifiable(views).select("shop_id", "user_id", event_date().alias("event_date"))
-    categories = shops.select("shop_id", "cate_3_code")
-    summary = [F.count("*").alias("views"), F.hll_sketch_agg("user_id", _LOG_BUCKETS).alias("viewers")]
-    if fits_broadcast(categories):
-        return seen.join(categories, "shop_id").groupBy("cate_3_code", "event_date").agg(*summary)
-    per_shop = seen.groupBy("shop_id", "event_date").agg(*summary).join(categories, "shop_id")
-    return per_shop.groupBy("cate_3_code", "event_date").agg(
+    per_shop = (
+        identifiable(views)
+        .groupBy("shop_id", event_date().alias("event_date"))
+        .agg(F.count("*").alias("views"), F.hll_sketch_agg("user_id", _LOG_BUCKETS).alias("viewers"))
+    )
+    return listed(per_shop, shops, "cate_3_code").groupBy("cate_3_code", "event_date").agg(
         F.sum("views").alias("views"), F.hll_union_agg("viewers").alias("viewers")
     )
 
@@ -50,10 +48,18 @@ def viewer_reach(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("*", each_grain(periods, "period_start"))
         .groupBy("cate_3_code", "grain", "period_start")
-        .agg(F.sum("views").alias("views"), F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("viewers_estimate"))
+        .agg(F.sum("views").alias("views"), _distinct(F.hll_union_agg("viewers")).alias("viewers_estimate"))
     )
 
 
+def _distinct(sketch: Column) -> Column:
+    """The estimate of a HyperLogLog sketch, which depends on its users alone.
+
+    A sketch also keeps a running estimate, which depends on the order in which they came. A union discards that.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def monthly_viewer_sketches(views: DataFrame, shops: DataFrame) -> DataFrame:
     """Per listed shop and month: a theta sketch of its `viewers`, which unlike HyperLogLog can be intersected."""
     months = identifiable(views).groupBy("shop_id", month_start().alias("month_start"))
