@@ -1,6 +1,9 @@
 """Building small source tables, and comparing results."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,7 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.jobs import sql_definition
@@ -112,3 +115,19 @@ def exact_page_rank(nodes: list[int], edges: list[tuple], damping: float) -> dic
     weights[weights.sum(axis=1) == 0] = 1
     steps = weights / weights.sum(axis=1, keepdims=True)
     return dict(zip(nodes, np.linalg.solve(np.eye(size) - damping * steps.T, np.full(size, (1 - damping) / size))))
+
+
+@contextmanager
+def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each stage run within it wrote to a shuffle."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield sizes
+    finally:
+        context._jsc.clearJobGroup()
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in filter(tracker.getStageInfo, stages):
+        sizes.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())

@@ -8,9 +8,10 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import assert_matches_definition, event, exact_page_rank, read_rows, rows_of, shop
+from tests.support import assert_matches_definition, event, exact_page_rank, read_rows, rows_of, shop, shuffle_sizes
 from tillwise.jobs import audience
-from tillwise.operators import network
+from tillwise.jobs.registry import JOBS
+from tillwise.operators import network, overlap
 from tillwise.operators.events import payer_ties
 from tillwise.operators.overlap import PayerOverlap
 from tillwise.sources.marketplace import Marketplace
@@ -56,6 +57,25 @@ def test_accounts_that_pay_everywhere_link_many_shops_through_few_edges(spark, t
     assert edges.count() < 2000 and sum(links for (links,) in rows_of(areas, "links")) > 50_000
 
 
+def test_overlap_does_not_depend_on_which_shops_list_their_payers(spark, roaming, monkeypatch):
+    monkeypatch.setattr(overlap, "LISTED_PAYERS", 5)
+    data = Marketplace.open(spark, roaming)
+    assert_matches_definition(network.neighbours(data.payments, data.shops, 5, 2), "shared_payer_neighbours", roaming)
+
+
+@pytest.mark.parametrize("job", ["shared_payer_neighbours", "shop_trade_areas"])
+def test_twice_the_shops_shuffle_about_twice_the_rows_when_accounts_pay_at_half_of_them(spark, tables, job):
+    chance, shuffled = random.Random(4), []
+    for shops in (300, 600):
+        ties = [(user_id, shop_id) for user_id in range(24) for shop_id in range(shops) if chance.random() < 0.5]
+        ties += [(100 + 20 * shop_id + nth, shop_id) for shop_id in range(shops) for nth in range(20)]
+        source = tables(shop_info=[shop(n) for n in range(shops)], user_pay=[event(*tie, None) for tie in ties])
+        with shuffle_sizes(spark) as sizes:
+            assert_matches_definition(JOBS[job](spark, source), job, source)
+        shuffled.append(max(sizes))
+    assert shuffled[1] < 2.3 * shuffled[0]
+
+
 def test_wide_users_alone_can_make_large_frequent_sets(spark, roaming):
     data = Marketplace.open(spark, roaming)
     found = network.frequent_sets(data.payments, data.shops, 10, narrow_shops=2)

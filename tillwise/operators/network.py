@@ -86,7 +86,10 @@ def frequent_sets(payments: DataFrame, shops: DataFrame, min_users: int, narrow_
 
 
 def _first_branches(overlap: PayerOverlap, min_users: int) -> DataFrame:
-    """Branches of single shops. A `rest` holds only frequent partners, so no basket can make it long."""
+    """Branches of single shops.
+
+    A `rest` holds only frequent partners, so it is no longer than the list of that shop's pairs in the result.
+    """
     # Shops compare by their payers, and then by id.
     ends = [
         F.struct("payers", "shop_id"),

@@ -3,7 +3,8 @@
 Most users are *narrow*: they pay at few shops, so listing their pairs of shops is a bounded amount of work per
 user. The pairs of a *wide* user are never listed wholesale. Wide users are looked up for the pairs that are
 candidates anyway. They bring in further pairs only between shops whose wide payers alone could make them count,
-and there a few shops stand for all that have the same wide payers.
+and there a few shops stand for all that have the same wide payers. Such shops meet only through enough of their
+rarest wide payers to be sure of a hit, and are compared where they meet, so that a losing pair is never shuffled.
 """
 
 from collections.abc import Callable
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import sum_or_zero
+from tillwise.plans.graphs import connected_components
 from tillwise.plans.joins import lookup, shuffle_partitions
 from tillwise.plans.ranking import best_first, top_per_group
 from tillwise.plans.stages import materialize, materialize_measured
 
 # A user with more shops than this is wide. The choice affects only the cost, never a result.
 NARROW_SHOPS = 64
+# A shop carries the list of its wide payers if it has at most this many. This too affects only the cost.
+LISTED_PAYERS = 256
 
 _PAIR = ["shop_id", "other_shop_id"]
 
@@ -40,18 +44,26 @@ class PayerOverlap:
         if self._has_wide:
             marked = lookup(self.ties, wide_users, "user_id", "left")
             self._narrow_ties = marked.where("count IS NULL").drop("count")
-            self._wide_ties = materialize(marked.where("count IS NOT NULL").drop("count"))
+            counted_ties = materialize(marked.where("count IS NOT NULL"))
+            self._wide_ties = counted_ties.drop("count")
             # Shops with the same signature, a 128-bit hash, have the same wide payers.
             signature = F.array([F.bit_xor(F.xxhash64("user_id", F.lit(half))) for half in range(2)]).alias("signature")
             wide_shops = self._wide_ties.groupBy("shop_id").agg(F.count("*").alias("wide"), signature)
-            self._wide_shops = materialize(wide_shops.join(self.sizes, "shop_id"))
+            few = wide_shops.where(F.col("wide") <= LISTED_PAYERS).select("shop_id")
+            rarest_first = F.expr("sort_array(collect_list(struct(count, user_id))).user_id AS fans")
+            lists = lookup(counted_ties, few, "shop_id").groupBy("shop_id").agg(rarest_first)
+            self._wide_shops, found = materialize_measured(
+                wide_shops.join(self.sizes, "shop_id").join(lists, "shop_id", "left"), most=F.max("wide")
+            )
+            self._all_listed = found["most"] <= LISTED_PAYERS
 
     def pairs_sharing(self, min_shared: int) -> DataFrame:
         """Every pair with at least `min_shared` payers in common, the smaller id first."""
         shared = self._narrow_pairs()
         if self._has_wide:
             able = self._wide_shops.where(F.col("wide") >= min_shared)
-            shared = _largest(self._add_wide(shared), self._wide_pairs(able, able, F.expr("shop_id < other_shop_id")))
+            further = self._wide_pairs(able, able, F.lit(min_shared), F.expr("shop_id < other_shop_id"))
+            shared = _largest(self._add_wide(shared), further)
         return self._measured(shared.where(F.col("shared_payers") >= min_shared))
 
     def link_graph(self, min_shared: int, min_similarity: Fraction) -> DataFrame:
@@ -69,8 +81,10 @@ class PayerOverlap:
         linked = self._measured(shared).where(is_linked(F.col("shared_payers")))
         if not self._has_wide:
             return _both_ways(linked, "1L AS links")
+        share = F.expr(f"payers * {min_similarity.numerator} DIV {min_similarity.denominator}")
+        needed = F.greatest(F.lit(min_shared), share)
         needing_narrow = linked.where(~is_linked(F.col("shared_wide")))
-        return _both_ways(needing_narrow, "1L AS links").union(self._wide_link_graph(is_linked))
+        return _both_ways(needing_narrow, "1L AS links").union(self._wide_link_graph(is_linked, needed))
 
     def nearest(self, n: int) -> DataFrame:
         """Each shop's `n` most similar shops with their `place`, among those it shares a payer with."""
@@ -93,8 +107,9 @@ class PayerOverlap:
         unsettled = several.join(last_place, "shop_id", "left").fillna(0, ["bar"]).where("wide / payers >= bar")
         rivals = top_per_group(several, ["signature"], smallest_first, n + 1)
         at_most = F.least("wide", "other_wide")
-        further = self._wide_pairs(unsettled, rivals, different & (at_most / _either(at_most) >= F.col("bar")))
-        return self._best(_largest(found, further), n)
+        needed = F.greatest(F.lit(2), F.floor(F.col("bar") * F.col("payers")))
+        further = self._wide_pairs(unsettled, rivals, needed, different & (at_most / _either(at_most) >= F.col("bar")))
+        return self._best(_largest(found, _most_similar(_with_similarity(further).where("similarity >= bar"), n)), n)
 
     def _narrow_pairs(self) -> DataFrame:
         """The narrow payers that two shops share, with the smaller id first. A basket has at most `narrow_shops`."""
@@ -122,42 +137,78 @@ class PayerOverlap:
             .agg(*(sum_or_zero(name).alias(name) for name in ("shared_payers", "shared_wide")))
         )
 
-    def _wide_link_graph(self, is_linked: Callable[[Column], Column]) -> DataFrame:
+    def _wide_link_graph(self, is_linked: Callable[[Column], Column], needed: Column) -> DataFrame:
         """The `link_graph` of the links that wide payers make alone.
 
         Shops with the same wide payers and the same size are twins. Two sets of twins are linked all or not at
-        all, so each set is compared as its first shop, and its links are counted instead of listed.
+        all, so each set is compared as its first shop, and its links are counted instead of listed. One pass keeps
+        only each shop's smallest partner, and a second one edge between any two of the groups that this gives.
         """
         kind = ["signature", "wide", "payers"]
         able = self._wide_shops.withColumn("other_payers", F.col("wide")).where(is_linked(F.col("wide")))
-        firsts = materialize(able.groupBy(kind).agg(F.min("shop_id").alias("shop_id"), F.count("*").alias("twins")))
-        compared = self._measured(self._wide_pairs(firsts, firsts, is_linked(F.least("wide", "other_wide"))))
-        between = materialize(compared.where(is_linked(F.col("shared_payers"))).select(_PAIR))
-        reach = (
-            lookup(between, _as_other(firsts, "shop_id", "twins"), "other_shop_id")
-            .groupBy("shop_id")
-            .agg(F.expr("sum(other_twins) - count_if(shop_id = other_shop_id) AS links"))
+        facts = [F.min("shop_id").alias("shop_id"), F.count("*").alias("twins"), F.first("fans").alias("fans")]
+        firsts = materialize(able.groupBy(kind).agg(*facts))
+
+        def links(shops: DataFrame, wanted: Column) -> DataFrame:
+            possible = wanted & is_linked(F.least("wide", "other_wide"))
+            return self._wide_pairs(shops, shops, needed, possible).where(is_linked(F.col("shared_payers")))
+
+        degree = F.expr("sum(other_twins) - count_if(shop_id = other_shop_id) AS links")
+        reach = materialize(
+            links(firsts, F.lit(True)).groupBy("shop_id").agg(degree, F.min("other_shop_id").alias("b"))
         )
-        linked_firsts = firsts.join(reach, "shop_id").selectExpr(*kind, "shop_id AS other_shop_id", "links")
-        to_first = lookup(able, linked_firsts, kind).select(*_PAIR, "links")
-        return to_first.union(between.withColumn("links", F.lit(0)))
-
-    def _wide_pairs(self, shops: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-        """The wide payers shared by the `wanted` pairs of one of `shops` and one of `others`."""
-        left = materialize(lookup(self._wide_ties, shops.drop("signature"), "shop_id"))
-        right = lookup(self._wide_ties, others.select("shop_id", "wide", "payers"), "shop_id")
-        # The join gives many more rows than it takes, so even a small input is dealt out to all tasks.
-        spread = left.repartition(shuffle_partitions(left), "shop_id")
-        met = lookup(spread, _as_other(right, "shop_id", "wide", "payers", keep="user_id"), "user_id", traffic=left)
-        return met.where(wanted).groupBy(_PAIR).agg(F.count("*").alias("shared_payers"))
+        hooks = reach.selectExpr("shop_id AS a", "b")
+        groups = connected_components(hooks).toDF("shop_id", "group")
+        grouped = firsts.join(reach, "shop_id").join(groups, "shop_id", "left")
+        grouped = materialize(grouped.withColumn("group", F.coalesce("group", "shop_id")))
+        bridges = links(grouped, F.col("group") < F.col("other_group")).select("group", "other_group").distinct()
+        to_first = lookup(able, grouped.selectExpr(*kind, "shop_id AS other_shop_id", "links"), kind)
+        return to_first.select(*_PAIR, "links").union(hooks.union(bridges).withColumn("links", F.lit(0)))
+
+    def _wide_pairs(self, shops: DataFrame, others: DataFrame, needed: Column, wanted: Column) -> DataFrame:
+        """Each `wanted` pair of one of `shops` and one of `others` that shares the `needed` wide payers, once.
+
+        A shop that needs k of its w wide payers shares one of its w - k + 1 rarest. A pair of lists is settled at the
+        first payer that it shares, without a shuffle. Pairs with a shop that has no list are counted payer by payer.
+        """
+        shops, others = shops.drop("signature").withColumn("needed", needed), others.drop("signature")
+        rarest = shops.selectExpr("*", "explode(slice(fans, 1, int(greatest(wide - needed + 1, 0)))) AS user_id")
+        common = F.array_intersect("fans", "other_fans")
+        met = _meet(rarest, others.selectExpr("*", "explode(fans) AS user_id"))
+        pairs = met.where(wanted & (F.get(common, 0) == F.col("user_id")))
+        pairs = pairs.withColumn("shared_payers", F.size(common).cast("long")).drop("user_id", "fans", "other_fans")
+        if not self._all_listed:
+            no_list = F.col("fans").isNull()
+            for side in [(shops.where(no_list), others), (shops.where(~no_list), others.where(no_list))]:
+                met = _meet(*(lookup(self._wide_ties, part.drop("fans"), "shop_id") for part in side)).drop("user_id")
+                pairs = pairs.unionByName(
+                    met.where(wanted).groupBy(met.columns).agg(F.count("*").alias("shared_payers"))
+                )
+        return pairs.where("shared_payers >= needed")
 
     def _measured(self, shared: DataFrame) -> DataFrame:
         sized = lookup(shared, self.sizes, "shop_id", traffic=self.ties)
         sized = lookup(sized, _as_other(self.sizes), "other_shop_id", traffic=_as_other(self.ties, "shop_id"))
-        return sized.withColumn("similarity", F.col("shared_payers") / _either(F.col("shared_payers")))
+        return _with_similarity(sized)
 
     def _best(self, shared: DataFrame, n: int) -> DataFrame:
-        return top_per_group(self._measured(shared), ["shop_id"], best_first("similarity", "other_shop_id"), n)
+        return _most_similar(self._measured(shared), n)
+
+
+def _with_similarity(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("similarity", F.col("shared_payers") / _either(F.col("shared_payers")))
+
+
+def _most_similar(pairs: DataFrame, n: int) -> DataFrame:
+    return top_per_group(pairs, ["shop_id"], best_first("similarity", "other_shop_id"), n)
+
+
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair the shops that have a `user_id` in common, those of `right` as the other shop."""
+    left, others = materialize(left), [name for name in right.columns if name != "user_id"]
+    # The join gives many more rows than it takes, so even a small input is dealt out to all tasks.
+    spread = left.repartition(shuffle_partitions(left), "shop_id")
+    return lookup(spread, materialize(_as_other(right, *others, keep="user_id")), "user_id", traffic=left)
 
 
 def _either(shared: Column) -> Column:
@@ -178,5 +229,5 @@ def _both_ways(pairs: DataFrame, measure: str) -> DataFrame:
 
 def _largest(counts: DataFrame, more_counts: DataFrame) -> DataFrame:
     """Each pair once. Where one source saw only a part of its shared payers, the other saw them all."""
-    both = counts.select(*_PAIR, "shared_payers").unionByName(more_counts)
+    both = counts.select(*_PAIR, "shared_payers").union(more_counts.select(*_PAIR, "shared_payers"))
     return both.groupBy(_PAIR).agg(F.max("shared_payers").alias("shared_payers"))
