@@ -1,10 +1,10 @@
 """Analyses of prices, markets and payers on tables small enough to work out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from tests.support import change, event, rows_of, shop
+from tests.support import at, change, event, rows_of, shop
 from tillwise.jobs import audience, payers, turnover, upkeep
 
 
@@ -19,11 +19,18 @@ def test_a_price_change_is_judged_by_the_days_around_it(spark, tables):
             change(1, 1, "2016-10-10 08:00", per_pay=99),
             change(2, 1, "2016-10-10 09:00", per_pay=30),
             change(3, 1, "2016-10-19", per_pay=5),
+            change(4, 1, "2016-10-21", deleted=True),
+            change(5, 2, "2016-09-01", per_pay=1),
+            change(6, 2, "2016-10-20", per_pay=2),
         ],
         user_pay=paid(1, 1, *(f"2016-10-{day:02}" for day in (7, 8, 9, 9, 10, 12, 13, 20))),
     )
     found = upkeep.price_change_response(spark, source, span_days=2)
-    assert rows_of(found) == [(1, date(2016, 10, 10), 10, 30, 3, 1, -1.0)]
+    assert rows_of(found) == [
+        (1, date(2016, 10, 10), True, 10, 30, 2, 3, 1, 1, False, pytest.approx(-0.4)),
+        (1, date(2016, 10, 19), True, 30, 5, 0, 0, 1, 1, True, None),
+        (2, date(2016, 10, 20), False, 1, 2, 0, 0, 0, 0, False, None),
+    ]
 
 
 def test_a_market_is_one_city_however_spelled_and_one_category(spark, tables):
@@ -38,10 +45,11 @@ def test_a_market_is_one_city_however_spelled_and_one_category(spark, tables):
     ]
 
 
-def test_payers_who_have_not_left_are_at_risk_but_not_lost(spark, tables):
+def test_payers_are_at_risk_only_while_their_loss_could_be_seen(spark, tables):
     left = paid(1, 1, "2016-01-01") + paid(2, 1, "2016-01-01", "2016-01-15")
-    staying = paid(3, 1, "2016-10-24", "2016-10-31") + paid(4, 1, "2016-10-01", "2016-10-31")
-    assert rows_of(payers.payer_survival(spark, tables(shop_info=[shop(1)], user_pay=left + staying))) == [
+    staying = paid(3, 1, "2016-08-24", "2016-10-31") + paid(4, 1, "2016-08-01", "2016-09-01")
+    too_new = paid(5, 1, "2016-09-01")
+    assert rows_of(payers.payer_survival(spark, tables(shop_info=[shop(1)], user_pay=left + staying + too_new))) == [
         (1, 0, 4, 1, 0.75),
         (1, 1, 3, 0, 0.75),
         (1, 2, 2, 1, 0.375),
@@ -49,6 +57,20 @@ def test_payers_who_have_not_left_are_at_risk_but_not_lost(spark, tables):
     ]
 
 
+def test_nobody_survives_where_everybody_pays_once(spark, tables):
+    payments = [event(day, 1, at("2016-07-01") + timedelta(day)) for day in range(122)]
+    assert rows_of(payers.payer_survival(spark, tables(shop_info=[shop(1)], user_pay=payments))) == [(1, 0, 61, 61, 0)]
+
+
+def test_a_shop_without_views_on_the_base_day_keeps_its_rows(spark, tables):
+    views = paid(1, 1, "2016-10-01", "2016-10-02", "2016-10-02") + paid(1, 2, "2016-10-05")
+    assert rows_of(audience.view_volume_retention(spark, tables(shop_info=[shop(1), shop(2)], user_view=views))) == [
+        (1, date(2016, 10, 1), 1, 100.0),
+        (1, date(2016, 10, 2), 2, 200.0),
+        (2, date(2016, 10, 5), 1, None),
+    ]
+
+
 def test_a_favourite_is_kept_or_lost_only_between_adjacent_months(spark, tables):
     loyal = paid(1, 1, "2016-09-01", "2016-10-01") + paid(1, 2, "2016-10-02")
     won_over = paid(2, 1, "2016-09-01", "2016-10-01") + paid(2, 2, "2016-10-02", "2016-10-03")

@@ -58,6 +58,7 @@ class CountingStore(FolderStore):
         (reports.october_retention_top_three, 2, 1),
         (reports.shop_view_calendar, 0, 1),
         (reports.most_viewed_shop_profile, 1, 1),
+        (reports.all_reports_run, 2, 1),
     ],
 )
 def test_how_often_a_report_reads_the_events(spark, tables, report, payment_scans, view_scans):
@@ -73,6 +74,15 @@ def test_the_chosen_shop_and_period_reach_the_scan(spark, sample, plan_of):
     assert period in plan_of(audience.view_volume_retention(spark, sample))
 
 
+def test_the_reload_of_a_month_reads_only_its_times(spark, awkward, monkeypatch, plan_of):
+    catalog, reloaded = CatalogStore(spark, f"test_{uuid.uuid4().hex}"), []
+    loading.warehouse_event_tables(spark, awkward, catalog)
+    monkeypatch.setattr(catalog, "replace_partition", lambda name, rows, *where: reloaded.append(rows))
+    loading.warehouse_event_tables(spark, awkward, catalog, month="2016-02")
+    period = "GreaterThanOrEqual(time_stamp,2016-02-01T00:00), LessThan(time_stamp,2016-03-01T00:00)"
+    assert [period in plan_of(rows) for rows in reloaded] == [True, True]
+
+
 def test_groups_are_cut_to_their_best_before_they_are_shuffled(spark, sample, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(popularity.shop_top_spenders(spark, sample)))
 

@@ -47,7 +47,10 @@ def viewer_retention_top_three(
 def view_volume_retention(
     spark: SparkSession, source: Source, *, base_day: date = OCTOBER_FIRST, last_day: date = OCTOBER_LAST
 ) -> DataFrame:
-    """Every shop's daily views in percent of those on the base day: the retention report's measure, for browsing."""
+    """Every shop's daily views in percent of those on the base day: the retention report's measure, for browsing.
+
+    A shop that nobody viewed on the base day keeps its rows, with a null percentage.
+    """
     data = Marketplace.open(spark, source).during(base_day, last_day)
     daily = retention.daily_activity(data.views, data.shops, base_day, last_day)
     return retention.against_base_day(daily, base_day).selectExpr(

@@ -9,6 +9,12 @@ LARGE_CITIES = (10, 20, 21, 755)
 MILK_TEA = 1
 FAST_FOOD = 2
 
+# How many shops each report shows.
+TURNOVER_LEADERS = 10
+MOST_POPULAR = 5
+RETENTION_LEADERS = 3
+MOST_VIEWED = 50
+
 # The month whose retention is reported, from its base day to its last day.
 OCTOBER_FIRST = date(2016, 10, 1)
 OCTOBER_LAST = date(2016, 10, 31)

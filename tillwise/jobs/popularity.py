@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.jobs.defaults import FAST_FOOD, LARGE_CITIES, MILK_TEA
 from tillwise.operators import popularity, shop_list, spend
+from tillwise.plans.joins import prune_to_few
 from tillwise.plans.stages import materialize, side_by_side
 from tillwise.sources.marketplace import Address, Marketplace, Source, open_store
 
@@ -24,7 +25,8 @@ def segment_spend_per_payer(
 ) -> DataFrame:
     """The whole field that a popularity ranking chooses from: a segment's paid shops with their spend per payer."""
     data = Marketplace.open(spark, source)
-    profile = spend.spend_profile(data.payments, shop_list.segment(data.shops, cities, [category]))
+    field = shop_list.segment(data.shops, cities, [category])
+    profile = spend.spend_profile(prune_to_few(data.payments, field, "shop_id"), field)
     return profile.select("shop_id", "city_name", "cate_3_name", "per_pay", "score", "payments", "payers", "avg_spend")
 
 
@@ -40,7 +42,7 @@ def popular_shops_per_category(
     """Publish `popular_shops_<category>` for each category: its most popular shops over the chosen cities."""
     data, store = Marketplace.open(spark, source), open_store(spark, target)
     field = shop_list.segment(data.checked_shops, cities, categories)
-    ranked = popularity.most_popular(data.payments, field, n, within=["cate_3_code"])
+    ranked = popularity.most_popular(prune_to_few(data.payments, field, "shop_id"), field, n, within=["cate_3_code"])
     best = materialize(ranked.select("cate_3_code", "place", "shop_id", "city_name", "cate_3_name", "popularity"))
 
     def publish(category: int) -> DataFrame:

@@ -10,6 +10,7 @@ from tillwise.jobs import (
     estimates,
     loading,
     network,
+    nightly,
     payers,
     popularity,
     predictions,
@@ -22,6 +23,7 @@ from tillwise.jobs import (
 
 _MODULES = (
     reports,
+    nightly,
     loading,
     upkeep,
     quality,

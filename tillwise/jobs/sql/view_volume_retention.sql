@@ -4,6 +4,5 @@ WITH daily AS (
   WHERE time_stamp::DATE BETWEEN DATE '2016-10-01' AND DATE '2016-10-31'
   GROUP BY ALL
 )
-SELECT shop_id, daily.view_date, daily.views, daily.views / base.views * 100 AS retention_pct
-FROM daily JOIN daily base USING (shop_id)
-WHERE base.view_date = DATE '2016-10-01'
+SELECT daily.shop_id, daily.view_date, daily.views, daily.views / base.views * 100 AS retention_pct
+FROM daily LEFT JOIN daily base ON base.shop_id = daily.shop_id AND base.view_date = DATE '2016-10-01'

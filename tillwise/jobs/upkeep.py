@@ -1,16 +1,23 @@
 """Jobs that keep stored tables current as loads and edits come in."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import prices, shop_list
+from tillwise.functions.measures import sum_or_zero
+from tillwise.operators import codes, prices, privacy, shop_list
+from tillwise.operators.events import by_source
+from tillwise.plans.stages import materialize, side_by_side
 from tillwise.sources.marketplace import Address, Marketplace, Source, open_store
 from tillwise.sources.stores import FolderStore
+from tillwise.sources.versioned import Delivery
 from tillwise.streaming.ledger import TurnoverLedger
 
+log = logging.getLogger(__name__)
+
 
 def incremental_turnover_refresh(
     spark: SparkSession,
@@ -19,7 +26,7 @@ def incremental_turnover_refresh(
     *,
     cut_after: Sequence[date] = (date(2016, 9, 30), date(2016, 10, 31)),
 ) -> DataFrame:
-    """Merge the loads that `daily_turnover` does not hold yet into it, late rows included.
+    """Merge new loads into `daily_payments`, late rows included, and return daily turnover at today's prices.
 
     The loads are applied as one delivery up to each date of `cut_after`, and a last one up to the newest load.
     The table records the last load applied, so a later run takes only what came after it. A load must
@@ -47,6 +54,62 @@ def merge_shop_changes(spark: SparkSession, source: Source, target: Address | No
     return store.publish("current_shops", shop_list.current_shops(state.read()))
 
 
+def repair_shop_codes(spark: SparkSession, source: Source, target: Address | None = None) -> DataFrame:
+    """Publish `repaired_shops`, with missing city and category codes filled in from the shops' names for them.
+
+    A shop without these codes appears in no popularity ranking. `city_menu` and `category_menu` give each code its
+    standard name, for readers to choose from.
+    """
+    store = open_store(spark, target)
+    cities = codes.repair_cities(Marketplace.open(spark, source).checked_shops)
+    categories = codes.repair_categories(materialize(cities.shops))
+    shown = ["shop_id", "city_number", "city_name", "cate_3_code", "cate_3_name", "city_filled", "category_filled"]
+    repaired = categories.shops.select(
+        *shown, "per_pay", "score", F.col("city_number").cast("string").alias("city_code")
+    )
+    tables = {"repaired_shops": repaired, "city_menu": cities.menu, "category_menu": categories.menu}
+    return side_by_side(spark, lambda table: store.publish(*table), tables.items())[0].select(shown)
+
+
+def erase_dormant_users(
+    spark: SparkSession, source: Source, target: Address | None = None, *, quiet_days: int = 365
+) -> DataFrame:
+    """Keep payments and views in the target without the ids of users not loaded for `quiet_days`; count per shop.
+
+    Rows are neither dropped nor merged, so turnover and view counts stay. A table that the target lacks is taken
+    from the source and erased on its way in, so that no file ever holds those ids, wherever the job stops. A table
+    that it has is erased where it lies; folders of earlier runs that this leaves unused are named in a warning.
+    """
+    data, store = Marketplace.open(spark, source), open_store(spark, target, FolderStore)
+    tables = {name: store.table(name) for name in ("user_pay", "user_view")}
+    given = dict(zip(tables, (data.loaded_payments, data.loaded_views)))
+    events = {name: table.read() if table.exists() else given[name] for name, table in tables.items()}
+    dormant = privacy.dormant_users(by_source(*events.values()), quiet_days)
+
+    def erase(name: str) -> DataFrame:
+        table, tallies = tables[name], store.table(f"{name}_erasures")
+        rows, tally = privacy.erase(events[name], dormant)
+        tally = materialize(tally)
+        if not table.exists() or not tally.isEmpty():
+            # The tally comes first, under the version that it describes, because the ids are gone afterwards.
+            tallies.append(tally, Delivery(name, table.version))
+            table.replace(rows)
+        table.forget_history()
+        if leftovers := table.unused_paths():
+            log.warning("earlier runs left folders that may hold erased ids; remove them: %s", ", ".join(leftovers))
+        return tallies.read()
+
+    erased = by_source(*side_by_side(spark, erase, tables))
+    stored = by_source(*(table.read() for table in tables.values())).groupBy("source", "shop_id")
+    counts = stored.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("user_id").isNull()).alias("anonymous_rows"),
+        F.count_distinct("user_id").alias("users"),
+    )
+    both = counts.unionByName(erased, allowMissingColumns=True)
+    return both.groupBy("source", "shop_id").agg(*(sum_or_zero(name).alias(name) for name in both.columns[2:]))
+
+
 def shop_price_history(spark: SparkSession, source: Source, target: Address | None = None) -> DataFrame:
     """Publish `price_history`: the periods during which each shop had one price."""
     data = Marketplace.open(spark, source)

@@ -108,16 +108,16 @@ def survival(payments: DataFrame, shops: DataFrame, quiet_days: int) -> DataFram
     """Per category: the share of a shop's payers who stay with it beyond each number of `weeks`, by Kaplan-Meier.
 
     A payer stays from their first payment at the shop to their last, and is `lost` once that lies more than
-    `quiet_days` back. The others count as `at_risk` for as long as they are known to have stayed.
+    `quiet_days` back. No later loss can be seen yet, so that date is the horizon: only stays begun before it are
+    `at_risk`, and those that are not lost count up to it.
     """
     known = identifiable(payments)
     stays = known.groupBy("user_id", "shop_id").agg(
         F.min(event_date()).alias("first_paid"), F.max(event_date()).alias("last_paid")
     )
-    judged = stays.select(
-        "shop_id",
-        F.floor(F.datediff("last_paid", "first_paid") / 7).alias("weeks"),
-        (F.datediff(latest_date(known, shops), "last_paid") > quiet_days).alias("is_lost"),
+    begun = stays.withColumn("horizon", F.date_sub(latest_date(known, shops), quiet_days)).where("first_paid < horizon")
+    judged = begun.selectExpr(
+        "shop_id", "datediff(least(last_paid, horizon), first_paid) DIV 7 AS weeks", "last_paid < horizon AS is_lost"
     )
     per_shop = judged.groupBy("shop_id", "weeks").agg(F.count("*").alias("ended"), F.count_if("is_lost").alias("lost"))
     weeks = listed(per_shop, shops, "cate_3_code").groupBy("cate_3_code", "weeks").agg(*sums("ended", "lost"))

@@ -11,6 +11,7 @@ from tillwise.functions.calendar import event_date, month_start
 from tillwise.functions.measures import sum_or_zero, turnover
 from tillwise.operators.events import daily_counts, dated
 from tillwise.operators.shop_list import unedited_state
+from tillwise.plans.joins import lookup
 from tillwise.plans.stages import materialize
 
 
@@ -99,8 +100,10 @@ def turnover_at_price_in_force(payments: DataFrame, shops: DataFrame, changes: D
 def price_response(payments: DataFrame, shops: DataFrame, changes: DataFrame, span_days: int) -> DataFrame:
     """Each date that a shop ended at another positive price than it began, with its payments around that date.
 
-    They are counted in the `span_days` before and after it; changes too recent for that are left out. The
-    `elasticity` is the change in payments over the change in price, each relative to its mean of before and after.
+    They are counted in the `span_days` before and after it. Only dates on which the marketplace has any payment
+    are observed; `days_before` and `days_after` count them. The `elasticity` is the change in payments per observed
+    day over the change in price, each relative to its mean of before and after. It is null without an observed day
+    on either side, and says little if `has_overlap`: the spans hold another change of the shop's price.
     """
     closing = (
         price_edits(unedited_state(shops).unionByName(changes))
@@ -108,24 +111,40 @@ def price_response(payments: DataFrame, shops: DataFrame, changes: DataFrame, sp
         .agg(F.max(F.struct("time_stamp", "price")).price.alias("new_price"))
     )
     over_days = Window.partitionBy("shop_id").orderBy(F.unix_date("day"))
-    moves = closing.withColumn("old_price", F.lag("new_price").over(over_days)).where(
-        "old_price > 0 AND new_price > 0 AND old_price <> new_price"
+    # The shop list is the only edit without a date, and comes first.
+    history = {"old_price": F.lag("new_price").over(over_days), "is_listed": F.first("day").over(over_days).isNull()}
+    moves = closing.withColumns(history).where("day IS NOT NULL AND old_price IS DISTINCT FROM new_price")
+    daily = materialize(daily_counts(dated(payments), "paid", "day"))
+
+    def total(amount: Column, first: int, last: int) -> Column:
+        return F.coalesce(F.sum(amount).over(over_days.rangeBetween(first, last)), F.lit(0))
+
+    around = {
+        "payments_before": total(F.col("paid"), -span_days, -1),
+        "payments_after": total(F.col("paid"), 1, span_days),
+        "has_overlap": total(F.col("paid").isNull().cast("int"), -span_days, span_days) > 1,
+    }
+    compared = moves.unionByName(daily, allowMissingColumns=True).withColumns(around)
+    compared = lookup(
+        compared.where("old_price > 0 AND new_price > 0"), _observed(daily, span_days), "day", "left", moves
+    )
+    rates = [F.try_divide(f"payments_{side}", f"days_{side}") for side in ("before", "after")]
+    return compared.fillna(0, ["days_before", "days_after"]).select(
+        "shop_id",
+        F.col("day").alias("change_date"),
+        *("is_listed", "old_price", "new_price", "days_before", "payments_before", "days_after", "payments_after"),
+        "has_overlap",
+        F.try_divide(_change(*rates), _change(F.col("old_price"), F.col("new_price"))).alias("elasticity"),
     )
-    daily = daily_counts(dated(payments), "paid", "day")
 
-    def paid(first: int, last: int) -> Column:
-        return F.coalesce(F.sum("paid").over(over_days.rangeBetween(first, last)), F.lit(0))
 
-    compared = (
-        moves.unionByName(daily, allowMissingColumns=True)
-        .withColumns({"payments_before": paid(-span_days, -1), "payments_after": paid(1, span_days)})
-        .where(F.col("new_price").isNotNull() & (F.date_add("day", span_days) <= daily.agg(F.max("day")).scalar()))
-    )
-    elasticity = F.try_divide(_change("payments_before", "payments_after"), _change("old_price", "new_price"))
-    return compared.withColumn("elasticity", elasticity).selectExpr(
-        "shop_id", "day AS change_date", "old_price", "new_price", "payments_before", "payments_after", "elasticity"
+def _observed(daily: DataFrame, span_days: int) -> DataFrame:
+    """For each `day` near a date with payments: how many such dates lie in the span before it and after it."""
+    shifts = daily.select("day").distinct().selectExpr("day", f"explode(sequence(-{span_days}, {span_days})) AS shift")
+    return shifts.groupBy(F.date_add("day", "shift").alias("day")).agg(
+        F.expr("count_if(shift > 0) AS days_before"), F.expr("count_if(shift < 0) AS days_after")
     )
 
 
-def _change(before: str, after: str) -> Column:
-    return F.try_divide(F.col(after) - F.col(before), F.col(after) / 2 + F.col(before) / 2)
+def _change(before: Column, after: Column) -> Column:
+    return F.try_divide(after - before, after / 2 + before / 2)
