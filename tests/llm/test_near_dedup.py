@@ -35,7 +35,9 @@ def test_groups_match_all_pairs(spark, corpus, width, threshold, tile):
 
 def test_odd_rows(spark):
     long = " ".join(map(str, range(300_000)))
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "two words more"), (7, "É"), (8, "é")]
+    rows = [
+        (1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "two words more"), (7, "É"), (8, "é")
+    ]
     rows += [(9, "same id"), (9, "same id"), (10, long), (11, f"{long} end"), (None, "two words"), (None, "alone")]
     *found, alone = rows_of(near_duplicates(documents(spark, rows, clashing=True)))
     assert found == [
@@ -50,6 +52,12 @@ def test_odd_rows(spark):
     assert alone[2] >= 2**62 and alone[3]
 
 
+def test_an_id_may_have_a_linked_text_and_an_empty_one(spark):
+    text = " ".join(map(str, range(50)))
+    found = near_duplicates(documents(spark, [(1, text), (2, f"{text} more"), (2, "")]))
+    assert rows_of(found) == [(1, 46, 1, True), (2, 0, 2, True), (2, 47, 1, False)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 

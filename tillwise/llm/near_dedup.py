@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from tillwise.llm.documents import document_key, sliced, whole_text
 from tillwise.llm.minhash import MinHash, shingle_sets
 from tillwise.llm.tiles import as_fraction, tiled, whole_runs
-from tillwise.llm.words import binary_array, list_array, offsets_of, ranges, run_starts
+from tillwise.llm.words import WORD, list_array, offsets_of, ranges, run_starts, slices
 from tillwise.plans.graphs import connected_components
 from tillwise.plans.joins import bloom_prune, lookup
 from tillwise.plans.stages import materialize, scratch
 
-_SKETCHES = "doc_id long, key long, size long, digest binary, buckets array<long>, sketch binary, shingles binary"
+_SKETCHES = "doc_id long, key long, size long, digest binary, buckets array<long>"
 # In a tile, a document weighs its shingles and this much for its sketch and its comparisons.
 _DOCUMENT_WEIGHT = 256
 _ROWS_AT_ONCE = 2048
@@ -42,27 +42,26 @@ def near_duplicates(
     No link is false. A pair right at the threshold is missed by the bands, and by the sketches, with a probability
     of at most `risk` each, and a more similar pair far more rarely. `tile_shingles` only sizes the units of work.
 
-    A text shorter than a shingle is one shingle. A null text or one without words is linked with nothing. Rows that
-    share an id are one document, linked through any of their texts, and rows without one go by a stand-in id. Other
-    columns are ignored, and an empty table gives no rows.
+    A text shorter than a shingle is one shingle. A null text or one without words is linked with nothing. Repeated
+    rows get equal results. Links name ids, so different texts that are first under the same id are in one group.
+    Rows without an id go by a stand-in id. Other columns are ignored, and an empty table gives no rows.
     """
     ratio, scheme = as_fraction(threshold), MinHash.for_threshold(threshold, risk)
-    judge = _Judge(scheme, scheme.lowest_estimate(threshold, risk), ratio)
-    sketch = partial(_sketch, shingle_words=shingle_words, scheme=scheme)
+    judge = _Judge(shingle_words, scheme, scheme.lowest_estimate(threshold, risk), ratio)
     texts = docs.select(F.col("doc_id").cast("long"), document_key(), whole_text().alias("text"))
 
     with scratch(docs.sparkSession) as keep:
-        sketches = keep(texts.mapInArrow(partial(sketch, in_full=False), _SKETCHES).drop("sketch", "shingles"))
+        sketches = keep(texts.mapInArrow(partial(_describe, shingle_words=shingle_words, scheme=scheme), _SKETCHES))
         distinct = sketches.where("size > 0").groupBy("digest")
         distinct = keep(distinct.agg(F.min("key").alias("key"), *(F.first(c).alias(c) for c in ("size", "buckets"))))
         members = keep(_neighbourhoods(distinct, keep))
-        wanted = members.select("key").distinct()
-        needed = bloom_prune(texts, members, "key").distinct().join(wanted, "key")
-        sets = keep(needed.mapInArrow(partial(sketch, in_full=True), _SKETCHES).select("key", "sketch", "shingles"))
+        # A text is half the size of its shingle hashes, so it travels instead of them.
+        needed = keep(bloom_prune(texts.drop("doc_id"), members, "key").where(F.col("text").rlike(WORD)))
 
         def links_among(marked: DataFrame) -> DataFrame:
-            tiles = tiled(marked, "pivot", ["key"], F.col("size") + _DOCUMENT_WEIGHT, tile_shingles).join(sets, "key")
-            return keep(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(judge.links, "a long, b long"))
+            tiles = tiled(marked, "pivot", ["key"], F.col("size") + _DOCUMENT_WEIGHT, tile_shingles)
+            filled = tiles.join(bloom_prune(needed, marked, "key").distinct(), "key").repartition("tile")
+            return keep(filled.sortWithinPartitions("tile").mapInArrow(judge.links, "a long, b long"))
 
         to_pivots = links_among(members.selectExpr("*", "key AS label", "key = pivot AS is_probe"))
         others = links_among(keep(_left_over(members, to_pivots)))
@@ -70,7 +69,9 @@ def near_duplicates(
         classes = distinct.join(components, "key", "left").selectExpr("digest", "coalesce(component, key) AS component")
         found = lookup(sketches.drop("buckets"), classes, "digest", "left")
         found = found.withColumn("component_id", F.coalesce("component", "key"))
-        return materialize(found.selectExpr("doc_id", "size AS n_shingles", "component_id", "key = component_id AS kept"))
+        return materialize(
+            found.selectExpr("doc_id", "size AS n_shingles", "component_id", "key = component_id AS kept")
+        )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -79,24 +80,17 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), document_key()).join(kept, "key", "left_semi").select("row.*")
 
 
-def _sketch(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, scheme: MinHash, in_full: bool
-) -> Iterator[pa.RecordBatch]:
-    """Describe each text's set by its digest and buckets or, `in_full`, by its odd sketch and its shingles."""
+def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, scheme: MinHash) -> Iterator[pa.RecordBatch]:
+    """The size, the digest and the buckets of each text's set. An empty set is in no bucket."""
     for batch in sliced(batches, max_rows=_ROWS_AT_ONCE):
         shingles, offsets = shingle_sets(batch["text"], shingle_words)
         sizes = np.diff(offsets)
-        samples, before = scheme.samples(shingles, offsets_of(sizes[sizes > 0])), offsets_of(sizes > 0)
-        nothing = pa.nulls(len(batch), pa.binary())
-        if in_full:
-            sketches = binary_array(scheme.odd_sketches(samples).ravel(), before * (scheme.sketch_bits // 8))
-            details = [nothing, pa.nulls(len(batch), pa.list_(pa.int64())), sketches, binary_array(shingles, offsets)]
-        else:
-            digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
-            buckets = list_array(scheme.buckets(samples).ravel(), before * scheme.bands)
-            details = [pa.array(digests, pa.binary()), buckets, nothing, nothing]
-        names = ["doc_id", "key", "size", "digest", "buckets", "sketch", "shingles"]
-        yield pa.record_batch([batch["doc_id"], batch["key"], pa.array(sizes), *details], names)
+        digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
+        buckets = scheme.buckets(scheme.samples(shingles, offsets_of(sizes[sizes > 0])))
+        listed = list_array(buckets.ravel(), offsets_of(sizes > 0) * scheme.bands)
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "key": batch["key"], "size": sizes, "digest": digests, "buckets": listed}
+        )
 
 
 def _neighbourhoods(distinct: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -109,7 +103,7 @@ def _neighbourhoods(distinct: DataFrame, keep: Callable[[DataFrame], DataFrame])
     sharing = bloom_prune(entries, shared, "bucket").join(shared, "bucket")
     sharing = keep(sharing.withColumn("company", F.sum("count").over(Window.partitionBy("key"))).drop("count"))
     pivots = sharing.groupBy("bucket").agg(F.expr("min_by(key, struct(-company, key)) AS pivot"))
-    return sharing.join(pivots, "bucket").select("pivot", "key", "size").distinct()
+    return lookup(sharing, keep(pivots), "bucket").select("pivot", "key", "size").distinct()
 
 
 def _left_over(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
@@ -118,12 +112,12 @@ def _left_over(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
     A set's label is the best linked pivot that it is linked to. Neighbourhoods of two are already settled.
     """
     linked = to_pivots.union(to_pivots.selectExpr("a", "a AS b").distinct())
-    ranked = linked.join(linked.groupBy("a").count(), "a")
+    ranked = lookup(linked, linked.groupBy("a").count(), "a")
     labels = ranked.groupBy(F.col("b").alias("key")).agg(F.expr("min_by(a, struct(-count, a)) AS label"))
     labelled = members.where("key <> pivot").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     votes = labelled.groupBy("pivot", "label").count().groupBy("pivot")
     mixed = votes.agg(F.expr("min_by(label, struct(-count, label)) AS commonest"), F.count("*").alias("labels"))
-    marked = labelled.join(mixed.where("labels > 1"), "pivot")
+    marked = lookup(labelled, mixed.where("labels > 1"), "pivot", traffic=members)
     return marked.selectExpr("pivot", "key", "size", "label", "label <> commonest AS is_probe")
 
 
@@ -131,24 +125,31 @@ def _left_over(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
 class _Judge:
     """Finds the links within tiles: by odd sketch first, and by the full sets where that allows one."""
 
+    shingle_words: int
     scheme: MinHash
     lowest_estimate: float
     threshold: Fraction
 
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, "tile"):
-            bounds = [*run_starts(batch["tile"].to_numpy()), len(batch)]
-            found = [link for start, end in pairwise(bounds) for link in self._spanning_links(batch[start:end])]
+            described, found = self._sets_and_sketches(batch["text"]), []
+            for start, end in pairwise([*run_starts(batch["tile"].to_numpy()), len(batch)]):
+                found += self._spanning_links(batch[start:end], *zip(*islice(described, end - start)))
             yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    def _spanning_links(self, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    def _sets_and_sketches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in slices(texts, max_rows=_ROWS_AT_ONCE):
+            shingles, offsets = shingle_sets(texts[part], self.shingle_words)
+            sketches = self.scheme.odd_sketches(self.scheme.samples(shingles, offsets))
+            yield from zip(np.split(shingles, offsets[1:-1]), sketches.view(np.uint64))
+
+    def _spanning_links(self, tile: pa.RecordBatch, sets: tuple, sketches: tuple) -> Iterator[tuple[int, int]]:
         """Links (probe, target) that connect what all links would. There are fewer of them than members."""
-        keys, labels, is_probe, is_target, sketches, sets = (
+        keys, labels, is_probe, is_target = (
             tile[name].to_numpy(zero_copy_only=False, writable=True)
-            for name in ("key", "label", "is_probe", "is_target", "sketch", "shingles")
+            for name in ("key", "label", "is_probe", "is_target")
         )
-        sketches = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(tile), -1)
-        shingles, sizes = np.frombuffer(b"".join(sets), np.uint64), np.array([len(each) // 8 for each in sets])
+        sketches, shingles, sizes = np.stack(sketches), np.concatenate(sets), np.array([len(each) for each in sets])
         offsets = offsets_of(sizes)
         for probe in np.flatnonzero(is_probe):
             others = np.flatnonzero(is_target & (labels != labels[probe]))
@@ -156,7 +157,7 @@ class _Judge:
             others = others[self.scheme.similarity(differing_bits) >= self.lowest_estimate]
             if not len(others):
                 continue
-            own, theirs = shingles[offsets[probe] : offsets[probe + 1]], shingles[ranges(offsets[others], sizes[others])]
+            own, theirs = sets[probe], shingles[ranges(offsets[others], sizes[others])]
             is_common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
             common = np.add.reduceat(is_common, offsets_of(sizes[others])[:-1], dtype=np.int64)
             either = sizes[probe] + sizes[others] - common

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.words import run_starts
+from tillwise.plans.joins import lookup
+from tillwise.plans.stages import materialize
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -28,8 +30,9 @@ def tiled(members: DataFrame, group: str, identity: Sequence[str], weight: Colum
     def blocks(weights: Column) -> Column:
         return F.least(F.count(weights), F.ceil(F.sum(weights) / capacity)).cast("int")
 
-    grids = members.groupBy(group).agg(blocks(F.when(F.col("is_probe"), weight)).alias("height"), blocks(weight).alias("width"))
-    placed = members.join(grids.where("height > 0"), group).withColumns(
+    height, width = blocks(F.when(F.col("is_probe"), weight)).alias("height"), blocks(weight).alias("width")
+    grids = materialize(members.groupBy(group).agg(height, width).where("height > 0"))
+    placed = lookup(members, grids, group).withColumns(
         {name: F.pmod(F.hash(*identity), size) for name, size in (("own_row", "height"), ("own_column", "width"))}
     )
     down = "transform(sequence(0, height - 1), y -> struct(y, own_column AS x))"
