@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import dated_between, event_date
 from tillwise.functions.measures import sum_or_zero
 from tillwise.operators.events import daily_counts, listed
+from tillwise.plans.joins import lookup
+from tillwise.plans.stages import materialize
 
 # A week weighs this much of the week after it.
 _WEEKLY_DECAY = 0.8
@@ -30,16 +32,18 @@ def forecast_payments(payments: DataFrame, shops: DataFrame, first_day: date, da
         .groupBy("shop_id")
         .agg(F.array(by_weekday).alias("by_weekday"), F.sum("weighted").alias("total"), F.max(weeks_ago).alias("weeks"))
     )
-    weekdays = listed(per_shop, shops, "cate_3_code").select("*", F.posexplode("by_weekday").alias("weekday", "own"))
+    # As a struct, a null category is a join key like any other.
+    categorised = materialize(listed(per_shop, shops, F.struct("cate_3_code").alias("category")))
+    weekdays = categorised.select("*", F.posexplode("by_weekday").alias("weekday", "own"))
 
-    sums = weekdays.groupBy(F.col("cate_3_code").alias("category"), F.col("weekday").alias("day")).agg(
+    sums = weekdays.groupBy("category", "weekday").agg(
         (F.sum("own").cast("double") + _PATTERN_PRIOR / 7).alias("amount")
     )
     usual = sums.withColumn("usual", F.col("amount") / F.sum("amount").over(Window.partitionBy("category")))
     level = F.col("total") * (1 - _WEEKLY_DECAY) / (1 - F.pow(_WEEKLY_DECAY, F.col("weeks") + 1))
     share = (F.col("own") + _PATTERN_PRIOR * F.col("usual")) / (F.col("total") + _PATTERN_PRIOR)
     return (
-        weekdays.join(usual, F.expr("cate_3_code <=> category AND weekday = day"))
+        lookup(weekdays, materialize(usual), ["category", "weekday"])
         .withColumn("pay_date", F.explode(F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))))
         .where("weekday(pay_date) = weekday")
         .select("shop_id", "pay_date", (level * share).alias("forecast"))

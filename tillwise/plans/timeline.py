@@ -11,6 +11,8 @@ from tillwise.plans.joins import shuffle_partitions
 
 # Length of a slice in reaches. One event in this many is copied into a second slice.
 _REACHES_PER_SLICE = 8
+# A slice is no longer than this unless the reach is, so that no task gets more of a hot key's events than it must.
+_LONGEST_SLICE = timedelta(days=1)
 
 
 def in_slices(events: DataFrame, reach: timedelta) -> DataFrame:
@@ -20,7 +22,7 @@ def in_slices(events: DataFrame, reach: timedelta) -> DataFrame:
     look back. With a negative reach they are copied into the one before, for looking ahead. Keep the rows
     with `is_own` once the window has been applied.
     """
-    width = abs(reach) * _REACHES_PER_SLICE
+    width = max(abs(reach), min(abs(reach) * _REACHES_PER_SLICE, _LONGEST_SLICE))
     time = F.col("time_stamp")
     slices = F.sequence(time_slot(time, width), time_slot(time + reach, width))
     spread = events.select("*", F.posexplode(slices).alias("is_own", "slice"))
