@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.documents import labelled_sample, per_text, whole_text
 from tillwise.llm.learning import fit_logistic, log_loss, sigmoid
-from tillwise.llm.words import binary_array, find_words, offsets_of, owners, ranges
+from tillwise.llm.words import find_words, offsets_of, owners, run_starts, slices, word_bytes
 
 _DICTIONARY_BYTES = 1 << 14
 _SEGMENT_BYTES = 200
@@ -49,9 +49,13 @@ class Windows:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Windows:
-        data, starts, ends, offsets = find_words(pc.utf8_lower(texts), split_punctuation=True)
-        coded = binary_array(data[ranges(starts, ends - starts)], offsets_of(ends - starts)).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), offsets)
+        words, counts = [pa.array([], pa.binary())], [np.zeros(0, np.int64)]
+        for part in slices(texts):
+            spans = find_words(pc.utf8_lower(texts[part]), split_punctuation=True)
+            words.append(word_bytes(spans))
+            counts.append(np.diff(spans.offsets))
+        coded = pa.concat_arrays(words).dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
 
     def subset(self, is_chosen: np.ndarray) -> Windows:
         counts = np.diff(self.offsets)
@@ -139,11 +143,12 @@ def train_dictionaries(windows: Windows, is_toxic: np.ndarray) -> Dictionaries:
 
 def _contexts(windows: Windows, is_chosen: np.ndarray) -> np.ndarray:
     """How many different windows follow each one in the chosen texts. Copies of a text add nothing to that."""
-    codes = windows.codes.astype(np.int64)
-    following = np.roll(codes, -1)
+    following = np.roll(windows.codes, -1)
     following[windows.offsets[1:][np.diff(windows.offsets) > 0] - 1] = len(windows.distinct)
-    pairs = (codes << 32 | following)[np.repeat(is_chosen, np.diff(windows.offsets))]
-    return np.bincount(pc.unique(pairs).to_numpy() >> 32, minlength=len(windows.distinct))
+    is_counted = np.repeat(is_chosen, np.diff(windows.offsets))
+    pairs = windows.codes[is_counted].astype(np.int64) << 32 | following[is_counted]
+    pairs.sort()
+    return np.bincount(pairs[run_starts(pairs)] >> 32, minlength=len(windows.distinct))
 
 
 def _is_telling(distinct: pa.BinaryArray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
@@ -162,9 +167,9 @@ def _train(distinct: pa.BinaryArray, counts: np.ndarray) -> bytes:
     """A dictionary for windows that occur as often as `counts` says."""
     if not counts.any():
         return b""
-    drawn = np.random.default_rng(0).choice(len(counts), (_TRAINING_WINDOWS // 8, 8), p=counts / counts.sum())
-    words = pc.binary_slice(distinct, 0, _SEGMENT_BYTES).to_numpy(zero_copy_only=False)
-    samples = [b" %s " % b" ".join(row) for row in words[drawn]]
+    drawn = np.random.default_rng(0).choice(len(counts), _TRAINING_WINDOWS, p=counts / counts.sum())
+    words = pc.binary_slice(distinct.take(drawn), 0, _SEGMENT_BYTES).to_numpy(zero_copy_only=False)
+    samples = [b" %s " % b" ".join(row) for row in words.reshape(-1, 8)]
     return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=_SEGMENT_BYTES, d=8).as_bytes()
 
 

@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 # Slices of this size keep the working arrays of a task small, whatever the size of Spark's batches.
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 16
@@ -46,7 +48,7 @@ def find_words(texts: pa.Array, split_punctuation: bool = False) -> Spans:
     spaced = pc.binary_join_element_wise(nothing, texts, nothing, space)
     bounds = offsets_of(pc.binary_length(spaced).to_numpy())
     data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8, bounds[-1])
-    in_word = (data != 32) & (data - np.uint8(9) > 4)
+    in_word = _is_in_word(data)
     if split_punctuation:
         is_letter = ((data | 32) - np.uint8(97) < 26) | (data - np.uint8(48) < 10) | (data > 127)
         changes = (in_word[1:] != in_word[:-1]) | (is_letter[1:] != is_letter[:-1])
@@ -57,6 +59,14 @@ def find_words(texts: pa.Array, split_punctuation: bool = False) -> Spans:
     return Spans(data, starts, ends, np.searchsorted(starts, bounds))
 
 
+def word_bytes(spans: Spans) -> pa.BinaryArray:
+    return binary_array(spans.data[_is_in_word(spans.data)], offsets_of(spans.ends - spans.starts))
+
+
+def _is_in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 32) & (data - np.uint8(9) > 4)
+
+
 def hash_spans(spans: Spans) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, taken eight bytes at a time."""
     padded = np.concatenate([spans.data, np.zeros(8, np.uint8)])
