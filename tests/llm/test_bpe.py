@@ -19,7 +19,7 @@ from tests.support import in_order, rows_of
 from tillwise.llm import bpe, jobs
 from tillwise.llm.vocabulary import Vocabulary
 
-FRAGMENTS = ["a", "the", " ", "  ", "\n", "\t", "'", "'s", "'ll", "l", "e", "7", "２", "!", "é", "中", "🍜", "\x1c", "\x85", "\xa0"]
+FRAGMENTS = ["the", "  ", "'s", "'ll", *"a \n\t'le7２!é中🍜\x1c\x85\xa0"]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,8 @@ def test_seams_never_change_the_ids(spark, vocabulary, expected, chunk_chars, ov
 
 def test_odd_rows(spark, vocabulary, expected):
     long = "It's a long text, with 123 numbers  and 🍜.\n" * 20_000
-    rows = [(1, None), (2, ""), (None, "<|endoftext|>"), (3, long), (3, long), (3, long + "!"), (None, long), (4, "z" * 70_000)]
+    rows = [(1, None), (2, ""), (None, "<|endoftext|>")]
+    rows += [(3, long), (3, long), (3, long + "!"), (None, long), (4, "z" * 70_000)]
     found = bpe.encode(documents(spark, rows, clashing=True), vocabulary)
     found = found.withColumn("bytes", bpe.decode("ids", vocabulary))
     assert rows_of(found) == in_order((doc_id, expected(text or ""), (text or "").encode()) for doc_id, text in rows)
@@ -68,7 +69,11 @@ def test_an_unknown_id_is_refused(vocabulary):
 def test_the_job_gives_the_digests_of_ids_and_text(spark, sample, expected):
     def digests(text: str) -> tuple:
         ids = expected(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        return len(ids), *(
+            hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        )
 
     rows = pq.read_table(sample / "documents.parquet").to_pylist()
-    assert rows_of(jobs.bpe_round_trip(spark, sample)) == in_order((row["doc_id"], *digests(row["text"])) for row in rows)
+    assert rows_of(jobs.bpe_round_trip(spark, sample)) == in_order(
+        (row["doc_id"], *digests(row["text"])) for row in rows
+    )

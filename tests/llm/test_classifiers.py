@@ -29,7 +29,9 @@ def test_held_out_precision_and_recall(spark, data_dir, label, cutoff, rare_clas
     assert len(found) == pq.read_metadata(data_dir / "sf0.1" / "documents.parquet").num_rows
     for doc_id, held_out, score, predicted in found.values():
         assert held_out == is_held_out(doc_id) and 0 <= score <= 1 and predicted == (score >= cutoff)
-    tested = [row for row in pq.read_table(data_dir / "sf0.1" / "labels.parquet").to_pylist() if is_held_out(row["doc_id"])]
+    tested = [
+        row for row in pq.read_table(data_dir / "sf0.1" / "labels.parquet").to_pylist() if is_held_out(row["doc_id"])
+    ]
     true = {row["doc_id"] for row in tested if row[label] == rare_class}
     called = {row["doc_id"] for row in tested if found[row["doc_id"]].predicted == rare_class}
     # About one label in a hundred is flipped, which alone costs the rare class some 8% of its recall.
@@ -41,7 +43,9 @@ def test_scores_ignore_held_out_labels_other_columns_and_row_order(spark, sample
     labels = pq.read_table(sample / "labels.parquet").to_pylist()
     flipped = [row | {label: 1 - row[label]} if is_held_out(row["doc_id"]) else row for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(sample / "documents.parquet", columns=["doc_id", "text"])[::-1], tmp_path / "documents.parquet")
+    pq.write_table(
+        pq.read_table(sample / "documents.parquet", columns=["doc_id", "text"])[::-1], tmp_path / "documents.parquet"
+    )
     assert rows_of(JOBS[label](spark, tmp_path)) == rows_of(JOBS[label](spark, sample))
 
 
@@ -84,7 +88,9 @@ def test_a_model_can_be_fitted_on_next_to_nothing(spark, label, rows):
 
 def test_a_sample_is_bounded_and_skips_null_and_contradictory_labels(spark):
     docs = documents(spark, [*((doc_id, "short") for doc_id in (1, 1, 2, 3, 4, None)), (5, "far too long")])
-    labels = spark.sql("VALUES (1, 1), (1, 1), (2, 0), (2, 1), (3, NULL), (4, 0), (5, 1), (6, 1), (NULL, 1) AS (doc_id, good)")
+    labels = spark.sql(
+        "VALUES (1, 1), (1, 1), (2, 0), (2, 1), (3, NULL), (4, 0), (5, 1), (6, 1), (NULL, 1) AS (doc_id, good)"
+    )
     assert rows_of(labelled_sample(docs, labels, "good", 10, 5)) == [(1, 1, "short"), (4, 0, "short")]
     assert labelled_sample(docs, labels, "good", 2, 100).count() == 2
 

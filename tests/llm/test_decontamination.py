@@ -10,7 +10,9 @@ from tillwise.llm.decontamination import decontaminate, find_contamination
 
 QUESTION = "{0} walks {3} {5} and {1} walks {4} {5}. How many {6} more than {1} does {2} walk if both rest {7} times?"
 ORIGINAL = QUESTION.format("Tom", "Mary", "Tom", 12, 5, "miles", "miles", "two")
-ITEMS = [(7, ORIGINAL), (9, ORIGINAL), (8, "name the largest moon of neptune"), (1, None), (2, ""), (3, "1 2 3 4 5 6 7 8 9")]
+ITEMS = [
+    (7, ORIGINAL), (9, ORIGINAL), (8, "name the largest moon of neptune"), (1, None), (2, ""), (3, "1 2 3 4 5 6 7 8 9")
+]
 
 CASES = {
     "verbatim": (f"Here it is: {ORIGINAL} Enjoy.", (7, True)),
@@ -35,7 +37,9 @@ def benchmark(spark):
 
 @pytest.fixture(scope="module")
 def leaks(spark, benchmark) -> dict:
-    found = find_contamination(documents(spark, [(n, text) for n, (text, _) in enumerate(CASES.values())], True), benchmark)
+    found = find_contamination(
+        documents(spark, [(n, text) for n, (text, _) in enumerate(CASES.values())], True), benchmark
+    )
     assert found.columns == ["doc_id", "text", *CLASHING, "contaminated"]
     return dict(zip(CASES, rows_of(found, "doc_id", "contaminated", "leak"), strict=True))
 

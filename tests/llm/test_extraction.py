@@ -17,20 +17,23 @@ from tillwise.llm.dom import Forest, Page
 from tillwise.llm.extraction import decode_tree, extract_main_text, fit_extractor, main_texts, train_on
 from tillwise.llm.layouts import practice_pages
 
-ONE, TWO = ("The river rose overnight, and the ferry stayed in port. " * 5).strip(), ("Repairs start soon. " * 9).strip()
+ONE = ("The river rose overnight, and the ferry stayed in port. " * 5).strip()
+TWO = ("Repairs start soon. " * 9).strip()
 MENU = "<ul>" + '<li><a href="/">Section</a>' * 6 + "</ul>"
 REMARK = "<p>I have taken this ferry for years and I must say that it was never once on time.</p>"
+COMMENT = f"<article>{REMARK * 2}</article>"
+HEAD = '<title>Site</title><script>a="</p>"</script><!-- note -->'
 STORY = f"<h1>Flood</h1><p>{ONE}<p>{TWO}"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article></main><aside>{REMARK}</aside>",
-    "named": f'<div id="topNav">{MENU}</div><div class="post-body">{STORY}</div><div class="site_footer">{REMARK}</div>',
+    "named": f'<div id="topNav">{MENU}</div><div class="post-body">{STORY}</div><div class="my_footer">{REMARK}</div>',
     "unnamed": f"<div><div>{MENU}</div><div>{STORY}</div><div>{MENU}</div></div><div>© Site</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Contact</a></table>",
-    "long comments": f'<article>{STORY}</article><section id="comments">{f"<article>{REMARK * 2}</article>" * 9}</section>',
+    "long comments": f'<article>{STORY}</article><section id="comments">{COMMENT * 9}</section>',
     "inserts": f'<article><h1>Flood</h1><div class="ad">Buy now</div><p>{ONE}<form>{REMARK}</form><p>{TWO}</article>',
     "notice": f'<div class="cookie-banner">{REMARK}<button>OK</button></div><div class="content">{STORY}</div>',
-    "misleading wrapper": f'<div class="with-sidebar"><article>{STORY}</article><div class="sidebar">{REMARK}</div></div>',
-    "unseen parts": f'<title>T</title><script>a="</p>"</script><!-- c --><article>{STORY}<p hidden>no</p><style>b{{}}</style>',
+    "odd wrapper": f'<div class="with-sidebar"><article>{STORY}</article><div class="sidebar">{REMARK}</div></div>',
+    "unseen parts": f'{HEAD}<article>{STORY}<p hidden>no</p><style>b{{}}</style>',
     "unclosed hidden part": f"<nav><ul><li hidden>More</ul></nav><article>{STORY}</article>",
     "bare": STORY,
 }
@@ -52,7 +55,9 @@ def test_hand_written_layouts(model, layout):
 
 def test_held_out_layouts(model):
     labelled = practice_pages(200, seed=1)
-    truth = [" ".join(text for text, mark in zip(page.texts, page.marks) if text and mark) for page in map(Page, labelled)]
+    truth = [
+        " ".join(text for text, mark in zip(page.texts, page.marks) if text and mark) for page in map(Page, labelled)
+    ]
     found = main_texts(pa.array([page.replace("data-main-content", "data-x") for page in labelled]), model).to_pylist()
     assert np.mean([one == other for one, other in zip(found, truth)]) >= 0.9
 
@@ -67,7 +72,7 @@ def test_decoding_is_the_best_choice_without_contradictions():
 
 
 def test_odd_rows(spark, model):
-    marked_up = "<article><h1>A&amp;B &#x1F35C;</h1><p>un<b>break</b>able\n <i>line</i><br>next &lt;p&gt;<![odd]></article>"
+    marked_up = "<article><h1>A&amp;B &#x1F35C;</h1><p>un<b>break</b>able\n <i>line</i><br>next &lt;p&gt;<![odd]>"
     deep, long = "<div>" * 5000 + f"<article>{STORY}", f"<article><h1>Flood</h1>{f'<p>{ONE}' * 10_000}</div></span>"
     rows = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (4, marked_up), (4, marked_up), (5, deep), (None, long)]
     assert rows_of(extract_main_text(pages(spark, rows), model), "doc_id", "text") == [
@@ -80,8 +85,12 @@ def test_odd_rows(spark, model):
 
 
 def test_own_labels_decide_what_is_main(spark):
-    labelled = pages(spark, [(n, f"<article>{'x' * n}</article><aside data-main-content>note</aside>") for n in range(1, 30)])
-    found = extract_main_text(pages(spark, [(1, "<aside>this</aside><article>that</article>")]), fit_extractor(labelled))
+    labelled = pages(
+        spark, [(n, f"<article>{'x' * n}</article><aside data-main-content>note</aside>") for n in range(1, 30)]
+    )
+    found = extract_main_text(
+        pages(spark, [(1, "<aside>this</aside><article>that</article>")]), fit_extractor(labelled)
+    )
     assert found.first().text == "this"
 
 

@@ -68,7 +68,9 @@ def test_inheritance_matches_walking_up_from_each_file(spark, settings):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "LICENSE", NOTICES["MIT"]), (2, "/x//COPYING", NOTICES["GPL-3.0"]), (3, "x/LICENSE", NOTICES["Apache-2.0"])]
+    rows = [
+        (1, "LICENSE", NOTICES["MIT"]), (2, "/x//COPYING", NOTICES["GPL-3.0"]), (3, "x/LICENSE", NOTICES["Apache-2.0"])
+    ]
     rows += [(4, "x/y/z", None), (4, "x/y/z", None), (5, None, ""), (6, None, NOTICES["MIT"]), (None, "", "")]
     rows += [(7, "w/license.py", NOTICES["GPL-3.0"]), (8, "w/other.py", "")]
     files = spark.createDataFrame(rows, FILES).selectExpr("*", "'other' AS license", "0 AS folder", "0 AS own")

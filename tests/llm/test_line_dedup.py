@@ -31,8 +31,9 @@ def test_removed_lines_match_all_pairs(spark, settings, corpus, threshold, block
 
 def test_odd_rows(spark):
     many, long = "\n".join(f"line{number}" for number in range(70_000)), " ".join(map(str, range(100_000)))
-    rows = [(1, None), (2, ""), (3, "a b c d\n\n \nD C B A a\n\n"), (4, "a b c d e\r\nÉ"), (5, "é\na b c"), (6, "x"), (6, "x")]
-    rows += [(None, "x\nnew"), (7, f"{many}\nline69999"), (8, long), (9, f"kept\n{long} end")]
+    rows = [(1, None), (2, ""), (3, "a b c d\n\n \nD C B A a\n\n"), (4, "a b c d e\r\nÉ"), (5, "é\na b c")]
+    rows += [(6, "x"), (6, "x"), (None, "x\nnew")]
+    rows += [(7, f"{many}\nline69999"), (8, long), (9, f"kept\n{long} end")]
     found = dedupe_lines(documents(spark, rows, clashing=True), rarity_bits=20)
     assert found.columns == ["doc_id", "text", *CLASHING, "removed_lines"]
     assert rows_of(found, "doc_id", "text", "n_lines", "removed_lines") == [

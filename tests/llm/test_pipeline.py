@@ -21,8 +21,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample):
     clean = " ".join(words[:200])
     # The same words in shorter lines: no line repeats, and yet the whole does.
     rewrapped = "\n".join(" ".join(words[start : start + 20]) for start in range(0, 200, 20))
-    rows = [(1, clean), (2, "you stupid worthless idiot, pathetic moron"), (3, clean), (4, f"{clean}\nw1 w2"), (5, rewrapped)]
-    rows += [(6, f"w3 {item} w4"), (7, None), (8, ""), (9, "w5"), (9, "w5"), (None, " ".join(words[200:]))]
+    rows = [(1, clean), (2, "you stupid worthless idiot, pathetic moron"), (3, clean), (4, f"{clean}\nw1 w2")]
+    rows += [(5, rewrapped), (6, f"w3 {item} w4")]
+    rows += [(7, None), (8, ""), (9, "w5"), (9, "w5"), (None, " ".join(words[200:]))]
     docs = documents(spark, rows, clashing=True).selectExpr("*", "bigint(length(text)) AS n_chars")
 
     left, schema = [doc_id for doc_id, _ in rows], docs.dtypes

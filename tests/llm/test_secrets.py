@@ -40,7 +40,8 @@ def spans_in(spark, *texts: str | None, **options) -> list[list[tuple]]:
 
 def test_the_job_matches_a_plain_search(spark, tmp_path):
     chance = random.Random(1)
-    fragments = ["token", "Api_Key", "secret", "ſecret", "PASSWD", "=", ": ", '"', " ", "🍜", "é\n", "AKIA", "Z7Q2M9X", "0123abcd"]
+    fragments = ["token", "Api_Key", "secret", "ſecret", "PASSWD", "=", ": ", '"', " ", "🍜", "é\n"]
+    fragments += ["AKIA", "Z7Q2M9X", "0123abcd"]
     texts = ["".join(chance.choices(fragments, [1] * 11 + [3] * 3, k=chance.randrange(150))) for _ in range(300)]
     documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
     for text, (_, *counts, digest, listed) in zip(texts, rows_of(jobs.secret_scan(spark, tmp_path)), strict=True):
@@ -63,7 +64,8 @@ def test_incremental_entropy_equals_counting_every_window(spark):
 
 def test_entropy_finds_random_strings_of_each_class(spark):
     padded = "z" * 200 + RANDOM_TOKEN + "z" * 200
-    assert spans_in(spark, f"🍜 {RANDOM_TOKEN}.", "9F3A7C1E5B08D2641AC7", "is K7Q2ZP9XW4MB8RT3VN6Y", padded, "aB1" * 20) == [
+    texts = [f"🍜 {RANDOM_TOKEN}.", "9F3A7C1E5B08D2641AC7", "is K7Q2ZP9XW4MB8RT3VN6Y", padded, "aB1" * 20]
+    assert spans_in(spark, *texts) == [
         [("entropy_base64", 2, 26)],
         [("entropy_hex", 0, 20)],
         [("entropy_base36", 3, 23)],
@@ -73,7 +75,8 @@ def test_entropy_finds_random_strings_of_each_class(spark):
 
 
 def test_the_allow_list_suppresses_entropy_but_no_known_shape(spark):
-    harmless = ["docs/quick-brown_fox/jumps-2019", "parseQuickJumbledFrozenWaxy", f"sha512-{RANDOM_TOKEN}", string.ascii_letters]
+    harmless = ["docs/quick-brown_fox/jumps-2019", "parseQuickJumbledFrozenWaxy"]
+    harmless += [f"sha512-{RANDOM_TOKEN}", string.ascii_letters]
     assert spans_in(spark, *harmless) == [[]] * len(harmless)
     assert all(spans_in(spark, *harmless, allowed=()))
     assert spans_in(spark, f"token: {RANDOM_TOKEN}", allowed=["^q7Z"]) == [[("assign", 7, 31)]]

@@ -9,7 +9,9 @@ from tillwise.llm.minhash import shingle_sets
 from tillwise.llm.tiles import whole_runs
 from tillwise.llm.words import hash_words, slices
 
-TEXTS = st.lists(st.lists(st.sampled_from(["a", "A", "é", "É", " ", "\n", "\x0b", "\x00", "\xa0", "x" * 15])).map("".join))
+TEXTS = st.lists(
+    st.lists(st.sampled_from(["a", "A", "é", "É", " ", "\n", "\x0b", "\x00", "\xa0", "x" * 15])).map("".join)
+)
 
 
 @settings(deadline=None)

@@ -171,7 +171,9 @@ def _verbatim_matches(hits: DataFrame, known: DataFrame) -> DataFrame:
     owners = known.groupBy("values").agg(F.min("item_id").alias("item_id"))
     places = F.explode(F.sequence("start", F.col("start") + F.size("values") - 1))
     covered = hits.join(owners, "values").select(*_TEXT, "item_id", places.alias("place"))
-    return covered.groupBy(*_TEXT, "item_id").agg(F.countDistinct("place").alias("tokens"), F.lit(True).alias("verbatim"))
+    return covered.groupBy(*_TEXT, "item_id").agg(
+        F.countDistinct("place").alias("tokens"), F.lit(True).alias("verbatim")
+    )
 
 
 def _template_matches(hits: DataFrame, known: DataFrame, min_tokens: int) -> DataFrame:
@@ -180,10 +182,12 @@ def _template_matches(hits: DataFrame, known: DataFrame, min_tokens: int) -> Dat
     families = telling.groupBy("hash", "family", "length", F.col("start").alias("item_start"), "template", "slots")
     aligned = hits.join(families.agg(F.min("item_id").alias("item_id")), "hash")
     match = [*_TEXT, "family", "length", "shift"]
-    tokens = aligned.withColumn("shift", F.col("start") - F.col("item_start")).select(
-        *match, "item_id", "item_start", F.posexplode(F.arrays_zip("slots", "template", "values")).alias("step", "token")
+    tokens = aligned.withColumn("shift", F.col("start") - F.col("item_start")).selectExpr(
+        *match, "item_id", "item_start", "posexplode(arrays_zip(slots, template, values)) AS (step, token)"
+    )
+    filling = F.struct(
+        F.col("token.slots").alias("slot"), _stem(F.col("token.template"), F.col("token.values")).alias("by")
     )
-    filling = F.struct(F.col("token.slots").alias("slot"), _stem(F.col("token.template"), F.col("token.values")).alias("by"))
     runs = tokens.groupBy(match).agg(
         F.min("item_id").alias("item_id"),
         F.size(F.collect_set(F.col("item_start") + F.col("step"))).cast("long").alias("tokens"),

@@ -76,7 +76,9 @@ class _Layout:
 
     def _related(self) -> str:
         teasers = self._several(lambda: self._part("article", "content", f"<h3>{self._link(6)}</h3>{self._line()}"), 3)
-        return self._part("aside", "furniture", f"<h3>{self._text(2)}</h3>{self._chance.choice([self._links(6), teasers])}")
+        return self._part(
+            "aside", "furniture", f"<h3>{self._text(2)}</h3>{self._chance.choice([self._links(6), teasers])}"
+        )
 
     def _advert(self) -> str:
         return self._part("div", "furniture", self._chance.choice([self._text(12), self._link(8), self._line()]))
@@ -91,7 +93,9 @@ class _Layout:
         def comment() -> str:
             said = self._line() if self._style == "opaque" else self._paragraphs(2, 50)
             said = f"<div>{self._link(2)} {self._text(2)}</div>{said}"
-            return self._chance.choice([f"<div>{said}</div>", f"<article>{said}</article>", self._part("div", "comments", said)])
+            return self._chance.choice(
+                [f"<div>{said}</div>", f"<article>{said}</article>", self._part("div", "comments", said)]
+            )
 
         return self._part("div", "comments", f"<h3>{self._text(2)}</h3>{self._several(comment, 6)}")
 

@@ -46,7 +46,9 @@ class BoostedTrees:
         shares = np.arange(_BINS) / _BINS
         cuts = [np.unique(np.quantile(np.unique(values), shares, method="lower")) for values in features.T]
         bins = [np.searchsorted(*pair) for pair in zip(cuts, features.T)]
-        model = cls(np.zeros((trees, depth), int), np.zeros((trees, depth), features.dtype), np.zeros((trees, 2**depth)))
+        model = cls(
+            np.zeros((trees, depth), int), np.zeros((trees, depth), features.dtype), np.zeros((trees, 2**depth))
+        )
         log_odds, random = np.zeros(len(truth)), np.random.default_rng(0)
         for tree in range(trees):
             chance = sigmoid(log_odds)

@@ -30,6 +30,7 @@ _SPELLINGS = {"licence": "license", "v": "version"}
 _FINDING = pa.struct([("license", pa.string()), ("similarity", pa.float64())])
 # A template is tried wherever one of so many of its rarest word pairs occurs.
 _ANCHORS = 6
+_SLICE_BYTES = 1 << 22
 
 
 class Match(NamedTuple):
@@ -116,7 +117,8 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher | None = None, file_
     inherits nor passes on. Ids are only handed through, repeated rows get equal results, other columns are ignored,
     and an empty table gives no rows.
     """
-    identify = per_text((matcher or LicenseMatcher()).identify_all, "struct<license string, similarity double>", 1 << 22)
+    matcher = matcher or LicenseMatcher()
+    identify = per_text(matcher.identify_all, "struct<license string, similarity double>", _SLICE_BYTES)
     folder = F.regexp_replace(F.regexp_replace(F.concat(F.lit("/"), "path"), "/+", "/"), "/[^/]*+\\z", "")
     # Texts end here; only these short rows are shuffled.
     found = materialize(files.select("doc_id", "path", folder.alias("folder"), identify(whole_text()).alias("own")))
@@ -132,8 +134,8 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher | None = None, file_
         "path",
         "coalesce(own.license, above.license) AS license",
         "coalesce(own.similarity, -above.doubt) AS similarity",
-        "CASE WHEN own.license IS NOT NULL THEN 'own' WHEN above IS NOT NULL THEN 'inherited' ELSE 'none' END AS origin",
-        "IF(own.license IS NOT NULL, path, above.path) AS source_path",
+        "nvl2(own.license, 'own', nvl2(above, 'inherited', 'none')) AS origin",
+        "nvl2(own.license, path, above.path) AS source_path",
     )
 
 

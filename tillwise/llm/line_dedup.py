@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.documents import document_key, let, sliced, text_version, whole_text
 from tillwise.llm.prefix_filter import describe_lines, earlier_candidates, rarity_cells, rarity_levels
 from tillwise.llm.tiles import as_fraction, tiled, whole_runs
-from tillwise.llm.words import hash_words, owners, run_starts, slices
+from tillwise.llm.words import WORD, hash_words, owners, run_starts, slices
 from tillwise.plans.joins import bloom_prune
 from tillwise.plans.stages import materialize, scratch
 
@@ -30,7 +30,6 @@ _DESCRIBED = (
 _ENTRY = "token long, key long, place long, size long, position long, low long, high long"
 _PAIR = "key long, place long, earlier_key long, earlier_place long"
 _SEGMENT_CELLS = 1 << 16
-_TOKEN = r"[^\x20\x09-\x0D]+"
 
 
 def dedupe_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 24, block: int = 1024) -> DataFrame:
@@ -80,7 +79,9 @@ def _token_rarity(texts: DataFrame, cells: int) -> np.ndarray:
             np.add.at(counts, rarity_cells(hash_words(batch["text"])[0], cells), np.uint32(1))
         for segment, part in enumerate(counts.reshape(-1, _SEGMENT_CELLS)):
             if len(used := np.flatnonzero(part != 0).astype(np.uint16)):
-                yield pa.record_batch({"segment": [segment], "used": [used.tobytes()], "counts": [part[used].tobytes()]})
+                yield pa.record_batch(
+                    {"segment": [segment], "used": [used.tobytes()], "counts": [part[used].tobytes()]}
+                )
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -91,8 +92,9 @@ def _token_rarity(texts: DataFrame, cells: int) -> np.ndarray:
             yield pa.record_batch({"segment": [segment], "levels": [rarity_levels(total).tobytes()]})
 
     partial_counts = texts.select("text").mapInArrow(count, "segment long, used binary, counts binary")
+    segments = partial_counts.repartition("segment").mapInArrow(add_up, "segment long, levels binary")
     rarity = np.zeros((cells // _SEGMENT_CELLS, _SEGMENT_CELLS), np.uint8)
-    for segment, levels in partial_counts.repartition("segment").mapInArrow(add_up, "segment long, levels binary").collect():
+    for segment, levels in segments.collect():
         rarity[segment] = np.frombuffer(levels, np.uint8)
     return rarity.ravel()
 
@@ -166,7 +168,9 @@ def _all_candidates(
 def _verified(pairs: DataFrame, texts: DataFrame, keep: Callable[[DataFrame], DataFrame], ratio: Fraction) -> DataFrame:
     """The later lines of the `pairs` whose tokens themselves, not their hashes, are similar enough."""
     wanted = pairs.selectExpr("stack(2, key, place, earlier_key, earlier_place) AS (key, place)")
-    lines = bloom_prune(texts, wanted, "key").selectExpr("key", "version", "posexplode(split(text, '\\n')) AS (number, line)")
+    lines = bloom_prune(texts, wanted, "key").selectExpr(
+        "key", "version", "posexplode(split(text, '\\n')) AS (number, line)"
+    )
     lines = lines.selectExpr("key", "shiftleft(bigint(version), 32) + number AS place", "line")
     lines = keep(bloom_prune(lines, wanted, _LINE).distinct())
     earlier = lines.toDF("earlier_key", "earlier_place", "earlier_line")
@@ -182,7 +186,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, keep: Callable[[DataFrame], Da
 
 def _token_set(line: str) -> Column:
     lower = F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.array_distinct(F.regexp_extract_all(lower, F.lit(_TOKEN), 0))
+    return F.array_distinct(F.regexp_extract_all(lower, F.lit(WORD), 0))
 
 
 def _rewritten(docs: DataFrame, staying: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ def _rewritten(docs: DataFrame, staying: DataFrame) -> DataFrame:
 
     def edit(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        filled = F.filter(numbers, lambda number: lines[number].rlike(_TOKEN))
+        filled = F.filter(numbers, lambda number: lines[number].rlike(WORD))
 
         def without(removed: Column) -> Column:
             left = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
