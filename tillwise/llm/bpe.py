@@ -24,7 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A boundary this near the end of a chunk may exist only because the chunk ends there.
 _UNSURE_CHARS = 3
 _SHORTEST_OVERLAP = 8
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
+_ROWS_DECODED_AT_ONCE = 256
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 16, overlap: int = 256) -> DataFrame:
@@ -56,11 +57,18 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; none for a null array. An unknown id fails the job."""
 
     def concatenate(rows: pa.Array) -> pa.Array:
-        return pa.concat_arrays([vocabulary.decode(rows[start : start + 256]) for start in range(0, len(rows), 256)])
+        return pa.concat_arrays([decoded for _, decoded in decode_in_parts(rows, vocabulary)])
 
     return F.arrow_udf(concatenate, "binary")(ids)
 
 
+def decode_in_parts(rows: pa.ListArray, vocabulary: Vocabulary) -> Iterator[tuple[pa.ListArray, pa.BinaryArray]]:
+    """A few rows of ids at a time, with their bytes. This is for use inside a task."""
+    for start in range(0, len(rows), _ROWS_DECODED_AT_ONCE):
+        part = rows[start : start + _ROWS_DECODED_AT_ONCE]
+        yield part, vocabulary.decode(part)
+
+
 def pre_tokenise(texts: pa.Array) -> pa.ListArray:
     split = regex.compile(PATTERN).findall
     return pa.array([split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.string()))

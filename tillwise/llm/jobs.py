@@ -6,7 +6,6 @@ The folder holds `documents`, `labels`, `benchmark` and `pages`, each as `<name>
 import hashlib
 import os
 from collections.abc import Callable
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -95,12 +94,14 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: str, *, tokenizers: str | None = None) -> DataFrame:
     """Encode every document and decode it again; return the number of tokens and digests of both results."""
     vocabulary = standard_vocabulary(tokenizers)
-    return bpe.encode(read_table(spark, source, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+
+    # One function gives all three figures, since Spark would repeat the encoding for each function of the ids.
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def figures(rows: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_digests(*part) for part in bpe.decode_in_parts(rows, vocabulary)])
+
+    encoded = bpe.encode(read_table(spark, source, "documents"), vocabulary)
+    return encoded.select("doc_id", figures("ids").alias("figures")).select("doc_id", "figures.*")
 
 
 def standard_vocabulary(tokenizers: str | None = None) -> Vocabulary:
@@ -115,7 +116,14 @@ def _classified(spark: SparkSession, source: str, fit: Callable, score: Callable
     return score(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _ids_sha256(rows: pa.Array) -> pa.Array:
-    """The digest of each row's ids as little-endian unsigned 32-bit integers."""
-    ids = rows.values.to_numpy().astype("<u4")
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(rows.offsets.to_pylist())])
+def _digests(rows: pa.ListArray, decoded: pa.BinaryArray) -> pa.StructArray:
+    """Each row's number of ids, and the digests of these as little-endian 32-bit integers and of its bytes."""
+    figures = [
+        {
+            "n_tokens": len(ids),
+            "ids_sha256": hashlib.sha256(ids.astype("<u4")).hexdigest(),
+            "decoded_sha256": hashlib.sha256(data).hexdigest(),
+        }
+        for ids, data in zip(rows.to_numpy(zero_copy_only=False), decoded.to_pylist())
+    ]
+    return pa.array(figures)
