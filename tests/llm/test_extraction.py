@@ -36,6 +36,9 @@ LAYOUTS = {
     "unseen parts": f'{HEAD}<article>{STORY}<p hidden>no</p><style>b{{}}</style>',
     "unclosed hidden part": f"<nav><ul><li hidden>More</ul></nav><article>{STORY}</article>",
     "bare": STORY,
+    "only divs": f"<div>{MENU}</div><div><div>Flood</div><div>{ONE}</div><div>{TWO}</div></div><div>© Site</div>",
+    "in a form": f'<form><div class="menu">{MENU}</div><div id="content"><h2>Flood</h2><p>{ONE}<p>{TWO}</div></form>',
+    "inline advert": f'<article>{STORY} <span class="ad"><span>Buy</span> now</span></article>',
 }
 
 

@@ -35,7 +35,7 @@ _TEXT = len(_ROLES)
 CUES = {
     "content": "article articlebody main content entry post story body text blog",
     "header": "header masthead topbar banner",
-    "furniture": """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar toc skip footer
+    "furniture": """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar toc skip footer foot
         contentinfo colophon copyright legal aside sidebar side rail widget widgets complementary related recommended
         popular trending share sharing social tags cookie cookies consent gdpr notice alert modal popup dialog overlay
         disclaimer ad ads adv advert adverts advertisement adsbygoogle sponsor sponsored promo promotion newsletter
@@ -46,6 +46,7 @@ CUES = {
 _CUE_OF = {word: 1 << index for index, words in enumerate(CUES.values()) for word in words.split()}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT = re.compile(r"\b(?:ads?|advert|advertisement|adsbygoogle|sponsored)\b")
 
 _NAMING = frozenset(("class", "id", "role", "itemprop"))
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -63,7 +64,7 @@ class Page(HTMLParser):
     """The block elements and runs of text of a page, as lists in page order. Node 0 stands for the whole page.
 
     End tags that HTML lets authors leave out are supplied, and stray ones are ignored. What a reader never sees as
-    text, such as scripts, controls and hidden elements, gets no node.
+    text, such as scripts, controls and hidden elements, gets no node, and neither does an advert within a line.
     """
 
     def __init__(self, html: str):
@@ -86,12 +87,14 @@ class Page(HTMLParser):
             self.handle_data(" " if tag in ("br", "hr") else "")
         elif self._unread:
             self._open_in_unread[tag] += 1
-        elif tag in _NOT_READ or (attrs and tag not in ("html", "body") and _is_hidden(attrs)):
+        elif tag in _NOT_READ or (attrs and tag not in ("html", "body") and _is_skipped(tag, attrs)):
             self._unread, self._open_in_unread = tag, Counter([tag])
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
         elif tag in _ROLE_OF:
             self._begin_block(tag, attrs)
+        elif tag == "body":
+            self.marks[0] = LABEL_ATTRIBUTE in dict(attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unread and self._open_in_unread[tag]:
@@ -150,8 +153,10 @@ class Page(HTMLParser):
         self.marks.append(is_marked)
 
 
-def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
-    return any(name == "hidden" or (name == "style" and _HIDING.search(value or "")) for name, value in attrs)
+def _is_skipped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    values = {name: value or "" for name, value in attrs}
+    is_inline_advert = tag not in _ROLE_OF and _ADVERT.search(values.get("class", ""))
+    return bool("hidden" in values or _HIDING.search(values.get("style", "")) or is_inline_advert)
 
 
 class Forest:
@@ -200,8 +205,8 @@ class Forest:
         # A run of text goes by the role of its element.
         role = np.where(is_text, self.roles[parents], self.roles)
 
-        # A cue on a node that wraps the page's title and most of its text names the layout, as "has-sidebar" does.
-        is_wrapper = (page_share > 0.5) & (titles > 0)
+        # On a node around all the text, or most of it and the title, a cue names the layout, as "has-sidebar" does.
+        is_wrapper = (page_share > 0.5) & (titles > 0) | (prose == prose[roots])
         own_cues = [self.cues >> index & 1 for index in range(len(CUES))]
         inherited = [self.above(own * (~is_wrapper | (name == "content"))) > 0 for name, own in zip(CUES, own_cues)]
         is_plain = ~np.any(inherited[1:], axis=0)
@@ -212,7 +217,8 @@ class Forest:
         kinds = parents * (_TEXT + 1) + self.roles
         largest_sibling = np.zeros(len(parents))
         np.maximum.at(largest_sibling, parents, prose * is_child * 1.0)
-        paragraphs = np.bincount(parents, plain * (self.roles == _ROLE_OF["p"]), len(parents)) / (plain[roots] + 1)
+        # A paragraph is a run of text, or any element that holds just one.
+        paragraphs = np.bincount(parents, plain * (count <= 2) * is_child, len(parents)) / (plain[roots] + 1)
         context = [link_density, page_share, plain / (plain[roots] + 1), paragraphs, titles > 0]
         columns = [
             is_text,

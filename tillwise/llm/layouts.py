@@ -1,7 +1,8 @@
 """Labelled pages to train the extractor on, for those who have none of their own.
 
 They are composed at random from the usual parts of a site, in three styles: semantic tags, telling class names, and
-meaningless class names. The features depend only on how much text there is, so the text itself is filler.
+meaningless class names. Now and then a single part goes unnamed. The features depend only on how much text there is,
+so the text itself is filler.
 """
 
 import random
@@ -10,7 +11,7 @@ from collections.abc import Callable
 from tillwise.llm.dom import CUES, LABEL_ATTRIBUTE
 
 
-def practice_pages(count: int = 400, seed: int = 0) -> list[str]:
+def practice_pages(count: int = 600, seed: int = 0) -> list[str]:
     chance = random.Random(seed)
     return [_Layout(chance).page() for _ in range(count)]
 
@@ -19,40 +20,48 @@ class _Layout:
     def __init__(self, chance: random.Random):
         self._chance = chance
         self._style = chance.choices(["semantic", "named", "opaque"], [4, 4, 2])[0]
-        self._wordiness = chance.choice([30, 60, 120] if self._style == "opaque" else [4, 15, 60, 120, 400])
+        self._is_article_named = self._style != "opaque" and chance.random() < 0.85
+        self._wordiness = chance.choice([4, 15, 60, 120, 400] if self._is_article_named else [30, 60, 120])
+        self._paragraph = chance.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [7, 2, 1])[0].format
 
     def page(self) -> str:
+        if self._chance.random() < 0.06:
+            return f"<body {LABEL_ATTRIBUTE}>{self._paragraphs(2)}"
         before = self._some(self._menu, self._advert, self._notice, odds=0.2)
         after = self._some(self._advert, self._related, self._form, odds=0.25) + self._some(self._comments)
         centre = before + self._some(self._article, odds=0.96) + after
         if self._chance.random() < 0.5:
             centre = self._part("main", "content", centre)
         columns = self._wrapped("".join(self._chance.sample([centre, self._some(self._sidebar)], 2)))
-        top = self._some(self._notice, self._header, self._menu, self._advert)
-        return self._wrapped(top + columns + self._some(self._footer, odds=0.9) + self._some(self._notice, odds=0.2))
+        top = self._some(lambda: self._notice(0.2), self._header, self._menu, self._advert)
+        bottom = self._some(lambda: self._footer(0.1), odds=0.8) + self._some(self._notice, odds=0.2)
+        return self._wrapped(top + columns + bottom, is_whole_page=True)
 
     def _article(self) -> str:
         blocks = [self._block() for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8, 14, 30]))]
-        if self._style == "opaque":
+        if not self._is_article_named:
             blocks += [self._paragraphs(3)]
-        else:
+        if self._style != "opaque":
             for insert in (self._advert, self._related, self._form, self._notice, self._footer, self._comments):
                 if self._chance.random() < 0.12:
                     unmarked = insert().replace(">", f' {LABEL_ATTRIBUTE}="false">', 1)
                     blocks.insert(self._chance.randint(0, len(blocks)), unmarked)
         body = "".join(blocks)
         body = self._chance.choice([body, body, self._part("div", "content", body), f"<div>{body}</div>"])
-        title = self._chance.choices([f"<h1>{self._text(8)}</h1>", f"<h2>{self._text(8)}</h2>", ""], [8, 1, 1])[0]
+        title = self._chance.choices(["<h1>{}</h1>", "<h2>{}</h2>", ""], [6, 2, 2])[0].format(self._text(8))
         if title and self._chance.random() < 0.15:
             title = self._part("header", "header", title)
-        return self._part("article", "content", title + body).replace(">", f" {LABEL_ATTRIBUTE}>", 1)
+        article = self._part("article", "content", title + body, 0 if self._is_article_named else 1)
+        return article.replace(">", f" {LABEL_ATTRIBUTE}>", 1)
 
     def _block(self) -> str:
         text = self._text(self._wordiness)
         forms = [
-            f"<p>{text}</p>",
-            f"<p>{text} {self._link(3)} {self._text(10)}</p>",
-            f"<h2>{self._text(5)}</h2><p>{text}</p>",
+            self._paragraph(text),
+            self._paragraph(f"{text} {self._link(3)} {self._text(10)}"),
+            self._paragraph(self._text(3)),
+            self._paragraph(self._link(6)) + self._paragraph(text),
+            f"<h2>{self._text(5)}</h2>{self._paragraph(text)}",
             f"<div>{text}</div>",
             f"{text}<br>",
             f"<blockquote><p>{text}</p></blockquote>",
@@ -61,7 +70,7 @@ class _Layout:
             f"<ul>{self._several(lambda: f'<li>{self._text(8)}</li>', 5)}</ul>",
             f"<table>{self._several(lambda: f'<tr><td>{self._text(2)}<td>{self._text(3)}', 4)}</table>",
         ]
-        return self._chance.choices(forms, [24, 5, 3, 2, 2, 1, 1, 1, 1, 1])[0]
+        return self._chance.choices(forms, [24, 5, 2, 1, 3, 2, 2, 1, 1, 1, 1, 1])[0]
 
     def _header(self) -> str:
         name = self._chance.choice(["<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>", "{}"])
@@ -69,7 +78,7 @@ class _Layout:
         return self._part("header", "header", name + self._some(self._line, self._menu, self._form))
 
     def _menu(self) -> str:
-        return self._part("nav", "furniture", self._links(1))
+        return self._part("nav", "furniture", self._links(1), 0.1)
 
     def _sidebar(self) -> str:
         return self._part("aside", "furniture", self._related() + self._some(self._line, self._advert, self._form))
@@ -83,8 +92,8 @@ class _Layout:
     def _advert(self) -> str:
         return self._part("div", "furniture", self._chance.choice([self._text(12), self._link(8), self._line()]))
 
-    def _notice(self) -> str:
-        return self._part("div", "furniture", self._line() + self._some(lambda: self._link(2)))
+    def _notice(self, unnamed: float = 0) -> str:
+        return self._part("div", "furniture", self._line() + self._some(lambda: self._link(2)), unnamed)
 
     def _form(self) -> str:
         return f"<form>{self._some(self._line)}<label>{self._text(3)}</label><input></form>"
@@ -99,20 +108,24 @@ class _Layout:
 
         return self._part("div", "comments", f"<h3>{self._text(2)}</h3>{self._several(comment, 6)}")
 
-    def _footer(self) -> str:
-        return self._part("footer", "furniture", self._some(lambda: self._links(2), self._line) + self._text(10))
+    def _footer(self, unnamed: float = 0) -> str:
+        return self._part(
+            "footer", "furniture", self._some(lambda: self._links(2), self._line) + self._text(10), unnamed
+        )
 
-    def _part(self, tag: str, cue: str, inner: str) -> str:
-        """`inner` in an element that names its part in the style of this page."""
+    def _part(self, tag: str, cue: str, inner: str, unnamed: float = 0) -> str:
+        """`inner` in an element that names its part in the style of this page, but for a chance of `unnamed`."""
+        if self._style == "opaque" or self._chance.random() < unnamed:
+            return f"<div>{inner}</div>"
         if self._style == "semantic" and tag != "div":
             return f"<{tag}>{inner}</{tag}>"
-        name = "" if self._style == "opaque" else self._chance.choice(CUES[cue].split())
-        return f'<div class="{name}">{inner}</div>'
+        return f'<div class="{self._chance.choice(CUES[cue].split())}">{inner}</div>'
 
-    def _wrapped(self, inner: str) -> str:
+    def _wrapped(self, inner: str, is_whole_page: bool = False) -> str:
         forms = ["{}", "<div>{}</div>", "<div><div>{}</div></div>", "<table><tr><td>{}</table>"]
-        misleading = ['<div class="has-sidebar">{}</div>', "<form>{}</form>"] if "<h1" in inner else ["{}", "{}"]
-        return self._chance.choices(forms + misleading, [20, 10, 4, 2, 1, 1])[0].format(inner)
+        if (is_whole_page or "<h1" in inner) and self._chance.random() < 0.08:
+            return self._chance.choice(['<div class="has-sidebar">{}</div>', "<form>{}</form>"]).format(inner)
+        return self._chance.choices(forms, [10, 5, 2, 1])[0].format(inner)
 
     def _links(self, words: int) -> str:
         listed = f"<ul>{self._several(lambda: f'<li>{self._link(words)}</li>', 6)}</ul>"
