@@ -71,6 +71,15 @@ def test_a_large_group_of_near_copies_is_never_listed_in_pairs(spark, settings):
     assert max(sizes) <= 3000 * MinHash().bands
 
 
+def test_documents_that_only_share_a_template_are_not_compared_with_each_other(spark):
+    template = " ".join(prose(random.Random(3), 90))
+    rows = [(doc_id, template + "".join(f" {doc_id}-{word}" for word in range(15))) for doc_id in range(3000)]
+    with shuffle_sizes(spark) as sizes:
+        found = near_duplicates(documents(spark, rows), tile_shingles=3000)
+    assert found.where("kept").count() == 3000
+    assert max(sizes) <= 3000 * MinHash().bands
+
+
 @pytest.mark.parametrize("similarity, error", [(0.8, 0.035), (0.95, 0.02)])
 def test_odd_sketches_estimate_high_similarities(similarity, error):
     scheme, pairs, own = MinHash(), 500, round(100 * (1 - similarity))

@@ -2,7 +2,8 @@
 
 Only connectivity matters, so the pairs of a bucket are never listed. Each bucket joins the neighbourhood of its
 most typical member, the pivot. All members are first compared with their pivot, which in a group of near copies
-settles most of them in linear time. Those left over are compared with their whole neighbourhood, in tiles.
+settles most of them in linear time. Members with too many shingles of their own, such as pages that only share a
+template, are ruled out in linear time too. Those left over are compared with their whole neighbourhood, in tiles.
 """
 
 from collections.abc import Callable, Iterator
@@ -64,7 +65,8 @@ def near_duplicates(
             return keep(filled.sortWithinPartitions("tile").mapInArrow(judge.links, "a long, b long"))
 
         to_pivots = links_among(members.selectExpr("*", "key AS label", "key = pivot AS is_probe"))
-        others = links_among(keep(_left_over(members, to_pivots)))
+        left_over = keep(_left_over(members, to_pivots))
+        others = links_among(keep(_able_to_link(left_over, needed, shingle_words, ratio)))
         components = connected_components(to_pivots.union(others)).withColumnRenamed("node", "key")
         classes = distinct.join(components, "key", "left").selectExpr("digest", "coalesce(component, key) AS component")
         found = lookup(sketches.drop("buckets"), classes, "digest", "left")
@@ -115,10 +117,32 @@ def _left_over(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
     ranked = lookup(linked, linked.groupBy("a").count(), "a")
     labels = ranked.groupBy(F.col("b").alias("key")).agg(F.expr("min_by(a, struct(-count, a)) AS label"))
     labelled = members.where("key <> pivot").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
-    votes = labelled.groupBy("pivot", "label").count().groupBy("pivot")
-    mixed = votes.agg(F.expr("min_by(label, struct(-count, label)) AS commonest"), F.count("*").alias("labels"))
+    votes = labelled.groupBy("pivot", "label").agg(F.count("*").alias("count"), F.min("size").alias("size"))
+    mixed = votes.groupBy("pivot").agg(
+        F.expr("min_by(label, struct(-count, label)) AS commonest"),
+        F.count("*").alias("labels"),
+        F.min("size").alias("smallest"),
+    )
     marked = lookup(labelled, mixed.where("labels > 1"), "pivot", traffic=members)
-    return marked.selectExpr("pivot", "key", "size", "label", "label <> commonest AS is_probe")
+    return marked.selectExpr("pivot", "key", "size", "smallest", "label", "label <> commonest AS is_probe")
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """The `members` that share enough shingles with others to be similar to a set as small as the `smallest`."""
+
+    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            shingles, offsets = shingle_sets(batch["text"], shingle_words)
+            yield pa.record_batch({"key": batch["key"], "shingles": list_array(shingles.view(np.int64), offsets)})
+
+    sets = bloom_prune(texts, members, "key").mapInArrow(with_shingles, "key long, shingles array<long>")
+    held = sets.selectExpr("xxhash64(key, bigint(size(shingles))) AS holder", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(F.min("holder").alias("holder"), F.max("holder").alias("last"))
+    private = holders.where("holder = last").groupBy("holder").count()
+    counted = members.withColumn("holder", F.xxhash64("key", "size")).join(private, "holder", "left")
+    shared, (above, below) = F.col("size") - F.coalesce("count", F.lit(0)), threshold.as_integer_ratio()
+    either = F.col("size") + F.greatest("smallest", shared) - shared
+    return counted.where(shared * below >= either * above).select("pivot", "key", "size", "label", "is_probe")
 
 
 @dataclass(frozen=True)
