@@ -74,6 +74,11 @@ def test_decoding_is_the_best_choice_without_contradictions():
         assert decode_tree(forest, log_odds).tolist() == max(allowed, key=log_odds.dot).tolist()
 
 
+def test_broken_markup_neither_fails_nor_shows(model):
+    broken = [f"<article>{STORY}</art", f"<article>{STORY}" + "<a " * 100_000, f"<article>{STORY}&#{'9' * 5000};"]
+    assert main_texts(pa.array(broken), model).to_pylist() == [f"Flood {ONE} {TWO}{end}" for end in ("", "", "\ufffd")]
+
+
 def test_odd_rows(spark, model):
     marked_up = "<article><h1>A&amp;B &#x1F35C;</h1><p>un<b>break</b>able\n <i>line</i><br>next &lt;p&gt;<![odd]>"
     deep, long = "<div>" * 5000 + f"<article>{STORY}", f"<article><h1>Flood</h1>{f'<p>{ONE}' * 10_000}</div></span>"

@@ -20,6 +20,7 @@ SHAPES = {
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
+# Made up for the tests; it opens nothing.
 RANDOM_TOKEN = "q7Zp2LxV9mKd4RtY8wBn3HcF"
 
 
@@ -82,6 +83,11 @@ def test_the_allow_list_suppresses_entropy_but_no_known_shape(spark):
     assert spans_in(spark, f"token: {RANDOM_TOKEN}", allowed=["^q7Z"]) == [[("assign", 7, 31)]]
 
 
+def test_a_long_random_blob_is_one_span(spark):
+    blob = "".join(random.Random(3).choices(string.ascii_letters + "+/", k=500_000))
+    assert ("entropy_base64", 0, len(blob)) in spans_in(spark, blob)[0]
+
+
 def test_odd_rows(spark):
     many = "é 00000000ffffffff " * 30_000
     assert spans_in(spark, None, "", many, "ab-" * 100_000) == [[], [], shape_spans(many), []]

@@ -46,6 +46,8 @@ CUES = {
 _CUE_OF = {word: 1 << index for index, words in enumerate(CUES.values()) for word in words.split()}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
 _ADVERT = re.compile(r"\b(?:ads?|advert|advertisement|adsbygoogle|sponsored)\b")
 
 _NAMING = frozenset(("class", "id", "role", "itemprop"))
@@ -75,8 +77,7 @@ class Page(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._unread, self._open_in_unread = "", Counter()
-        # The standard parser fails on unknown marked sections, which browsers read as comments.
-        self.feed(html.replace("<![", "<!-["))
+        self.feed(_defused(html))
         self.close()
         self._end_text()
 
@@ -153,6 +154,12 @@ class Page(HTMLParser):
         self.marks.append(is_marked)
 
 
+def _defused(html: str) -> str:
+    """Treat as browsers do what the standard parser fails on: marked sections, endless numbers and a cut-off tag."""
+    cut_off = _TAG_START.search(html, html.rfind(">") + 1)
+    return _ENDLESS_NUMBER.sub("&#xFFFD", html[: cut_off.start() if cut_off else None].replace("<![", "<!-["))
+
+
 def _is_skipped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     values = {name: value or "" for name, value in attrs}
     is_inline_advert = tag not in _ROLE_OF and _ADVERT.search(values.get("class", ""))

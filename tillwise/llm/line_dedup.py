@@ -1,8 +1,8 @@
 """Removing the lines that nearly repeat an earlier line of the corpus, by an exact set-similarity join.
 
-One earlier match is enough to remove a line, so the join runs in two rounds. In the first, each line tries only its
+One earlier match is enough to remove a line, so the join runs in two passes. In the first, each line tries only its
 most promising candidate, and a token that very many lines share is searched only within blocks. That settles nearly
-all repeats in linear time. The second round gives the lines still in doubt every candidate there is.
+all repeats in linear time. The second pass gives the lines still in doubt every candidate there is.
 """
 
 from collections.abc import Callable, Iterator

@@ -48,7 +48,7 @@ def near_duplicates(
     Rows without an id go by a stand-in id. Other columns are ignored, and an empty table gives no rows.
     """
     ratio, scheme = as_fraction(threshold), MinHash.for_threshold(threshold, risk)
-    judge = _Judge(shingle_words, scheme, scheme.lowest_estimate(threshold, risk), ratio)
+    linker = _Linker(shingle_words, scheme, scheme.lowest_estimate(threshold, risk), ratio)
     texts = docs.select(F.col("doc_id").cast("long"), document_key(), whole_text().alias("text"))
 
     with scratch(docs.sparkSession) as keep:
@@ -62,7 +62,7 @@ def near_duplicates(
         def links_among(marked: DataFrame) -> DataFrame:
             tiles = tiled(marked, "pivot", ["key"], F.col("size") + _DOCUMENT_WEIGHT, tile_shingles)
             filled = tiles.join(bloom_prune(needed, marked, "key").distinct(), "key").repartition("tile")
-            return keep(filled.sortWithinPartitions("tile").mapInArrow(judge.links, "a long, b long"))
+            return keep(filled.sortWithinPartitions("tile").mapInArrow(linker.links, "a long, b long"))
 
         to_pivots = links_among(members.selectExpr("*", "key AS label", "key = pivot AS is_probe"))
         left_over = keep(_left_over(members, to_pivots))
@@ -146,7 +146,7 @@ def _able_to_link(members: DataFrame, texts: DataFrame, shingle_words: int, thre
 
 
 @dataclass(frozen=True)
-class _Judge:
+class _Linker:
     """Finds the links within tiles: by odd sketch first, and by the full sets where that allows one."""
 
     shingle_words: int

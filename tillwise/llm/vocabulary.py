@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from tillwise.llm.words import binary_array, list_array, offsets_of, ranges
 
-# Short pieces are merged side by side, one merge of each per round. Longer ones would need too many rounds.
+# Short pieces are merged side by side, one merge of each per step. Longer ones would need too many steps.
 _LONGEST_SHORT_PIECE = 64
 _NO_MERGE = np.iinfo(np.int32).max
 
