@@ -358,3 +358,21 @@ def next_viewed_shops(data):
         for next_shop, place in _places(onward).items():
             if place <= 3:
                 yield shop_id, place, next_shop, onward[next_shop], onward[next_shop] / onward.total()
+
+
+def repair_shop_codes(data):
+    def most_voted(values):
+        return min(values, key=lambda value: (-values.count(value), value), default=None)
+
+    def repaired(codes, names):
+        own = [(code, (name or "").strip(" ") or None) for code, name in zip(codes, names)]
+        votes = [pair for pair in own if None not in pair]
+        for own_code, own_name in own:
+            code = most_voted([code for code, name in votes if name == own_name]) if own_code is None else own_code
+            yield code, most_voted([name for voted, name in votes if voted == code]) or own_name, code != own_code
+
+    shops = data.shops.values()
+    cities = repaired(map(_city, shops), [shop.city_name for shop in shops])
+    categories = repaired([shop.cate_3_code for shop in shops], [shop.cate_3_name for shop in shops])
+    for shop_id, (*city, city_filled), (*category, category_filled) in zip(data.shops, cities, categories):
+        yield shop_id, *city, *category, city_filled, category_filled
