@@ -37,8 +37,10 @@ def exact_duplicates(docs: DataFrame, salts: int = 64, digest: Callable[[Column]
         hot = materialize(hot_keys(prints, "digest"))
         shared = materialize(prints.groupBy("digest").count().where("count > 1"))
         prints = materialize(salted_join(prints, shared, "digest", hot, "left"))
+        repeated = prints.where("count > 1").select("key")
+        suspects = bloom_prune(texts, repeated, "key").join(repeated, "key", "left_semi")
+        suspects = materialize(_with_content(suspects, digest))
 
-    suspects = _with_content(bloom_prune(texts, prints.where("count > 1"), "key"), digest)
     groups = _combine(suspects, salts).join(shared, "digest", "left_semi").withColumnRenamed("content", "kept_content")
     copies = salted_join(suspects, groups, "digest", hot).where("content = kept_content")
     unique = prints.where("count IS NULL").selectExpr("doc_id", "key", "digest", "key AS keep_id", "1L AS group_size")
