@@ -78,8 +78,11 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents that `near_duplicates` keeps, with all their columns."""
-    kept = near_duplicates(docs, **options).where("kept").selectExpr("component_id AS key")
-    return docs.select(F.struct("*").alias("row"), document_key()).join(kept, "key", "left_semi").select("row.*")
+    found = near_duplicates(docs.select(document_key().alias("doc_id"), "text"), **options)
+    # Most documents stay, so it is the others that may be few enough to spare the corpus a shuffle.
+    verdicts = found.groupBy(F.col("doc_id").alias("key")).agg(F.bool_or("kept").alias("kept"))
+    dropped = materialize(verdicts.where("NOT kept"))
+    return docs.select(F.struct("*").alias("row"), document_key()).join(dropped, "key", "left_anti").select("row.*")
 
 
 def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, scheme: MinHash) -> Iterator[pa.RecordBatch]:
