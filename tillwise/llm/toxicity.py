@@ -100,7 +100,10 @@ def fit_toxicity(
     and contradictory labels are ignored. Without toxic examples, the model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, label, max_examples, max_bytes).toArrow().sort_by("doc_id")
-    return train_on(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
+    model = train_on(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
+    # Arrow would hold on to the memory of the training for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def train_on(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
