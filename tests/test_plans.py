@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, exact_page_rank, rows_of
 from tillwise.plans import graphs
-from tillwise.plans.joins import fits_broadcast, lookup, lookup_summed, prune_early
+from tillwise.plans.joins import fits_broadcast, lookup, lookup_counts, lookup_summed, prune_early
 from tillwise.plans.ranking import best_first, with_running_totals
 from tillwise.plans.timeline import repeated, with_previous
 
@@ -37,6 +37,14 @@ def test_a_salted_lookup_equals_the_join_and_is_even(spark, settings, skewed, ho
     assert largest_task_share(found) < 0.3
 
 
+def test_a_lookup_of_counts_is_salted_by_those_counts(spark, settings, skewed):
+    settings(MANY_TASKS)
+    counts = skewed.groupBy("key").count().where("count > 6")
+    found = lookup_counts(skewed, counts, "key")
+    assert rows_of(found) == rows_of(skewed.join(counts, "key"))
+    assert largest_task_share(found) < 0.3
+
+
 @pytest.mark.parametrize("changed, joined_rows", [({}, 8000), (NO_BROADCAST, 302)])
 def test_rows_are_summed_ahead_of_a_join_that_shuffles(spark, settings, skewed, changed, joined_rows):
     settings(changed)

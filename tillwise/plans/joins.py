@@ -85,15 +85,25 @@ def lookup_summed(
     return rows.join(table, _names(on), how)
 
 
+def lookup_counts(rows: DataFrame, counts: DataFrame, on: Keys) -> DataFrame:
+    """Like `lookup`, for a table with the `count` of each key's rows. That shows the hot keys without another pass."""
+    if fits_broadcast(counts):
+        return rows.join(counts, _names(on))
+    return salted_join(rows, counts, on, _hottest(counts, on, F.col("count")))
+
+
 def hot_keys(rows: DataFrame, on: Keys) -> DataFrame:
     """The keys that need more than one salt, each with `_salts` in proportion to its share of the rows.
 
     Their shares add up to at most 1, so there are fewer of them than there are salts, however large the data.
     """
-    keys, all_salts = _names(on), shuffle_partitions(rows) * _SALTS_PER_PARTITION
-    counts = rows.groupBy(keys).agg(F.count("*").alias("_rows"))
-    salts = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * all_salts)
-    return counts.select(*keys, salts.alias("_salts")).where("_salts > 1").limit(all_salts)
+    return _hottest(rows.groupBy(_names(on)).agg(F.count("*").alias("_rows")), on, F.col("_rows"))
+
+
+def _hottest(counts: DataFrame, on: Keys, count: Column) -> DataFrame:
+    all_salts = shuffle_partitions(counts) * _SALTS_PER_PARTITION
+    salts = F.ceil(count / counts.agg(F.sum(count)).scalar() * all_salts)
+    return counts.select(*_names(on), salts.alias("_salts")).where("_salts > 1").limit(all_salts)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Keys, hot: DataFrame, how: str = "inner") -> DataFrame:
