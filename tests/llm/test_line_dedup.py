@@ -61,3 +61,14 @@ def test_many_variants_of_one_line_are_never_listed_in_pairs(spark):
         found = dedupe_lines(documents(spark, [(doc_id, f"{line} {doc_id}") for doc_id in range(5000)]), rarity_bits=16)
     assert rows_of(found.where("text <> ''"), "doc_id") == [(0,)]
     assert max(sizes) <= 5000 * 10
+
+
+def test_a_group_of_many_blocks_costs_in_proportion_to_its_size(spark, settings):
+    """The first line of each block finds no partner there, and must not meet the whole group for that."""
+    settings(NO_BROADCAST)
+    line = " ".join(prose(random.Random(2), 20))
+    docs = documents(spark, [(doc_id, f"{line} {doc_id}") for doc_id in range(10_000)])
+    with shuffle_sizes(spark) as sizes:
+        found = dedupe_lines(docs, rarity_bits=20, block=32)
+    assert rows_of(found.where("text <> ''"), "doc_id") == [(0,)]
+    assert max(sizes) <= 10_000 * 10

@@ -1,13 +1,15 @@
 """Removing the lines that nearly repeat an earlier line of the corpus, by an exact set-similarity join.
 
 One earlier match is enough to remove a line, so the join runs in two passes. In the first, each line tries only its
-most promising candidate, and a token that very many lines share is searched only within blocks. That settles nearly
-all repeats in linear time. The second pass gives the lines still in doubt every candidate there is.
+most promising candidate, and a token that very many lines share is searched only within blocks, whose first lines
+then meet each other. That settles nearly all repeats in linear time. The second pass gives the lines still in doubt
+every candidate there is.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from tillwise.llm.documents import document_key, let, sliced, text_version, whol
 from tillwise.llm.prefix_filter import describe_lines, earlier_candidates, rarity_cells, rarity_levels
 from tillwise.llm.tiles import as_fraction, tiled, whole_runs
 from tillwise.llm.words import WORD, hash_words, owners, run_starts, slices
-from tillwise.plans.joins import bloom_prune
+from tillwise.plans.joins import bloom_prune, lookup
 from tillwise.plans.stages import materialize, scratch
 
 # A line is named by its document's key and by a place: the text's version in the upper half, its number below.
@@ -28,6 +30,7 @@ _DESCRIBED = (
     "key long, place long, digest long, check long, size long, low long, high long, skipped long, prefix array<long>"
 )
 _ENTRY = "token long, key long, place long, size long, position long, low long, high long"
+_LEAD = f"{_ENTRY}, distance long, earlier_key long, earlier_place long"
 _PAIR = "key long, place long, earlier_key long, earlier_place long"
 _SEGMENT_CELLS = 1 << 16
 
@@ -54,15 +57,11 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 24,
         entries = firsts.selectExpr("*", "posexplode(prefix) AS (step, token)")
         entries = entries.selectExpr("token", *_LINE, "size", "skipped + step AS position", "low", "high")
 
-        by_token = entries.repartitionByRange("token", "key", "place").sortWithinPartitions("token")
-        search = partial(_best_candidates, ratio=ratio, block=block)
-        leads = keep(by_token.mapInArrow(search, f"{_ENTRY}, distance long, earlier_key long, earlier_place long"))
-        best = leads.where("distance IS NOT NULL").groupBy(_LINE)
-        best = best.agg(F.min(F.struct("distance", "earlier_key", "earlier_place")).alias("best"))
+        hopeful, likeliest = _likeliest_pairs(entries, ratio, block, keep)
         verified = partial(_verified, texts=texts, keep=keep, ratio=ratio)
-        repeats = keep(verified(keep(best.select(*_LINE, "best.earlier_key", "best.earlier_place"))))
+        repeats = keep(verified(likeliest))
 
-        doubts = keep(leads.select(entries.columns).join(repeats, _LINE, "left_anti"))
+        doubts = keep(hopeful.join(repeats, _LINE, "left_anti"))
         rest = keep(_all_candidates(doubts, entries, ratio, block, keep))
         staying = firsts.select(_LINE).join(repeats.union(verified(rest)), _LINE, "left_anti")
         staying = staying.groupBy("key", F.shiftright("place", 32).cast("int").alias("version"))
@@ -117,6 +116,31 @@ def _first_of_each(lines: DataFrame) -> DataFrame:
     return lines.groupBy("digest", "check").agg(first.alias("first")).select("first.*")
 
 
+def _likeliest_pairs(
+    entries: DataFrame, ratio: Fraction, block: int, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The entries that may have a match, and pairs of a line and the most promising earlier one that it has met.
+
+    The first line of a block finds nobody there, so the lines without a candidate meet again in new blocks. That
+    divides a large group by `block` each time. It goes on while the pairs found fill a block and at least halve.
+    """
+
+    def leads_among(rows: DataFrame) -> DataFrame:
+        by_token = rows.select(entries.columns).repartitionByRange("token", *_LINE).sortWithinPartitions("token")
+        return keep(by_token.mapInArrow(partial(_best_candidates, ratio=ratio, block=block), _LEAD))
+
+    leads = leads_among(entries)
+    hopeful, pairs, found = leads.select(entries.columns), [], math.inf
+    closest = F.min(F.struct("distance", "earlier_key", "earlier_place")).alias("best")
+    while True:
+        best = leads.where("distance IS NOT NULL").groupBy(_LINE).agg(closest)
+        pairs.append(keep(best.select(*_LINE, "best.earlier_key", "best.earlier_place")))
+        before, found = found, pairs[-1].count()
+        if not block < found <= before / 2:
+            return hopeful, reduce(DataFrame.union, pairs)
+        leads = leads_among(leads.where("distance IS NULL").join(pairs[-1], _LINE, "left_anti"))
+
+
 def _best_candidates(batches: Iterator[pa.RecordBatch], ratio: Fraction, block: int) -> Iterator[pa.RecordBatch]:
     """The entries that may have a match, each with the closest candidate among its neighbours, if there is one.
 
@@ -174,7 +198,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, keep: Callable[[DataFrame], Da
     lines = lines.selectExpr("key", "shiftleft(bigint(version), 32) + number AS place", "line")
     lines = keep(bloom_prune(lines, wanted, _LINE).distinct())
     earlier = lines.toDF("earlier_key", "earlier_place", "earlier_line")
-    both = pairs.join(earlier, ["earlier_key", "earlier_place"]).join(lines, _LINE)
+    both = lookup(lookup(pairs, earlier, ["earlier_key", "earlier_place"]), lines, _LINE, traffic=pairs)
 
     def is_similar(sets: Column) -> Column:
         common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
