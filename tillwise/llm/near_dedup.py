@@ -23,7 +23,7 @@ from tillwise.llm.minhash import MinHash, shingle_sets
 from tillwise.llm.tiles import as_fraction, tiled, whole_runs
 from tillwise.llm.words import WORD, list_array, offsets_of, ranges, run_starts, slices
 from tillwise.plans.graphs import connected_components
-from tillwise.plans.joins import bloom_prune, lookup
+from tillwise.plans.joins import bloom_prune, lookup, lookup_counts
 from tillwise.plans.stages import materialize, scratch
 
 _SKETCHES = "doc_id long, key long, size long, digest binary, buckets array<long>"
@@ -105,7 +105,7 @@ def _neighbourhoods(distinct: DataFrame, keep: Callable[[DataFrame], DataFrame])
     """
     entries = distinct.select("key", "size", F.explode("buckets").alias("bucket"))
     shared = keep(entries.groupBy("bucket").count().where("count > 1"))
-    sharing = bloom_prune(entries, shared, "bucket").join(shared, "bucket")
+    sharing = lookup_counts(bloom_prune(entries, shared, "bucket"), shared, "bucket")
     sharing = keep(sharing.withColumn("company", F.sum("count").over(Window.partitionBy("key"))).drop("count"))
     pivots = sharing.groupBy("bucket").agg(F.expr("min_by(key, struct(-company, key)) AS pivot"))
     return lookup(sharing, keep(pivots), "bucket").select("pivot", "key", "size").distinct()
