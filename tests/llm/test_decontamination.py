@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import CLASHING, documents
-from tests.support import rows_of
+from tests.support import NO_BROADCAST, rows_of
 from tillwise.llm import jobs
 from tillwise.llm.decontamination import decontaminate, find_contamination
 
@@ -56,6 +56,14 @@ def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark, benc
     assert rows_of(decontaminate(docs, benchmark)) == [(1, "clean")] * 2 + [(None, "clean")] * 2
 
 
+def test_an_item_in_most_documents_is_found_without_broadcasts(spark, settings, benchmark):
+    settings(NO_BROADCAST)
+    cases = [CASES[case] for case in ("verbatim", "other values", "units that disagree")] * 200
+    found = find_contamination(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]), benchmark)
+    expected = [(n, *(leak or (None, None))) for n, (_, leak) in enumerate(cases)]
+    assert rows_of(found, "doc_id", "leak.item_id", "leak.verbatim") == expected
+
+
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     assert rows_of(decontaminate(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0))) == [(1, ORIGINAL)]

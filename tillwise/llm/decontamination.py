@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.documents import document_key, let, text_version, whole_text
-from tillwise.plans.joins import bloom_prune
+from tillwise.plans.joins import bloom_prune, lookup
 from tillwise.plans.stages import materialize, scratch
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -97,10 +97,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int)
 
         # A first pass makes one number of each window. Only the few texts with a known one are looked at closely.
         hashes = texts.select("key", F.explode(let(canonical(F.col("text")), lambda form: _hashes(form, widths))))
-        suspects = keep(_among(hashes.toDF("key", "hash"), known).select("key").distinct())
+        hashes = keep(bloom_prune(hashes.toDF("key", "hash"), known, "hash"))
+        suspects = keep(lookup(hashes, known.select("hash").distinct(), "hash").select("key").distinct())
         forms = bloom_prune(texts, suspects, "key").select(*_TEXT, canonical(F.col("text")).alias("form"))
         windows = F.flatten(F.transform(F.lit(widths), lambda width: _windows(F.col("form"), width)))
-        hits = keep(_among(forms.select(*_TEXT, F.inline(windows)), known))
+        hits = keep(bloom_prune(forms.select(*_TEXT, F.inline(windows)), known, "hash"))
 
         matches = _verbatim_matches(hits, known).unionByName(_template_matches(hits, known, min_tokens))
         best = F.min(F.struct((-F.col("tokens")).alias("lack"), (~F.col("verbatim")).alias("varied"), "item_id"))
@@ -108,10 +109,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int)
         return materialize(matches.groupBy(_TEXT).agg(best.alias("best")).selectExpr(*_TEXT, leak))
 
 
-def _among(windows: DataFrame, known: DataFrame) -> DataFrame:
-    return bloom_prune(windows, known, "hash").join(known.select("hash").distinct(), "hash")
-
-
 def _starts(tokens: Column, width: Column | int) -> Column:
     count = F.size(tokens) - width + 1
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array())
@@ -170,7 +167,7 @@ def _stem(kind: Column, value: Column) -> Column:
 def _verbatim_matches(hits: DataFrame, known: DataFrame) -> DataFrame:
     owners = known.groupBy("values").agg(F.min("item_id").alias("item_id"))
     places = F.explode(F.sequence("start", F.col("start") + F.size("values") - 1))
-    covered = hits.join(owners, "values").select(*_TEXT, "item_id", places.alias("place"))
+    covered = lookup(hits, owners, "values").select(*_TEXT, "item_id", places.alias("place"))
     return covered.groupBy(*_TEXT, "item_id").agg(
         F.countDistinct("place").alias("tokens"), F.lit(True).alias("verbatim")
     )
@@ -180,7 +177,7 @@ def _template_matches(hits: DataFrame, known: DataFrame, min_tokens: int) -> Dat
     """The runs of windows at one `shift` against an item that are long enough and fill its slots one for one."""
     telling = known.where(F.size(F.array_except("template", F.lit(_SLOTS))) > 1)
     families = telling.groupBy("hash", "family", "length", F.col("start").alias("item_start"), "template", "slots")
-    aligned = hits.join(families.agg(F.min("item_id").alias("item_id")), "hash")
+    aligned = lookup(hits, families.agg(F.min("item_id").alias("item_id")), "hash")
     match = [*_TEXT, "family", "length", "shift"]
     tokens = aligned.withColumn("shift", F.col("start") - F.col("item_start")).selectExpr(
         *match, "item_id", "item_start", "posexplode(arrays_zip(slots, template, values)) AS (step, token)"
