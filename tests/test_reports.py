@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, event, rows_of, shop
+from tillwise.folders import workspace
 from tillwise.jobs import audience, popularity, reports, turnover
 from tillwise.sources.schemas import InputError
 from tillwise.sources.stores import FolderStore
@@ -189,10 +190,12 @@ class RecordingStore(FolderStore):
         self.written.append(name)
 
 
-def test_a_restarted_run_completes_only_the_missing_reports(spark, awkward, tmp_path):
+def test_a_restarted_run_completes_only_the_missing_reports(spark, awkward, tmp_path, monkeypatch):
     run_id = uuid.uuid4().hex
     with pytest.raises(ConnectionError):
         reports.all_reports_run(spark, awkward, RecordingStore(spark, tmp_path, "topPopFood"), run_id=run_id)
+    # A new process on one machine has a new workspace.
+    monkeypatch.setattr(reports, "workspace", lambda session: workspace(session).fresh("restarted"))
     store = RecordingStore(spark, tmp_path)
     assert not store.exists("topPopFood")
     assert_matches_definition(reports.all_reports_run(spark, awkward, store, run_id=run_id), "all_reports_run", awkward)
