@@ -1,13 +1,15 @@
 """A shop's price over time, from the shop list and its edits.
 
-One shop may have a large part of all edits and payments. Its timeline is therefore ordered day by day in
-separate tasks, and only one summary row per day is ordered across the whole shop.
+One shop may have a large part of all edits and payments. Its edits are therefore ordered day by day in separate
+tasks, and its payments hour by hour. Only one summary row per day or hour is ordered across the whole shop.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import event_date, month_start
+from tillwise.functions.calendar import event_date, month_start, time_slot
 from tillwise.functions.measures import sum_or_zero, turnover
 from tillwise.operators.events import daily_counts, dated
 from tillwise.operators.shop_list import unedited_state
@@ -63,13 +65,15 @@ def turnover_at_price_in_force(payments: DataFrame, shops: DataFrame, changes: D
     # An edit is a struct, so that one which takes the price away differs from there being no edit.
     edits = price_edits(changes).select("shop_id", "time_stamp", F.struct("price").alias("edit"))
     paid = dated(payments).where("shop_id IS NOT NULL").groupBy("shop_id", "time_stamp").agg(F.count("*").alias("paid"))
-    timeline = edits.unionByName(paid, allowMissingColumns=True).withColumn("day", event_date())
+    timeline = edits.unionByName(paid, allowMissingColumns=True).withColumns(
+        {"hour": time_slot(F.col("time_stamp"), timedelta(hours=1)), "month_start": month_start()}
+    )
 
     so_far = (Window.unboundedPreceding, 0)
-    in_day = Window.partitionBy("shop_id", "day").orderBy("time_stamp", F.asc_nulls_first("paid"))
-    days = (
-        timeline.withColumn("edit", F.last("edit", ignorenulls=True).over(in_day.rowsBetween(*so_far)))
-        .groupBy("shop_id", "day")
+    in_hour = Window.partitionBy("shop_id", "hour").orderBy("time_stamp", F.asc_nulls_first("paid"))
+    hours = (
+        timeline.withColumn("edit", F.last("edit", ignorenulls=True).over(in_hour.rowsBetween(*so_far)))
+        .groupBy("shop_id", "hour", "month_start")
         .agg(
             F.sum("paid").alias("paid"),
             F.expr("sum(paid) FILTER (WHERE edit IS NULL)").alias("at_opening"),
@@ -79,15 +83,15 @@ def turnover_at_price_in_force(payments: DataFrame, shops: DataFrame, changes: D
         )
     )
 
-    earlier_days = Window.partitionBy("shop_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = Window.partitionBy("shop_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     opened = (
-        days.withColumn("inherited", F.last("closing", ignorenulls=True).over(earlier_days))
+        hours.withColumn("inherited", F.last("closing", ignorenulls=True).over(earlier_hours))
         .where("paid IS NOT NULL")
         .join(shops.select("shop_id", "per_pay"), "shop_id", "left")
         .withColumn("opening", F.expr("IF(inherited IS NULL, per_pay, inherited.price)"))
     )
     priced = sum_or_zero("priced_later") + sum_or_zero(F.expr("IF(opening IS NULL, 0, at_opening)"))
-    months = opened.groupBy("shop_id", month_start("day").alias("month_start"), "per_pay").agg(
+    months = opened.groupBy("shop_id", "month_start", "per_pay").agg(
         F.sum("paid").alias("payments"),
         (F.sum("paid") - priced).alias("unpriced"),
         (sum_or_zero("earned_later") + sum_or_zero(F.expr("at_opening * opening"))).alias("turnover"),
