@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes all that the one before has kept. All but the last return the columns of `documents`. A null text
-counts as an empty one and passes every filter, and an empty table gives an empty result. Rows with a null or
-repeated id, and further columns, are treated as each operator describes.
+counts as an empty one and passes every filter, and an empty table gives an empty result. The filters pass
+further columns on unchanged, whatever their names and nulls.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared corpus_pipeline.py <corpus folder> <output folder>
 """
@@ -24,7 +24,10 @@ from tillwise.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's labelled documents finds toxic."""
+    """Drop the documents that a model of the corpus's labelled documents finds toxic.
+
+    Each row is judged by its text alone, so null and repeated ids do not matter. A score right at the cutoff goes.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
     scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
@@ -32,7 +35,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that lose all their lines by that."""
+    """Remove the lines that nearly repeat an earlier one, and the documents that lose all their lines by that.
+
+    Of equal lines the first by id and number stays, and rows without an id come last. Rows that repeat both id and
+    text are edited alike. `n_chars` follows an edited text.
+    """
     edited = dedupe_lines(docs.select(F.struct("*").withField("text", F.lit("")).alias("rest"), "doc_id", "text"))
     removed, row = F.size("removed_lines"), F.col("rest").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -42,17 +49,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, by shingles of five words and a similarity of 0.8, keep the smallest id."""
+    """Of each group of near copies, by shingles of five words and a similarity of 0.8, keep the smallest id.
+
+    Rows that repeat that id all stay. A row without an id stays only if no near copy has one.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as it is or with other numbers, names and units."""
+    """Drop the documents that hold a benchmark item, as it is or with other numbers, names and units.
+
+    Rows with a null or repeated id are judged by their own text. An empty benchmark drops nothing.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each `doc_id` with its token `ids` and their number, `n_tokens`."""
+    """Each `doc_id` with its token `ids` and their number, `n_tokens`.
+
+    There is a row per input row, whatever its id. A null or empty text has no tokens, and other columns are left out.
+    """
     return bpe.encode(docs, standard_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
