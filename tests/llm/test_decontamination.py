@@ -1,11 +1,13 @@
 """Benchmark items are found as they are and re-parameterised. The questions are made up for the tests."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import CLASHING, documents
+from tests.llm.support import CLASHING, documents, prose
 from tests.support import NO_BROADCAST, rows_of
-from tillwise.llm import jobs
+from tillwise.llm import decontamination, jobs
 from tillwise.llm.decontamination import decontaminate, find_contamination
 
 QUESTION = "{0} walks {3} {5} and {1} walks {4} {5}. How many {6} more than {1} does {2} walk if both rest {7} times?"
@@ -13,6 +15,7 @@ ORIGINAL = QUESTION.format("Tom", "Mary", "Tom", 12, 5, "miles", "miles", "two")
 ITEMS = [
     (7, ORIGINAL), (9, ORIGINAL), (8, "name the largest moon of neptune"), (1, None), (2, ""), (3, "1 2 3 4 5 6 7 8 9")
 ]
+INSTRUCTION = "now let {0} answer all {2} questions below and give {1} at most {2} points for each one"
 
 CASES = {
     "verbatim": (f"Here it is: {ORIGINAL} Enjoy.", (7, True)),
@@ -64,6 +67,46 @@ def test_an_item_in_most_documents_is_found_without_broadcasts(spark, settings,
     assert rows_of(found, "doc_id", "leak.item_id", "leak.verbatim") == expected
 
 
+def test_an_instruction_in_all_items_and_documents_is_not_aligned_with_each_item(spark, monkeypatch):
+    chance, sizes, align = random.Random(1), [], decontamination._aligned
+    bodies = [" ".join(prose(chance, 10 + n % 30)) for n in range(300)]
+    asked, reworded = INSTRUCTION.format("Tom", "Tom", 3), INSTRUCTION.format("Ana", "Ana", 5)
+    items = documents(spark, [(n, f"{body} {asked}") for n, body in enumerate(bodies)])
+
+    def counting(*arguments):
+        aligned = align(*arguments)
+        sizes.append(aligned.count())
+        return aligned
+
+    monkeypatch.setattr(decontamination, "_aligned", counting)
+    docs = documents(spark, [(n, f"page {n} says {reworded}") for n in range(300)])
+    found = find_contamination(docs, items.withColumnRenamed("doc_id", "item_id"))
+    tokens = len(asked.split())
+    assert rows_of(found, "leak.item_id", "leak.tokens", "leak.verbatim") == [(0, tokens, False)] * 300
+    assert sizes[0] <= 300 * tokens
+
+
+def test_common_windows_give_the_same_matches_as_aligning_every_item(spark, settings, monkeypatch):
+    chance, names = random.Random(2), ["Tom", "Mary", "Ana"]
+    parts = [" ".join(prose(chance, 4) + ["{}"] + prose(chance, 3) + ["{}"] + prose(chance, n)) for n in range(1, 7)]
+
+    def text(choices: list[str]) -> str:
+        chosen = chance.sample(parts, chance.randint(1, 3))
+        return " ".join(part.format(*chance.choices(choices, k=2)) for part in chosen)
+
+    items = documents(spark, [(n, text(names[:2])) for n in range(30)]).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, [(n, text([*names[2:], "Bo", "Cy"])) for n in range(300)])
+
+    def matches(rare_places: int) -> list[tuple]:
+        monkeypatch.setattr(decontamination, "_RARE_PLACES", rare_places)
+        return rows_of(find_contamination(docs, items), "doc_id", "contaminated", "leak.tokens", "leak.verbatim")
+
+    with_every_item = matches(10**6)
+    assert {row[1] for row in with_every_item} == {True, False}
+    settings(NO_BROADCAST)
+    assert matches(1) == with_every_item
+
+
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     assert rows_of(decontaminate(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0))) == [(1, ORIGINAL)]

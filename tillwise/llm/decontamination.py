@@ -5,13 +5,13 @@ slot of its type. Windows of the templates are joined by their hashes. Windows t
 match, which counts if its slots are filled consistently: whoever replaces a name or a unit replaces it throughout.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.documents import document_key, let, text_version, whole_text
-from tillwise.plans.joins import bloom_prune, lookup
+from tillwise.plans.joins import bloom_prune, lookup, lookup_counts
 from tillwise.plans.stages import materialize, scratch
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -40,8 +40,13 @@ _TOKEN = rf"(?=\p{{Lu}}){_NAME_WORD}(?: {_NAME_WORD}){{0,2}}|[\p{{L}}\p{{M}}]++|
 # A window is evidence only with so many different words besides numbers, and a template's match besides slots.
 _TELLING_WORDS = 4
 
+# A window at more places of the benchmark is common, like those of an instruction that many items begin with.
+_RARE_PLACES = 8
+
 _TEXT = ["key", "version"]
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13) -> DataFrame:
     """Add to each document whether it is `contaminated` by an item (`item_id`, `text`) of `benchmark`.
@@ -103,7 +108,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int)
         windows = F.flatten(F.transform(F.lit(widths), lambda width: _windows(F.col("form"), width)))
         hits = keep(bloom_prune(forms.select(*_TEXT, F.inline(windows)), known, "hash"))
 
-        matches = _verbatim_matches(hits, known).unionByName(_template_matches(hits, known, min_tokens))
+        matches = _verbatim_matches(hits, known).unionByName(_template_matches(hits, known, min_tokens, keep))
         best = F.min(F.struct((-F.col("tokens")).alias("lack"), (~F.col("verbatim")).alias("varied"), "item_id"))
         leak = "named_struct('item_id', best.item_id, 'tokens', -best.lack, 'verbatim', NOT best.varied) AS leak"
         return materialize(matches.groupBy(_TEXT).agg(best.alias("best")).selectExpr(*_TEXT, leak))
@@ -173,13 +178,14 @@ def _verbatim_matches(hits: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _template_matches(hits: DataFrame, known: DataFrame, min_tokens: int) -> DataFrame:
+def _template_matches(hits: DataFrame, known: DataFrame, min_tokens: int, keep: Keep) -> DataFrame:
     """The runs of windows at one `shift` against an item that are long enough and fill its slots one for one."""
     telling = known.where(F.size(F.array_except("template", F.lit(_SLOTS))) > 1)
-    families = telling.groupBy("hash", "family", "length", F.col("start").alias("item_start"), "template", "slots")
-    aligned = lookup(hits, families.agg(F.min("item_id").alias("item_id")), "hash")
-    match = [*_TEXT, "family", "length", "shift"]
-    tokens = aligned.withColumn("shift", F.col("start") - F.col("item_start")).selectExpr(
+    needed = F.least("length", F.lit(min_tokens)).alias("needed")
+    families = telling.groupBy("hash", "family", needed, F.col("start").alias("item_start"), "template", "slots")
+    aligned = _aligned(hits, keep(families.agg(F.min("item_id").alias("item_id"))), keep)
+    match = [*_TEXT, "family", "needed", "shift"]
+    tokens = aligned.selectExpr(
         *match, "item_id", "item_start", "posexplode(arrays_zip(slots, template, values)) AS (step, token)"
     )
     filling = F.struct(
@@ -193,5 +199,47 @@ def _template_matches(hits: DataFrame, known: DataFrame, min_tokens: int) -> Dat
     )
     slots, values = (F.size(F.array_distinct(F.col("fillings")[side])) for side in ("slot", "by"))
     is_consistent = (slots == F.size("fillings")) & (values == F.size("fillings"))
-    is_long = (F.col("tokens") >= F.least("length", F.lit(min_tokens))) & (F.col("words") >= _TELLING_WORDS)
+    is_long = (F.col("tokens") >= F.col("needed")) & (F.col("words") >= _TELLING_WORDS)
     return runs.where(is_consistent & is_long).select(*_TEXT, "item_id", "tokens", F.lit(False).alias("verbatim"))
+
+
+def _aligned(hits: DataFrame, windows: DataFrame, keep: Keep) -> DataFrame:
+    """Pairs of `hits` and the families' `windows`, with their `shift`. No hit meets all families that share it.
+
+    A common window is paired with just the families that a rare one has placed there. The other families can match
+    by their common windows alone, so one stands for all in which these have the same outline.
+    """
+    shift, is_rare = (F.col("start") - F.col("item_start")).alias("shift"), F.col("count") <= _RARE_PLACES
+    counted = keep(lookup_counts(windows, windows.groupBy("hash").count(), "hash"))
+    common = keep(_with_outlines(counted.where(~is_rare).drop("count")))
+    rare = lookup(hits, counted.where(is_rare).drop("count"), "hash").select("*", shift)
+
+    placed = lookup(rare.select(*_TEXT, "family", "shift").distinct(), common, "family")
+    placed = keep(placed.withColumn("start", F.col("item_start") + F.col("shift")))
+    beside_rare = placed.join(hits, [*_TEXT, "start", "hash"])
+
+    spot = [*_TEXT, "start", "outline", "place"]
+    all_placed = placed.groupBy(*spot, "members").count().where("count = members")
+    outlines = common.where("family = leader").withColumn("family", F.col("outline"))
+    others = lookup(hits, outlines, "hash").join(all_placed, spot, "left_anti").select("*", shift)
+    return rare.union(beside_rare.select(rare.columns)).union(others.select(rare.columns))
+
+
+def _with_outlines(windows: DataFrame) -> DataFrame:
+    """Add a hash of each family's `windows`, the `outline`, which does not depend on where in the item they begin.
+
+    `place` is a window's start within the outline. So many `members` have that outline, and `leader` is the first.
+    """
+    families = windows.groupBy("family", "needed").agg(
+        F.min("item_id").alias("item_id"),
+        F.min("item_start").alias("begin"),
+        F.sort_array(F.collect_list(F.struct("item_start", "hash", "slots"))).alias("windows"),
+    )
+    places = F.transform("windows.item_start", lambda start: start - F.col("begin"))
+    slots = let(F.flatten("windows.slots"), lambda own: F.transform(own, lambda slot: F.array_position(own, slot)))
+    families = families.withColumn("outline", F.xxhash64("needed", "windows.hash", places, slots))
+    outlines = families.groupBy("outline").agg(
+        F.count("*").alias("members"), F.expr("min_by(family, struct(item_id, family)) AS leader")
+    )
+    outlined = lookup(families.select("family", "begin", "outline"), outlines, "outline")
+    return windows.join(outlined, "family").withColumn("place", F.col("item_start") - F.col("begin")).drop("begin")
