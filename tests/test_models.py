@@ -299,3 +299,29 @@ def test_recommendations_reach_all_of_a_large_circle(spark, tables):
     source = tables(shop_info=[shop(n) for n in range(90)], user_pay=[event(1, 0, "2016-01-01"), *circle, *elsewhere])
     offers = predictions.recommend_shops(spark, source, n=30).where("user_id = 1")
     assert rows_of(offers, "shop_id") == [(shop_id,) for shop_id in range(1, 31)]
+
+
+@pytest.mark.parametrize("wide_users", [0, 3])
+def test_recommendations_follow_from_all_shared_payers(spark, tables, wide_users):
+    chance = random.Random(1)
+    tried = {user_id: set(chance.sample(range(90), 70 if user_id < wide_users else 5)) for user_id in range(120)}
+    payers = {shop_id: {user_id for user_id in tried if shop_id in tried[user_id]} for shop_id in range(90)}
+    payers = {shop_id: users for shop_id, users in payers.items() if users}
+    circles = {shop_id: {shop_id} for shop_id in payers}
+    for shop_id, own in payers.items():
+        _, closest = min((-len(own & its) / len(own | its), other) for other, its in payers.items() if other != shop_id)
+        joined = circles[shop_id] | circles[closest]
+        circles |= dict.fromkeys(joined, joined)
+
+    def best(own: set[int]) -> list[int]:
+        def order(shop_id: int) -> tuple:
+            share = len(payers[shop_id]) / sum(len(payers[other]) for other in circles[shop_id])
+            return -len(own & circles[shop_id]) * share, -len(payers[shop_id]), shop_id
+
+        return sorted(payers.keys() - own, key=order)[:5]
+
+    payments = [event(user_id, shop_id, "2016-01-01") for user_id, own in tried.items() for shop_id in own]
+    found = predictions.recommend_shops(spark, tables(shop_info=[shop(n) for n in range(90)], user_pay=payments))
+    assert rows_of(found, "user_id", "place", "shop_id") == [
+        (user_id, *offer) for user_id, own in tried.items() for offer in enumerate(best(own), 1)
+    ]

@@ -1,9 +1,10 @@
 """Shops that a payer has not tried yet and is likely to."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.events import payer_ties
+from tillwise.operators.overlap import PayerOverlap
 from tillwise.plans.graphs import connected_components
 from tillwise.plans.joins import lookup
 from tillwise.plans.ranking import best_first, top_per_group, with_places, with_running_totals
@@ -23,10 +24,10 @@ def recommend(history: DataFrame, shops: DataFrame, n: int) -> DataFrame:
     No shop is cut from a circle, and yet users are never paired with all of its shops: among the first d + n shops
     of any order, a user who has d of them finds the best n new ones.
     """
-    ties = materialize(payer_ties(history, shops))
-    sizes = materialize(ties.groupBy("shop_id").agg(F.count("*").alias("payers")))
+    overlap = PayerOverlap(payer_ties(history, shops))
+    ties, sizes = overlap.ties, overlap.sizes
     ranked = with_running_totals(
-        _circles(ties, sizes), best_first("payers"), ["circle"], rank=F.lit(1), all=F.col("payers")
+        _circles(overlap), best_first("payers"), ["circle"], rank=F.lit(1), all=F.col("payers")
     )
     ranked = materialize(ranked.selectExpr("shop_id", "circle", "rank", "rank_total", "payers / all_total AS share"))
     own = lookup(ties, ranked, "shop_id").groupBy("user_id", "circle", "rank_total").count()
@@ -48,20 +49,14 @@ def recommend(history: DataFrame, shops: DataFrame, n: int) -> DataFrame:
     return top_per_group(merged.where("tried IS NULL"), ["user_id"], order, n).select("user_id", "place", "shop_id")
 
 
-def _circles(ties: DataFrame, sizes: DataFrame) -> DataFrame:
-    """`sizes` with each shop's `circle`: every shop is in the circle of the one that it is most closely tied to.
+def _circles(overlap: PayerOverlap) -> DataFrame:
+    """Each shop's `payers` and `circle`: every shop is in the circle of the one that is most similar to it.
 
-    A user's shops are strung together in a random order, and each step ties two of them. So every user counts, in
-    proportion to their shops and not to the square of that number.
+    Similarity is the exact share of two shops' payers who paid at both, however many other shops these users have.
     """
-    strung = Window.partitionBy("user_id").orderBy(F.xxhash64("user_id", "shop_id"))
-    steps = ties.select("shop_id", F.lag("shop_id").over(strung).alias("before")).dropna()
-    steps = steps.selectExpr("stack(2, shop_id, before, before, shop_id) AS (a, shop_id)")
-    steps = steps.groupBy("a", "shop_id").count()
-    closest = F.expr("min_by(shop_id, struct(-count / sqrt(payers), shop_id)) AS b")
-    edges = materialize(lookup(steps, sizes, "shop_id", traffic=ties).groupBy("a").agg(closest))
+    edges = materialize(overlap.nearest(1).selectExpr("shop_id AS a", "other_shop_id AS b"))
     circles = connected_components(edges).toDF("shop_id", "circle")
-    return sizes.join(circles, "shop_id", "left").withColumn("circle", F.coalesce("circle", "shop_id"))
+    return overlap.sizes.join(circles, "shop_id", "left").withColumn("circle", F.coalesce("circle", "shop_id"))
 
 
 def with_hits(recommendations: DataFrame, later_payments: DataFrame) -> DataFrame:
