@@ -54,6 +54,18 @@ def test_what_counts_as_a_leak(leaks, case):
     assert is_contaminated == (leak is not None)
 
 
+def test_other_pronouns_and_numbers_in_several_words_do_not_hide_a_short_question(spark):
+    question = "{} has {} apples. {} gives {} to {}. How many apples does {} have left?".format
+    counting = "Count one, two, three and stop when you reach sixty-four."
+    items = documents(spark, [(1, question("Tom", 5, "He", 2, "Mary", "he")), (2, counting)])
+    numbers = ["twenty-one", "Twenty One", "two hundred and five", "3 million", "one thousand six hundred ninety-nine"]
+    texts = [question("Ana", 7, "She", 3, "Bo", "she"), *(question("Ed", 7, "He", n, "Bo", "he") for n in numbers)]
+    texts += ["COUNT ONE TWO THREE AND STOP WHEN YOU REACH SIXTY\n FOUR", question("Ana", 7, "She", 3, "Ana", "she")]
+    found = find_contamination(documents(spark, list(enumerate(texts))), items.withColumnRenamed("doc_id", "item_id"))
+    leaks = [leak and tuple(leak) for _, leak in rows_of(found, "doc_id", "leak")]
+    assert leaks == [(1, 16, False)] * 6 + [(2, 10, True), None]
+
+
 def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark, benchmark):
     docs = documents(spark, [(doc_id, text) for doc_id in (1, None) for text in (ORIGINAL, "clean", "clean")])
     assert rows_of(decontaminate(docs, benchmark)) == [(1, "clean")] * 2 + [(None, "clean")] * 2

@@ -1,8 +1,9 @@
 """Finding benchmark questions in documents, also with other numbers, names and units, in DataFrame operations alone.
 
-Both sides are reduced to templates: lower-case words without punctuation, in which each number, name and unit is a
-slot of its type. Windows of the templates are joined by their hashes. Windows that line up along one item form a
-match, which counts if its slots are filled consistently: whoever replaces a name or a unit replaces it throughout.
+Both sides are reduced to templates: lower-case words without punctuation, in which each number, name, unit and
+gendered pronoun is a slot of its type. Windows of the templates are joined by their hashes. Windows that line up along
+one item form a match, which counts if its slots are filled consistently: whoever replaces a name or a unit replaces it
+throughout.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,9 +18,15 @@ from tillwise.plans.stages import materialize, scratch
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 _SLOTS = [NUMBER, NAME, UNIT]
 
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-    dozen""".split()
+# Pronouns change along with the names. Unlike the other slots, theirs still counts as a word of the template.
+PRONOUN = "<pronoun>"
+PRONOUNS = "he she him her his hers himself herself".split()
+
+_ONES = "one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_SCALES = "hundred thousand million billion dozen".split()
+NUMBER_WORDS = ["zero", *_ONES, *_TEENS, *_TENS, *_SCALES]
 
 # Units of length, mass, volume, time, speed, temperature, power and money; their names also take a plural s.
 _UNIT_NAMES = """millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile acre hectare
@@ -35,7 +42,17 @@ _OPENERS = """After All An And Are As At Before But By Calculate Can Did Do Does
     Where Which While Who Why With You""".split()
 
 _NAME_WORD = rf"(?!(?:{'|'.join(_OPENERS)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}++(?![\p{{L}}\p{{M}}])"
-_TOKEN = rf"(?=\p{{Lu}}){_NAME_WORD}(?: {_NAME_WORD}){{0,2}}|[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
+_NAME = rf"(?=\p{{Lu}}){_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+
+# "Twenty-one", "3 million" and "two hundred and five" are one number each, while "one two three" are three.
+_GAP, _END = r"[\s ‐‑-]++", r"(?![\p{L}\p{M}])"
+_SMALL = rf"(?>(?:(?:{'|'.join(_TENS)}){_GAP}(?:{'|'.join(_ONES)})|zero|{'|'.join(_ONES + _TEENS + _TENS)}){_END})"
+_SCALED = rf"(?:{'|'.join(_SCALES)}){_END}(?:{_GAP}{_SMALL}|{_GAP}and{_GAP}{_SMALL}(?!{_GAP}hundred))?+"
+# A look at its first letters spares nearly every word the search among the number words.
+_NUMBER_START = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS))
+_NUMBER = rf"(?i:(?:[0-9]++(?:[.,][0-9]++)*+|(?={_NUMBER_START})(?:{_SMALL}|{_SCALED}))(?:{_GAP}{_SCALED})*+)"
+
+_TOKEN = rf"{_NUMBER}|{_NAME}|[\p{{L}}\p{{M}}]++|[%$€£¥°]"
 
 # A window is evidence only with so many different words besides numbers, and a template's match besides slots.
 _TELLING_WORDS = 4
@@ -53,8 +70,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
 
     A document is contaminated if it repeats a `window` of an item's tokens word for word. It is also if it follows
     an item's template for `min_tokens`, or for the whole of a shorter item, with names and units replaced one for
-    one. Numbers may change freely, since equal ones are often equal by chance. An item shorter than `window` is one
-    window. Windows with fewer than four different words are no evidence, so neither are null or empty items.
+    one. Numbers and gendered pronouns may change freely, since equal ones are often equal by chance. A number or a
+    name of several words is one token. An item shorter than `window` is one window. Windows with fewer than four
+    different words are no evidence, so neither are null or empty items.
 
     `leak` is null or the longest match: its `item_id`, its `tokens` and whether it is `verbatim`. Ties go to the
     verbatim match and then to the smallest id, which also stands for items that share a window or a template.
@@ -78,13 +96,14 @@ def canonical(text: Column) -> Column:
     """A text's tokens in lower case (`values`) and its `template`, two arrays of the same length."""
 
     def slot_or_word(token: Column, value: Column) -> Column:
-        is_number = ((value >= "0") & (value < ":")) | value.isin(NUMBER_WORDS)
+        is_number = ((value >= "0") & (value < ":")) | F.substring_index(value, " ", 1).isin(NUMBER_WORDS)
         is_name = (token != value) & token.rlike(f"^{_NAME_WORD}")
-        return F.when(is_number, NUMBER).when(value.isin(UNITS), UNIT).when(is_name, NAME).otherwise(value)
+        listed = F.when(is_number, NUMBER).when(value.isin(UNITS), UNIT).when(value.isin(PRONOUNS), PRONOUN)
+        return listed.when(is_name, NAME).otherwise(value)
 
     def both_forms(tokens: Column) -> Column:
         return let(
-            F.transform(tokens, lambda token: F.lower(token)),
+            F.transform(tokens, lambda token: F.regexp_replace(F.lower(token), _GAP, " ")),
             lambda values: F.struct(values.alias("values"), F.zip_with(tokens, values, slot_or_word).alias("template")),
         )
 
