@@ -48,6 +48,18 @@ def test_a_reworded_licence_file_is_similar_but_not_equal():
     assert name == "BSD-3-Clause" and 0.8 < similarity < 1
 
 
+def test_every_notice_of_a_bundle_is_listed_and_inherited(spark):
+    names = ["MIT", "GPL-2.0", "CC-BY-NC-SA-4.0", RESERVED]
+    rows = [(1, "a/LICENSE", "\n".join(NOTICES[name] for name in names * 2)), (2, "a/b/c.py", "")]
+    rows += [(3, "a/d.py", NOTICES["AGPL-3.0"]), (4, "e.py", "")]
+    assert rows_of(scan_licenses(spark.createDataFrame(rows, FILES)), "doc_id", "license", "licenses") == [
+        (1, "MIT", names),
+        (2, "MIT", names),
+        (3, "AGPL-3.0", ["AGPL-3.0"]),
+        (4, None, []),
+    ]
+
+
 def test_inheritance_matches_walking_up_from_each_file(spark, settings):
     settings(NO_BROADCAST)
     chance = random.Random(1)

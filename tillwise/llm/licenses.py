@@ -27,7 +27,7 @@ LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*|\.lesser|
 
 _TOKEN = re.compile(r"[a-z]+(?=v[0-9])|[a-z]+|[0-9]+")
 _SPELLINGS = {"licence": "license", "v": "version"}
-_FINDING = pa.struct([("license", pa.string()), ("similarity", pa.float64())])
+_FINDING = pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("licenses", pa.list_(pa.string()))])
 # A template is tried wherever one of so many of its rarest word pairs occurs.
 _ANCHORS = 6
 _SLICE_BYTES = 1 << 22
@@ -69,21 +69,33 @@ class LicenseMatcher:
         """Each text's finding. One pass of a finite automaton spares most texts the closer look."""
         lower = pc.ascii_lower(texts)
         anchored = pc.if_else(pc.match_substring_regex(lower, self._any_anchor), lower, None)
-        return pa.array([self.identify(text) if text else None for text in anchored.to_pylist()], _FINDING)
+        return pa.array([self._finding(text) if text else None for text in anchored.to_pylist()], _FINDING)
 
     def identify(self, text: str) -> tuple[str, float] | None:
-        """The licence that `text` states first, and the cosine. A reservation of rights yields to any grant.
+        """The licence that `text` states first, and the cosine. A reservation of rights yields to any grant."""
+        finding = self._finding(text)
+        return finding and finding[:2]
 
-        Of the templates that match there, the one with the most evidence wins, so that a licence is not taken for
-        a shorter one whose words it contains.
+    def notices(self, text: str) -> list[Match]:
+        """All notices of `text`, in order.
+
+        Of templates that match in the same place, the one with the most evidence wins, so that a licence is not
+        taken for a shorter one whose words it contains. A reservation of rights never displaces a grant.
         """
-        matches = list(self._matches(_tokens(text)))
-        matches = [match for match in matches if match.license != RESERVED] or matches
-        if not matches:
+        tokens, notices = _tokens(text), []
+        taken = bytearray(len(tokens))
+        for match in sorted(self._matches(tokens), key=lambda match: (match.license != RESERVED, match), reverse=True):
+            if not any(stretch := taken[match.start : match.end]):
+                taken[match.start : match.end] = [1] * len(stretch)
+                notices.append(match)
+        return sorted(notices, key=lambda match: match.start)
+
+    def _finding(self, text: str) -> tuple[str, float, list[str]] | None:
+        notices = self.notices(text)
+        if not notices:
             return None
-        first_end = min(match.end for match in matches)
-        best = max(match for match in matches if match.start < first_end)
-        return best.license, best.similarity
+        first = next((match for match in notices if match.license != RESERVED), notices[0])
+        return first.license, first.similarity, list(dict.fromkeys(match.license for match in notices))
 
     def _matches(self, tokens: list[str]) -> Iterator[Match]:
         places = {
@@ -97,7 +109,10 @@ class LicenseMatcher:
             product = sum(weight * template.get(term, 0) for term, weight in stretch.items())
             cosine = round(product / (norm * template_norm), 9)
             if cosine >= self._threshold:
-                yield Match(template_norm * (cosine - self._threshold), cosine, name, start, start + length)
+                # A notice that is shorter than its template must not claim its neighbours' words.
+                pairs = enumerate(pairwise(tokens[start : start + length]), start)
+                shared = [at for at, pair in pairs if pair in template] or [start, start + length - 2]
+                yield Match(template_norm * (cosine - self._threshold), cosine, name, shared[0], shared[-1] + 2)
 
     def _vector(self, tokens: list[str]) -> tuple[dict, float]:
         counts = Counter(_terms(tokens))
@@ -111,20 +126,22 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher | None = None, file_
     Returns `doc_id`, `path`, `license`, the `similarity` of its notice to the template, `origin` ("own",
     "inherited" or "none") and `source_path`, the file that states it. A file without a notice of its own inherits
     from the nearest folder, from its own upwards, that has a recognised file whose path matches `file_name`. Of
-    several there, the most similar counts, and then the first by licence and path.
+    several there, the most similar counts, and then the first by licence and path. `license` is the first that is
+    granted in the file at `source_path`, and `licenses` lists those of all its notices in order, each once.
 
     Empty parts of a path are ignored. A null or empty text has no notice, and a file with a null path neither
     inherits nor passes on. Ids are only handed through, repeated rows get equal results, other columns are ignored,
     and an empty table gives no rows.
     """
     matcher = matcher or LicenseMatcher()
-    identify = per_text(matcher.identify_all, "struct<license string, similarity double>", _SLICE_BYTES)
+    finding = "struct<license string, similarity double, licenses array<string>>"
+    identify = per_text(matcher.identify_all, finding, _SLICE_BYTES)
     folder = F.regexp_replace(F.regexp_replace(F.concat(F.lit("/"), "path"), "/+", "/"), "/[^/]*+\\z", "")
     # Texts end here; only these short rows are shuffled.
     found = materialize(files.select("doc_id", "path", folder.alias("folder"), identify(whole_text()).alias("own")))
 
     stated = found.where(F.col("own.license").isNotNull() & F.col("path").rlike(file_name))
-    choice = F.min(F.struct((-F.col("own.similarity")).alias("doubt"), "own.license", "path"))
+    choice = F.min(F.struct((-F.col("own.similarity")).alias("doubt"), "own.license", "path", "own.licenses"))
     licensed = stated.groupBy(F.col("folder").alias("ancestor")).agg(choice.alias("above"))
     ancestors = let(F.split("folder", "/"), lambda parts: F.transform(parts, lambda _, depth: _first(parts, depth + 1)))
     lineage = found.select("folder").distinct().select("folder", F.posexplode(ancestors).alias("depth", "ancestor"))
@@ -136,6 +153,7 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher | None = None, file_
         "coalesce(own.similarity, -above.doubt) AS similarity",
         "nvl2(own.license, 'own', nvl2(above, 'inherited', 'none')) AS origin",
         "nvl2(own.license, path, above.path) AS source_path",
+        "coalesce(own.licenses, above.licenses, array()) AS licenses",
     )
 
 
