@@ -48,6 +48,28 @@ def test_a_reworded_licence_file_is_similar_but_not_equal():
     assert name == "BSD-3-Clause" and 0.8 < similarity < 1
 
 
+def test_a_notice_is_found_between_any_signs_that_end_a_word():
+    texts = ["Released under the _MIT License_.", "see 2MIT_LICENSE_TEXT", "__All rights reserved__"]
+    assert identified(*texts) == ["MIT", "MIT", RESERVED]
+
+
+def test_anchors_find_what_comparing_every_stretch_finds():
+    class EveryStretch(LicenseMatcher):
+        def _places(self, tokens):
+            return [(index, start) for index in range(len(TEMPLATES)) for start in range(len(tokens))]
+
+    # The notices are garbled on purpose; the changes are made up for the test.
+    chance, texts = random.Random(2), []
+    for _, template in TEMPLATES[-13:] * 3 + TEMPLATES[:40]:
+        words = template.split()
+        for _ in range(1 + len(words) // 15):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randint(0, 1)] = ["frob"] * chance.randint(0, 1)
+        texts.append(" ".join(["see", *words, "for details"]))
+    found = LicenseMatcher().identify_all(pa.array(texts)).to_pylist()
+    assert [row and tuple(row.values()) for row in found] == list(map(EveryStretch()._finding, texts))
+
+
 def test_every_notice_of_a_bundle_is_listed_and_inherited(spark):
     names = ["MIT", "GPL-2.0", "CC-BY-NC-SA-4.0", RESERVED]
     rows = [(1, "a/LICENSE", "\n".join(NOTICES[name] for name in names * 2)), (2, "a/b/c.py", "")]

@@ -9,8 +9,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,8 +28,6 @@ LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*|\.lesser|
 _TOKEN = re.compile(r"[a-z]+(?=v[0-9])|[a-z]+|[0-9]+")
 _SPELLINGS = {"licence": "license", "v": "version"}
 _FINDING = pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("licenses", pa.list_(pa.string()))])
-# A template is tried wherever one of so many of its rarest word pairs occurs.
-_ANCHORS = 6
 _SLICE_BYTES = 1 << 22
 
 
@@ -59,16 +57,14 @@ class LicenseMatcher:
         self._unknown_idf = math.log(1 + licenses) / 2
         self._templates = [(name, len(tokens), *self._vector(tokens)) for name, tokens in worded]
         self._anchors = defaultdict(list)
-        for index, (_, tokens) in enumerate(worded):
-            pairs = sorted(enumerate(pairwise(tokens)), key=lambda pair: -sum(self._idf[word] for word in pair[1]))
-            for place, pair in pairs[:_ANCHORS]:
-                self._anchors[pair].append((index, place))
-        self._any_anchor = "|".join(rf"\b{_spelt(a)}[^a-z0-9]*{_spelt(b)}(?:\b|[0-9v])" for a, b in self._anchors)
+        for index, (_, _, template, norm) in enumerate(self._templates):
+            for term in self._anchors_of(template, norm):
+                self._anchors[term].append(index)
+        self._any_anchor = "|".join(sorted(map(_pattern, self._anchors)))
 
     def identify_all(self, texts: pa.Array) -> pa.Array:
-        """Each text's finding. One pass of a finite automaton spares most texts the closer look."""
-        lower = pc.ascii_lower(texts)
-        anchored = pc.if_else(pc.match_substring_regex(lower, self._any_anchor), lower, None)
+        """Each text's finding. One pass of a finite automaton spares the texts without an anchor the closer look."""
+        anchored = pc.if_else(pc.match_substring_regex(pc.utf8_lower(texts), self._any_anchor), texts, None)
         return pa.array([self._finding(text) if text else None for text in anchored.to_pylist()], _FINDING)
 
     def identify(self, text: str) -> tuple[str, float] | None:
@@ -97,13 +93,33 @@ class LicenseMatcher:
         first = next((match for match in notices if match.license != RESERVED), notices[0])
         return first.license, first.similarity, list(dict.fromkeys(match.license for match in notices))
 
+    def _anchors_of(self, template: dict, norm: float) -> Iterator:
+        """So many terms that a stretch with none of them cannot match. Pairs of rare words come first."""
+        left = set(template)
+        pairs = [term for term in template if isinstance(term, tuple)]
+        pairs.sort(key=lambda pair: -self._idf[pair[0]] - self._idf[pair[1]])
+        for term in [*pairs, *(term for term in template if isinstance(term, str))]:
+            if self._can_match(template, norm, left):
+                left.remove(term)
+                yield term
+
+    def _can_match(self, template: dict, norm: float, terms: Iterable) -> bool:
+        """No cosine exceeds the share of the template's norm that lies in the `terms` of the stretch."""
+        return math.hypot(*(template[term] for term in template.keys() & terms)) / norm >= self._threshold - 1e-9
+
+    def _places(self, tokens: list[str]) -> set[tuple[int, int]]:
+        """The template and the start of every stretch that holds an anchor and has enough terms around it."""
+        places = set()
+        for at, term in chain(enumerate(tokens), enumerate(pairwise(tokens))):
+            for index in self._anchors.get(term, ()):
+                _, length, template, norm = self._templates[index]
+                first = max(at - length + 1, 0)
+                if self._can_match(template, norm, _terms(tokens[first : at + length])):
+                    places.update((index, start) for start in range(first, at + 1))
+        return places
+
     def _matches(self, tokens: list[str]) -> Iterator[Match]:
-        places = {
-            (index, max(at - place, 0))
-            for at, pair in enumerate(pairwise(tokens))
-            for index, place in self._anchors.get(pair, ())
-        }
-        for index, start in places:
+        for index, start in self._places(tokens):
             name, length, template, template_norm = self._templates[index]
             stretch, norm = self._vector(tokens[start : start + length])
             product = sum(weight * template.get(term, 0) for term, weight in stretch.items())
@@ -169,6 +185,13 @@ def _terms(tokens: list[str]) -> list:
     return [*tokens, *pairwise(tokens)]
 
 
+def _pattern(term: str | tuple[str, str]) -> str:
+    """A pattern that finds a term wherever `_tokens` does. It asks for no word boundary, so it may find more."""
+    if isinstance(term, str):
+        return _spelt(term)
+    return ("[^a-z0-9]+" if "".join(term).isdigit() else "[^a-z0-9]*").join(map(_spelt, term))
+
+
 def _spelt(token: str) -> str:
     """A pattern for all spellings of a token."""
     return f"(?:{'|'.join([token, *(other for other, usual in _SPELLINGS.items() if usual == token)])})"
