@@ -75,6 +75,19 @@ def test_entropy_finds_random_strings_of_each_class(spark):
     ]
 
 
+def test_a_key_shorter_than_the_window_is_measured_whole(spark):
+    # The keys are made up for the test.
+    texts = [f"Bearer {RANDOM_TOKEN[:length]}" for length in range(11, 20)] + ["9F3A7C1E5B08", "K7Q2ZP9XW4MB8R"]
+    harmless = "aB1aB1aB1aB1aB1a uncopyrightable getElementById XMLHttpRequest base64Encoded 2016-11-01/12"
+    assert spans_in(spark, *texts, harmless) == [
+        [],
+        *([("entropy_base64", 7, 7 + length)] for length in range(12, 20)),
+        [("entropy_hex", 0, 12)],
+        [("entropy_base36", 0, 14)],
+        [],
+    ]
+
+
 def test_the_allow_list_suppresses_entropy_but_no_known_shape(spark):
     harmless = ["docs/quick-brown_fox/jumps-2019", "parseQuickJumbledFrozenWaxy"]
     harmless += [f"sha512-{RANDOM_TOKEN}", string.ascii_letters]
