@@ -13,7 +13,7 @@ from tests.support import rows_of
 from tillwise.llm import jobs
 from tillwise.llm.documents import labelled_sample
 from tillwise.llm.quality import Ftrl, SparseRows, fit_quality, score_quality
-from tillwise.llm.toxicity import fit_toxicity, score_toxicity
+from tillwise.llm.toxicity import fit_toxicity, score_toxicity, train_on
 
 MODELS = {"toxic": (fit_toxicity, score_toxicity), "quality": (fit_quality, score_quality)}
 JOBS = {"toxic": jobs.toxicity, "quality": jobs.quality}
@@ -66,6 +66,21 @@ def test_an_unseen_form_of_an_insult_counts_even_at_the_end_of_a_long_text(examp
     assert [score >= 0.5 for score in scores] == [False, True, False]
 
 
+def test_a_toxic_phrase_of_ordinary_words_counts_wherever_it_stands():
+    # The taunt is made up for the test. Every text has all its words, but only toxic ones have them in order.
+    chance, taunt = random.Random(3), "nobody wants your kind here".split()
+    vocabulary = prose(chance, 300)
+
+    def text(is_toxic: bool) -> str:
+        parts = chance.choices(vocabulary, k=40) + ([" ".join(taunt)] if is_toxic else taunt)
+        return " ".join(chance.sample(parts, len(parts)))
+
+    truth = np.arange(400) % 4 == 0
+    model = train_on(pa.array(map(text, truth)), truth)
+    called = model.score(pa.array(map(text, truth))).to_numpy() >= 0.5
+    assert (called & truth).sum() >= 0.95 * max(called.sum(), truth.sum())
+
+
 @pytest.mark.parametrize("label", MODELS)
 def test_odd_rows(spark, examples, label):
     fit, score = MODELS[label]

@@ -2,14 +2,17 @@
 dictionary trained on toxic text than with one trained on ordinary text.
 
 Most of a toxic document is ordinary, and an insult saves only a few bytes, which the noise of a long window would
-drown. So a window is one word with its spaces, and the toxic dictionary is trained on those windows of toxic
-documents that set them apart. Since a dictionary matches parts of words, it also catches forms that it never saw.
+drown. So windows are short, and of two kinds with two dictionaries each. For single words, the toxic dictionary is
+trained on those words of toxic documents that a log-odds test sets apart. Since a dictionary matches parts of words,
+it also catches forms that it never saw. For overlapping phrases, the dictionaries are trained on running text with no
+selection, which catches an insult that is made of ordinary words.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +22,16 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.documents import labelled_sample, per_text, whole_text
 from tillwise.llm.learning import fit_logistic, log_loss, sigmoid
-from tillwise.llm.words import find_words, offsets_of, owners, run_starts, slices, word_bytes
+from tillwise.llm.words import find_words, list_array, offsets_of, owners, ranges, run_starts, slices, word_bytes
 
 _DICTIONARY_BYTES = 1 << 14
 _SEGMENT_BYTES = 200
 _TRAINING_WINDOWS = 1 << 16
 _SLICE_BYTES = 1 << 21
+# A phrase begins at every third word and reaches to the end of the next three.
+_PHRASE_STEP = 3
+_PHRASE_WORDS = 2 * _PHRASE_STEP
+_SAMPLE_BYTES = 1 << 10
 # zstandard stores a very short input as it is. This tail makes every window worth compressing.
 _FILLER = b" " + bytes(24)
 # Windows that begin alike for so many bytes pool their evidence.
@@ -62,33 +69,56 @@ class Windows:
         coded = pa.array(self.codes[np.repeat(is_chosen, counts)]).dictionary_encode()
         return Windows(self.distinct.take(coded.dictionary), coded.indices.to_numpy(), offsets_of(counts[is_chosen]))
 
+    def phrases(self) -> Windows:
+        """Overlapping windows of several of these words. They cover each text, and none reaches into the next."""
+        lengths = np.diff(self.offsets)
+        counts = np.maximum((lengths - 1) // _PHRASE_STEP, lengths > 0)
+        offsets = offsets_of(counts)
+        text = owners(offsets)
+        starts = self.offsets[text] + _PHRASE_STEP * (np.arange(len(text)) - offsets[text])
+        sizes = np.minimum(self.offsets[text + 1] - starts, _PHRASE_WORDS)
+        words = Windows(self.distinct, self.codes[ranges(starts, sizes)], offsets_of(sizes))
+        coded = words.joined().dictionary_encode()
+        return Windows(coded.dictionary, coded.indices.to_numpy(), offsets)
+
+    def joined(self) -> pa.BinaryArray:
+        """Each text's windows with spaces between them."""
+        return pc.binary_join(list_array(self.distinct.take(self.codes), self.offsets), b" ")
+
 
 @dataclass(frozen=True)
 class Dictionaries:
     toxic: bytes = b""
     ordinary: bytes = b""
+    strategy: int = zstandard.STRATEGY_GREEDY
 
     def savings(self, windows: Windows) -> np.ndarray:
         """The share of its compressed length that each window saves if the toxic dictionary replaces the other."""
         if not self.toxic:
             return np.zeros(len(windows.codes))
         framed = pc.binary_join_element_wise(b" ", windows.distinct, _FILLER, b"").to_numpy(zero_copy_only=False)
-        toxic, ordinary = (_compressed_sizes(framed, dictionary) for dictionary in (self.toxic, self.ordinary))
+        toxic, ordinary = (_compressed_sizes(framed, each, self.strategy) for each in (self.toxic, self.ordinary))
         return (1 - toxic / ordinary)[windows.codes]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the saving from which a window is a hit, and the weights that turn hits into a probability."""
+    """For words and for phrases, the dictionaries and the saving from which a window is a hit.
 
-    dictionaries: Dictionaries
-    threshold: float
+    The `weights` turn the hits of both kinds into a probability.
+    """
+
+    dictionaries: tuple[Dictionaries, Dictionaries]
+    thresholds: tuple[float, float]
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.Array:
-        windows = Windows.of(texts)
-        evidence = _evidence(self.dictionaries.savings(windows), windows.offsets, self.threshold)
-        return pa.array(sigmoid(evidence @ self.weights))
+        words = Windows.of(texts)
+        hits = [
+            _hits(dictionaries.savings(windows), windows.offsets, threshold)
+            for windows, dictionaries, threshold in zip((words, words.phrases()), self.dictionaries, self.thresholds)
+        ]
+        return pa.array(sigmoid(_evidence(np.diff(words.offsets), hits) @ self.weights))
 
 
 def fit_toxicity(
@@ -107,26 +137,29 @@ def fit_toxicity(
 
 
 def train_on(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
-    windows = Windows.of(texts)
+    words = Windows.of(texts)
     # An empty text is one more ordinary example, which anchors the model where there is no evidence.
-    evidence = {threshold: [_evidence(np.zeros(0), np.zeros(2, int), threshold)] for threshold in _THRESHOLDS}
-    outcomes = [np.zeros(1)]
+    lengths, truth = np.append(np.diff(words.offsets), 0), np.append(is_toxic, 0.0)
+    hits = [{threshold: np.zeros((len(truth), 2)) for threshold in _THRESHOLDS} for _ in range(2)]
     place_in_class = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic))
     for fold in range(_FOLDS):
         is_tested = place_in_class % _FOLDS == fold
-        tested = windows.subset(is_tested)
-        savings = train_dictionaries(windows.subset(~is_tested), is_toxic[~is_tested]).savings(tested)
-        outcomes.append(is_toxic[is_tested])
-        for threshold in _THRESHOLDS:
-            evidence[threshold].append(_evidence(savings, tested.offsets, threshold))
-
-    def calibrate(threshold: float) -> tuple[float, float, np.ndarray]:
-        features, truth = np.concatenate(evidence[threshold]), np.concatenate(outcomes)
+        trained = train_dictionaries(words.subset(~is_tested), is_toxic[~is_tested])
+        rows, tested = np.flatnonzero(is_tested), texts.filter(is_tested)
+        for part in slices(tested, _SLICE_BYTES):
+            own = Windows.of(tested[part])
+            for windows, dictionaries, found in zip((own, own.phrases()), trained, hits):
+                savings = dictionaries.savings(windows)
+                for threshold in _THRESHOLDS:
+                    found[threshold][rows[part]] = _hits(savings, windows.offsets, threshold)
+
+    def calibrate(thresholds: tuple[float, float]) -> tuple[float, tuple[float, float], np.ndarray]:
+        features = _evidence(lengths, [found[threshold] for found, threshold in zip(hits, thresholds)])
         weights = fit_logistic(features, truth)
-        return log_loss(features @ weights, truth), threshold, weights
+        return log_loss(features @ weights, truth), thresholds, weights
 
-    _, threshold, weights = min(map(calibrate, _THRESHOLDS))
-    return ToxicityModel(train_dictionaries(windows, is_toxic), threshold, weights)
+    _, thresholds, weights = min(map(calibrate, product(_THRESHOLDS, repeat=2)))
+    return ToxicityModel(train_dictionaries(words, is_toxic), thresholds, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -138,10 +171,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", per_text(model.score, "double", _SLICE_BYTES)(whole_text()))
 
 
-def train_dictionaries(windows: Windows, is_toxic: np.ndarray) -> Dictionaries:
-    toxic, ordinary = _contexts(windows, is_toxic), _contexts(windows, ~is_toxic)
-    is_telling = _is_telling(windows.distinct, toxic, ordinary)
-    return Dictionaries(_train(windows.distinct, toxic * is_telling), _train(windows.distinct, ordinary * ~is_telling))
+def train_dictionaries(words: Windows, is_toxic: np.ndarray) -> tuple[Dictionaries, Dictionaries]:
+    """The dictionaries for single words, and those for phrases."""
+    toxic, ordinary = _contexts(words, is_toxic), _contexts(words, ~is_toxic)
+    is_telling = _is_telling(words.distinct, toxic, ordinary)
+    # Both hold the same ordinary text, so that a phrase saves only by what the toxic text adds. Common words recur so
+    # often in running text that it takes a search tree to find the longest match.
+    running = _train_running(words.subset(~is_toxic))
+    return (
+        Dictionaries(_train(words.distinct, toxic * is_telling), _train(words.distinct, ordinary * ~is_telling)),
+        Dictionaries(running + _train_running(words.subset(is_toxic)), running, zstandard.STRATEGY_BTLAZY2),
+    )
 
 
 def _contexts(windows: Windows, is_chosen: np.ndarray) -> np.ndarray:
@@ -176,11 +216,23 @@ def _train(distinct: pa.BinaryArray, counts: np.ndarray) -> bytes:
     return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=_SEGMENT_BYTES, d=8).as_bytes()
 
 
-def _compressed_sizes(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
+def _train_running(words: Windows) -> bytes:
+    """A dictionary for the texts with their words in order. Copies of a text count once."""
+    if not len(words.codes):
+        return b""
+    text = b" ".join([b"", *words.joined().unique().to_pylist()])
+    # The trainer refuses too few samples.
+    text *= math.ceil(_DICTIONARY_BYTES / len(text))
+    samples = [text[start : start + _SAMPLE_BYTES] for start in range(0, len(text), _SAMPLE_BYTES)]
+    # After a space, zstandard takes a dictionary as plain text without code tables, and two of these can be joined.
+    return b" " + zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=_SEGMENT_BYTES, d=8).as_bytes()
+
+
+def _compressed_sizes(windows: np.ndarray, dictionary: bytes, strategy: int) -> np.ndarray:
     """The bytes that each window takes beyond those of a frame with nothing but the filler; at least one."""
     # Many words of a dictionary begin alike, so only a deep search finds the one that matches to the end.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=17, hash_log=16, chain_log=15, search_log=9, min_match=4
+        strategy=strategy, window_log=17, hash_log=16, chain_log=15, search_log=9, min_match=4
     )
     prepared = zstandard.ZstdCompressionDict(dictionary or _FILLER)
     prepared.precompute_compress(compression_params=settings)
@@ -189,12 +241,16 @@ def _compressed_sizes(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
     return np.maximum(sizes - len(compress(_FILLER)), 1)
 
 
-def _evidence(savings: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
-    """Per text: 1, and the logarithms of its hits, its burst and its length. A clear hit counts twice."""
+def _hits(savings: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
+    """Per text: its hits and its burst. A clear hit counts twice."""
     hits = np.digitize(savings + 1e-9, [threshold, threshold + _STEP])
     before, at = offsets_of(hits), np.flatnonzero(hits)
     text = owners(offsets)[at]
     burst = np.zeros(len(offsets) - 1)
     np.maximum.at(burst, text, before[np.minimum(at + _BURST_WINDOWS, offsets[text + 1])] - before[at])
-    sizes = [np.diff(before[offsets]), burst, np.diff(offsets) / _BURST_WINDOWS]
-    return np.column_stack([np.ones(len(burst)), *map(np.log1p, sizes)])
+    return np.column_stack([np.diff(before[offsets]), burst])
+
+
+def _evidence(lengths: np.ndarray, hits: list[np.ndarray]) -> np.ndarray:
+    """Per text: 1, and the logarithms of its hits and bursts of each kind and of its length in words."""
+    return np.column_stack([np.ones(len(lengths)), *map(np.log1p, [*hits, lengths / _BURST_WINDOWS])])
