@@ -53,6 +53,11 @@ def test_a_notice_is_found_between_any_signs_that_end_a_word():
     assert identified(*texts) == ["MIT", "MIT", RESERVED]
 
 
+def test_a_slice_of_a_batch_gets_the_findings_of_its_own_texts():
+    texts = pa.array(["🍜" * 500, *NOTICES.values()])
+    assert LicenseMatcher().identify_all(texts[1:]).flatten()[0].to_pylist() == list(NOTICES)
+
+
 def test_anchors_find_what_comparing_every_stretch_finds():
     class EveryStretch(LicenseMatcher):
         def _places(self, tokens):

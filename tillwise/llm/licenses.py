@@ -64,8 +64,8 @@ class LicenseMatcher:
 
     def identify_all(self, texts: pa.Array) -> pa.Array:
         """Each text's finding. One pass of a finite automaton spares the texts without an anchor the closer look."""
-        anchored = pc.if_else(pc.match_substring_regex(pc.utf8_lower(texts), self._any_anchor), texts, None)
-        return pa.array([self._finding(text) if text else None for text in anchored.to_pylist()], _FINDING)
+        anchored = pc.match_substring_regex(pc.utf8_lower(texts), self._any_anchor).to_pylist()
+        return pa.array([self._finding(text.as_py()) if hit else None for text, hit in zip(texts, anchored)], _FINDING)
 
     def identify(self, text: str) -> tuple[str, float] | None:
         """The licence that `text` states first, and the cosine. A reservation of rights yields to any grant."""
