@@ -26,7 +26,7 @@ RANDOM_TOKEN = "q7Zp2LxV9mKd4RtY8wBn3HcF"
 
 def shape_spans(text: str) -> list[tuple]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, shortest)) in enumerate(SHAPES.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -52,6 +52,12 @@ def test_the_job_matches_a_plain_search(spark, tmp_path):
         assert [span for span in listed.split(",") if span and not span.startswith("entropy")] == spans
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_the_length(spark):
+    # The credentials are made up for the test.
+    texts = ['🍜 token = "0123abcd0123abcd"', "PASSWORD: elevenchars", "apikey=twelve.chars"]
+    assert spans_in(spark, *texts, classes=()) == [[("assign", 2, 27), ("hex", 11, 27)], [], [("assign", 0, 19)]]
+
+
 def test_incremental_entropy_equals_counting_every_window(spark):
     def entropy(window: str) -> float:
         return -sum(count / 20 * math.log2(count / 20) for count in Counter(window).values())
@@ -93,7 +99,7 @@ def test_the_allow_list_suppresses_entropy_but_no_known_shape(spark):
     harmless += [f"sha512-{RANDOM_TOKEN}", string.ascii_letters]
     assert spans_in(spark, *harmless) == [[]] * len(harmless)
     assert all(spans_in(spark, *harmless, allowed=()))
-    assert spans_in(spark, f"token: {RANDOM_TOKEN}", allowed=["^q7Z"]) == [[("assign", 7, 31)]]
+    assert spans_in(spark, f"token: {RANDOM_TOKEN}", allowed=["^q7Z"]) == [[("assign", 0, 31)]]
 
 
 def test_a_long_random_blob_is_one_span(spark):
