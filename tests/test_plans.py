@@ -131,3 +131,14 @@ def test_page_rank_with_a_hub_a_trap_and_dead_ends(spark, settings, changed, dam
     weighted = spark.createDataFrame(edges, "source long, target long, weight long")
     ranks = graphs.page_rank(spark.range(50).toDF("node"), weighted, damping, 0.001)
     assert dict(rows_of(ranks)) == pytest.approx(exact_page_rank(list(range(50)), edges, damping), rel=0.001)
+
+
+def test_the_scores_of_a_loop_are_not_broadcast_to_many_edges(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    edges = spark.range(100_000).selectExpr("id % 500 AS node", "id AS target")
+    sent = graphs._RepeatedJoin(edges, "node")(edges.groupBy("node").count()).agg(F.sum("count"))
+    assert rows_of(sent) == [(100_000 * 200,)]
+    sent.explain()
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    (join,) = [line for line in executed.splitlines() if "Join" in line and "Inner" in line]
+    assert "Broadcast" not in join

@@ -21,7 +21,10 @@ _PEEL_STEPS = 3
 
 
 class _RepeatedJoin:
-    """Joins the same stored `rows` with one table after another, which each have a row per value of `key`."""
+    """Joins the same stored `rows` with one table after another, which each have a row per value of `key`.
+
+    The tables are never broadcast, since that would take each of them through the driver, step after step.
+    """
 
     def __init__(self, rows: DataFrame, key: str):
         self._rows, self._key = rows, key
@@ -29,7 +32,7 @@ class _RepeatedJoin:
 
     def __call__(self, table: DataFrame) -> DataFrame:
         if self._hot is not None:
-            return salted_join(self._rows, table, self._key, self._hot)
+            return salted_join(self._rows, table, self._key, self._hot, hint="shuffle_hash")
         # So few rows need no salt, and the table is already partitioned by its key.
         return self._rows.join(table.hint("shuffle_hash"), self._key)
 

@@ -106,8 +106,13 @@ def _hottest(counts: DataFrame, on: Keys, count: Column) -> DataFrame:
     return counts.select(*_names(on), salts.alias("_salts")).where("_salts > 1").limit(all_salts)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Keys, hot: DataFrame, how: str = "inner") -> DataFrame:
-    """Join with the `rows` of each of the `hot_keys` dealt out over its salts, and its `table` rows repeated."""
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Keys, hot: DataFrame, how: str = "inner", hint: str | None = None
+) -> DataFrame:
+    """Join with the `rows` of each of the `hot_keys` dealt out over its salts, and its `table` rows repeated.
+
+    Without a join `hint` for the table, Spark may still broadcast it if it turns out small.
+    """
     keys, hot = _names(on), F.broadcast(hot)
     salts = F.coalesce("_salts", F.lit(1))
     # Rows with a null key match nothing, so they can go anywhere.
@@ -116,6 +121,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Keys, hot: DataFrame, how
     # The salt depends on the row alone, so a retried task sends every row where it went before.
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), spread))
     repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = repeated.hint(hint) if hint else repeated
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
