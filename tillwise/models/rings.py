@@ -18,12 +18,15 @@ from tillwise.functions.measures import popularity, turnover
 from tillwise.operators.events import identifiable, listed
 from tillwise.operators.spend import profile_of_pairs, user_payments
 from tillwise.plans.graphs import connected_components
-from tillwise.plans.joins import lookup, prune_early
+from tillwise.plans.joins import lookup, prune_early, prune_to_few
 from tillwise.plans.ranking import best_first, top_per_group, with_places
+from tillwise.plans.sizing import task_count
 from tillwise.plans.stages import Stage, materialize, materialize_measured
 
 # Visits in the same or in neighbouring slots of this length count as made together.
 _SLOT = timedelta(minutes=30)
+# One task counts a shop's crowds for this many slots in a row.
+_SLOTS_PER_STRETCH = 16
 # Suspects must have made at least this many visits in a row together.
 _SHORTEST_RUN = 3
 # The accepted chance that a stranger follows a suspect run, and that a shop has a suspect run among honest payers.
@@ -56,8 +59,9 @@ def find_rings(payments: DataFrame, min_accounts: int) -> DataFrame:
 
     A ring is named by its smallest user id, and described by its accounts, its shops and its `joint_share`.
     """
-    visits = materialize(_visits(payments))
-    components = connected_components(_unlikely_runs(visits, min_accounts))
+    tasks = task_count(payments)
+    visits = materialize(_visits(payments, tasks))
+    components = connected_components(_unlikely_runs(visits, min_accounts, tasks))
     suspects = components.selectExpr("explode(array(node, component)) AS user_id", "component AS ring_id").distinct()
     own = materialize(lookup(visits.selectExpr(*_PAIR, "slot", "slot AS hour"), suspects, "user_id"))
 
@@ -77,28 +81,28 @@ def find_rings(payments: DataFrame, min_accounts: int) -> DataFrame:
     return lookup(members, rings.where(F.col("joint_share") >= _JOINT_SHARE), "ring_id", traffic=own)
 
 
-def _visits(payments: DataFrame) -> DataFrame:
+def _visits(payments: DataFrame, tasks: int) -> DataFrame:
     """Each account's visits to a shop, with the `slot` in which one began, and that of the `next`."""
     own = Window.partitionBy(_PAIR).orderBy("slot")
-    slots = identifiable(payments).select(*_PAIR, time_slot(F.col("time_stamp"), _SLOT).alias("slot")).distinct()
+    slots = identifiable(payments).select(*_PAIR, time_slot(F.col("time_stamp"), _SLOT).alias("slot"))
+    slots = slots.repartition(tasks, *_PAIR).distinct()
     visits = slots.withColumn("before", F.lag("slot").over(own)).where("before IS NULL OR slot > before + 1")
     return visits.select(*_PAIR, "slot", F.lead("slot").over(own).alias("next"))
 
 
-def _unlikely_runs(visits: DataFrame, min_accounts: int) -> DataFrame:
+def _unlikely_runs(visits: DataFrame, min_accounts: int, tasks: int) -> DataFrame:
     """An edge from each account `a` of a run that is too unlikely to be chance, to the smallest of them, `b`.
 
     Runs start as the `crowd` of each hour. Every pass splits them by the hour of each account's next visit, and
     multiplies their `chance` by how usual that gap is at the shop. It ends when no run is left undecided.
     """
-    starts = _in_both_hours(visits.withColumn("hour", F.col("slot")), "hour")
-    crowds = starts.groupBy("shop_id", "hour").agg(F.count("*").alias("crowd")).where(F.col("crowd") >= min_accounts)
-    members = lookup(starts.dropna(), materialize(crowds), ["shop_id", "hour"])
-    members = members.selectExpr(*_PAIR, "next", "hour", "crowd", "xxhash64(shop_id, hour) AS run", "1D AS chance")
-    gaps, stage, edges = materialize(_gap_shares(visits)), Stage(), []
+    stage, pending, edges = Stage(), Stage(), []
+    first = stage.keep(_first_steps(visits, min_accounts, tasks))
+    ahead = _split_runs(first.selectExpr("*", "xxhash64(shop_id, hour) AS run", "1D AS chance"))
+    # Runs only ever lose accounts, so the visits of shops and accounts without one are never needed again.
+    visits = prune_to_few(visits, materialize(ahead.select("shop_id").distinct()), "shop_id")
+    gaps = materialize(_gap_shares(visits))
     for length in count(2):
-        ahead = _in_both_hours(members.withColumn("later", F.col("next")), "later")
-        ahead = stage.keep(ahead.withColumns({"run": F.xxhash64("run", "later"), "gap": F.expr("later - hour")}))
         runs = _distinct_runs(ahead, gaps, min_accounts)
         runs = runs.withColumn("is_suspect", _is_unlikely() & (length >= _SHORTEST_RUN))
         runs, state = materialize_measured(runs, suspect=F.count_if("is_suspect"), runs=F.count("*"))
@@ -110,13 +114,47 @@ def _unlikely_runs(visits: DataFrame, min_accounts: int) -> DataFrame:
         moved = followers.where("NOT is_suspect").selectExpr(
             *_PAIR, "next AS slot", "later AS hour", "crowd", "run", "chance"
         )
-        members = moved.join(visits.dropna(), [*_PAIR, "slot"]).drop("slot")
+        # Stored visits compress so well that Spark would otherwise broadcast millions of them in every pass.
+        visits = pending.keep(visits.dropna().join(ahead.select(_PAIR).distinct().hint("merge"), _PAIR, "left_semi"))
+        members = moved.join(visits.hint("merge"), [*_PAIR, "slot"]).drop("slot").repartition(tasks, "run")
+        ahead = _split_runs(stage.keep(_followed_up(members, min_accounts, "run")))
+
+
+def _first_steps(visits: DataFrame, min_accounts: int, tasks: int) -> DataFrame:
+    """The visits of an `hour`'s `crowd` that at least `min_accounts` of it follow up in the same `later` hour.
+
+    A visit stands for four such pairs of hours. These are formed after the shuffle, and most go within their task.
+    """
+
+    def stretch(hour: Column) -> Column:
+        return F.floor(hour / _SLOTS_PER_STRETCH)
+
+    slot, meeting = F.col("slot"), ["shop_id", "stretch", "hour"]
+    dealt = visits.withColumn("stretch", F.explode(F.sequence(stretch(slot - 1), stretch(slot))))
+    starts = _in_both_hours(dealt.repartition(tasks, "shop_id", "stretch").withColumn("hour", slot), "hour")
+    members = _in_company(starts.where(stretch(F.col("hour")) == F.col("stretch")), min_accounts, "crowd", *meeting)
+    return _followed_up(members.dropna(), min_accounts, *meeting).select(*_PAIR, "next", "hour", "crowd", "later")
+
+
+def _followed_up(members: DataFrame, min_accounts: int, *run: str) -> DataFrame:
+    """The `members` with each `later` hour in which `min_accounts` of their `run` make their next visit."""
+    steps = _in_both_hours(members.withColumn("later", F.col("next")), "later")
+    return _in_company(steps, min_accounts, "accounts", *run, "later").drop("accounts")
+
+
+def _in_company(rows: DataFrame, min_accounts: int, size: str, *group: str) -> DataFrame:
+    return rows.withColumn(size, F.count("*").over(Window.partitionBy(*group))).where(F.col(size) >= min_accounts)
+
+
+def _split_runs(members: DataFrame) -> DataFrame:
+    return members.withColumns({"run": F.xxhash64("run", "later"), "gap": F.expr("later - hour")})
 
 
 def _gap_shares(visits: DataFrame) -> DataFrame:
     """The `share` of a shop's `visits` that the same account follows up in the hour that lies `gap` slots later."""
-    hours = _in_both_hours(_in_both_hours(visits, "slot"), "next")
-    gaps = hours.groupBy("shop_id", F.expr("next - slot AS gap")).count()
+    apart = visits.groupBy("shop_id", F.expr("next - slot AS next")).count().withColumn("slot", F.lit(0))
+    hours = _in_both_hours(_in_both_hours(apart.repartition("shop_id"), "slot"), "next")
+    gaps = hours.groupBy("shop_id", F.expr("next - slot AS gap")).agg(F.sum("count").alias("count"))
     # Each visit is counted four times, and one without a next under a null gap.
     visited = gaps.withColumn("visits", F.sum("count").over(Window.partitionBy("shop_id")) / 4)
     return visited.selectExpr("shop_id", "gap", "visits", "count / 2 / visits AS share")
