@@ -131,3 +131,18 @@ def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     for stage in filter(tracker.getStageInfo, stages):
         sizes.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
+@contextmanager
+def stage_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many tasks each stage run within it had."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield tasks
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    tasks.extend(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)

@@ -3,8 +3,9 @@
 import random
 from datetime import timedelta
 
-from tests.support import NO_BROADCAST, at, event, rows_of, shop, shuffle_sizes
+from tests.support import NO_BROADCAST, assert_matches_definition, at, event, rows_of, shop, shuffle_sizes, stage_tasks
 from tillwise.jobs.registry import JOBS
+from tillwise.plans import sizing
 
 SHOPS = [shop(shop_id) for shop_id in range(100)]
 
@@ -28,3 +29,16 @@ def test_visits_without_company_are_not_multiplied_in_shuffles(spark, tables, se
         found = rows_of(JOBS["detect_rank_gaming"](spark, source), "ring_id", "user_id", "joint_visits")
     assert found == [(-5, user_id, 8) for user_id in range(-5, 0)]
     assert sum(sizes) <= 5 * len(payments)
+
+
+def assert_tasks_follow_the_input(spark, tables, monkeypatch, job: str) -> None:
+    source = tables(shop_info=SHOPS, user_pay=scattered(5000), user_view=scattered(3000, seed=2))
+    wanted = 2 * spark.sparkContext.defaultParallelism + 8
+    monkeypatch.setattr(sizing, "_BYTES_PER_TASK", (source / "user_pay.parquet").stat().st_size // wanted)
+    with stage_tasks(spark) as tasks:
+        assert_matches_definition(JOBS[job](spark, source), job, source)
+    assert max(tasks) >= wanted
+
+
+def test_payments_are_priced_in_as_many_tasks_as_their_size_needs(spark, tables, monkeypatch):
+    assert_tasks_follow_the_input(spark, tables, monkeypatch, "turnover_at_price_in_force")

@@ -14,6 +14,7 @@ from tillwise.functions.measures import sum_or_zero, turnover
 from tillwise.operators.events import daily_counts, dated
 from tillwise.operators.shop_list import unedited_state
 from tillwise.plans.joins import lookup
+from tillwise.plans.sizing import task_count
 from tillwise.plans.stages import materialize
 
 
@@ -64,9 +65,13 @@ def turnover_at_price_in_force(payments: DataFrame, shops: DataFrame, changes: D
     """Per shop and month: turnover with each payment at the price of its moment, and at the listed price."""
     # An edit is a struct, so that one which takes the price away differs from there being no edit.
     edits = price_edits(changes).select("shop_id", "time_stamp", F.struct("price").alias("edit"))
-    paid = dated(payments).where("shop_id IS NOT NULL").groupBy("shop_id", "time_stamp").agg(F.count("*").alias("paid"))
-    timeline = edits.unionByName(paid, allowMissingColumns=True).withColumns(
-        {"hour": time_slot(F.col("time_stamp"), timedelta(hours=1)), "month_start": month_start()}
+    paid = dated(payments).where("shop_id IS NOT NULL").selectExpr("shop_id", "time_stamp", "1L AS paid")
+    tasks = task_count(payments, changes)
+    timeline = (
+        edits.unionByName(paid, allowMissingColumns=True)
+        .withColumn("hour", time_slot(F.col("time_stamp"), timedelta(hours=1)))
+        .repartition(tasks, "shop_id", "hour")
+        .withColumn("month_start", month_start())
     )
 
     so_far = (Window.unboundedPreceding, 0)
@@ -85,7 +90,8 @@ def turnover_at_price_in_force(payments: DataFrame, shops: DataFrame, changes: D
 
     earlier_hours = Window.partitionBy("shop_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     opened = (
-        hours.withColumn("inherited", F.last("closing", ignorenulls=True).over(earlier_hours))
+        hours.repartition(tasks, "shop_id")
+        .withColumn("inherited", F.last("closing", ignorenulls=True).over(earlier_hours))
         .where("paid IS NOT NULL")
         .join(shops.select("shop_id", "per_pay"), "shop_id", "left")
         .withColumn("opening", F.expr("IF(inherited IS NULL, per_pay, inherited.price)"))
