@@ -42,3 +42,7 @@ def assert_tasks_follow_the_input(spark, tables, monkeypatch, job: str) -> None:
 
 def test_payments_are_priced_in_as_many_tasks_as_their_size_needs(spark, tables, monkeypatch):
     assert_tasks_follow_the_input(spark, tables, monkeypatch, "turnover_at_price_in_force")
+
+
+def test_moving_weeks_are_counted_in_as_many_tasks_as_their_size_needs(spark, tables, monkeypatch):
+    assert_tasks_follow_the_input(spark, tables, monkeypatch, "rolling_week_turnover")

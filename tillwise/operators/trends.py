@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import event_date, month_start
-from tillwise.functions.measures import turnover
+from tillwise.functions.measures import sums, turnover
 from tillwise.operators.events import daily_counts, dated, listed
 from tillwise.plans.joins import prune_early
 from tillwise.plans.ranking import best_first, with_places
+from tillwise.plans.sizing import task_count
 from tillwise.plans.stages import materialize
 
 
@@ -66,19 +67,24 @@ def rolling_turnover(payments: DataFrame, shops: DataFrame, span_days: int) -> D
     Distinct payers are exact without repeating a user for each date of the span: a payer enters the count on
     a date of payment and leaves it at their next one, or when the span has passed.
     """
-    user_days = dated(payments).groupBy("shop_id", "user_id", event_date().alias("paid_on")).count()
-    next_paid = F.lead("paid_on").over(Window.partitionBy("user_id", "shop_id").orderBy("paid_on"))
+    tasks = task_count(payments)
+    paid = dated(payments).select("shop_id", "user_id", event_date().alias("paid_on"))
+    # Payments without a user have no next one to look for, so a shop's are dealt out by their dates.
+    paid = paid.withColumn("part", F.when(F.col("user_id").isNull(), F.col("paid_on")))
+    payer = ["user_id", "shop_id", "part"]
+    user_days = paid.repartition(tasks, *payer).groupBy(*payer, "paid_on").count()
+    next_paid = F.lead("paid_on").over(Window.partitionBy(payer).orderBy("paid_on"))
     steps = user_days.select(
         "*",
         F.least(next_paid, F.date_add("paid_on", span_days)).alias("leaves_on"),
         F.col("user_id").isNotNull().cast("int").alias("known"),
     ).selectExpr("shop_id", "stack(2, paid_on, count, known, leaves_on, 0L, -known) AS (pay_date, paid, step)")
-    daily = steps.groupBy("shop_id", "pay_date").agg(F.sum("paid").alias("paid"), F.sum("step").alias("step"))
+    daily = steps.repartition(tasks, "shop_id", "pay_date").groupBy("shop_id", "pay_date").agg(*sums("paid", "step"))
 
     so_far = Window.partitionBy("shop_id").orderBy(F.unix_date("pay_date"))
     span = so_far.rangeBetween(1 - span_days, 0)
     traded = F.col("paid") > 0
-    spans = daily.select(
+    spans = daily.repartition(tasks, "shop_id").select(
         "*",
         F.sum("paid").over(span).alias("payments"),
         F.count_if(traded).over(span).alias("pay_days"),
