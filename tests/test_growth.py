@@ -1,11 +1,15 @@
 """More events mean more tasks, not larger ones, and each event is shuffled only a few times."""
 
+import math
 import random
+from collections import defaultdict
 from datetime import timedelta
 
 from tests.support import NO_BROADCAST, assert_matches_definition, at, event, rows_of, shop, shuffle_sizes, stage_tasks
 from tillwise.jobs.registry import JOBS
+from tillwise.models import conversion
 from tillwise.plans import sizing
+from tillwise.sources.marketplace import Marketplace
 
 SHOPS = [shop(shop_id) for shop_id in range(100)]
 
@@ -46,3 +50,18 @@ def test_payments_are_priced_in_as_many_tasks_as_their_size_needs(spark, tables,
 
 def test_moving_weeks_are_counted_in_as_many_tasks_as_their_size_needs(spark, tables, monkeypatch):
     assert_tasks_follow_the_input(spark, tables, monkeypatch, "rolling_week_turnover")
+
+
+def test_the_history_of_a_view_takes_few_shuffles_and_is_whole_for_a_crawler(spark, tables):
+    payments = scattered(10_000)
+    views = scattered(6000, seed=2) + [(-1, *view[1:]) for view in scattered(2000, seed=3)]
+    data = Marketplace.open(spark, tables(shop_info=SHOPS, user_pay=payments, user_view=views))
+    with shuffle_sizes(spark) as sizes:
+        days = conversion.viewing_days(data.payments, data.views, data.shops).collect()
+    seen = defaultdict(set)
+    for user_id, shop_id, time, _ in views:
+        seen[user_id].add((shop_id, time.date()))
+    assert len(days) == sum(map(len, seen.values()))
+    for row in days:
+        assert round(math.expm1(row.x_user_viewed)) == sum(day < row.day for _, day in seen[row.user_id])
+    assert sum(sizes) <= 5 * (len(payments) + len(views))

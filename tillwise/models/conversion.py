@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import event_date
 from tillwise.functions.measures import sums
 from tillwise.models.fitting import feature_columns, fit_probability
-from tillwise.operators.events import distinct_events, identifiable, listed
+from tillwise.operators.events import EVENT_KEY, identifiable, listed
+from tillwise.plans.joins import hot_keys
+from tillwise.plans.sizing import task_count
 from tillwise.plans.stages import materialize
 from tillwise.plans.timeline import in_slices, over_earlier
 
@@ -26,7 +28,7 @@ _FEATURES = {
     "pair_viewed": "log1p(pair_viewed)",
     "pair_both": "log1p(pair_both)",
     "days_away": "coalesce(ln(datediff(day, last_paid_here)), 0)",
-    "paid_today": "IF(first_pay < view_time, 1, 0)",
+    "paid_today": "IF(paid_today, 1, 0)",
     "is_payer": "IF(user_paid > 0, 1, 0)",
     "user_paid": "log1p(user_paid)",
     "user_viewed": "log1p(user_viewed)",
@@ -58,56 +60,75 @@ def viewing_days(payments: DataFrame, views: DataFrame, shops: DataFrame) -> Dat
 
     The label needs no single events: it follows from the day's last payment and the next day's first.
     """
-    days = materialize(_pair_days(payments, views))
-    at_shop = Window.partitionBy("user_id", "shop_id").orderBy("day")
-    earlier = at_shop.rowsBetween(Window.unboundedPreceding, -1)
-    described = days.select(
-        "*",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"pair_{name}") for name in _TALLIES),
-        F.max("last_pay").over(earlier).alias("last_paid_here"),
-        F.lead("first_pay").over(at_shop).alias("next_pay"),
-    )
+    days = materialize(_with_history(_pair_days(payments, views)))
+    whole, split = days.where("part IS NULL"), days.where("part IS NOT NULL")
+    rejoined = split.drop(*(f"user_{name}" for name in _TALLIES)).join(_earlier_days(split, "user"), ["user_id", "day"])
     return (
-        described.where("view_time IS NOT NULL")
-        .join(_earlier_days(days, "user"), ["user_id", "day"])
+        whole.unionByName(rejoined)
+        .where("view_time IS NOT NULL")
         .join(listed(_earlier_days(days, "shop"), shops), ["shop_id", "day"])
-        .selectExpr(
-            "user_id",
-            "shop_id",
-            "day",
-            "view_time",
-            "coalesce(last_pay >= view_time OR next_pay <= view_time + INTERVAL 24 HOURS, false) AS converted",
-            *feature_columns(_FEATURES),
-        )
+        .selectExpr("user_id", "shop_id", "day", "view_time", "converted", *feature_columns(_FEATURES))
     )
 
 
 def _pair_days(payments: DataFrame, views: DataFrame) -> DataFrame:
-    """Per user, shop and day: tallies, first and last payment, and the first view, which may come while `browsing`."""
+    """Per user, shop and day: tallies, first and last payment, and the first view, which may come while `browsing`.
+
+    All rows of a user lie in one task. Only users with a large share of the events, such as crawlers, are split by
+    shop over several, and have the number of that `part`.
+    """
+    payments, views = (identifiable(events).select(EVENT_KEY) for events in (payments, views))
     time, last_view = F.col("time_stamp"), over_earlier("max(time_stamp)", ["user_id"], timedelta.resolution)
     seen = (
-        in_slices(distinct_events(views), _BROWSING)
-        .withColumns({"view_time": time, "browse_time": F.when(time - last_view <= _BROWSING, time)})
+        in_slices(views, _BROWSING)
+        .repartition(task_count(views), "user_id", "slice")
+        .withColumn("follows_view", F.coalesce(time - last_view <= _BROWSING, F.lit(False)))
         .where("is_own")
+        .select(*EVENT_KEY, "follows_view")
     )
-    paid = identifiable(payments).withColumn("pay_time", time)
+    busiest = materialize(hot_keys(payments.union(views), "user_id"))
+    is_view = F.col("follows_view").isNotNull()
+    first_view, pay_time = F.min(F.when(is_view, time)), F.when(~is_view, time)
     return (
-        seen.unionByName(paid, allowMissingColumns=True)
-        .groupBy("user_id", "shop_id", event_date().alias("day"))
+        seen.unionByName(payments, allowMissingColumns=True)
+        .join(F.broadcast(busiest), "user_id", "left")
+        .select(*seen.columns, F.pmod(F.xxhash64("shop_id"), "_salts").alias("part"))
+        .repartition(task_count(payments, views), "user_id", "part")
+        .groupBy("user_id", "part", "shop_id", event_date().alias("day"))
         .agg(
-            F.min("view_time").alias("view_time"),
-            (F.min("browse_time") == F.min("view_time")).alias("browsing"),
-            F.min("pay_time").alias("first_pay"),
-            F.max("pay_time").alias("last_pay"),
+            first_view.alias("view_time"),
+            (F.min(F.when(F.col("follows_view"), time)) == first_view).alias("browsing"),
+            F.min(pay_time).alias("first_pay"),
+            F.max(pay_time).alias("last_pay"),
         )
         .selectExpr("*", "nvl2(first_pay, 1, 0) AS paid", "nvl2(view_time, 1, 0) AS viewed")
         .withColumn("both", F.col("paid") * F.col("viewed"))
     )
 
 
+def _with_history(days: DataFrame) -> DataFrame:
+    """`_pair_days` with the label, and the earlier tallies at the shop and in the user's `part`, without a shuffle."""
+    at_shop = Window.partitionBy("user_id", "part", "shop_id").orderBy("day")
+    anywhere = Window.partitionBy("user_id", "part").orderBy(F.unix_date("day"))
+    before = (Window.unboundedPreceding, -1)
+    earlier = {"pair": at_shop.rowsBetween(*before), "user": anywhere.rangeBetween(*before)}
+    return days.withColumn("next_pay", F.lead("first_pay").over(at_shop)).select(
+        *("user_id", "part", "shop_id", "day", "view_time", "browsing", *_TALLIES),
+        F.expr("first_pay < view_time AS paid_today"),
+        F.expr("coalesce(last_pay >= view_time OR next_pay <= view_time + INTERVAL 24 HOURS, false) AS converted"),
+        F.max(F.expr("IF(paid = 1, day, NULL)")).over(earlier["pair"]).alias("last_paid_here"),
+        *(
+            F.coalesce(F.sum(name).over(frame), F.lit(0)).alias(f"{whose}_{name}")
+            for whose, frame in earlier.items()
+            for name in _TALLIES
+        ),
+    )
+
+
 def _earlier_days(days: DataFrame, whose: str) -> DataFrame:
-    """The tallies of a user or a shop over all days before each `day`."""
+    """The tallies of a user or a shop over all days before each `day` with a view."""
     key = f"{whose}_id"
     so_far = Window.partitionBy(key).orderBy("day")
     earlier = [(F.sum(name).over(so_far) - F.col(name)).alias(f"{whose}_{name}") for name in _TALLIES]
-    return days.groupBy(key, "day").agg(*sums(*_TALLIES)).select(key, "day", *earlier)
+    tallies = days.groupBy(key, "day").agg(*sums(*_TALLIES)).select(key, "day", "viewed", *earlier)
+    return tallies.where("viewed > 0").drop("viewed")
