@@ -65,3 +65,7 @@ def test_the_history_of_a_view_takes_few_shuffles_and_is_whole_for_a_crawler(spa
     for row in days:
         assert round(math.expm1(row.x_user_viewed)) == sum(day < row.day for _, day in seen[row.user_id])
     assert sum(sizes) <= 5 * (len(payments) + len(views))
+
+
+def test_shop_days_are_counted_in_as_many_tasks_as_their_size_needs(spark, tables, monkeypatch):
+    assert_tasks_follow_the_input(spark, tables, monkeypatch, "shop_daily_activity")

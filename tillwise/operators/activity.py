@@ -9,13 +9,16 @@ from tillwise.functions.parsing import city_number
 from tillwise.operators.events import both_kinds, dated, listed, shop_counts
 from tillwise.operators.spend import user_payments
 from tillwise.plans.joins import lookup, lookup_summed
+from tillwise.plans.sizing import task_count
 
 
 def shop_days(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
     """Per listed shop and date with events: payments, views, their distinct users, and turnover."""
     per_user = (
         dated(both_kinds(payments, views))
-        .groupBy("shop_id", event_date().alias("event_date"), "user_id")
+        .select("shop_id", event_date().alias("event_date"), "user_id", "payments", "views")
+        .repartition(task_count(payments, views), "shop_id", "event_date")
+        .groupBy("shop_id", "event_date", "user_id")
         .agg(F.sum("payments").alias("paid"), F.sum("views").alias("viewed"))
     )
     is_payer = F.expr("user_id IS NOT NULL AND paid > 0")
