@@ -43,7 +43,9 @@ def per_text(function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes
     """A column function that applies `function` to small slices of the texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
+        results = pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
+        _release_memory()
+        return results
 
     return F.arrow_udf(apply, returns)
 
@@ -53,6 +55,13 @@ def sliced(batches: Iterable[pa.RecordBatch], max_rows: int = SLICE_ROWS) -> Ite
     for batch in batches:
         for part in slices(batch["text"], max_rows=max_rows):
             yield batch[part]
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would keep it in later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def is_held_out(folds: int = 5) -> Column:
