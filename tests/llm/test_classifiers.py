@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import CLASHING, documents, prose
 from tests.support import rows_of
-from tillwise.llm import jobs
+from tillwise.llm import jobs, toxicity
 from tillwise.llm.documents import labelled_sample
 from tillwise.llm.quality import Ftrl, SparseRows, fit_quality, score_quality
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity, train_on
@@ -116,3 +116,21 @@ def test_ftrl_finds_the_telling_feature_and_zeroes_the_noise():
     features = np.column_stack([truth, chance.integers(2, 1000, size=500)]).ravel()
     weights = Ftrl(l1=1.0).fit(SparseRows(features, np.ones(1000), np.arange(0, 1001, 2)), truth, 1000)
     assert weights[0] < -3 and weights[1] > 3 and not weights[2:].any()
+
+
+def test_words_known_from_training_are_not_compressed_again_and_save_the_same(monkeypatch):
+    # The insult is made up for the test.
+    chance = random.Random(1)
+    texts = [" ".join(prose(chance, 40) + ["grumblewort", str(n)] * (n % 4 == 0)) for n in range(80)]
+    model = train_on(pa.array(texts), np.arange(80) % 4 == 0)
+    words, trained = toxicity.Windows.of(pa.array([*texts, "grumbleworts"])), model.dictionaries[0]
+    afresh = toxicity.Dictionaries(trained.toxic, trained.ordinary).savings(words)
+    compressed_sizes, compressed = toxicity._compressed_sizes, []
+
+    def counted(windows, *settings):
+        compressed.append(len(windows))
+        return compressed_sizes(windows, *settings)
+
+    monkeypatch.setattr(toxicity, "_compressed_sizes", counted)
+    assert afresh.any() and trained.savings(words).tolist() == afresh.tolist()
+    assert compressed == [1, 1]

@@ -11,7 +11,7 @@ selection, which catches an insult that is made of ordinary words.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import product
 
 import numpy as np
@@ -44,6 +44,8 @@ _THRESHOLDS = [round(_STEP * steps, 2) for steps in range(3, 13)]
 # A burst is the most hits within this many windows, so that a toxic passage shows in a long text too.
 _BURST_WINDOWS = 256
 _FOLDS = 4
+# A model carries the savings of this many of the commonest words, which spares compressing them in every slice.
+_KNOWN_WORDS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -91,14 +93,28 @@ class Dictionaries:
     toxic: bytes = b""
     ordinary: bytes = b""
     strategy: int = zstandard.STRATEGY_GREEDY
+    known: pa.BinaryArray = field(default_factory=lambda: pa.array([], pa.binary()), compare=False)
+    known_savings: np.ndarray = field(default_factory=lambda: np.zeros(0), compare=False)
 
     def savings(self, windows: Windows) -> np.ndarray:
         """The share of its compressed length that each window saves if the toxic dictionary replaces the other."""
-        if not self.toxic:
-            return np.zeros(len(windows.codes))
-        framed = pc.binary_join_element_wise(b" ", windows.distinct, _FILLER, b"").to_numpy(zero_copy_only=False)
+        places = pc.index_in(windows.distinct, self.known).fill_null(-1).to_numpy()
+        is_new, savings = places < 0, np.empty(len(places))
+        savings[~is_new] = self.known_savings[places[~is_new]]
+        savings[is_new] = self._measure(windows.distinct.filter(is_new))
+        return savings[windows.codes]
+
+    def knowing(self, windows: Windows) -> Dictionaries:
+        """The same dictionaries, with the savings of the commonest of `windows` worked out in advance."""
+        common = windows.distinct.take(np.argsort(-np.bincount(windows.codes), kind="stable")[:_KNOWN_WORDS])
+        return replace(self, known=common, known_savings=self._measure(common))
+
+    def _measure(self, windows: pa.BinaryArray) -> np.ndarray:
+        if not self.toxic or not len(windows):
+            return np.zeros(len(windows))
+        framed = pc.binary_join_element_wise(b" ", windows, _FILLER, b"")
         toxic, ordinary = (_compressed_sizes(framed, each, self.strategy) for each in (self.toxic, self.ordinary))
-        return (1 - toxic / ordinary)[windows.codes]
+        return 1 - toxic / ordinary
 
 
 @dataclass(frozen=True)
@@ -159,7 +175,8 @@ def train_on(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         return log_loss(features @ weights, truth), thresholds, weights
 
     _, thresholds, weights = min(map(calibrate, product(_THRESHOLDS, repeat=2)))
-    return ToxicityModel(train_dictionaries(words, is_toxic), thresholds, weights)
+    for_words, for_phrases = train_dictionaries(words, is_toxic)
+    return ToxicityModel((for_words.knowing(words), for_phrases), thresholds, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -228,7 +245,7 @@ def _train_running(words: Windows) -> bytes:
     return b" " + zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=_SEGMENT_BYTES, d=8).as_bytes()
 
 
-def _compressed_sizes(windows: np.ndarray, dictionary: bytes, strategy: int) -> np.ndarray:
+def _compressed_sizes(windows: pa.BinaryArray, dictionary: bytes, strategy: int) -> np.ndarray:
     """The bytes that each window takes beyond those of a frame with nothing but the filler; at least one."""
     # Many words of a dictionary begin alike, so only a deep search finds the one that matches to the end.
     settings = zstandard.ZstdCompressionParameters(
@@ -236,9 +253,12 @@ def _compressed_sizes(windows: np.ndarray, dictionary: bytes, strategy: int) ->
     )
     prepared = zstandard.ZstdCompressionDict(dictionary or _FILLER)
     prepared.precompute_compress(compression_params=settings)
-    compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings).compress
-    sizes = np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
-    return np.maximum(sizes - len(compress(_FILLER)), 1)
+    compressor = zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings)
+    lengths = pc.binary_length(windows).to_numpy()
+    segments = np.column_stack([offsets_of(lengths)[:-1], lengths]).astype(np.uint64)
+    frames = compressor.multi_compress_to_buffer(zstandard.BufferWithSegments(windows.buffers()[2], segments.tobytes()))
+    sizes = np.fromiter(map(len, frames), np.int64, len(windows))
+    return np.maximum(sizes - len(compressor.compress(_FILLER)), 1)
 
 
 def _hits(savings: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
