@@ -72,3 +72,13 @@ def test_a_group_of_many_blocks_costs_in_proportion_to_its_size(spark, settings)
         found = dedupe_lines(docs, rarity_bits=20, block=32)
     assert rows_of(found.where("text <> ''"), "doc_id") == [(0,)]
     assert max(sizes) <= 10_000 * 10
+
+
+def test_lines_without_a_partner_cost_no_shuffled_row_per_token(spark, settings):
+    settings(NO_BROADCAST)
+    chance, words = random.Random(3), [f"w{number}" for number in range(5000)]
+    rows = [(doc_id, " ".join(chance.sample(words, 100))) for doc_id in range(2000)]
+    with shuffle_sizes(spark) as sizes:
+        found = dedupe_lines(documents(spark, rows), rarity_bits=16)
+    assert rows_of(found) == [(doc_id, text, 1, []) for doc_id, text in rows]
+    assert max(sizes) <= len(rows)

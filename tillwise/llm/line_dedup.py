@@ -4,6 +4,9 @@ One earlier match is enough to remove a line, so the join runs in two passes. In
 most promising candidate, and a token that very many lines share is searched only within blocks, whose first lines
 then meet each other. That settles nearly all repeats in linear time. The second pass gives the lines still in doubt
 every candidate there is.
+
+A line has an entry for each token of its prefix. Entries are many and small, so in the first pass those bound for the
+same task travel as one row. Only the few that have or are a candidate, or were not fully searched, get any further.
 """
 
 import math
@@ -18,21 +21,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.documents import document_key, let, sliced, text_version, whole_text
-from tillwise.llm.prefix_filter import describe_lines, earlier_candidates, rarity_cells, rarity_levels
-from tillwise.llm.tiles import as_fraction, tiled, whole_runs
-from tillwise.llm.words import WORD, hash_words, owners, run_starts, slices
-from tillwise.plans.joins import bloom_prune, lookup
+from tillwise.llm.prefix_filter import describe_lines, earlier_candidates, most_occurrences, rarity_cells, rarity_levels
+from tillwise.llm.tiles import as_fraction, gathered, tiled, whole_runs
+from tillwise.llm.words import (
+    WORD,
+    binary_array,
+    find_words,
+    from_binary,
+    hash_words,
+    owners,
+    run_starts,
+    scramble,
+    slices,
+    word_bytes,
+)
+from tillwise.plans.joins import bloom_prune, fits_broadcast, lookup
 from tillwise.plans.stages import materialize, scratch
 
 # A line is named by its document's key and by a place: the text's version in the upper half, its number below.
 _LINE = ["key", "place"]
 _DESCRIBED = (
-    "key long, place long, digest long, check long, size long, low long, high long, skipped long, prefix array<long>"
+    "key long, place long, digest long, check long, size long, low long, high long, skipped long, prefix binary"
+)
+# What all entries of a line have in common.
+_OUTLINE = [*_LINE, "size", "low", "high"]
+_ENTRY = np.dtype({"names": ["token", *_LINE, "low", "high", "size", "position"], "formats": ["<i8"] * 5 + ["<i4"] * 2})
+_LEAD = (
+    "token long, key long, place long, low long, high long, size long, position long, "
+    "is_hopeful boolean, distance long, earlier_key long, earlier_place long"
 )
-_ENTRY = "token long, key long, place long, size long, position long, low long, high long"
-_LEAD = f"{_ENTRY}, distance long, earlier_key long, earlier_place long"
 _PAIR = "key long, place long, earlier_key long, earlier_place long"
+# In place of its prefix, a line with the very tokens of an earlier one has this mark, which is no token's value.
+_COPY = -1
 _SEGMENT_CELLS = 1 << 16
+# Tokens are dealt over parts of about this many blocks of entries. A task holds one part at a time.
+_PART_BLOCKS = 128
+# A prefix has one token beyond its share of the line. Parts are sized for lines of this length.
+_SHORT_LINE_TOKENS = 16
+_GATHERED_BYTES = 1 << 21
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def dedupe_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 24, block: int = 1024) -> DataFrame:
@@ -52,25 +80,29 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 24,
     ratio = as_fraction(threshold)
     texts = docs.select(document_key(), text_version(), whole_text().alias("text"))
     with scratch(docs.sparkSession) as keep:
-        describe = partial(_describe, rarity=_token_rarity(texts, max(1 << rarity_bits, _SEGMENT_CELLS)), ratio=ratio)
-        firsts = keep(_first_of_each(texts.mapInArrow(describe, _DESCRIBED)))
-        entries = firsts.selectExpr("*", "posexplode(prefix) AS (step, token)")
-        entries = entries.selectExpr("token", *_LINE, "size", "skipped + step AS position", "low", "high")
-
-        hopeful, likeliest = _likeliest_pairs(entries, ratio, block, keep)
-        verified = partial(_verified, texts=texts, keep=keep, ratio=ratio)
-        repeats = keep(verified(likeliest))
-
-        doubts = keep(hopeful.join(repeats, _LINE, "left_anti"))
-        rest = keep(_all_candidates(doubts, entries, ratio, block, keep))
-        staying = firsts.select(_LINE).join(repeats.union(verified(rest)), _LINE, "left_anti")
-        staying = staying.groupBy("key", F.shiftright("place", 32).cast("int").alias("version"))
-        staying = materialize(staying.agg(F.collect_list(F.expr("int(place & 2147483647)")).alias("staying")))
-    return _rewritten(docs, staying)
-
-
-def _token_rarity(texts: DataFrame, cells: int) -> np.ndarray:
-    """The level of every cell. Tokens that share a cell seem commoner than they are, which only costs candidates."""
+        rarity, tokens = _token_rarity(texts, max(1 << rarity_bits, _SEGMENT_CELLS))
+        # Which copies a task marks itself depends on the order of its rows, and a retry must mark the same.
+        in_order = texts.sortWithinPartitions("key", "version")
+        described = in_order.mapInArrow(partial(_describe, rarity=rarity, ratio=ratio), _DESCRIBED)
+        found = keep(_first_leads(described, tokens, ratio, block))
+        copies = found.where(F.col("token") == _COPY).select(_LINE)
+        leads = keep(_by_line(found.where(F.col("token") != _COPY)))
+        lines = keep(_wording(leads, texts))
+
+        # A line is the likeliest partner only of lines in its own blocks, so these pairs have no hot key.
+        repeats = keep(_verified(_likeliest_pairs(leads, ratio, block, keep), lines, DataFrame.join, ratio))
+        rest = keep(_all_candidates(leads, repeats, ratio, block, keep))
+        removed = copies.union(repeats).union(_verified(rest, lines, partial(lookup, traffic=rest), ratio))
+        removed = removed.groupBy("key", F.shiftright("place", 32).cast("int").alias("version"))
+        removed = materialize(removed.agg(F.expr("sort_array(collect_set(int(place & 2147483647))) AS removed")))
+    return _rewritten(docs, removed)
+
+
+def _token_rarity(texts: DataFrame, cells: int) -> tuple[np.ndarray, int]:
+    """The level of every cell, and the number of all tokens.
+
+    Tokens that share a cell seem commoner than they are, which only costs candidates.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.uint32)
@@ -88,92 +120,170 @@ def _token_rarity(texts: DataFrame, cells: int) -> np.ndarray:
             total = totals.setdefault(row["segment"], np.zeros(_SEGMENT_CELLS, np.int64))
             total[np.frombuffer(row["used"], np.uint16)] += np.frombuffer(row["counts"], np.uint32)
         for segment, total in totals.items():
-            yield pa.record_batch({"segment": [segment], "levels": [rarity_levels(total).tobytes()]})
+            levels = rarity_levels(total).tobytes()
+            yield pa.record_batch({"segment": [segment], "levels": [levels], "tokens": [total.sum()]})
 
     partial_counts = texts.select("text").mapInArrow(count, "segment long, used binary, counts binary")
-    segments = partial_counts.repartition("segment").mapInArrow(add_up, "segment long, levels binary")
-    rarity = np.zeros((cells // _SEGMENT_CELLS, _SEGMENT_CELLS), np.uint8)
-    for segment, levels in segments.collect():
+    segments = partial_counts.repartition("segment").mapInArrow(add_up, "segment long, levels binary, tokens long")
+    rarity, all_tokens = np.zeros((cells // _SEGMENT_CELLS, _SEGMENT_CELLS), np.uint8), 0
+    for segment, levels, tokens in segments.collect():
         rarity[segment] = np.frombuffer(levels, np.uint8)
-    return rarity.ravel()
+        all_tokens += tokens
+    return rarity.ravel(), all_tokens
 
 
 def _describe(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, ratio: Fraction) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
-        split = pc.split_pattern(batch["text"], "\n")
-        lines, offsets = split.flatten(), split.offsets.to_numpy()
-        row = owners(offsets)
-        keys = batch["key"].to_numpy()[row]
-        places = batch["version"].to_numpy().astype(np.int64)[row] << 32 | np.arange(len(lines)) - offsets[row]
-        for part in slices(lines):
-            filled, columns = describe_lines(lines[part], rarity, ratio)
-            yield pa.record_batch({"key": keys[part][filled], "place": places[part][filled], **columns})
+    """The lines that have tokens. Copies that lie close together are marked here, so a common line fills no task."""
 
+    def described() -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            split = pc.split_pattern(batch["text"], "\n")
+            lines, offsets = split.flatten(), split.offsets.to_numpy()
+            row = owners(offsets)
+            keys = batch["key"].to_numpy()[row]
+            places = batch["version"].to_numpy().astype(np.int64)[row] << 32 | np.arange(len(lines)) - offsets[row]
+            for part in slices(lines):
+                filled, columns = describe_lines(lines[part], rarity, ratio)
+                if len(filled):
+                    yield pa.record_batch({"key": keys[part][filled], "place": places[part][filled], **columns})
 
-def _first_of_each(lines: DataFrame) -> DataFrame:
-    """Of the lines with the very same tokens, only the first can stay or be needed as a partner."""
-    first = F.min(F.struct(*(name for name in lines.columns if name not in ("digest", "check"))))
-    return lines.groupBy("digest", "check").agg(first.alias("first")).select("first.*")
+    return map(_mark_copies, gathered(described(), _GATHERED_BYTES))
 
 
-def _likeliest_pairs(
-    entries: DataFrame, ratio: Fraction, block: int, keep: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The entries that may have a match, and pairs of a line and the most promising earlier one that it has met.
+def _mark_copies(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """Each of the `lines` once. Of those with the very same tokens, only the first can stay or is needed as a partner.
 
-    The first line of a block finds nobody there, so the lines without a candidate meet again in new blocks. That
-    divides a large group by `block` each time. It goes on while the pairs found fill a block and at least halve.
+    The others get the mark of a copy, and a digest of their own.
     """
+    columns = [lines[name].to_numpy() for name in ("place", "key", "check", "digest")]
+    order = np.lexsort(columns)
+    place, key, check, digest = (np.append(False, np.diff(values[order]) == 0) for values in columns)
+    is_distinct = ~(place & key & check & digest)
+    lines, is_copy = lines.take(order[is_distinct]), (check & digest)[is_distinct]
+    marked = {
+        "digest": np.where(is_copy, _line_hashes(lines).view(np.int64), lines["digest"].to_numpy()),
+        "prefix": pc.if_else(is_copy, np.int64(_COPY).tobytes(), lines["prefix"]),
+    }
+    return pa.record_batch(dict(zip(lines.schema.names, lines.columns)) | marked)
+
+
+def _line_hashes(lines: pa.RecordBatch) -> np.ndarray:
+    key, place = (lines[name].to_numpy().view(np.uint64) for name in _LINE)
+    return scramble(scramble(key) ^ place)
 
-    def leads_among(rows: DataFrame) -> DataFrame:
-        by_token = rows.select(entries.columns).repartitionByRange("token", *_LINE).sortWithinPartitions("token")
-        return keep(by_token.mapInArrow(partial(_best_candidates, ratio=ratio, block=block), _LEAD))
 
-    leads = leads_among(entries)
-    hopeful, pairs, found = leads.select(entries.columns), [], math.inf
-    closest = F.min(F.struct("distance", "earlier_key", "earlier_place")).alias("best")
+def _first_leads(lines: DataFrame, tokens: int, ratio: Fraction, block: int) -> DataFrame:
+    """The leads of one search within the blocks, and an entry for each copy, among `lines` of so many `tokens`."""
+    capacity = block * _PART_BLOCKS
+    entries = tokens * (1 - ratio + Fraction(1, _SHORT_LINE_TOKENS))
+    parts = max(math.ceil(entries / capacity), lines.sparkSession.sparkContext.defaultParallelism)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_runs(batches, "part"):
+            packed, offsets = from_binary(batch["entries"], _ENTRY)
+            for part in np.split(packed, offsets[run_starts(batch["part"].to_numpy())[1:]]):
+                part = part.take(np.argsort(part["token"]))
+                by_token = pa.record_batch({name: part[name].astype(np.int64) for name in _ENTRY.names})
+                copies = np.searchsorted(by_token["token"].to_numpy(), _COPY, "right")
+                nothing = pa.nulls(copies, pa.int64())
+                yield _with_leads(by_token[:copies], np.zeros(copies, bool), nothing, nothing, nothing)
+                yield _leads(by_token[copies:], _shares(part["token"][copies:], capacity) > 1, ratio, block)
+
+    by_digest = lines.repartition("digest").sortWithinPartitions("digest")
+    packets = by_digest.mapInArrow(partial(_pack, parts=parts, capacity=capacity), "part long, entries binary")
+    return packets.repartition("part").sortWithinPartitions("part").mapInArrow(search, _LEAD)
+
+
+def _shares(tokens: np.ndarray, capacity: int) -> np.ndarray:
+    """Over how many parts each token is spread, so that none gets much more than `capacity` of its entries."""
+    return np.ceil(most_occurrences(tokens) / capacity).astype(np.uint64)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], parts: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    """The `entries` of many lines as one row per `part`. That depends on the entry alone, so a retry deals alike."""
+    for batch in map(_mark_copies, gathered(whole_runs(batches, "digest"), _GATHERED_BYTES)):
+        for lines in (batch[some] for some in slices(batch["prefix"], _GATHERED_BYTES)):
+            tokens, offsets = from_binary(lines["prefix"], _ENTRY["token"])
+            line = owners(offsets)
+            share = _line_hashes(lines)[line] % np.where(tokens == _COPY, np.uint64(parts), _shares(tokens, capacity))
+            part = ((scramble(tokens.view(np.uint64)) + share) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+
+            order = np.argsort(part, kind="stable")
+            line, part, entries = line[order], part[order].astype(np.int64), np.empty(len(order), _ENTRY)
+            entries["token"] = tokens[order]
+            entries["position"] = order + (lines["skipped"].to_numpy() - offsets[:-1])[line]
+            for name in _OUTLINE:
+                entries[name] = lines[name].to_numpy()[line]
+            starts = run_starts(part)
+            packets = binary_array(entries, np.append(starts, len(part)))
+            yield pa.record_batch({"part": part[starts], "entries": packets})
+
+
+def _likeliest_pairs(leads: DataFrame, ratio: Fraction, block: int, keep: Keep) -> DataFrame:
+    """Pairs of a line and the most promising earlier one that it has met. No line is the later one of two pairs.
+
+    The first line of a block finds nobody there, so the lines without a candidate meet again in new blocks. That
+    divides a large group by `block` each time. It goes on while the pairs found fill a block and at least halve.
+    """
+    pairs, found = [], math.inf
     while True:
-        best = leads.where("distance IS NOT NULL").groupBy(_LINE).agg(closest)
-        pairs.append(keep(best.select(*_LINE, "best.earlier_key", "best.earlier_place")))
+        pairs.append(leads.where("best IS NOT NULL").select(*_LINE, "best.earlier_key", "best.earlier_place"))
         before, found = found, pairs[-1].count()
         if not block < found <= before / 2:
-            return hopeful, reduce(DataFrame.union, pairs)
-        leads = leads_among(leads.where("distance IS NULL").join(pairs[-1], _LINE, "left_anti"))
-
+            return reduce(DataFrame.union, pairs)
+        entries = leads.where("best IS NULL").select(*_OUTLINE, F.inline("entries")).where("is_hopeful")
+        by_token = entries.select(*_ENTRY.names).repartitionByRange("token", *_LINE).sortWithinPartitions("token")
+        leads = keep(_by_line(by_token.mapInArrow(partial(_further_leads, ratio=ratio, block=block), _LEAD)))
 
-def _best_candidates(batches: Iterator[pa.RecordBatch], ratio: Fraction, block: int) -> Iterator[pa.RecordBatch]:
-    """The entries that may have a match, each with the closest candidate among its neighbours, if there is one.
 
-    An entry may have a match elsewhere if its token has more than a `block` of entries, or is the first or last of
-    the partition and so may go on in another.
-    """
+def _further_leads(batches: Iterator[pa.RecordBatch], ratio: Fraction, block: int) -> Iterator[pa.RecordBatch]:
+    """The leads within a range of tokens, the first and last of which may go on in another partition."""
     runs = whole_runs(batches, "token", block)
     batch, is_first = next(runs, None), True
     while batch is not None:
-        following = next(runs, None)
-        bounds = np.append(run_starts(batch["token"].to_numpy()), len(batch))
-        run, everyone = owners(bounds), np.ones(len(batch), bool)
-        is_cut = np.diff(bounds) > block
-        is_cut[0] |= is_first
-        is_cut[-1] |= following is None
-        blocks = np.arange(len(batch)) - (np.arange(len(batch)) - bounds[run]) % block
-
-        none = np.iinfo(np.int64).max
-        best = np.full(len(batch), none)
-        for probes, targets, distances in earlier_candidates(batch, blocks, everyone, everyone, ratio):
-            np.minimum.at(best, probes, distances << 32 | targets)
-        chosen = np.flatnonzero((best != none) | is_cut[run])
-        distance, partner = (pa.array(half, mask=best[chosen] == none) for half in np.divmod(best[chosen], 1 << 32))
-        found = [distance, batch["key"].take(partner), batch["place"].take(partner)]
-        names = [*batch.schema.names, "distance", "earlier_key", "earlier_place"]
-        yield pa.record_batch([*batch.take(chosen).columns, *found], names)
+        following, tokens = next(runs, None), batch["token"].to_numpy()
+        is_spread = (tokens == tokens[0]) & is_first | (tokens == tokens[-1]) & (following is None)
+        yield _leads(batch, is_spread, ratio, block)
         batch, is_first = following, False
 
 
-def _all_candidates(
-    doubts: DataFrame, entries: DataFrame, ratio: Fraction, block: int, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Every pair of an entry in `doubts` and an earlier line that the filters let through."""
+def _leads(entries: pa.RecordBatch, is_spread: np.ndarray, ratio: Fraction, block: int) -> pa.RecordBatch:
+    """Of `entries` in the order of their tokens, those that may be in a match, with their block's closest candidate.
+
+    An entry `is_hopeful` if it may be the later one of a match. It may be so without a candidate here, if its token
+    has more than a `block` of entries or `is_spread` over other tasks too.
+    """
+    bounds = np.append(run_starts(entries["token"].to_numpy()), len(entries))
+    run, everyone = owners(bounds), np.ones(len(entries), bool)
+    blocks = np.arange(len(entries)) - (np.arange(len(entries)) - bounds[run]) % block
+
+    none = np.iinfo(np.int64).max
+    best, is_candidate = np.full(len(entries), none), np.zeros(len(entries), bool)
+    for probes, targets, distances in earlier_candidates(entries, blocks, everyone, everyone, ratio):
+        np.minimum.at(best, probes, distances << 32 | targets)
+        is_candidate[targets] = True
+    is_hopeful = (best != none) | (np.diff(bounds) > block)[run] | is_spread
+    chosen = np.flatnonzero(is_hopeful | is_candidate)
+    distance, partner = (pa.array(half, mask=best[chosen] == none) for half in np.divmod(best[chosen], 1 << 32))
+    earlier = (entries[name].take(partner) for name in _LINE)
+    return _with_leads(entries.take(chosen), is_hopeful[chosen], distance, *earlier)
+
+
+def _with_leads(entries: pa.RecordBatch, *found: np.ndarray | pa.Array) -> pa.RecordBatch:
+    names = [*entries.schema.names, "is_hopeful", "distance", "earlier_key", "earlier_place"]
+    return pa.record_batch([*entries.columns, *found], names)
+
+
+def _by_line(leads: DataFrame) -> DataFrame:
+    """Each line once, with its `entries` and the `best` of their candidates, if they have any."""
+    candidate = F.when(F.col("distance").isNotNull(), F.struct("distance", "earlier_key", "earlier_place"))
+    entries = F.collect_list(F.struct("token", "position", "is_hopeful"))
+    # A line's entries lie in different tasks, so there is nothing to aggregate ahead of the shuffle.
+    return leads.repartition(*_LINE).groupBy(_OUTLINE).agg(F.min(candidate).alias("best"), entries.alias("entries"))
+
+
+def _all_candidates(leads: DataFrame, repeats: DataFrame, ratio: Fraction, block: int, keep: Keep) -> DataFrame:
+    """Every pair that the filters let through, of a line that is not among the `repeats` and an earlier one."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, "tile"):
@@ -183,52 +293,55 @@ def _all_candidates(
                 columns = [batch[name].take(side) for side in (probes, targets) for name in _LINE]
                 yield pa.record_batch(columns, [*_LINE, "earlier_key", "earlier_place"])
 
-    partners = bloom_prune(entries, doubts, "token").withColumn("is_probe", F.lit(False))
-    members = keep(partners.unionByName(doubts.withColumn("is_probe", F.lit(True))))
+    marked = leads.join(repeats.withColumn("is_settled", F.lit(True)), _LINE, "left").select("*", F.inline("entries"))
+    members = keep(marked.selectExpr(*_ENTRY.names, "is_hopeful AND is_settled IS NULL AS is_probe"))
     tiles = tiled(members, "token", _LINE, F.lit(1), block)
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, _PAIR).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, keep: Callable[[DataFrame], DataFrame], ratio: Fraction) -> DataFrame:
-    """The later lines of the `pairs` whose tokens themselves, not their hashes, are similar enough."""
-    wanted = pairs.selectExpr("stack(2, key, place, earlier_key, earlier_place) AS (key, place)")
+def _wording(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `wanted` lines, and a few others, each with its text as `line`."""
     lines = bloom_prune(texts, wanted, "key").selectExpr(
         "key", "version", "posexplode(split(text, '\\n')) AS (number, line)"
     )
     lines = lines.selectExpr("key", "shiftleft(bigint(version), 32) + number AS place", "line")
-    lines = keep(bloom_prune(lines, wanted, _LINE).distinct())
-    earlier = lines.toDF("earlier_key", "earlier_place", "earlier_line")
-    both = lookup(lookup(pairs, earlier, ["earlier_key", "earlier_place"]), lines, _LINE, traffic=pairs)
+    return bloom_prune(lines, wanted, _LINE).distinct()
 
-    def is_similar(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        sizes = F.size(sets[0]).cast("long") + F.size(sets[1])
-        return common * (ratio.numerator + ratio.denominator) >= sizes * ratio.numerator
 
-    return both.where(let(F.array(_token_set("line"), _token_set("earlier_line")), is_similar)).select(_LINE)
+def _verified(pairs: DataFrame, lines: DataFrame, join: Callable, ratio: Fraction) -> DataFrame:
+    """The later lines of the `pairs` whose tokens themselves, not their hashes, are similar enough."""
+    earlier = lines.toDF("earlier_key", "earlier_place", "earlier_line")
+    both = join(join(pairs, earlier, ["earlier_key", "earlier_place"]), lines, _LINE)
+    both = both.select(*_LINE, F.concat_ws("\n", "line", "earlier_line").alias("text"))
+    return both.mapInArrow(partial(_similar, ratio=ratio), "key long, place long")
 
 
-def _token_set(line: str) -> Column:
-    lower = F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.array_distinct(F.regexp_extract_all(lower, F.lit(WORD), 0))
+def _similar(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
+    """The rows whose `text` is two lines with similar sets of tokens."""
+    for batch in sliced(batches):
+        spans = find_words(pc.split_pattern(pc.ascii_lower(batch["text"]), "\n").flatten())
+        line, codes = owners(spans.offsets), word_bytes(spans).dictionary_encode().indices.to_numpy()
+        held = np.sort((line >> 1 << 32 | codes) << 1 | line & 1)
+        of_each = held[run_starts(held)] >> 1
+        of_either = of_each[run_starts(of_each)]
+        sizes, either = (np.bincount(tokens >> 32, minlength=len(batch)) for tokens in (of_each, of_either))
+        yield batch.select(_LINE).filter((sizes - either) * ratio.denominator >= either * ratio.numerator)
 
 
-def _rewritten(docs: DataFrame, staying: DataFrame) -> DataFrame:
-    """`docs` without the lines that have tokens and are not `staying`."""
+def _rewritten(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """`docs` without the lines that are `removed`."""
 
     def edit(lines: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        filled = F.filter(numbers, lambda number: lines[number].rlike(WORD))
-
-        def without(removed: Column) -> Column:
-            left = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
-            return F.struct(F.array_join(left, "\n").alias("text"), removed.alias("removed"))
-
-        return let(F.array_except(filled, "staying"), without)
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        text = F.array_join(F.transform(left, lambda number: lines[number]), "\n")
+        filled = F.size(F.filter(lines, lambda line: (F.ascii(line) > 32) | line.rlike(WORD)))
+        return F.struct(text.alias("text"), filled.cast("long").alias("filled"))
 
     rows = docs.select(F.struct("*").alias("row"), document_key(), text_version())
-    rows = rows.join(staying, ["key", "version"], "left").withColumn("staying", F.coalesce("staying", F.array()))
+    # A hash join spares sorting the texts.
+    removed = removed if fits_broadcast(removed) else removed.hint("shuffle_hash")
+    rows = rows.join(removed, ["key", "version"], "left").withColumn("removed", F.coalesce("removed", F.array()))
     rows = rows.withColumn("edit", let(F.split(whole_text("row.text"), "\n"), edit))
     row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("edit.text")))
-    row = row.withField("n_lines", (F.size("staying") + F.size("edit.removed")).cast("long"))
-    return rows.select(F.inline(F.array(row.withField("removed_lines", F.col("edit.removed")))))
+    row = row.withField("n_lines", F.col("edit.filled")).withField("removed_lines", F.col("removed"))
+    return rows.select(F.inline(F.array(row)))

@@ -11,16 +11,22 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from tillwise.llm.words import hash_words, list_array, offsets_of, owners, ranges, run_starts, scramble
+from tillwise.llm.words import binary_array, hash_words, offsets_of, owners, ranges, run_starts, scramble
 
 _TOKEN_BITS = 40
 _RANK_BITS = _TOKEN_BITS + 8
+_LEVELS_PER_DOUBLING = 6
 _PAIRS_AT_ONCE = 1 << 20
 
 
 def rarity_levels(counts: np.ndarray) -> np.ndarray:
     """Counts on a logarithmic scale of one byte. Level 0 means that a token occurs at most once."""
-    return np.minimum(6 * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
+    return np.minimum(_LEVELS_PER_DOUBLING * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
+
+
+def most_occurrences(tokens: np.ndarray) -> np.ndarray:
+    """How often each token of a prefix can occur at most, by the level that it carries."""
+    return np.exp2(((tokens >> _TOKEN_BITS) + 1) / _LEVELS_PER_DOUBLING)
 
 
 def rarity_cells(hashes: np.ndarray, cells: int) -> np.ndarray:
@@ -34,7 +40,7 @@ def describe_lines(lines: pa.Array, rarity: np.ndarray, threshold: Fraction) ->
     * `digest`, `check`: equal for lines with the same tokens in any order.
     * `size`: the number of distinct tokens.
     * `low`, `high`: a 128-bit parity bitmap of these. Two sets differ in at least as many tokens as these in bits.
-    * `prefix`: the rarest tokens, but for the first `skipped`, which occur nowhere else.
+    * `prefix`: the rarest tokens as eight bytes each, but for the first `skipped`, which occur nowhere else.
     """
     hashes, offsets = hash_words(lines)
     filled = np.flatnonzero(np.diff(offsets))
@@ -58,7 +64,7 @@ def describe_lines(lines: pa.Array, rarity: np.ndarray, threshold: Fraction) ->
         "low": (np.bitwise_xor.reduceat(bits, starts) ^ high).view(np.int64),
         "high": high.view(np.int64),
         "skipped": skipped,
-        "prefix": list_array(tokens[ranges(starts + skipped, searched)].view(np.int64), offsets_of(searched)),
+        "prefix": binary_array(tokens[ranges(starts + skipped, searched)], offsets_of(searched)),
     }
 
 
@@ -68,19 +74,29 @@ def earlier_candidates(
     """Indexes (probe, target) within `blocks` that pass all filters, the target's line first, and their distance.
 
     An entry is a line (`key`, `place`, `size`, `low`, `high`) with the `position` of one of its prefix tokens. The
-    pairs come in portions, each of which has all pairs of its probes.
+    pairs come in portions of bounded size.
     """
     key, place, size, position, low, high = (
         entries[name].to_numpy() for name in ("key", "place", "size", "position", "low", "high")
     )
+
+    def is_after(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (key[b] < key[a]) | (key[b] == key[a]) & (place[b] < place[a])
+
     above, below = threshold.numerator, threshold.denominator
     # Positional filter: the overlap is at most size - position, which suffices for partners up to this size.
     reach = (size - position) * (above + below) // above - size
     targets = np.flatnonzero(is_target)
     targets = targets[np.argsort((blocks << 32 | size)[targets])]
-    ladder, probes = (blocks << 32 | size)[targets], np.flatnonzero(is_probe)
+    ladder, is_mutual = (blocks << 32 | size)[targets], np.array_equal(is_probe, is_target)
     # Length filter: the partners of a probe are one stretch of its block's targets by size.
-    firsts = np.searchsorted(ladder, (blocks << 32 | _ceil(size, threshold))[probes])
+    if is_mutual:
+        # The filters are symmetric, so it is enough that each pair is looked at from its smaller line.
+        steps = np.flatnonzero((reach >= size)[targets])
+        probes, firsts = targets[steps], steps + 1
+    else:
+        probes = np.flatnonzero(is_probe)
+        firsts = np.searchsorted(ladder, (blocks << 32 | _ceil(size, threshold))[probes])
     counts = np.maximum(np.searchsorted(ladder, ((blocks << 32) + reach)[probes], "right") - firsts, 0)
     portions = run_starts(offsets_of(counts)[:-1] // _PAIRS_AT_ONCE)[1:]
     for some, first, count in zip(*(np.split(values, portions) for values in (probes, firsts, counts))):
@@ -88,7 +104,10 @@ def earlier_candidates(
         distance = _differing_bits(low, a, b) + _differing_bits(high, a, b)
         is_close = (distance * (below + above) <= (below - above) * (size[a] + size[b])) & (a != b)
         a, b, distance = a[is_close], b[is_close], distance[is_close]
-        passes = (size[a] <= reach[b]) & ((key[b] < key[a]) | (key[b] == key[a]) & (place[b] < place[a]))
+        if is_mutual:
+            in_order = is_after(a, b)
+            a, b = np.where(in_order, a, b), np.where(in_order, b, a)
+        passes = (size[a] <= reach[b]) & (size[b] <= reach[a]) & is_after(a, b)
         yield a[passes], b[passes], distance[passes]
 
 

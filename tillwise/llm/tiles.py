@@ -58,3 +58,16 @@ def whole_runs(batches: Iterable[pa.RecordBatch], column: str, longest: int | No
             yield batch[:cut]
         waiting = [batch[cut:]]
     yield from waiting
+
+
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches, so that all but the last have at least `min_bytes`."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)

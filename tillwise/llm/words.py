@@ -131,3 +131,12 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The raw bytes of each row of a ragged array."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+
+
+def from_binary(rows: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that `binary_array` made the `rows` from."""
+    rows = rows.cast(pa.large_binary())
+    _, bounds, data = rows.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(rows) + 1, 8 * rows.offset)
+    offsets = (bounds - bounds[0]) // kind.itemsize
+    return np.frombuffer(data or b"", kind, offsets[-1], bounds[0]), offsets
