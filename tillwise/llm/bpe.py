@@ -33,13 +33,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 16,
 
     No string is treated as a special token. A null or empty text has no ids, and bytes that are not UTF-8 are read
     as U+FFFD. Rows with a null or repeated id are encoded like any other. Other columns are ignored, and an empty
-    table gives no rows.
+    table gives no rows. The call itself reads `docs` until it finds a text of more than one chunk.
     """
     if not _SHORTEST_OVERLAP <= overlap <= chunk_chars:
         raise ValueError(f"overlap must lie between {_SHORTEST_OVERLAP} and chunk_chars")
     ids = per_text(lambda texts: vocabulary.encode(pre_tokenise(texts)), "array<int>", _SLICE_BYTES)("text")
     texts = docs.select("doc_id", whole_text().alias("text"))
     is_one_chunk = (F.octet_length("text") <= chunk_chars) | (F.length("text") <= chunk_chars)
+    short = texts.where(is_one_chunk).select("doc_id", ids.alias("ids"))
+    # Sharing long texts among tasks takes several shuffles, which cost time even without a row.
+    if texts.where(~is_one_chunk).isEmpty():
+        return short
 
     # Equal rows are encoded once and repeated at the end.
     long = texts.where(~is_one_chunk).groupBy(F.struct("doc_id", F.sha2("text", 256).alias("digest")).alias("row"))
@@ -50,7 +54,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 16,
     parts = stretches.select("row", F.struct("start", ids.alias("ids")).alias("part"))
     joined = parts.groupBy("row").agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("ids"))
     repeated = joined.select("row.doc_id", "ids", F.explode(F.sequence(F.lit(1), "row.copies")).alias("copy"))
-    return texts.where(is_one_chunk).select("doc_id", ids.alias("ids")).unionByName(repeated.drop("copy"))
+    return short.unionByName(repeated.drop("copy"))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

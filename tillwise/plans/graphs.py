@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.plans.joins import fits_broadcast, hot_keys, lookup, salted_join
-from tillwise.plans.stages import Stage, materialize, materialize_measured
+from tillwise.plans.stages import Stage, materialize, materialize_measured, unsplit_if_small
 
 log = logging.getLogger(__name__)
 
@@ -110,12 +110,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both_ways = downward.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         large = _with_smallest(both_ways).where("other > node").selectExpr("other AS node", "smallest AS other")
-        large = stage.keep(large.distinct())
+        large = unsplit_if_small(stage.keep(large.distinct()))
         small = _with_smallest(large).selectExpr("IF(other = smallest, node, other) AS node", "smallest AS other")
         previous = state
         downward, state = stage.keep_measured(small.distinct(), **progress)
         if state == previous or not state["edges"]:
             return downward.withColumnRenamed("other", "component")
+        downward = unsplit_if_small(downward)
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
