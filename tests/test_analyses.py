@@ -105,3 +105,15 @@ def test_a_payment_converts_the_views_of_exactly_the_day_before_it(spark, tables
     )
     found = audience.view_to_pay_conversion(spark, source)
     assert rows_of(found) == [(1, date(2016, 10, 1), 4, 2, 0.5, pytest.approx(12 * 3600))]
+
+
+@pytest.mark.parametrize("hours", [1, 24, 200])
+def test_a_view_converts_once_on_any_day_and_rows_with_nulls_never_do(spark, tables, hours):
+    times = [at("2016-10-01 23:30") + timedelta(days=day) for day in range(20)]
+    odd = [event(None, 1, times[0]), event(1, None, times[0]), event(1, 1, None), event(1, 9, times[0])]
+    views = [event(user_id, 1, time) for user_id, time in enumerate(2 * times)]
+    in_time, too_late = timedelta(hours=hours), timedelta(hours=hours, microseconds=1)
+    payments = [event(user_id, 1, time + (in_time if user_id < 20 else too_late)) for user_id, _, time, _ in views]
+    source = tables(shop_info=[shop(1)], user_pay=2 * (payments + odd), user_view=2 * (views + odd))
+    found = audience.view_to_pay_conversion(spark, source, within_hours=hours)
+    assert rows_of(found) == [(1, date(2016, 10, 1), 40, 20, 0.5, hours * 3600)]

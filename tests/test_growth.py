@@ -67,5 +67,13 @@ def test_the_history_of_a_view_takes_few_shuffles_and_is_whole_for_a_crawler(spa
     assert sum(sizes) <= 5 * (len(payments) + len(views))
 
 
+def test_few_payments_are_copied_to_meet_the_views_of_the_day_before(spark, tables):
+    payments, views = scattered(10_000), scattered(2000, seed=2)
+    source = tables(shop_info=SHOPS, user_pay=payments + 5000 * payments[:1], user_view=views + 5000 * views[:1])
+    with shuffle_sizes(spark) as sizes:
+        assert_matches_definition(JOBS["view_to_pay_conversion"](spark, source), "view_to_pay_conversion", source)
+    assert max(sizes) <= 1.2 * len(payments) + len(views)
+
+
 def test_shop_days_are_counted_in_as_many_tasks_as_their_size_needs(spark, tables, monkeypatch):
     assert_tasks_follow_the_input(spark, tables, monkeypatch, "shop_daily_activity")

view_to_pay_conversion: stop sending every payment to the window twice

Symptom: The query shuffled 454 MB for 0.09 GB of input.
Evidence: The window's shuffle took 296 MB and 12.5 million rows for 7.6 million distinct events, because a day's look-ahead over day-long slices copied every payment, each copy with its time in two columns.
Fix: Conversion uses week-long slices, which copy one payment in seven, and shuffles only the columns the window needs; repeated rows are still merged first and nothing more is broadcast.
Effect: at 1 GB of input CPU 624 -> 597 s, shuffle 5.17 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2828 -> 2364 s, shuffle 31.48 -> 20.14 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 5.47 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 620 -> 546 s, shuffle 4.96 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_start, seconds_between
-from tillwise.operators.events import both_kinds, distinct_events, listed, moments
+from tillwise.operators.events import EVENT_KEY, both_kinds, distinct_events, listed, moments
 from tillwise.plans.graphs import page_rank
 from tillwise.plans.joins import lookup
 from tillwise.plans.ranking import best_first, top_per_group
 from tillwise.plans.stages import materialize
 from tillwise.plans.timeline import in_slices, over_earlier, with_previous
 
+# Looking a day ahead copies one payment in seven. A week holds at most 604,800 distinct seconds of a user at a shop.
+_CONVERSION_SLICE = timedelta(weeks=1)
+
 
 def shop_moves(views: DataFrame, shops: DataFrame, within: timedelta) -> DataFrame:
     """`moves` from `shop_id` to `next_shop_id`: consecutive views of one user at two listed shops, close in time."""
@@ -57,15 +60,13 @@ def views_with_next_payment(payments: DataFrame, views: DataFrame, within: timed
 
     Both kinds of event are read in one sorted pass, so no view is ever paired with all its user's payments.
     """
-    from_now_on = (
-        Window.partitionBy("user_id", "shop_id", "slice")
-        .orderBy(F.desc("time_stamp"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    time = F.col("time_stamp")
-    timeline = in_slices(moments(both_kinds(payments, views)), -within).where("is_own OR paid")
+    keys, time = ["user_id", "shop_id", "slice"], F.col("time_stamp")
+    from_now_on = Window.partitionBy(*keys).orderBy(time.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    sliced = in_slices(moments(both_kinds(payments, views)), -within, _CONVERSION_SLICE).where("is_own OR paid")
+    # Left to the window, the shuffle would also carry the time of each payment a second time.
+    timeline = sliced.selectExpr(*EVENT_KEY, "slice", "paid", "is_own AND viewed AS is_view").repartition(*keys)
     followed = timeline.withColumn("paid_at", F.min(F.when(F.col("paid"), time)).over(from_now_on))
-    return followed.where("is_own AND viewed").select(
+    return followed.where("is_view").select(
         "user_id", "shop_id", time, F.when(F.col("paid_at") - time <= within, F.col("paid_at")).alias("paid_at")
     )
 

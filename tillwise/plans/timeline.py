@@ -15,14 +15,16 @@ _REACHES_PER_SLICE = 8
 _LONGEST_SLICE = timedelta(days=1)
 
 
-def in_slices(events: DataFrame, reach: timedelta) -> DataFrame:
+def in_slices(events: DataFrame, reach: timedelta, longest: timedelta = _LONGEST_SLICE) -> DataFrame:
     """Cut time into slices, so that a window over (key, `slice`) sees all that lies within `reach`.
 
     With a positive reach, events near the end of a slice are copied into the next one, whose events can then
     look back. With a negative reach they are copied into the one before, for looking ahead. Keep the rows
     with `is_own` once the window has been applied.
+
+    The nearer the reach comes to the `longest` slice, the more events are copied; at that length all are.
     """
-    width = max(abs(reach), min(abs(reach) * _REACHES_PER_SLICE, _LONGEST_SLICE))
+    width = max(abs(reach), min(abs(reach) * _REACHES_PER_SLICE, longest))
     time = F.col("time_stamp")
     slices = F.sequence(time_slot(time, width), time_slot(time + reach, width))
     spread = events.select("*", F.posexplode(slices).alias("is_own", "slice"))
