@@ -7,11 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_matches_definition, at, event, exact, read_rows, rows_of, shop
 from tillwise.jobs import streams
 from tillwise.sources.marketplace import Marketplace
 from tillwise.sources.stores import FolderStore
+from tillwise.streaming import journeys
 
 # Each stream, with the table that it writes last in a batch.
 LAST_WRITTEN = {
@@ -134,6 +136,33 @@ def test_a_late_view_joins_sessions_across_the_turn_of_a_week(spark, tmp_path):
     assert rows_of(stored) == [(1, at("2016-10-05 23:15"), at("2016-10-06 00:45"), 4, 2)]
 
 
+def test_sessions_are_built_from_one_read_of_a_first_batch_and_of_the_stored_parts(spark, tmp_path, monkeypatch):
+    views_read, parts_read = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(rows, counter):
+        return rows.where(F.udf(lambda: counter.add(1) is None, "boolean").asNondeterministic()())
+
+    stream, lookup = Marketplace.stream, journeys.lookup
+    monkeypatch.setattr(Marketplace, "stream", lambda *given: counted(stream(*given), views_read))
+    monkeypatch.setattr(journeys, "lookup", lambda *given: counted(lookup(*given), parts_read))
+    deliver(tmp_path, "user_view", [event(1, 1, "2016-10-01 12:00"), event(1, 1, "2016-10-01 12:10")])
+    assert streams.stream_browsing_sessions(spark, tmp_path, tmp_path / "target").count() == 1
+    assert views_read.value == 2
+    deliver(tmp_path, "user_view", [event(1, 2, "2016-10-01 12:20")])
+    assert streams.stream_browsing_sessions(spark, tmp_path, tmp_path / "target").count() == 1
+    assert parts_read.value == 1
+
+
+def test_sessions_count_resent_views_and_null_shops_but_no_view_without_user_or_time(spark, tmp_path):
+    noon, later = at("2016-10-01 12:00"), at("2016-10-01 12:30")
+    unusable = [event(None, 1, noon), event(1, 1, None)]
+    views = 2 * [event(1, 1, noon), event(1, None, noon)] + [event(2, 1, noon), event(2, 1, later)] + unusable
+    for times, rows in enumerate([unusable, views, views]):
+        deliver(tmp_path, "user_view", rows)
+        expected = [(1, noon, noon, 4 * times, 1), (2, noon, later, 2 * times, 1)] if times else []
+        assert rows_of(streams.stream_browsing_sessions(spark, tmp_path, tmp_path / "target")) == expected
+
+
 @pytest.mark.parametrize("job", [job for job in LAST_WRITTEN if job != "stream_ingest_lines"])
 def test_a_few_late_rows_cost_a_few_written_rows(spark, tmp_path, job):
     def run() -> set[Path]:

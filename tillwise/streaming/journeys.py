@@ -58,16 +58,21 @@ def browsing_sessions(views: DataFrame, runner: StreamRunner, gap: timedelta) ->
 
     def step(batch: DataFrame, delivery: Delivery) -> None:
         arrived = batch.selectExpr("user_id", "time_stamp AS first", "time_stamp AS last", "shop_id", "1L AS views")
-        weeks = [str(week) for (week,) in batch.select(week_number()).distinct().collect()]
+        has_history = parts.exists()
+        weeks = [str(week) for (week,) in batch.select(week_number()).distinct().collect()] if has_history else []
         stored = prune_to_few(parts.read([_WEEK_TURN, *weeks], arrived.schema), batch, "user_id")
         old = lookup(stored, batch.select("user_id").distinct(), "user_id")
-        new = _join_sessions(arrived.unionByName(old), gap)
-        with cached(new.unionByName(old.withColumn("views", -F.col("views")))) as signed:
-            shops = "IF(shop_id IS NULL, 0L, bigint(sign(views))) AS shops"
-            whole = signed.selectExpr("user_id", "first AS session_start", "last AS session_end", "views", shops)
-            # The parts come last, because a replayed batch must find them as they were.
-            sessions.merge(per_session(whole), per_session, delivery)
-            parts.merge(per_part(signed), per_part, delivery)
+        with cached(_slotted_pieces(arrived, old, gap)) as pieces:
+            # Unless the cache is filled first, each of its readers below starts a job of its own to fill it.
+            pieces.count()
+            new = _join_sessions(pieces, gap)
+            taken_back = pieces.where("is_stored").select(new.columns).withColumn("views", -F.col("views"))
+            with cached(new.union(taken_back) if has_history else new) as signed:
+                shops = "IF(shop_id IS NULL, 0L, bigint(sign(views))) AS shops"
+                whole = signed.selectExpr("user_id", "first AS session_start", "last AS session_end", "views", shops)
+                # The parts come last, because a replayed batch must find them as they were.
+                sessions.merge(per_session(whole), per_session, delivery)
+                parts.merge(per_part(signed) if has_history else signed, per_part, delivery)
 
     runner.run("browsing_sessions", dated(views).where("user_id IS NOT NULL"), step)
     return sessions.read()
@@ -79,11 +84,27 @@ def _session_partition(start: str, end: str, gap: timedelta) -> Column:
     return F.when(earliest == latest, earliest.cast("string")).otherwise(_WEEK_TURN)
 
 
+def _slotted_pieces(arrived: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored parts, and one piece for the views that arrived per user, shop and slot of length `gap`.
+
+    They are dealt out by user and slot, by which `_join_sessions` both groups and joins them.
+    """
+    slot = time_slot(F.col("first"), gap)
+    merged = arrived.groupBy("user_id", slot, "shop_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), *sums("views")
+    )
+    fresh = merged.selectExpr(*arrived.columns, "false AS is_stored")
+    return fresh.unionByName(stored.selectExpr("*", "true AS is_stored")).repartition("user_id", slot)
+
+
 def _join_sessions(parts: DataFrame, gap: timedelta) -> DataFrame:
-    slotted = parts.groupBy("user_id", time_slot(F.col("first"), gap).alias("slot"), "shop_id").agg(*sums("views"))
+    # The parts of a session that lasts one instant have its bounds already, so those need not be sent back to them.
+    spans = joined_spans(parts, "user_id", gap).where("span_start < span_end")
+    bounds = [F.coalesce("span_start", "first").alias("first"), F.coalesce("span_end", "last").alias("last")]
     return (
-        slotted.join(joined_spans(parts, "user_id", gap), ["user_id", "slot"])
-        .groupBy("user_id", F.col("span_start").alias("first"), F.col("span_end").alias("last"), "shop_id")
+        parts.withColumn("slot", time_slot(F.col("first"), gap))
+        .join(spans, ["user_id", "slot"], "left")
+        .groupBy("user_id", *bounds, "shop_id")
         .agg(*sums("views"))
     )
 
